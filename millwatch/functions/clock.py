@@ -19,9 +19,9 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_ISO_SECONDS = r":[0-5]\d(\.\d+)?"
-_ISO_LOCAL = rf"\A{_ISO_DATE}([T ]\d\d:\d\d({_ISO_SECONDS})?)?\z"
-_ISO_ZONED = rf"\A{_ISO_DATE}[T ]\d\d:\d\d{_ISO_SECONDS}(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_TIME = r"[T ]\d\d:\d\d(:[0-5]\d(\.\d+)?)?"
+_ISO_LOCAL = rf"\A{_ISO_DATE}({_ISO_TIME})?\z"
+_ISO_ZONED = rf"\A{_ISO_DATE}{_ISO_TIME}(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -92,9 +92,11 @@ def epoch_seconds_now() -> str:
 
 def parse_iso_time(text: str) -> str:
     """ISO-8601 text as UTC, where no offset means UTC; null for other text and for impossible dates."""
+    # Spark accepts an offset only after seconds.
+    with_seconds = f"IF(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
     return f"""CASE
         WHEN {text} RLIKE r'{_ISO_LOCAL}' THEN try_cast({text} AS TIMESTAMP_NTZ)
-        WHEN {text} RLIKE r'{_ISO_ZONED}' THEN {from_instant(f"try_cast({text} AS TIMESTAMP_LTZ)")}
+        WHEN {text} RLIKE r'{_ISO_ZONED}' THEN {from_instant(f"try_cast({with_seconds} AS TIMESTAMP_LTZ)")}
     END"""
 
 

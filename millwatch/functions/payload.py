@@ -23,7 +23,6 @@ _KIND_BY_PREFIX = "map({})".format(", ".join(f"'{name[:2]}', '{kind}'" for name,
 
 _DECIMAL_TEXT = r"\A\s*[+-]?(\d++\.?+\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
-_END_MARK = "end of payload"
 
 ALL_FIELDS = "MAP<STRING, VARIANT>"
 
@@ -34,13 +33,13 @@ def named_fields(names: Iterable[str]) -> str:
 
 
 def parse_framed(text: str) -> str:
-    """Parse ``text`` followed by an end mark, because Spark's parser overlooks garbage after a complete value."""
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    """Parse ``text`` with its hash as an end mark, because Spark's parser overlooks garbage after a complete value."""
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 
 
-def framed_object(framed: str, shape: str) -> str:
-    """The result of ``parse_framed`` as type ``shape``; null unless the text was exactly one JSON object."""
-    complete = f"try_variant_get({framed}, '$[1]', 'STRING') = '{_END_MARK}'"
+def framed_object(framed: str, text: str, shape: str) -> str:
+    """The result of ``parse_framed`` as type ``shape``; null unless ``text`` was exactly one JSON object."""
+    complete = f"try_variant_get({framed}, '$[1]', 'BIGINT') = xxhash64({text})"
     return f"IF({complete}, try_variant_get({framed}, '$[0]', '{shape}'), NULL)"
 
 
@@ -70,13 +69,13 @@ def quote_numbers(json_text: str) -> str:
     return f"""regexp_replace({json_text}, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
 
 
-def display(field: str, spelled: str | None = None, absent: str = "NULL") -> str:
+def display(field: str, spelled: str, absent: str = "NULL") -> str:
     """The field as operators see it in notices. ``spelled`` is the same field parsed after ``quote_numbers``."""
     return f"""CASE
         WHEN {field} IS NULL THEN {absent}
         WHEN is_variant_null({field}) THEN 'None'
         WHEN {kind(field)} = 'boolean' THEN initcap(try_cast({field} AS STRING))
-        ELSE try_cast({spelled or field} AS STRING)
+        ELSE try_cast({spelled} AS STRING)
     END"""
 
 

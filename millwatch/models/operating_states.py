@@ -71,5 +71,6 @@ def _assign_states(points: DataFrame, states: int, seed: int) -> DataFrame:
     if points.isEmpty():
         return points.selectExpr("*", "0 AS state_id")
     vectors = points.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=states, maxIter=20, tol=0.01, seed=seed, predictionCol="state_id").fit(vectors)
-    return model.transform(vectors).drop("features")
+    # One seeding step per state finds even a rare distinct minute; only the row solver copes with too few of them.
+    learner = KMeans(k=states, initSteps=states, solver="row", tol=0.01, seed=seed, predictionCol="state_id")
+    return learner.fit(vectors).transform(vectors).drop("features")

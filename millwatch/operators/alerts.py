@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from millwatch.functions import exprs, payload
 from millwatch.functions.clock import floor_time, interval
 from millwatch.functions.numeric import percent
-from millwatch.operators.messages import ENVELOPE, UNKNOWN, decode, decode_fields, screen
+from millwatch.operators.messages import ENVELOPE, UNKNOWN, decode_fields, screen, with_spelling
 from millwatch.operators.ordered import first_per_group
 
 # The notice and the payload keys that fill it, with what is shown for an absent key.
@@ -20,8 +20,7 @@ _NOTICE_DEFAULTS = {"location": UNKNOWN, "alert_level": "'WARNING'"}
 
 def screen_notices(messages: DataFrame) -> DataFrame:
     """Screen alert messages and render each as a five-line ``notice`` that shows the fields as they were sent."""
-    shape = payload.named_fields(_NOTICE_KEYS)
-    decoded = decode(decode(messages, shape), shape, "spelled", payload.quote_numbers("payload"))
+    decoded = with_spelling(decode_fields(messages, *_NOTICE_KEYS), *_NOTICE_KEYS)
     shown = {
         key: payload.display(f"body.{key}", f"spelled.{key}", _NOTICE_DEFAULTS.get(key, "NULL")) for key in _NOTICE_KEYS
     }

@@ -1,7 +1,7 @@
 """Removing resent readings.
 
 Both rules are aggregations rather than ranked windows, so copies collapse before the shuffle however many there are.
-Null sensor ids count as one sensor.
+Time leads the grouping keys because it sorts faster than text. Null sensor ids count as one sensor.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 
 def dedup_exact(readings: DataFrame) -> DataFrame:
     """The first arrival per sensor and instant, with its number of ``copies`` and whether their values differ."""
-    key = ("sensor_id", "event_time")
+    key = ("event_time", "sensor_id")
     others = ", ".join(f"`{name}`" for name in readings.columns if name not in (*key, "copies", "conflicting"))
     return (
         readings.groupBy(*key)
@@ -45,7 +45,7 @@ def dedup_rounded(readings: DataFrame, step: timedelta = SECOND) -> DataFrame:
     """
     others = ", ".join(f"`{name}`" for name in readings.columns if name != "sensor_id")
     return (
-        readings.groupBy(*exprs("sensor_id", round_time("event_time", step)))
+        readings.groupBy(*exprs(round_time("event_time", step), "sensor_id"))
         .agg(*exprs(f"min_by(struct({others}), struct(event_time, reading_id)) AS kept"))
         .select("sensor_id", "kept.*")
         .select(*readings.columns)

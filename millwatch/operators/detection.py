@@ -8,7 +8,7 @@ from millwatch.functions import exprs, payload
 from millwatch.functions.clock import epoch_seconds_now, from_epoch_seconds
 from millwatch.functions.numeric import exceeds, finite, severity
 from millwatch.operators.lookup import lookup
-from millwatch.operators.messages import IDENTITY_IS_TEXT, decode, decode_fields, screen
+from millwatch.operators.messages import IDENTITY_IS_TEXT, decode_fields, screen, with_spelling
 from millwatch.operators.ordered import OrderedGroups
 from millwatch.operators.readings import EVENT_ORDER, measured
 
@@ -46,8 +46,7 @@ def detect_messages(messages: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def alert_records(detected: DataFrame) -> DataFrame:
     """The alerts among the result of ``detect_messages``, each with its keys and a line for the log."""
-    alerts = detected.where("potential_anomaly")
-    spelled = decode(alerts, payload.named_fields(["value", "unit"]), "spelled", payload.quote_numbers("payload"))
+    spelled = with_spelling(detected.where("potential_anomaly"), "value", "unit")
     value, unit = (payload.display(f"body.{key}", f"spelled.{key}") for key in ("value", "unit"))
     return spelled.selectExpr(
         "message_id",

@@ -39,10 +39,10 @@ def computed_once(rows: DataFrame, name: str, sql: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
 
 
-def decode(messages: DataFrame, shape: str, name: str = "body", text: str = "payload") -> DataFrame:
-    """Add the JSON object in ``text`` as column ``name`` of type ``shape``; null where there is no such object."""
-    framed = computed_once(messages, "_framed", payload.parse_framed(text))
-    return computed_once(framed, name, payload.framed_object("_framed", shape)).drop("_framed")
+def decode(messages: DataFrame, shape: str) -> DataFrame:
+    """Add ``body``, the payload as type ``shape``; null where the payload is not one JSON object."""
+    framed = computed_once(messages, "_framed", payload.parse_framed("payload"))
+    return computed_once(framed, "body", payload.framed_object("_framed", "payload", shape)).drop("_framed")
 
 
 def decode_fields(messages: DataFrame, *keys: str) -> DataFrame:
@@ -50,6 +50,12 @@ def decode_fields(messages: DataFrame, *keys: str) -> DataFrame:
     return decode(messages, payload.named_fields(keys))
 
 
+def with_spelling(messages: DataFrame, *keys: str) -> DataFrame:
+    """Add ``spelled``, a struct like ``body`` in which numbers are the text that the sender wrote."""
+    parsed = f"try_parse_json({payload.quote_numbers('payload')})"
+    return computed_once(messages, "spelled", f"try_cast({parsed} AS {payload.named_fields(keys)})")
+
+
 def screen(decoded: DataFrame, required: Sequence[str], rules: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``reason`` and ``missing_field``. ``rules`` maps reasons to conditions; the first that fails is given."""
     missing = " ".join(f"WHEN body.{key} IS NULL THEN '{key}'" for key in required)

@@ -46,11 +46,13 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
+        # Sensor ids share their first bytes, so a leading hash lets Spark's prefix sort tell the blocks apart.
+        self._partition = ["_tag", *keys, "_block"]
         group = f"xxhash64({', '.join(keys)})" if keys else "0L"
         placed = rows.selectExpr("*", f"struct({group} AS _group, {', '.join(order)}) AS _place")
         cuts = _choose_cuts(placed)
         self.has_cuts = bool(cuts)
-        self.blocks = _assign_blocks(placed, cuts, grouped=bool(keys))
+        self.blocks = _assign_blocks(placed, cuts)
 
     def sliding(self, *frames: Frame) -> DataFrame:
         """The rows with aggregates over a fixed number of neighbours."""
@@ -61,7 +63,7 @@ class OrderedGroups:
             context.append(self._edge_rows(reach_back, step=1))
         if self.has_cuts and reach_ahead > 0:
             context.append(self._edge_rows(reach_ahead, step=-1))
-        window = _window([*self.keys, "_block"], self.order)
+        window = _window(self._partition, self.order)
         columns = [
             f"{aggregate} OVER ({window} ROWS BETWEEN {_bound(frame.start)} AND {_bound(frame.end)}) AS {name}"
             for frame in frames
@@ -72,7 +74,7 @@ class OrderedGroups:
     def cumulative(self, running: Mapping[str, Total], overall: Mapping[str, Total] | None = None) -> DataFrame:
         """The rows with ``running`` totals up to and including themselves, and ``overall`` totals of their group."""
         overall = overall or {}
-        block = [*self.keys, "_block"]
+        block = self._partition
         so_far = f"{_window(block, ['_context DESC', *self.order])} ROWS UNBOUNDED PRECEDING"
         columns = []
         for name, (function, argument) in running.items():
@@ -122,7 +124,8 @@ class OrderedGroups:
         rows = self.blocks.selectExpr("*", "false AS _context")
         for extra in context:
             rows = rows.unionByName(extra.selectExpr("*", "true AS _context"), allowMissingColumns=True)
-        return rows.selectExpr(*own, *columns, "_context").where("NOT _context").drop("_context")
+        tagged = rows.selectExpr("*", f"xxhash64({', '.join([*self.keys, '_block'])}) AS _tag")
+        return tagged.selectExpr(*own, *columns, "_context").where("NOT _context").drop("_context")
 
 
 def first_per_group(
@@ -153,18 +156,24 @@ def _choose_cuts(placed: DataFrame) -> list[tuple[int, str]]:
     return [(group, place) for group, place in drawn if draws[group] > 1]
 
 
-def _assign_blocks(placed: DataFrame, cuts: Sequence[tuple[int, str]], grouped: bool) -> DataFrame:
-    """Number each row of a split group by the cuts at or before it, found by binary search."""
-    places = F.from_json(F.lit(f"[{','.join(place for _, place in cuts)}]"), ArrayType(placed.schema["_place"].dataType))
-    split_groups = ", ".join(f"{group}L" for group in sorted({group for group, _ in cuts}))
-    split = "true" if not grouped else f"_place._group IN ({split_groups})" if cuts else "false"
-    strides = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length() or 1)))
-    search = f"""aggregate(array({strides}), 0,
-        (passed, stride) -> passed + IF(try_element_at(_cuts, passed + stride) <= _place, stride, 0))"""
-    return (
-        placed.withColumns({"_cuts": places, "_split": F.expr(split)})
-        .selectExpr("* EXCEPT (_place, _cuts)", f"IF(_split, {search}, 0) AS _block")
+def _assign_blocks(placed: DataFrame, cuts: Sequence[tuple[int, str]]) -> DataFrame:
+    """Number each row of a split group by the cuts at or before it.
+
+    The binary search is unrolled into one projection per step, which keeps it inside generated code.
+    """
+    if not cuts:
+        return placed.selectExpr("* EXCEPT (_place)", "false AS _split", "0 AS _block")
+    groups = ", ".join(f"{group}L" for group in sorted({group for group, _ in cuts}))
+    places = F.lit(f"[{','.join(place for _, place in cuts)}]")
+    rows = placed.select(
+        "*",
+        F.from_json(places, ArrayType(placed.schema["_place"].dataType)).alias("_cuts"),
+        *exprs(f"_place._group IN ({groups}) AS _split", "0 AS _block"),
     )
+    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
+        passed = f"_split AND try_element_at(_cuts, _block + {stride}) <= _place"
+        rows = rows.selectExpr("* EXCEPT (_block)", f"_block + IF({passed}, {stride}, 0) AS _block")
+    return rows.drop("_place", "_cuts")
 
 
 def _window(keys: Sequence[str], order: Sequence[str] = ()) -> str:

@@ -35,7 +35,7 @@ def series_envelope(readings: DataFrame, bucket: timedelta = 15 * MINUTE) -> Dat
     """First, last, least and greatest value per type and time bucket: a drawable series that keeps every spike."""
     return (
         measured(readings, "sensor_type")
-        .groupBy(*exprs("sensor_type", f"{floor_time('event_time', bucket)} AS bucket_start"))
+        .groupBy(*exprs(f"{floor_time('event_time', bucket)} AS bucket_start", "sensor_type"))
         .agg(
             *exprs(
                 "count(*) AS readings",
@@ -48,6 +48,7 @@ def series_envelope(readings: DataFrame, bucket: timedelta = 15 * MINUTE) -> Dat
                 "min_by(event_time, struct(-value, event_time)) AS max_at",
             )
         )
+        .selectExpr("sensor_type", "* EXCEPT (sensor_type)")
     )
 
 

@@ -4,8 +4,26 @@ What a query writes goes to a new folder under ``spark.checkpoint.dir``; the inp
 ``*_sql`` module beside each topic states the same results in DuckDB SQL, and the tests compare the two.
 """
 
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
 from datetime import datetime
 
+TOPICS = ("detection", "alerting", "feed", "storage", "analysis", "charts", "live", "learning")
+
 # Defaults for a capture that ends on 11 March 2025: its "now", and where history ends and fresh data begins.
 CAPTURE_END = datetime(2025, 3, 11, 12)
 HISTORY_END = datetime(2025, 3, 9)
+
+
+def named_queries() -> dict[str, Callable]:
+    """The public functions of the topic modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -12,16 +12,12 @@ from millwatch.jobs.intake import load_readings
 from millwatch.operators import dedup, messages, quality
 from millwatch.plans import CAPTURE_END
 from millwatch.sources.csv_files import read_csv
-from millwatch.sources.tables import read_table, stream_table
+from millwatch.sources.tables import read_logs, read_table, stream_table
 from millwatch.streaming.dedup import Deduplicator
 from millwatch.streaming.silence import SilenceWatch
 from millwatch.workspace import new_folder
 
 
-def _logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in ("raw_messages", "processed_messages", "alert_messages")}
-
-
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log as typed readings with calendar columns; other messages are quarantined."""
     readings = load_readings(read_table(spark, data_dir, "raw_messages"), new_folder(spark, "intake"))
@@ -38,7 +34,7 @@ def fetch_bounded(
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON kinds that the three logs really carry."""
-    logs = _logs(spark, data_dir)
+    logs = read_logs(spark, data_dir)
     # Only the alert log redelivers messages.
     logs["alert_messages"] = logs["alert_messages"].drop("message_key").distinct()
     return messages.field_profile(logs)
@@ -46,7 +42,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_sweep(spark: SparkSession, data_dir: str, now: datetime = CAPTURE_END) -> DataFrame:
     """Store the unexpired part of each log, and count kept and expired rows per day."""
-    return retention.sweep(_logs(spark, data_dir), new_folder(spark, "retained"), now)
+    return retention.sweep(read_logs(spark, data_dir), new_folder(spark, "retained"), now)
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:

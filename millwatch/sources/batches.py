@@ -8,9 +8,9 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwatch.functions import exprs
 from millwatch.sources.files import Location
 from millwatch.sources.tables import stream_files, write_table
 
@@ -90,17 +90,37 @@ class BatchTable:
 
 
 class UpsertTable(BatchTable):
-    """A table in which a later batch replaces the earlier row of the same key. Writes cost only what changed."""
+    """A table in which each batch has at most one row per key, which replaces that key's earlier row.
+
+    Writes cost only what changed; reads merge the batches since the last ``compact``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
         super().__init__(spark, folder, schema)
         self.key = list(key)
+        self._snapshots = BatchTable(spark, f"{folder}/_snapshots/current", schema)
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on key columns reach the scan."""
+        return self._current(self.batch_ids())
+
+    def compact(self) -> None:
+        """Save the current rows as a snapshot, from which reads start from now on. The writer may keep running."""
+        batch_ids = self.batch_ids()
+        if batch_ids:
+            self._snapshots.append(batch_ids[-1], self._current(batch_ids))
+
+    def _current(self, batch_ids: Sequence[int]) -> DataFrame:
+        snapshot = self._snapshots.batch_ids()[-1:]
+        later = [number for number in batch_ids if number > snapshot[0]] if snapshot else batch_ids
+        versions = self.history(later)
+        if snapshot:
+            versions = versions.unionByName(self._snapshots.history(snapshot))
+        if len(snapshot) + len(later) <= 1:
+            return versions.drop("batch_id")
         figures = [name for name in self.schema.names if name not in self.key]
-        latest = self.history().groupBy(*self.key).agg(F.max_by(F.struct(*figures), "batch_id").alias("latest"))
-        return latest.select(*self.key, "latest.*").select(*self.schema.names)
+        latest = versions.groupBy(*self.key).agg(*exprs(*(f"max_by({name}, batch_id) AS {name}" for name in figures)))
+        return latest.select(*self.schema.names)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

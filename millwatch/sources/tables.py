@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three message logs by name."""
+    return {name: read_table(spark, data_dir, name) for name, schema in SCHEMAS.items() if schema == MESSAGES}
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's output ``<folder>/<name>``, replacing that of an earlier run, and return the stored copy."""
     path = f"{folder}/{name}"

@@ -38,7 +38,7 @@ class Deduplicator(StreamJob):
         by_instant = with_watermark(stream.where(f"NOT ({is_late})"), "event_time", horizon)
         by_arrival = with_watermark(stream, "received_at", horizon)
         first = f"min_by(struct({', '.join(stream.columns)}), struct(received_at, reading_id)) AS first"
-        instants = sightings(by_instant, ["sensor_id", "_watermarked"], first, "count(*) - 1 AS dropped")
+        instants = sightings(by_instant, ["_watermarked", "sensor_id"], first, "count(*) - 1 AS dropped")
         # Naming the watermarked column keeps this filter above the watermark, which must see every arrival.
         late = by_arrival.where(f"IF(_watermarked IS NULL, false, {is_late})").drop("_watermarked")
         return instants.select("first.*", "is_new", "dropped").unionByName(late, allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ _STREAM_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -72,7 +74,7 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, write: Callable, every: timedelta | None) -> StreamingQuery:
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(write).trigger(**trigger)
-        with _defaults(stream.sparkSession, _STREAM_DEFAULTS):
+        with _STARTING, _defaults(stream.sparkSession, _STREAM_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 

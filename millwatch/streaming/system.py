@@ -42,11 +42,6 @@ class MonitoringSystem:
             self.stop(drain=False)
             raise
 
-    def wait(self) -> None:
-        """Block until a stage ends, and raise its error if it failed."""
-        while self.queries and not any(query.awaitTermination(1) for query in self.queries):
-            continue
-
     def stop(self, drain: bool = True) -> None:
         """Stop all stages. With ``drain``, the writer and the notifier first finish what the detector published."""
         queries, self.queries = self.queries, []
