@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.cli.options import add_command, read_log, thresholds
 from millwatch.functions.clock import timestamp
-from millwatch.jobs import maintenance, report, retention
+from millwatch.jobs import export, maintenance, report, retention
 from millwatch.jobs.rollup import DashboardRollup
-from millwatch.models.baselines import fit_baselines
+from millwatch.models.catalog import MODELS
 from millwatch.operators.messages import fetch_readings
 from millwatch.plans import named_queries
 from millwatch.sources.store import PointStore
@@ -28,7 +28,13 @@ def add_commands(commands) -> None:
     add_command(commands, "replay", replay, "source", "store", "target", "output", "kafka-option")
     add_command(commands, "rollup", rollup, "store", "output", "since")
     add_command(commands, "sweep", sweep, "data", "output", "now")
-    add_command(commands, "fit-baselines", learn_baselines, "source", "model")
+    add_command(commands, "export-csv", export_csv, "readings", "output")
+    add_command(commands, "export-points", export_points, "store", "output")
+    for parser in (
+        add_command(commands, "fit", fit, "readings", "model"),
+        add_command(commands, "score", score, "readings", "model", "output"),
+    ):
+        parser.add_argument("kind", choices=MODELS, metavar="KIND", help="one of: %(choices)s")
     parser = add_command(commands, "query", query, "data")
     parser.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--output", help="also save the result as the Parquet table OUTPUT/NAME")
@@ -88,9 +94,24 @@ def sweep(spark: SparkSession, args: Namespace) -> DataFrame:
     return retention.sweep(read_logs(spark, args.data), args.output, args.now)
 
 
-def learn_baselines(spark: SparkSession, args: Namespace) -> None:
-    """Save each sensor's usual level from a table of readings."""
-    fit_baselines(spark.read.schema(READINGS).parquet(args.source), args.model)
+def export_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of readings as time-ordered CSV, with one reading per sensor and second."""
+    export.export_clean_csv(_readings(spark, args), args.output)
+
+
+def export_points(spark: SparkSession, args: Namespace) -> None:
+    """Write the current content of a store as line protocol, for a time-series database."""
+    export.export_points(_stored(spark, args), args.output)
+
+
+def fit(spark: SparkSession, args: Namespace) -> None:
+    """Learn a model from a table of readings and save it."""
+    MODELS[args.kind].fit(_readings(spark, args), args.model)
+
+
+def score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score a table of readings with a saved model."""
+    return write_table(MODELS[args.kind].score(_readings(spark, args), args.model), args.output, "scores")
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -99,6 +120,10 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, args.output, args.name) if args.output else result
 
 
+def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(READINGS).parquet(args.readings, recursiveFileLookup=True)
+
+
 def _stored(spark: SparkSession, args: Namespace) -> DataFrame:
     """The fields in ``--store``, which may also be a plain Parquet table of written fields."""
     return spark.read.schema(POINT_FIELDS).parquet(args.store).drop("batch_id")

@@ -31,14 +31,16 @@ def setting(text: str) -> tuple[str, str]:
 
 _OPTIONS = {
     "source": {"required": True, "help": f"the input: {_LOG}"},
+    "readings": {"required": True, "help": "a Parquet table of readings"},
     "data": {"required": True, "help": "the folder of the telemetry tables"},
     "output": {"required": True, "help": "the folder for the job's outputs"},
     "store": {"required": True, "help": "the folder of the point store"},
     "target": {"required": True, "help": "the folder of the new point store"},
     "model": {"required": True, "help": "the folder of the saved model"},
     "thresholds": {"help": "a Parquet table of limits per sensor type (default: the built-in limits)"},
-    "processed": {"help": f"where enriched messages go: {_LOG} (default: OUTPUT/processed)"},
+    "processed": {"help": f"where judged messages go: {_LOG} (default: OUTPUT/processed)"},
     "alerts": {"help": f"where alerts go: {_LOG} (default: OUTPUT/alerts)"},
+    "enriched": {"help": f"where messages with features go: {_LOG} (default: OUTPUT/enriched)"},
     "kafka-option": {"type": setting, "action": "append", "default": [], "metavar": "KEY=VALUE"},
     "every": {"type": seconds, "metavar": "SECONDS", "help": "keep running with this trigger (default: catch up, end)"},
     "batch-mb": {"type": int, "help": "about how much of a file source one micro-batch takes (default: all)"},

@@ -16,7 +16,7 @@ from millwatch.streaming.alerts import AlertCounter, AlertThrottle, Notifier
 from millwatch.streaming.dashboards import ActiveSensors, MinuteStats, SensorStates
 from millwatch.streaming.dedup import Deduplicator
 from millwatch.streaming.detector import Detector
-from millwatch.streaming.features import FeatureStream
+from millwatch.streaming.features import FeatureEnricher, FeatureStream
 from millwatch.streaming.job import StreamJob
 from millwatch.streaming.live import LiveAnalyser, LiveHistograms
 from millwatch.streaming.scoring import BaselineScorer
@@ -34,6 +34,7 @@ _JOBS = {
     "throttle": (AlertThrottle, MESSAGES, ()),
     "count-alerts": (AlertCounter, MESSAGES, ()),
     "features": (FeatureStream, READINGS, ("window-size",)),
+    "enrich": (FeatureEnricher, MESSAGES, ("window-size", "enriched")),
     "dedup": (Deduplicator, READINGS, ()),
     "silences": (SilenceWatch, READINGS, ()),
     "histograms": (LiveHistograms, READINGS, ("cycle",)),
@@ -49,7 +50,8 @@ def add_commands(commands) -> None:
     add_command(commands, "monitor", monitor, *_COMMON, "thresholds")
     add_command(commands, "live", live, *_COMMON, "cycle", "save-interval")
     for name, (job_type, schema, options) in _JOBS.items():
-        add_command(commands, name, _job_command(job_type, schema, options), *_COMMON, *options, summary=job_type.__doc__)
+        run = _job_command(job_type, schema, options)
+        add_command(commands, name, run, *_COMMON, *options, summary=job_type.__doc__)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -84,7 +86,7 @@ def _argument(spark: SparkSession, args: Namespace, option: str) -> object:
     match option:
         case "thresholds":
             return thresholds(spark, args)
-        case "processed" | "alerts":
+        case "processed" | "alerts" | "enriched":
             return message_sink(spark, value, args)
         case "store":
             return PointStore(spark, value)

@@ -67,12 +67,12 @@ def steps_between(start: str, end: str, step: timedelta) -> str:
 
 def seconds(length: str) -> str:
     """An interval in seconds, with fractions."""
-    return f"CAST(CAST({length} AS DECIMAL(18, 6)) AS DOUBLE)"
+    return f"((({length}) DIV {interval(_TICK)}) / 1e6)"
 
 
 def epoch_micros(time: str) -> str:
     """``time`` in microseconds since 1970."""
-    return f"CAST(CAST({time} - {_EPOCH} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
+    return f"(({time} - {_EPOCH}) DIV {interval(_TICK)})"
 
 
 def from_instant(instant: str) -> str:

@@ -6,7 +6,7 @@ depend on both. Fields are therefore decoded as VARIANT: an absent key is SQL nu
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 # JSON kinds by the name of the type that Spark reports for a VARIANT.
 _KINDS = {
@@ -74,20 +74,29 @@ def display(field: str, spelled: str, absent: str = "NULL") -> str:
     return f"""CASE
         WHEN {field} IS NULL THEN {absent}
         WHEN is_variant_null({field}) THEN 'None'
-        WHEN {kind(field)} = 'boolean' THEN initcap(try_cast({field} AS STRING))
+        WHEN {kind(field)} = 'boolean' THEN IF(try_cast({field} AS BOOLEAN), 'True', 'False')
         ELSE try_cast({spelled} AS STRING)
     END"""
 
 
 def set_fields(json_text: str, body: str, values: Mapping[str, str]) -> str:
-    """The non-empty JSON object ``json_text`` with ``values`` added, replacing fields of the same names.
+    """The non-empty JSON object ``json_text`` with ``values`` added, replacing fields of the same names."""
+    return close_object(open_object(json_text, body, list(values)), values)
 
-    The new fields are spliced in before the closing brace, which keeps the sender's text byte for byte. Only an
-    object that already has one of the names (``body`` must hold them decoded) is taken apart and rebuilt.
+
+def open_object(json_text: str, body: str, names: Sequence[str]) -> str:
+    """The JSON object ``json_text`` without its closing brace and without the fields ``names``, ready for new ones.
+
+    This keeps the sender's text byte for byte. Only an object that has one of the names (``body`` must hold them
+    decoded) is taken apart and rebuilt.
     """
-    clash = " OR ".join(f"{body}.{name} IS NOT NULL" for name in values)
-    names = ", ".join(f"'{name}'" for name in values)
-    others = f"map_filter(try_cast(try_parse_json({json_text}) AS {ALL_FIELDS}), (name, _) -> name NOT IN ({names}))"
-    unclosed = rf"regexp_replace(IF({clash}, to_json({others}), {json_text}), r'\}}\s*\z', '')"
+    clash = " OR ".join(f"{body}.{name} IS NOT NULL" for name in names)
+    listed = ", ".join(f"'{name}'" for name in names)
+    others = f"map_filter(try_cast(try_parse_json({json_text}) AS {ALL_FIELDS}), (name, _) -> name NOT IN ({listed}))"
+    return rf"regexp_replace(IF({clash}, to_json({others}), {json_text}), r'\}}\s*\z', '')"
+
+
+def close_object(opened: str, values: Mapping[str, str]) -> str:
+    """The result of ``open_object``, which must still hold a field, with ``values`` as its last fields."""
     added = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    return f"concat({unclosed}, ',', substr(to_json(named_struct({added}), map('ignoreNullFields', 'false')), 2))"
+    return f"concat({opened}, ',', substr(to_json(named_struct({added}), map('ignoreNullFields', 'false')), 2))"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millwatch.operators.detection import alert_records, apply_thresholds, detect_messages
+from millwatch.sources.files import publishing
 from millwatch.sources.tables import write_table
 
 
@@ -18,6 +19,6 @@ def backfill_verdicts(readings: DataFrame, thresholds: DataFrame, folder: str) -
 def rebuild_alerts(messages: DataFrame, thresholds: DataFrame, folder: str) -> DataFrame:
     """Write the alerts of a raw log to ``<folder>/alert_records`` as JSON lines with their keys, and return them."""
     records = alert_records(detect_messages(messages, thresholds))
-    path = f"{folder}/alert_records"
-    records.write.json(path, mode="overwrite", encoding="UTF-8")
-    return messages.sparkSession.read.json(path, records.schema, mode="FAILFAST")
+    with publishing(messages.sparkSession, folder, "alert_records") as draft:
+        records.write.json(draft, encoding="UTF-8")
+    return messages.sparkSession.read.json(f"{folder}/alert_records", records.schema, mode="FAILFAST")

@@ -1,4 +1,4 @@
-"""The cleaned CSV export."""
+"""Exports for other tools: cleaned readings as CSV, and stored points as line protocol."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from millwatch.operators.dedup import dedup_rounded
+from millwatch.operators.points import current_fields
 from millwatch.sources.csv_files import write_csv
+from millwatch.sources.line_protocol import IS_WRITABLE, write_lines
+from millwatch.sources.tables import write_table
 from millwatch.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -26,7 +29,7 @@ class ExportSummary(NamedTuple):
 
 
 def export_clean_csv(readings: DataFrame, folder: str, name: str = "cleaned") -> ExportSummary:
-    """Write ``<folder>/<name>`` as time-ordered CSV with one reading per sensor and second; nothing if there is none."""
+    """Write ``<folder>/<name>`` as time-ordered CSV with one reading per sensor and second, if there is any."""
     with cached(dedup_rounded(readings.select(*_EXPORTED))) as kept:
         summary = ExportSummary(*kept.selectExpr("count(*)", "min(event_time)", "max(event_time)").first())
         if summary.records:
@@ -35,3 +38,13 @@ def export_clean_csv(readings: DataFrame, folder: str, name: str = "cleaned") ->
         else:
             log.info("No readings to export")
     return summary
+
+
+def export_points(fields: DataFrame, folder: str) -> DataFrame:
+    """Write the current ``fields`` of a store to ``<folder>/lines`` for a time-series database; return the lines.
+
+    Fields that line protocol cannot express go to the table ``<folder>/unwritable``.
+    """
+    with cached(current_fields(fields).drop("write_id", "written_at", "versions")) as current:
+        write_table(current.where(f"NOT ({IS_WRITABLE})"), folder, "unwritable")
+        return write_lines(current.where(IS_WRITABLE), folder, "lines")

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from millwatch.jobs.export import export_clean_csv
 from millwatch.jobs.intake import load_readings
@@ -16,12 +14,19 @@ from millwatch.operators import correlation, patterns
 from millwatch.operators.distribution import STATISTICS, Distribution
 from millwatch.operators.points import stored_readings
 from millwatch.operators.series import series_with_anomalies
+from millwatch.operators.wording import report_lines
+from millwatch.sources.batches import empty_table
+from millwatch.sources.files import publishing
 from millwatch.sources.store import TimeRange
 from millwatch.sources.tables import DEFAULT_THRESHOLDS, write_table
-from millwatch.workspace import materialize, shared_folder
+from millwatch.workspace import cached, materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
+_SUMMARY = """sensor_type STRING, heading STRING, readings BIGINT, sensors BIGINT, first_time TIMESTAMP_NTZ,
+    last_time TIMESTAMP_NTZ, mean_value DOUBLE, std_value DOUBLE, min_value DOUBLE, median_value DOUBLE,
+    max_value DOUBLE, anomalies BIGINT, anomaly_pct DOUBLE, busiest_hour INT"""
+
 
 def analyse_log(messages: DataFrame, folder: str) -> DataFrame:
     """One-shot analysis of a raw log: quarantine what is no reading, then ``analyse_readings``."""
@@ -31,11 +36,13 @@ def analyse_log(messages: DataFrame, folder: str) -> DataFrame:
 def analyse_readings(readings: DataFrame, folder: str) -> DataFrame:
     """Write the cleaned export and the ``report``, ``charts`` and ``anomalies`` tables; return the summary by type.
 
-    Only the export drops resent readings. Without any reading nothing is written.
+    ``report/text`` has the main findings in words. Only the export drops resent readings. Without any reading
+    nothing is written.
     """
+    spark = readings.sparkSession
     if readings.isEmpty():
         log.warning("No readings to analyse")
-        return _summary(readings, Distribution(readings).describe(), patterns.peak_hours(patterns.hourly_stats(readings)))
+        return empty_table(spark, _SUMMARY)
 
     def write(name: str, table: DataFrame) -> DataFrame:
         return write_table(table, folder, name)
@@ -48,32 +55,36 @@ def analyse_readings(readings: DataFrame, folder: str) -> DataFrame:
         return write("report/statistics_by_type", values.summary)
 
     def hours() -> DataFrame:
-        write("report/overview", patterns.overview(readings))
         hourly = write("report/hourly_statistics", patterns.hourly_stats(readings))
         write("report/hourly_averages", patterns.hourly_matrix(hourly, sorted(DEFAULT_THRESHOLDS)))
         return write("report/peak_hours", patterns.peak_hours(hourly))
 
-    def correlations() -> None:
-        means = write("charts/minute_means", correlation.minute_means(readings))
-        write("charts/type_correlations", correlation.type_correlation(means))
-        write("charts/first_pair_scatter", correlation.first_pair_scatter(means))
+    def coverage() -> DataFrame:
+        types = patterns.type_coverage(readings).selectExpr("*", "upper(sensor_type) AS heading")
+        return write("report/coverage_by_type", types)
 
-    def anomalies() -> None:
-        write("charts/series", series_with_anomalies(readings))
-        write("anomalies/by_location", patterns.anomalies_by(readings, "location"))
+    def anomalies() -> DataFrame:
         write("anomalies/by_hour", patterns.anomalies_by_hour(readings, fill=True))
         write("anomalies/by_type", patterns.anomaly_shares(readings))
         write("anomalies/values", patterns.anomaly_values(readings))
+        return write("anomalies/by_location", patterns.anomalies_by(readings, "location"))
 
-    sections = {
-        "statistics": distributions,
-        "peaks": hours,
-        "correlations": correlations,
-        "anomalies": anomalies,
-        "export": lambda: export_clean_csv(readings, folder),
-    }
-    results = _side_by_side(readings.sparkSession, sections)
-    return write("report/summary", _summary(readings, results["statistics"], results["peaks"]))
+    def whole() -> DataFrame:
+        export_clean_csv(readings, folder)
+        write("charts/series", series_with_anomalies(readings))
+        return write("report/overview", patterns.overview(readings))
+
+    def correlations() -> None:
+        means = write("charts/minute_means", correlation.minute_means(readings))
+        write("charts/type_correlations", correlation.type_correlation(means))
+        write("charts/first_pair_scatter", correlation.first_pair_scatter(means))
+
+    sections = (distributions, hours, coverage, anomalies, whole, correlations)
+    statistics, peaks, types, by_location, overview, _ = side_by_side(spark, sections)
+    with cached(statistics.join(types, "sensor_type").join(peaks, "sensor_type", "left")) as by_type:
+        with publishing(spark, folder, "report/text") as draft:
+            report_lines(overview, by_type, by_location).write.text(draft)
+        return write("report/summary", by_type.to(StructType.fromDDL(_SUMMARY)))
 
 
 def select_readings(
@@ -108,34 +119,3 @@ def range_report(
     report = Distribution(chosen).describe().join(patterns.type_coverage(chosen), "sensor_type")
     columns = ("sensor_type", "readings AS points", "sensors", *STATISTICS, "anomalies", "anomaly_pct")
     return write_table(report.selectExpr(*columns), folder, "range_report")
-
-
-def _summary(readings: DataFrame, statistics: DataFrame, peaks: DataFrame) -> DataFrame:
-    return (
-        statistics.join(patterns.type_coverage(readings), "sensor_type")
-        .join(peaks, "sensor_type", "left")
-        .selectExpr(
-            "sensor_type",
-            "upper(sensor_type) AS heading",
-            "readings",
-            "sensors",
-            "first_time",
-            "last_time",
-            "mean_value",
-            "std_value",
-            "min_value",
-            "median_value",
-            "max_value",
-            "anomalies",
-            "anomaly_pct",
-            "busiest_hour",
-        )
-    )
-
-
-def _side_by_side(spark: SparkSession, sections: Mapping[str, Callable]) -> dict:
-    """Submit independent sections at once, so that the short last stages of one do not leave the cluster idle."""
-    shared_folder(spark)
-    with ThreadPoolExecutor(len(sections)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(section)) for name, section in sections.items()}
-        return {name: future.result() for name, future in running.items()}

@@ -21,6 +21,7 @@ from millwatch.operators.evaluation import agreement
 from millwatch.operators.lookup import lookup
 from millwatch.operators.ordered import Frame
 from millwatch.operators.readings import in_normal_operation
+from millwatch.sources.files import publishing
 from millwatch.sources.tables import write_table
 from millwatch.workspace import cached, materialize
 
@@ -64,8 +65,8 @@ def fit_window_model(cases: DataFrame, label: str, folder: str, seed: int = 0) -
     learner = RandomForestRegressor(
         featuresCol="inputs", numTrees=12, maxDepth=7, maxBins=128, featureSubsetStrategy="0.5", seed=seed
     )
-    with cached(examples):
-        learner.setMinInstancesPerNode(5).fit(examples).write().overwrite().save(f"{folder}/forest")
+    with cached(examples), publishing(spark, folder, "forest") as draft:
+        learner.setMinInstancesPerNode(5).fit(examples).save(draft)
 
 
 def predict(cases: DataFrame, folder: str, name: str) -> DataFrame:
@@ -81,9 +82,8 @@ def classify_anomalies(readings: DataFrame, train_before: datetime, folder: str)
     early = f"event_time < {timestamp(train_before)}"
     fit_window_model(windows.where(f"{early} AND is_anomaly IS NOT NULL"), "is_anomaly", folder)
     scored = predict(windows.where(f"NOT {early}"), folder, "probability")
-    scores = write_table(
-        scored.selectExpr("reading_id", "is_anomaly", "probability", "probability >= 0.5 AS predicted"), folder, "scores"
-    )
+    decided = scored.selectExpr("reading_id", "is_anomaly", "probability", "probability >= 0.5 AS predicted")
+    scores = write_table(decided, folder, "scores")
     write_table(agreement(scores.where("is_anomaly IS NOT NULL"), "predicted"), folder, "metrics")
     return scores
 

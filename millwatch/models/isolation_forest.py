@@ -28,7 +28,9 @@ _MODEL = "sensor_type STRING, group_rows BIGINT, columns ARRAY<INT>, cuts ARRAY<
 
 def forest_inputs(readings: DataFrame) -> DataFrame:
     """What the forest sees of a reading: its value, and its distance from the median of its window."""
-    return with_recent_values(readings).selectExpr("reading_id", "sensor_type", "array(value, value - median) AS inputs")
+    return with_recent_values(readings).selectExpr(
+        "reading_id", "sensor_type", "array(value, value - median) AS inputs"
+    )
 
 
 def fit_forests(inputs: DataFrame, folder: str, seed: int = 0) -> None:
@@ -79,7 +81,8 @@ def _score(model: dict, points: np.ndarray) -> np.ndarray:
     trees = len(model["cuts"]) // _INNER_NODES
     cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
     total = np.zeros(len(points))
-    for columns, cuts, lengths in zip(*(model[part].reshape(trees, -1) for part in ("columns", "cuts", "path_lengths"))):
+    parts = (model[part].reshape(trees, -1) for part in ("columns", "cuts", "path_lengths"))
+    for columns, cuts, lengths in zip(*parts):
         node = np.zeros(len(points), dtype=np.intp)
         for _ in range(_DEPTH):
             node = 2 * node + 1 + (cells[row_starts + columns[node]] > cuts[node])

@@ -46,10 +46,11 @@ def fit_autoencoders(sequences: DataFrame, folder: str, epochs: int = 2, seed: i
     """Save a network for every type with enough normal ``sequence_inputs``, trained on all of them."""
     normal = sequences.where("is_normal").drop("is_normal")
     value = "element_at(inputs, -1)"
+    scaling = (f"float(avg({value})) AS centre", f"float(stddev_pop({value})) AS spread")
     start = np.random.default_rng(seed).normal(0.0, 0.3, WEIGHT_COUNT)
     models = (
         normal.groupBy("sensor_type")
-        .agg(*exprs("count(*) AS group_rows", f"float(avg({value})) AS centre", f"float(stddev_pop({value})) AS spread"))
+        .agg(*exprs("count(*) AS group_rows", *scaling))
         .where(f"group_rows >= {MIN_TRAINING_WINDOWS}")
         .withColumn("weights", F.from_json(F.lit(str(start.tolist())), "ARRAY<DOUBLE>"))
     )
@@ -118,7 +119,8 @@ def reconstruct(weights: np.ndarray, windows: np.ndarray) -> tuple:
         d_encoded = np.zeros_like(encoded)
         d_encoded[-1] = d_code.sum(0)
         d_encoder, _ = through_encoder(d_encoded)
-        return np.concatenate([d_encoder.ravel(), d_decoder.ravel(), (d_output * decoded).sum((0, 1)), [d_output.sum()]])
+        d_head = np.append((d_output * decoded).sum((0, 1)), d_output.sum())
+        return np.concatenate([d_encoder.ravel(), d_decoder.ravel(), d_head])
 
     return output.T, gradient
 

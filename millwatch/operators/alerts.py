@@ -54,7 +54,8 @@ def top_alerting_sensors(alerts: DataFrame, top: int = 10) -> DataFrame:
         .groupBy("alert_day", "sensor_id")
         .agg(*exprs("count(*) AS alerts", "count_if(alert_level = 'CRITICAL') AS critical_alerts"))
     )
-    leaders = first_per_group(counts, ["alert_day"], ["alerts DESC", "critical_alerts DESC", "sensor_id"], top, "day_rank")
+    ranking = ["alerts DESC", "critical_alerts DESC", "sensor_id"]
+    leaders = first_per_group(counts, ["alert_day"], ranking, top, "day_rank")
     totals = counts.groupBy("alert_day").agg(*exprs("sum(alerts) AS day_alerts"))
     return leaders.join(totals, "alert_day").selectExpr(
         "alert_day",

@@ -91,7 +91,9 @@ def _clip_across_tasks(values: DataFrame, deviations: float, max_passes: int) ->
             break
         far = f"abs(value - before.mean_value) - {deviations} * before.std_value > {TOLERANCE}"
         shrank = "count(*) < max(before.kept)"
-        progress = (f"max(before.rounds) + int({shrank}) AS rounds", "max(before.total) AS total", f"{shrank} AS shrinking")
+        progress = (
+            f"max(before.rounds) + int({shrank}) AS rounds", "max(before.total) AS total", f"{shrank} AS shrinking"
+        )
         clipped = (
             lookup(values, active, "sensor_id", how="inner")
             .where(f"value BETWEEN before.normal_low AND before.normal_high AND ({far}) IS NOT TRUE")

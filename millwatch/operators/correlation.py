@@ -86,7 +86,9 @@ def sensor_correlation(readings: DataFrame, sensors: DataFrame, min_shared: int
     return (
         pair_correlations(series, min_shared)
         .where("member_a != member_b")
-        .selectExpr("member_a AS sensor_a", "member_b AS sensor_b", "cohort AS location", "shared_minutes", "correlation")
+        .selectExpr(
+            "member_a AS sensor_a", "member_b AS sensor_b", "cohort AS location", "shared_minutes", "correlation"
+        )
     )
 
 
@@ -97,4 +99,6 @@ def correlated_groups(pairs: DataFrame, sensors: DataFrame, min_correlation: flo
         "sensor_id", "coalesce(root, sensor_id) AS group_id"
     )
     sizes = roots.groupBy(*exprs("root AS group_id")).agg(*exprs("count(*) + 1 AS group_size"))
-    return lookup(members, sizes, "group_id").selectExpr("sensor_id", "group_id", "coalesce(group_size, 1L) AS group_size")
+    return lookup(members, sizes, "group_id").selectExpr(
+        "sensor_id", "group_id", "coalesce(group_size, 1L) AS group_size"
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from millwatch.functions import exprs, payload
 from millwatch.functions.clock import epoch_seconds_now, from_epoch_seconds
@@ -12,6 +13,9 @@ from millwatch.operators.messages import IDENTITY_IS_TEXT, decode_fields, screen
 from millwatch.operators.ordered import OrderedGroups
 from millwatch.operators.readings import EVENT_ORDER, measured
 
+_PUBLISHED = """sensor_id STRING, sensor_type STRING, value DOUBLE, threshold DOUBLE, potential_anomaly BOOLEAN,
+    alert_level STRING, processed_at DECIMAL(18, 6)"""
+
 
 def apply_thresholds(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add ``threshold``, ``potential_anomaly`` and ``alert_level``. A type without a limit is never anomalous."""
@@ -60,19 +64,8 @@ def alert_records(detected: DataFrame) -> DataFrame:
 
 def published_verdicts(messages: DataFrame) -> DataFrame:
     """Messages that the detector published, with the fields it vouches for decoded into columns."""
-    types = {
-        "sensor_id": "STRING",
-        "sensor_type": "STRING",
-        "value": "DOUBLE",
-        "threshold": "DOUBLE",
-        "potential_anomaly": "BOOLEAN",
-        "alert_level": "STRING",
-    }
-    return decode_fields(messages, *types, "processed_at").selectExpr(
-        "* EXCEPT (body, payload)",
-        *(f"try_cast(body.{key} AS {data_type}) AS {key}" for key, data_type in types.items()),
-        f"{from_epoch_seconds('body.processed_at')} AS processed_at",
-    )
+    decoded = messages.selectExpr("* EXCEPT (payload)", f"inline(array(from_json(payload, '{_PUBLISHED}')))")
+    return decoded.withColumn("processed_at", F.expr(from_epoch_seconds("processed_at")))
 
 
 def registry_alerts(readings: DataFrame, sensors: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -97,26 +90,29 @@ def registry_alerts(readings: DataFrame, sensors: DataFrame, thresholds: DataFra
     )
 
 
+def judged_runs(readings: DataFrame, thresholds: DataFrame, condition: str) -> GroupedData:
+    """The unbroken runs of a sensor's readings that meet ``condition``, a predicate on ``apply_thresholds``, as groups.
+
+    Each row has its ``position`` by the sensor's clock. Readings without a finite value neither join nor end a run.
+    """
+    values = measured(readings, "sensor_id").select("sensor_id", *EVENT_ORDER, "sensor_type", "value", "is_anomaly")
+    # The readings of one run have the same number of other readings before them.
+    numbered = OrderedGroups(apply_thresholds(values, thresholds), ["sensor_id"], EVENT_ORDER).cumulative(
+        {"run": ("sum", f"IF({condition}, 0L, 1L)"), "position": ("sum", "1L")}
+    )
+    return numbered.where(condition).groupBy("sensor_id", "run")
+
+
 def alert_episodes(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """One row per unbroken run of a sensor's over-limit readings. Only a reading within the limit ends a run."""
-    values = measured(readings, "sensor_id").select("sensor_id", *EVENT_ORDER, "sensor_type", "value")
-    judged = apply_thresholds(values, thresholds)
-    # The readings of one run have the same number of calm readings before them.
-    numbered = OrderedGroups(judged, ["sensor_id"], EVENT_ORDER).cumulative(
-        {"calm_before": ("sum", "IF(potential_anomaly, 0L, 1L)"), "position": ("sum", "1L")}
-    )
-    return (
-        numbered.where("potential_anomaly")
-        .groupBy("sensor_id", "calm_before")
-        .agg(
-            *exprs(
-                "min_by(reading_id, position) AS first_reading_id",
-                "min(event_time) AS started_at",
-                "max(event_time) AS ended_at",
-                "count(*) AS readings",
-                "max(value) AS peak_value",
-                "IF(bool_or(alert_level = 'CRITICAL'), 'CRITICAL', 'WARNING') AS alert_level",
-            )
+    episodes = judged_runs(readings, thresholds, "potential_anomaly").agg(
+        *exprs(
+            "min_by(reading_id, position) AS first_reading_id",
+            "min(event_time) AS started_at",
+            "max(event_time) AS ended_at",
+            "count(*) AS readings",
+            "max(value) AS peak_value",
+            "IF(bool_or(alert_level = 'CRITICAL'), 'CRITICAL', 'WARNING') AS alert_level",
         )
-        .select("first_reading_id", "sensor_id", "started_at", "ended_at", "readings", "peak_value", "alert_level")
     )
+    return episodes.selectExpr("first_reading_id", "* EXCEPT (first_reading_id, run)")

@@ -122,7 +122,9 @@ class Distribution:
 
     def _fences(self) -> DataFrame:
         reach = f"{FENCE_FACTOR}D * (q3 - q1)"
-        return self.summary.selectExpr(self.key, *QUARTILES, f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence")
+        return self.summary.selectExpr(
+            self.key, *QUARTILES, f"q1 - {reach} AS low_fence", f"q3 + {reach} AS high_fence"
+        )
 
 
 def _quantile(share: float) -> str:

@@ -7,16 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from millwatch.functions import exprs
-from millwatch.functions.clock import timestamp
+from millwatch.functions.clock import seconds, timestamp
 from millwatch.functions.numeric import f1_score
 from millwatch.operators.dedup import dedup_exact
-from millwatch.operators.detection import apply_thresholds
+from millwatch.operators.detection import apply_thresholds, judged_runs
 from millwatch.operators.features import MOVING_AVERAGE_SIZE, with_window_features
 from millwatch.operators.lookup import lookup
 from millwatch.operators.ordered import OrderedGroups
 from millwatch.operators.readings import measured
 from millwatch.workspace import materialize
 
+# This many labelled readings in a row are a fault rather than a lone spike.
+FAULT_READINGS = 3
+
 
 def agreement(rows: DataFrame, flag: str, *keys: str) -> DataFrame:
     """Confusion counts, precision, recall and F1 of the column ``flag`` against ``is_anomaly``, per ``keys``."""
@@ -43,6 +46,24 @@ def rule_vs_label(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     return scores.withColumnsRenamed({"precision": "rule_precision", "recall": "rule_recall"})
 
 
+def detection_delays(readings: DataFrame, thresholds: DataFrame, min_length: int = FAULT_READINGS) -> DataFrame:
+    """One row per fault, a run of labelled readings, with how long the threshold rule took to flag it.
+
+    ``delay_readings`` and ``delay_seconds`` are null for a fault that the rule missed altogether.
+    """
+    flagged = "FILTER (WHERE potential_anomaly)"
+    faults = judged_runs(readings, thresholds, "is_anomaly").agg(
+        *exprs(
+            "min_by(reading_id, position) AS first_reading_id",
+            "min(event_time) AS started_at",
+            "count(*) AS readings",
+            f"min(position) {flagged} - min(position) AS delay_readings",
+            f"{seconds(f'min(event_time) {flagged} - min(event_time)')} AS delay_seconds",
+        )
+    )
+    return faults.where(f"readings >= {min_length}").selectExpr("first_reading_id", "* EXCEPT (first_reading_id, run)")
+
+
 def moving_average_vs_rule(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per sensor type, the labelled anomalies that the spike signal and the threshold rule catch, resends removed."""
     columns = ("sensor_id", "event_time", "sensor_type", "value", "is_anomaly")

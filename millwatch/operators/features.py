@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from millwatch.functions import payload
 from millwatch.functions.clock import seconds
-from millwatch.functions.numeric import TOLERANCE
+from millwatch.functions.numeric import TOLERANCE, finite
+from millwatch.operators.messages import decode_fields
 from millwatch.operators.ordered import Frame, OrderedGroups
 from millwatch.operators.readings import EVENT_ORDER, measured
 
@@ -27,12 +29,22 @@ _FEATURES = {
     "value_range": ("_max - _min", MIN_WINDOW),
     "std_value": ("sqrt(_variance)", MIN_WINDOW),
     "variance_value": ("_variance", MIN_WINDOW),
-    "rate_of_change": ("IF(_span > 0, (value - _first) / _span, 0D)", MIN_WINDOW),
+    "rate_of_change": ("IF(_span > 0, (value - _values[0]) / _span, 0D)", MIN_WINDOW),
     "moving_avg_5": ("_moving", MOVING_AVERAGE_SIZE),
     "above_moving_avg": (f"value - {SPIKE_FACTOR}D * _moving > {TOLERANCE}", MOVING_AVERAGE_SIZE),
     "window_complete": ("_complete", MIN_WINDOW),
 }
 FEATURE_NAMES = tuple(_FEATURES)
+# The shorter names that some features have in messages and in the store.
+SHORT_NAMES = {
+    "window_count": "count",
+    "mean_value": "mean",
+    "min_value": "min",
+    "max_value": "max",
+    "value_range": "range",
+    "std_value": "std",
+    "variance_value": "variance",
+}
 
 
 def with_window_features(
@@ -49,28 +61,65 @@ def with_window_features(
     """
     if window_size < 1:
         raise ValueError(f"A window holds at least one reading, not {window_size}.")
-    aggregates = {
-        "_count": "count(*)",
-        "_mean": "avg(value)",
-        "_min": "min(value)",
-        "_max": "max(value)",
-        "_variance": "var_samp(value)",
-        "_first": "first(value)",
-        "_since": f"first({clock})",
-    }
-    windows = OrderedGroups(rows, series, order).sliding(
-        Frame(1 - window_size, 0, aggregates),
-        Frame(1 - min(window_size, MOVING_AVERAGE_SIZE), 0, {"_moving": "avg(value)"}),
-    )
-    return windows.selectExpr(
-        "*", f"{seconds(f'{clock} - _since')} AS _span", f"_count = {window_size} AS _complete"
-    ).selectExpr(
-        *rows.columns,
-        *(f"IF(_count >= {needed}, {formula}, NULL) AS {name}" for name, (formula, needed) in _FEATURES.items()),
+    # Spark recomputes every aggregate of a sliding frame for every row. Gathering the values once is much cheaper.
+    frame = Frame(1 - window_size, 0, {"_values": "collect_list(value)", "_since": f"first({clock})"})
+    newest = f"slice(_values, -{MOVING_AVERAGE_SIZE}, {MOVING_AVERAGE_SIZE})"
+    squares = _sum_over("_values", "pow(x - _mean, 2)")
+    return (
+        OrderedGroups(rows, series, order)
+        .sliding(frame)
+        .selectExpr(
+            "*",
+            "bigint(size(_values)) AS _count",
+            f"size(_values) = {window_size} AS _complete",
+            "array_min(_values) AS _min",
+            "array_max(_values) AS _max",
+            f"{_sum_over('_values')} / size(_values) AS _mean",
+            f"{_sum_over(newest)} / {MOVING_AVERAGE_SIZE} AS _moving",
+            f"{seconds(f'{clock} - _since')} AS _span",
+        )
+        .selectExpr("*", f"IF(_min = _max, 0D, {squares} / (_count - 1)) AS _variance")
+        .selectExpr(
+            *rows.columns,
+            *(f"IF(_count >= {needed}, {formula}, NULL) AS {name}" for name, (formula, needed) in _FEATURES.items()),
+        )
     )
 
 
+def _sum_over(values: str, term: str = "x") -> str:
+    """The sum of ``term`` for each ``x`` in an array."""
+    return f"aggregate({values}, 0D, (total, x) -> total + {term})"
+
+
 def sliding_features(readings: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
     """The features of every reading that has a sensor and a finite value, in the order of the sensor's clock."""
     values = measured(readings, "sensor_id").select("reading_id", "sensor_id", "event_time", "value")
     return with_window_features(values, window_size).select("reading_id", "sensor_id", *FEATURE_NAMES)
+
+
+def message_values(messages: DataFrame) -> DataFrame:
+    """Each message as a reading, numbered by its position. ``value`` is null without a sensor and a finite number."""
+    usable = f"{payload.kind('body.sensor_id')} = 'string' AND {payload.kind('body.value')} = 'number'"
+    return (
+        decode_fields(messages, "sensor_id", "value", "features")
+        .selectExpr("*", f"IF({usable}, {finite('try_cast(body.value AS DOUBLE)')}, NULL) AS value")
+        .selectExpr(
+            "message_id AS reading_id",
+            f"{payload.text('body.sensor_id')} AS sensor_id",
+            "received_at",
+            "value",
+            "message_key",
+            f"IF(value IS NULL, payload, {payload.open_object('payload', 'body', ['features'])}) AS payload",
+        )
+    )
+
+
+def feature_messages(values: DataFrame, featured: DataFrame) -> DataFrame:
+    """``message_values`` as a log again: those ``featured`` with a ``features`` object, the others unchanged."""
+    features = ", ".join(f"'{SHORT_NAMES.get(name, name)}', {name}" for name in FEATURE_NAMES)
+    enriched = payload.close_object("payload", {"features": f"named_struct({features})"})
+
+    def as_messages(rows: DataFrame, text: str) -> DataFrame:
+        return rows.selectExpr("reading_id AS message_id", "message_key", f"{text} AS payload", "received_at")
+
+    return as_messages(featured, enriched).unionByName(as_messages(values.where("value IS NULL"), "payload"))

@@ -56,6 +56,12 @@ def with_spelling(messages: DataFrame, *keys: str) -> DataFrame:
     return computed_once(messages, "spelled", f"try_cast({parsed} AS {payload.named_fields(keys)})")
 
 
+def with_sent_time(decoded: DataFrame, name: str) -> DataFrame:
+    """Add the ``timestamp`` of a decoded ``body`` in UTC as the column ``name``; null if it is missing or invalid."""
+    stamped = decoded.selectExpr("*", f"{payload.text('body.timestamp')} AS _stamp")
+    return computed_once(stamped, name, parse_iso_time("_stamp")).drop("_stamp")
+
+
 def screen(decoded: DataFrame, required: Sequence[str], rules: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``reason`` and ``missing_field``. ``rules`` maps reasons to conditions; the first that fails is given."""
     missing = " ".join(f"WHEN body.{key} IS NULL THEN '{key}'" for key in required)
@@ -82,8 +88,7 @@ def rejected(screened: DataFrame) -> DataFrame:
 def screen_readings(messages: DataFrame) -> DataFrame:
     """Screen raw messages for analysis, which needs a valid time but tolerates a null value."""
     required = ("sensor_id", "sensor_type", "value", "timestamp")
-    decoded = decode_fields(messages, *required, "location", "unit", "is_anomaly")
-    timed = computed_once(decoded, "event_time", parse_iso_time(payload.text("body.timestamp")))
+    timed = with_sent_time(decode_fields(messages, *required, "location", "unit", "is_anomaly"), "event_time")
     rules = {
         "bad_identity": IDENTITY_IS_TEXT,
         "bad_value": f"{kind('body.value')} IN ('number', 'null')",

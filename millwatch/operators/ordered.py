@@ -8,19 +8,21 @@ rows, which are dropped after the window. The rows are shuffled once, and result
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from millwatch.functions import exprs
 
 # The mean number of rows between two cuts. Beyond MAX_CUTS blocks, all blocks grow evenly instead.
 BLOCK_ROWS = 50_000
 MAX_CUTS = 2**17 - 1
+# A group that would get fewer cuts than this is not worth the extra pass and stays whole.
+_MIN_CUTS = 3
+# Cutting at only one of every few drawn rows evens out the sizes of the blocks.
+_DRAWS_PER_CUT = 8
 
 # An aggregate that gives the same result on partial results as on rows, and the SQL of its argument.
 Total = tuple[Literal["sum", "min", "max"], str]
@@ -49,10 +51,13 @@ class OrderedGroups:
         # Sensor ids share their first bytes, so a leading hash lets Spark's prefix sort tell the blocks apart.
         self._partition = ["_tag", *keys, "_block"]
         group = f"xxhash64({', '.join(keys)})" if keys else "0L"
-        placed = rows.selectExpr("*", f"struct({group} AS _group, {', '.join(order)}) AS _place")
-        cuts = _choose_cuts(placed)
-        self.has_cuts = bool(cuts)
-        self.blocks = _assign_blocks(placed, cuts)
+        placed = rows.selectExpr("*", f"{group} AS _group", f"struct({', '.join(order)}) AS _place")
+        cuts, most_cuts = _choose_cuts(placed)
+        self.has_cuts = most_cuts > 0
+        if self.has_cuts:
+            self.blocks = _assign_blocks(placed, cuts, most_cuts).select(*rows.columns, "_split", "_block")
+        else:
+            self.blocks = rows.selectExpr("*", "false AS _split", "0 AS _block")
 
     def sliding(self, *frames: Frame) -> DataFrame:
         """The rows with aggregates over a fixed number of neighbours."""
@@ -89,7 +94,8 @@ class OrderedGroups:
 
     def block_totals(self, earlier: Mapping[str, Total], overall: Mapping[str, Total]) -> DataFrame:
         """One row per block of a split group, with totals (``_<name>``) over the blocks before it or over all."""
-        partial = [f"{function}({argument}) AS _{name}" for name, (function, argument) in {**earlier, **overall}.items()]
+        totals = {**earlier, **overall}
+        partial = [f"{function}({argument}) AS _{name}" for name, (function, argument) in totals.items()]
         before = f"{_window(self.keys, ['_block'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         # These windows see one row per block, so at most MAX_CUTS + 1 per group.
         return (
@@ -140,40 +146,40 @@ def first_per_group(
     return ranked.where(f"{name} <= {count}").drop("_rank")
 
 
-def _choose_cuts(placed: DataFrame) -> list[tuple[int, str]]:
-    """Random rows to cut at, in order, as (group, place in JSON). A group that is drawn only once is left whole."""
-    exact_times = """map('timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
-    drawn = (
-        placed.select("_place")
-        .sample(1 / BLOCK_ROWS, seed=0)
-        .orderBy(F.expr("xxhash64(_place)"))
-        .limit(MAX_CUTS)
-        .orderBy("_place")
-        .selectExpr("_place._group", f"to_json(_place, {exact_times})")
-        .collect()
+def _choose_cuts(placed: DataFrame) -> tuple[DataFrame, int]:
+    """The sorted ``_cuts`` of each large ``_group``, drawn from a sample, and the most that any group has.
+
+    There are at most MAX_CUTS in all. They are fixed here, so that every pass and every retried task cuts alike.
+    """
+    draws = min(_DRAWS_PER_CUT, BLOCK_ROWS)
+    spaced = f"filter(sort_array(collect_list(_place)), (_, index) -> pmod(index + 1, {draws}) = 0)"
+    cuts = (
+        placed.select("_group", "_place")
+        .sample(draws / BLOCK_ROWS, seed=0)
+        .orderBy(F.xxhash64("_group", "_place"))
+        .limit(draws * MAX_CUTS)
+        .groupBy("_group")
+        .agg(*exprs(f"{spaced} AS _cuts", f"count(*) DIV {draws} AS _count"))
+        .where(f"_count >= {_MIN_CUTS}")
     )
-    draws = Counter(group for group, _ in drawn)
-    return [(group, place) for group, place in drawn if draws[group] > 1]
+    fixed = cuts.toArrow()
+    if not fixed.num_rows:
+        return cuts.limit(0), 0
+    return placed.sparkSession.createDataFrame(fixed, cuts.schema).drop("_count"), max(fixed["_count"].to_pylist())
 
 
-def _assign_blocks(placed: DataFrame, cuts: Sequence[tuple[int, str]]) -> DataFrame:
-    """Number each row of a split group by the cuts at or before it.
+def _assign_blocks(placed: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Number each row by the cuts of its group at or before it.
 
-    The binary search is unrolled into one projection per step, which keeps it inside generated code.
+    The binary search is unrolled into one projection per step. That keeps it in the generated code of the join, which
+    reads a group's cuts in place instead of copying them into each row.
     """
-    if not cuts:
-        return placed.selectExpr("* EXCEPT (_place)", "false AS _split", "0 AS _block")
-    groups = ", ".join(f"{group}L" for group in sorted({group for group, _ in cuts}))
-    places = F.lit(f"[{','.join(place for _, place in cuts)}]")
-    rows = placed.select(
-        "*",
-        F.from_json(places, ArrayType(placed.schema["_place"].dataType)).alias("_cuts"),
-        *exprs(f"_place._group IN ({groups}) AS _split", "0 AS _block"),
-    )
-    for stride in (2**power for power in reversed(range(len(cuts).bit_length()))):
-        passed = f"_split AND try_element_at(_cuts, _block + {stride}) <= _place"
-        rows = rows.selectExpr("* EXCEPT (_block)", f"_block + IF({passed}, {stride}, 0) AS _block")
-    return rows.drop("_place", "_cuts")
+    joined = placed.join(F.broadcast(cuts), "_group", "left")
+    rows = joined.selectExpr("*", "_cuts IS NOT NULL AS _split", "0 AS _block")
+    for stride in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        passed = f"try_element_at(_cuts, _block + {stride}) <= _place"
+        rows = rows.withColumn("_block", F.expr(f"_block + IF({passed}, {stride}, 0)"))
+    return rows
 
 
 def _window(keys: Sequence[str], order: Sequence[str] = ()) -> str:

@@ -57,7 +57,9 @@ def pair_correlations(means: DataFrame, min_shared: int = 0) -> DataFrame:
     )
 
 
-def _correlate_tiles(cohort: str, left_tile: int, right_tile: int, series: pd.DataFrame, min_shared: int) -> pd.DataFrame:
+def _correlate_tiles(
+    cohort: str, left_tile: int, right_tile: int, series: pd.DataFrame, min_shared: int
+) -> pd.DataFrame:
     left, right = series[series.tile == left_tile], series[series.tile == right_tile]
     if left.empty or right.empty:
         return pd.DataFrame()

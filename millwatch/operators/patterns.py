@@ -82,7 +82,10 @@ def anomaly_values(readings: DataFrame) -> DataFrame:
     """Per sensor type, how many labelled anomalies it has and how large their values are."""
     anomalies = labelled(readings).where("sensor_type IS NOT NULL").withColumn("value", F.expr(finite("value")))
     return anomalies.groupBy("sensor_type").agg(
-        *exprs("count(*) AS anomalies", "avg(value) AS mean_value", "min(value) AS min_value", "max(value) AS max_value")
+        F.count("*").alias("anomalies"),
+        F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 

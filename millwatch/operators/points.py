@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import exprs, payload
-from millwatch.functions.clock import from_instant, parse_iso_time
+from millwatch.functions.clock import from_instant
 from millwatch.functions.payload import kind
 from millwatch.operators.detection import apply_thresholds
-from millwatch.operators.features import WINDOW_SIZE, with_window_features
-from millwatch.operators.messages import ENVELOPE, UNKNOWN, computed_once, decode_fields, screen
+from millwatch.operators.features import SHORT_NAMES, WINDOW_SIZE, with_window_features
+from millwatch.operators.messages import ENVELOPE, UNKNOWN, computed_once, decode_fields, screen, with_sent_time
 from millwatch.operators.ordered import OrderedGroups
 from millwatch.operators.readings import measured
 from millwatch.workspace import materialize
@@ -31,23 +31,13 @@ FIELD_ROW = (*POINT, "field_name", "field_value", "write_id", "written_at")
 PROGRESS_INTERVAL = 20
 ERROR_LIMIT = 10
 
-# The stored feature fields and the window features they hold.
-_STORED_FEATURES = {
-    "feature_count": "window_count",
-    "feature_mean": "mean_value",
-    "feature_min": "min_value",
-    "feature_max": "max_value",
-    "feature_range": "value_range",
-    "feature_std": "std_value",
-    "feature_variance": "variance_value",
-}
-
 
 def screen_writes(messages: DataFrame) -> DataFrame:
     """Screen processed messages for the store. A missing or invalid time is replaced by the time of arrival."""
     required = ("sensor_id", "sensor_type", "value", "unit")
     optional = ("machine_id", "location", "timestamp", "is_anomaly", "potential_anomaly", "features")
-    decoded = computed_once(decode_fields(messages, *required, *optional), "value", payload.lenient_number("body.value"))
+    timed = with_sent_time(decode_fields(messages, *required, *optional), "sent_at")
+    decoded = computed_once(timed, "value", payload.lenient_number("body.value"))
     rules = {
         "bad_value": "value IS NOT NULL",
         "bad_features": f"body.features IS NULL OR {kind('body.features')} = 'object'",
@@ -56,7 +46,7 @@ def screen_writes(messages: DataFrame) -> DataFrame:
         *ENVELOPE,
         f"'{SENSOR_MEASUREMENT}' AS measurement",
         *(f"{payload.text(f'body.{tag}', absent=UNKNOWN)} AS {tag}" for tag in TAGS),
-        f"coalesce({parse_iso_time(payload.text('body.timestamp'))}, received_at) AS event_time",
+        "coalesce(sent_at, received_at) AS event_time",
         "value",
         f"{payload.text('body.unit')} AS unit",
         f"{payload.flag('body.is_anomaly')} AS is_anomaly",
@@ -82,9 +72,8 @@ def _fields(columns: Mapping[str, str]) -> str:
 
 def flatten_features(writes: DataFrame) -> DataFrame:
     """One row per numeric entry in the ``features`` of accepted messages."""
-    return writes.selectExpr("message_id", "explode_outer(feature_fields) AS field").where("field IS NOT NULL").select(
-        "message_id", "field.*"
-    )
+    entries = writes.selectExpr("message_id", "explode_outer(feature_fields) AS field")
+    return entries.where("field IS NOT NULL").select("message_id", "field.*")
 
 
 def written_fields(writes: DataFrame) -> DataFrame:
@@ -187,7 +176,7 @@ def window_feature_fields(fields: DataFrame, window_size: int = WINDOW_SIZE) ->
     """Feature fields for the stored sensor points, each over the last points with the same four tags."""
     points = materialize(measured(current_points(sensor_fields(fields, "value"), "value")))
     featured = with_window_features(points, window_size, series=TAGS, order=["event_time"])
-    return derived_fields(featured, _STORED_FEATURES)
+    return derived_fields(featured, {FEATURE_PREFIX + short: name for name, short in SHORT_NAMES.items()})
 
 
 def outdated_verdicts(fields: DataFrame, thresholds: DataFrame) -> DataFrame:

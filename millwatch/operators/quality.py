@@ -10,7 +10,12 @@ from millwatch.functions import exprs
 from millwatch.functions.clock import MINUTE, interval, seconds
 from millwatch.functions.numeric import finite
 from millwatch.operators.lookup import lookup
-from millwatch.operators.ordered import OrderedGroups
+from millwatch.operators.ordered import Frame, OrderedGroups
+from millwatch.operators.readings import EVENT_ORDER, measured
+from millwatch.workspace import materialize
+
+# A sensor counts as stuck once it has sent this many equal values in a row.
+STUCK_READINGS = 10
 
 
 def feed_quality(readings: DataFrame, late_after: timedelta = MINUTE) -> DataFrame:
@@ -32,6 +37,41 @@ def feed_quality(readings: DataFrame, late_after: timedelta = MINUTE) -> DataFra
     )
 
 
+def stuck_runs(readings: DataFrame, min_length: int = STUCK_READINGS) -> DataFrame:
+    """One row per unbroken run of at least ``min_length`` equal values of a sensor, in the order of its clock.
+
+    A frozen sensor stays within every limit, so no threshold notices it. Readings without a value end no run.
+    """
+    if min_length < 2:
+        raise ValueError(f"A run takes at least two readings, not {min_length}.")
+    values = measured(readings, "sensor_id").select("sensor_id", *EVENT_ORDER, "value")
+    windows = OrderedGroups(values, ["sensor_id"], EVENT_ORDER).sliding(
+        Frame(1 - min_length, 0, {"recent": "collect_list(value)", "since": "first(event_time)"}),
+        Frame(-min_length, -min_length, {"before": "first(value)"}),
+    )
+    # Only the few readings that end a full window of equal values are kept and numbered by run.
+    stuck = materialize(
+        windows.where(f"size(recent) = {min_length} AND array_min(recent) = array_max(recent)").selectExpr(
+            *values.columns, "since", "IF(before = value, 0L, 1L) AS opens"
+        )
+    )
+    return (
+        OrderedGroups(stuck, ["sensor_id"], EVENT_ORDER)
+        .cumulative({"run": ("sum", "opens")})
+        .groupBy("sensor_id", "run")
+        .agg(
+            *exprs(
+                "max_by(reading_id, struct(event_time, reading_id)) AS last_reading_id",
+                "min(since) AS started_at",
+                "max(event_time) AS ended_at",
+                f"count(*) + {min_length - 1} AS readings",
+                "max(value) AS stuck_value",
+            )
+        )
+        .drop("run")
+    )
+
+
 def registry_conformance(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per sensor, whether it is active, silent or unlisted, and how many readings contradict its registration."""
     registered = sensors.selectExpr(
@@ -58,8 +98,9 @@ def registry_conformance(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         .groupBy("sensor_id")
         .agg(*exprs(*(f"count_if({condition}) AS {name}" for name, condition in checks.items())))
     )
+    status = "CASE WHEN listed IS NULL THEN 'unlisted' WHEN readings IS NULL THEN 'silent' ELSE 'active' END"
     return counts.join(sensors.selectExpr("sensor_id", "true AS listed"), "sensor_id", "full").selectExpr(
         "sensor_id",
-        "CASE WHEN listed IS NULL THEN 'unlisted' WHEN readings IS NULL THEN 'silent' ELSE 'active' END AS sensor_status",
+        f"{status} AS sensor_status",
         *(f"coalesce({name}, 0L) AS {name}" for name in checks),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,19 +16,14 @@ from millwatch.operators.readings import EVENT_ORDER, measured
 from millwatch.workspace import materialize
 
 
-def series_with_anomalies(readings: DataFrame) -> DataFrame:
-    """Each type's readings numbered in time order, with the labelled ones repeated in ``anomaly_value``."""
+def series_with_anomalies(readings: DataFrame, series: Sequence[str] = ("sensor_type",)) -> DataFrame:
+    """The typed readings of each ``series`` numbered in time order, the labelled ones repeated in ``anomaly_value``."""
     rows = readings.where("sensor_type IS NOT NULL").selectExpr(
-        "sensor_type", *EVENT_ORDER, f"{finite('value')} AS value", "is_anomaly"
+        *series, *EVENT_ORDER, f"{finite('value')} AS value", "is_anomaly"
     )
-    numbered = OrderedGroups(rows, ["sensor_type"], EVENT_ORDER).cumulative({"series_position": ("sum", "1L")})
+    numbered = OrderedGroups(rows, series, EVENT_ORDER).cumulative({"series_position": ("sum", "1L")})
     return numbered.selectExpr(
-        "reading_id",
-        "sensor_type",
-        "series_position",
-        "event_time",
-        "value",
-        "IF(is_anomaly, value, NULL) AS anomaly_value",
+        "reading_id", *series, "series_position", "event_time", "value", "IF(is_anomaly, value, NULL) AS anomaly_value"
     )
 
 

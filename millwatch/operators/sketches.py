@@ -44,13 +44,14 @@ def daily_sketches(readings: DataFrame) -> DataFrame:
 def rolling_percentiles(sketches: DataFrame, days: int = 7) -> DataFrame:
     """``PERCENTILES`` for each type and day of ``daily_sketches``, over the ``days`` calendar days that end on it."""
     shares = ", ".join(f"{share}D" for share in PERCENTILES.values())
+    merged = f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})"
     return (
         sketches.selectExpr("*", f"explode(sequence(event_day, date_add(event_day, {days - 1}))) AS end_day")
         .groupBy("sensor_type", "end_day")
         .agg(
             *exprs(
                 "sum(value_count) AS value_count",
-                f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {_SKETCH_SIZE}), array({shares})) AS found",
+                f"kll_sketch_get_quantile_double({merged}, array({shares})) AS found",
                 "max(event_day) AS last_day",
             )
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.operators import alerts
-from millwatch.sources.tables import read_table, stream_table
+from millwatch.sources.tables import read_log, stream_table
 from millwatch.streaming.alerts import AlertCounter, AlertThrottle, Notifier
 from millwatch.workspace import new_folder
 
@@ -33,4 +33,4 @@ def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_alerting_sensors(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The sensors with the most alerts on each day."""
-    return alerts.top_alerting_sensors(alerts.parse_alerts(read_table(spark, data_dir, "alert_messages")), top)
+    return alerts.top_alerting_sensors(alerts.parse_alerts(read_log(spark, data_dir, "alert_messages")), top)

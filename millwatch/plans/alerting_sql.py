@@ -9,7 +9,8 @@ def _shown(key: str, absent: str = "NULL") -> str:
 
 
 _ALERTS = f"""
-    SELECT message_id, received_at, {text("sensor_id")} AS sensor_id, coalesce({text("location")}, 'unknown') AS location,
+    SELECT message_id, received_at, {text("sensor_id")} AS sensor_id,
+           coalesce({text("location")}, 'unknown') AS location,
            IF({text("alert_level")} = 'CRITICAL', 'CRITICAL', 'WARNING') AS alert_level
     FROM ({objects("alert_messages")}) WHERE json_type(doc, '$.sensor_id') = 'VARCHAR'"""
 

@@ -8,13 +8,13 @@ from millwatch.jobs.report import analyse_log
 from millwatch.operators import patterns, sketches
 from millwatch.operators.clipping import normal_ranges
 from millwatch.operators.distribution import STATISTICS, Distribution
-from millwatch.sources.tables import DEFAULT_THRESHOLDS, read_table, write_table
+from millwatch.sources.tables import DEFAULT_THRESHOLDS, read_log, read_table, write_table
 from millwatch.workspace import new_folder
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse the raw log in one go, writing export, report and chart tables: the summary per sensor type."""
-    return analyse_log(read_table(spark, data_dir, "raw_messages"), new_folder(spark, "analysis"))
+    return analyse_log(read_log(spark, data_dir, "raw_messages"), new_folder(spark, "analysis"))
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:

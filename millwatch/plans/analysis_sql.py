@@ -31,7 +31,8 @@ FROM ({FINITE_OR_NULL}) WHERE sensor_type IS NOT NULL GROUP BY sensor_type
 """
 
 DESCRIBE_BY_SENSOR = f"""
-SELECT sensor_id, count(*) AS readings, {ANOMALIES} AS anomalies, 100 * anomalies / count(*) AS anomaly_pct, {STATISTICS}
+SELECT sensor_id, count(*) AS readings, {ANOMALIES} AS anomalies, 100 * anomalies / count(*) AS anomaly_pct,
+       {STATISTICS}
 FROM ({FINITE_OR_NULL}) WHERE sensor_id IS NOT NULL GROUP BY sensor_id
 """
 

@@ -32,7 +32,8 @@ SELECT sensor_type, bin_index::INT AS bin_index, low + bin_index * (high - low)
        low + (bin_index + 1) * (high - low) / 30 AS bin_high, coalesce(filled, 0) AS readings,
        mean_value AS type_mean, median_value AS type_median
 FROM (SELECT *, unnest(range(30)) AS bin_index FROM ({_SHAPES}))
-LEFT JOIN (SELECT sensor_type, bin_index, count(*) AS filled FROM ({_PLACED}) GROUP BY ALL) USING (sensor_type, bin_index)
+LEFT JOIN (SELECT sensor_type, bin_index, count(*) AS filled FROM ({_PLACED}) GROUP BY ALL)
+    USING (sensor_type, bin_index)
 """
 
 BOX_STATS = f"""
@@ -62,7 +63,9 @@ SELECT *, 2 * filled_minutes >= all_minutes AS is_dense FROM (
 
 _DENSE = f"""
     means AS MATERIALIZED ({MINUTE_MEANS}),
-    dense AS (SELECT sensor_type, row_number() OVER (ORDER BY sensor_type) AS place FROM ({DENSE_TYPES}) WHERE is_dense)"""
+    dense AS (
+        SELECT sensor_type, row_number() OVER (ORDER BY sensor_type) AS place FROM ({DENSE_TYPES}) WHERE is_dense
+    )"""
 _PEARSON = "IF(max(x) - min(x) >= 1e-9 AND max(y) - min(y) >= 1e-9, corr(x, y), NULL)"
 
 TYPE_CORRELATION = f"""
@@ -70,7 +73,8 @@ WITH {_DENSE}, shared AS (
     SELECT a.sensor_type AS type_a, b.sensor_type AS type_b, a.mean_value AS x, b.mean_value AS y
     FROM means a JOIN means b USING (minute_time)
 ), cells AS (
-    SELECT sensor_type AS type_a, unnest((SELECT list(sensor_type) FROM dense HAVING count(*) >= 2)) AS type_b FROM dense
+    SELECT sensor_type AS type_a, unnest((SELECT list(sensor_type) FROM dense HAVING count(*) >= 2)) AS type_b
+    FROM dense
 )
 SELECT type_a, type_b, count(x) AS shared_minutes, {_PEARSON} AS correlation
 FROM cells LEFT JOIN shared USING (type_a, type_b) GROUP BY type_a, type_b

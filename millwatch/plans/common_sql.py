@@ -31,7 +31,8 @@ def one_per_second(readings: str) -> str:
     """The earliest of ``readings`` per sensor and rounded second."""
     return f"""
         SELECT * FROM {readings}
-        QUALIFY row_number() OVER (PARTITION BY sensor_id, {rounded("event_time", 1)} ORDER BY event_time, reading_id) = 1"""
+        QUALIFY row_number() OVER (PARTITION BY sensor_id, {rounded("event_time", 1)}
+                                   ORDER BY event_time, reading_id) = 1"""
 
 
 def csv_rows(readings: str) -> str:
@@ -44,7 +45,9 @@ def csv_rows(readings: str) -> str:
 
 
 NUMBER_KINDS = "'DOUBLE', 'BIGINT', 'UBIGINT'"
-TEXT_IDENTITY = "json_type(doc, '$.sensor_id') IN ('VARCHAR', 'NULL') AND json_type(doc, '$.sensor_type') IN ('VARCHAR', 'NULL')"
+TEXT_IDENTITY = " AND ".join(
+    f"json_type(doc, '$.{key}') IN ('VARCHAR', 'NULL')" for key in ("sensor_id", "sensor_type")
+)
 
 _STAMP = text("timestamp")
 PAYLOAD_TIME = rf"""

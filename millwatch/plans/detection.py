@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.jobs.backfill import backfill_verdicts, rebuild_alerts
 from millwatch.operators import detection, evaluation, features
 from millwatch.plans import HISTORY_END
-from millwatch.sources.tables import read_table, stream_table
+from millwatch.sources.tables import read_log, read_table, stream_table
 from millwatch.streaming.detector import Detector
 from millwatch.streaming.features import FeatureStream
 from millwatch.streaming.system import MonitoringSystem
@@ -26,7 +26,8 @@ def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     detector.catch_up(stream_table(spark, data_dir, "raw_messages"))
     processed = detection.published_verdicts(detector.processed.read())
     levels = detection.published_verdicts(detector.alerts.read()).select("message_id", "alert_level")
-    return processed.drop("alert_level").join(levels, "message_id", "left").select(*processed.drop("received_at").columns)
+    graded = processed.drop("alert_level").join(levels, "message_id", "left")
+    return graded.select(*processed.drop("received_at").columns)
 
 
 def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the alerts of the raw log as JSON that keeps all the sensor sent, each with a line for the log."""
-    messages, thresholds = read_table(spark, data_dir, "raw_messages"), read_table(spark, data_dir, "thresholds")
+    messages, thresholds = read_log(spark, data_dir, "raw_messages"), read_table(spark, data_dir, "thresholds")
     return rebuild_alerts(messages, thresholds, new_folder(spark, "alerts"))
 
 
@@ -76,6 +77,11 @@ def rule_vs_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_vs_label(*_readings_and_limits(spark, data_dir))
 
 
+def fault_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled fault, with how many readings and seconds passed before the threshold rule flagged it."""
+    return evaluation.detection_delays(*_readings_and_limits(spark, data_dir))
+
+
 def moving_average_vs_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled anomalies that the moving-average signal and the threshold rule each catch, per sensor type."""
     return evaluation.moving_average_vs_rule(*_readings_and_limits(spark, data_dir))

@@ -24,7 +24,8 @@ ALERT_RECORDS = f"""
 SELECT message_id, message_key, alert_level,
        list_sort(list_distinct(json_keys(doc) || ['potential_anomaly', 'threshold', 'processed_at', 'alert_level']))
            AS field_names,
-       IF({has("unit")}, 'Anomaly! ' || sensor_type || ': ' || {text("value")} || coalesce({text("unit")}, 'None'), NULL)
+       IF({has("unit")},
+          'Anomaly! ' || sensor_type || ': ' || {text("value")} || coalesce({text("unit")}, 'None'), NULL)
            AS log_line
 FROM ({DETECTED}) WHERE potential_anomaly
 """
@@ -88,6 +89,17 @@ FROM (SELECT sensor_type, potential_anomaly AS flagged, is_anomaly IS TRUE AS la
 WHERE sensor_type IS NOT NULL GROUP BY sensor_type
 """
 
+FAULT_DETECTION_DELAY = f"""
+SELECT arg_min(reading_id, turn) AS first_reading_id, sensor_id, min(event_time) AS started_at, count(*) AS readings,
+       min(turn) FILTER (potential_anomaly) - min(turn) AS delay_readings,
+       (epoch_us(min(event_time) FILTER (potential_anomaly)) - epoch_us(min(event_time))) / 1e6 AS delay_seconds
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id) AS turn,
+           turn - row_number() OVER (PARTITION BY sensor_id, is_anomaly ORDER BY event_time, reading_id) AS run
+    FROM ({JUDGED}) WHERE sensor_id IS NOT NULL AND isfinite(value)
+) WHERE is_anomaly GROUP BY sensor_id, run HAVING readings >= 3
+"""
+
 MOVING_AVERAGE_VS_RULE = f"""
 WITH first_arrivals AS (
     SELECT * FROM ({JUDGED}) WHERE sensor_id IS NOT NULL

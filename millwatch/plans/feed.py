@@ -12,7 +12,7 @@ from millwatch.jobs.intake import load_readings
 from millwatch.operators import dedup, messages, quality
 from millwatch.plans import CAPTURE_END
 from millwatch.sources.csv_files import read_csv
-from millwatch.sources.tables import read_logs, read_table, stream_table
+from millwatch.sources.tables import read_log, read_logs, read_table, stream_table
 from millwatch.streaming.dedup import Deduplicator
 from millwatch.streaming.silence import SilenceWatch
 from millwatch.workspace import new_folder
@@ -20,7 +20,7 @@ from millwatch.workspace import new_folder
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log as typed readings with calendar columns; other messages are quarantined."""
-    readings = load_readings(read_table(spark, data_dir, "raw_messages"), new_folder(spark, "intake"))
+    readings = load_readings(read_log(spark, data_dir, "raw_messages"), new_folder(spark, "intake"))
     return messages.with_calendar(readings.drop("received_at")).withColumnRenamed("reading_id", "message_id")
 
 
@@ -29,7 +29,9 @@ def fetch_bounded(
 ) -> DataFrame:
     """A quick look: the first readings of the raw log from a given moment on."""
     fetched = messages.fetch_readings(read_table(spark, data_dir, "raw_messages"), since, limit)
-    return fetched.selectExpr("reading_id AS message_id", "fetch_position", "event_time", "sensor_id", "sensor_type", "value")
+    return fetched.selectExpr(
+        "reading_id AS message_id", "fetch_position", "event_time", "sensor_id", "sensor_type", "value"
+    )
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,11 @@ def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_quality(read_table(spark, data_dir, "readings"))
 
 
+def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_length: int = quality.STUCK_READINGS) -> DataFrame:
+    """The spells in which a sensor kept sending the very same value, which no limit can catch."""
+    return quality.stuck_runs(read_table(spark, data_dir, "readings"), min_length)
+
+
 def registry_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, where the feed and the registry disagree."""
     return quality.registry_conformance(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))

@@ -1,6 +1,6 @@
 """The results of the feed queries, stated in DuckDB SQL."""
 
-from millwatch.plans.common_sql import NUMBER_KINDS, PARSED_READINGS, csv_rows, objects
+from millwatch.plans.common_sql import NUMBER_KINDS, PARSED_READINGS, SENSOR_VALUES, csv_rows, objects
 
 _RETENTION_DAYS = {"raw_messages": 7, "processed_messages": 7, "alert_messages": 30}
 
@@ -60,12 +60,23 @@ SELECT sensor_id, count(*) AS readings, count(*) - count(DISTINCT event_time) AS
        count(*) FILTER (delay < 0) AS clock_ahead, count(*) FILTER (event_time < newest_before) AS out_of_order,
        max(delay) AS max_delay_seconds
 FROM (
-    SELECT *, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay, max(event_time) OVER earlier AS newest_before
+    SELECT *, (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay,
+           max(event_time) OVER earlier AS newest_before
     FROM readings WHERE sensor_id IS NOT NULL
     WINDOW earlier AS (PARTITION BY sensor_id ORDER BY reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ) GROUP BY sensor_id
 """
 
+STUCK_SENSOR_RUNS = f"""
+SELECT sensor_id, last(reading_id ORDER BY event_time, reading_id) AS last_reading_id, min(event_time) AS started_at,
+       max(event_time) AS ended_at, count(*) AS readings, value AS stuck_value
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id)
+              - row_number() OVER (PARTITION BY sensor_id, value ORDER BY event_time, reading_id) AS run
+    FROM ({SENSOR_VALUES})
+) GROUP BY sensor_id, value, run HAVING readings >= 10
+"""
+
 REGISTRY_CONFORMANCE = """
 SELECT coalesce(r.sensor_id, s.sensor_id) AS sensor_id,
        CASE WHEN count(s.sensor_id) = 0 THEN 'unlisted' WHEN count(reading_id) = 0 THEN 'silent' ELSE 'active' END

@@ -30,6 +30,11 @@ def live_analysis_stream(spark: SparkSession, data_dir: str, cycle: timedelta =
     return _analysed(spark, data_dir, cycle).cycles.read()
 
 
+def live_cycle_series(spark: SparkSession, data_dir: str, cycle: timedelta = MINUTE) -> DataFrame:
+    """Stream the raw log through the live analyser: each cycle's readings per type in time order, ready to draw."""
+    return _analysed(spark, data_dir, cycle).series()
+
+
 def live_final_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log through the live analyser, stop it, and read its final CSV export back."""
     exporter = _analysed(spark, data_dir).exporter

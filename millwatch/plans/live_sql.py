@@ -18,8 +18,16 @@ FROM (SELECT *, date_trunc('minute', received_at) AS cycle_start FROM ({PARSED_R
 GROUP BY cycle_start, sensor_type WINDOW whole AS (PARTITION BY cycle_start) QUALIFY sensor_type IS NOT NULL
 """
 
+LIVE_CYCLE_SERIES = f"""
+SELECT reading_id, date_trunc('minute', received_at) AS cycle_start, sensor_type,
+       row_number() OVER (PARTITION BY cycle_start, sensor_type ORDER BY event_time, reading_id) AS series_position,
+       event_time, value, IF(is_anomaly, value, NULL) AS anomaly_value
+FROM ({PARSED_READINGS}) WHERE sensor_type IS NOT NULL
+"""
+
 LIVE_FINAL_EXPORT = csv_rows(f"""(
-    SELECT * FROM ({PARSED_READINGS}) QUALIFY reading_id = min(reading_id) OVER (PARTITION BY sensor_id, event_time))""")
+    SELECT * FROM ({PARSED_READINGS})
+    QUALIFY reading_id = min(reading_id) OVER (PARTITION BY sensor_id, event_time))""")
 
 LIVE_PERIODIC_EXPORTS = f"""
 WITH arrivals AS (

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions.clock import timestamp
-from millwatch.jobs import maintenance, report
+from millwatch.jobs import export, maintenance, report
 from millwatch.jobs.rollup import DashboardRollup
 from millwatch.operators import points
 from millwatch.operators.messages import accepted, rejected
 from millwatch.plans import CAPTURE_END, HISTORY_END
 from millwatch.sources.store import PointStore
-from millwatch.sources.tables import read_table, stream_table, write_table
+from millwatch.sources.tables import read_log, read_table, stream_table, write_table
+from millwatch.streaming.features import FeatureEnricher
 from millwatch.streaming.store_writer import StoreWriter
 from millwatch.workspace import new_folder
 
@@ -23,7 +24,7 @@ def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _screened_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return points.screen_writes(read_table(spark, data_dir, "processed_messages"))
+    return points.screen_writes(read_log(spark, data_dir, "processed_messages"))
 
 
 def _new_store(spark: SparkSession) -> PointStore:
@@ -59,9 +60,16 @@ def flatten_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.flatten_features(accepted(_screened_log(spark, data_dir)))
 
 
+def enrich_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the processed log and give each message its window features: the feature fields the writer would store."""
+    enricher = FeatureEnricher(spark, new_folder(spark, "enricher"))
+    enricher.catch_up(stream_table(spark, data_dir, "processed_messages", in_order=True))
+    return points.flatten_features(accepted(points.screen_writes(enricher.enriched.read())))
+
+
 def replay_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the processed log with the stored points into a new store: what became of each point's value."""
-    log = read_table(spark, data_dir, "processed_messages")
+    log = read_log(spark, data_dir, "processed_messages")
     return maintenance.replay_log(log, _fields(spark, data_dir), _new_store(spark), new_folder(spark, "replay"))
 
 
@@ -91,7 +99,8 @@ def recent_readings(
     spark: SparkSession, data_dir: str, now: datetime = CAPTURE_END, hours: int = 2, minutes: int = 30
 ) -> DataFrame:
     """The last hours and minutes of the store as one row per point; the last hour if both are 0."""
-    return report.select_readings(store=_fields(spark, data_dir), now=now, hours=hours, minutes=minutes).drop("reading_id")
+    recent = report.select_readings(store=_fields(spark, data_dir), now=now, hours=hours, minutes=minutes)
+    return recent.drop("reading_id")
 
 
 def store_range_report(
@@ -108,3 +117,8 @@ def dashboard_rollup(spark: SparkSession, data_dir: str, last_refresh: datetime
     rollup.refresh(fields.where(f"written_at < {timestamp(last_refresh)}"))
     rollup.refresh(fields, written_since=last_refresh)
     return rollup.read()
+
+
+def export_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the current content of the store as text that a time-series database can load, and read it back."""
+    return export.export_points(_fields(spark, data_dir), new_folder(spark, "lines"))

@@ -71,6 +71,29 @@ SELECT message_id, sensor_id, value, {text("unit")} AS unit FROM ({_ACCEPTED}) W
 
 FLATTEN_FEATURES = f"SELECT message_id, field_name, field_value FROM ({_FEATURE_FIELDS})"
 
+ENRICH_FEATURES_STREAM = f"""
+WITH windows AS (
+    SELECT message_id, reason, count(*) OVER ten AS n, IF(n >= 5, avg(value) OVER five, NULL) AS moving,
+           (epoch_us(received_at) - first_value(epoch_us(received_at)) OVER ten) / 1e6 AS span,
+           [n, avg(value) OVER ten, min(value) OVER ten, max(value) OVER ten, max(value) OVER ten - min(value) OVER ten,
+            stddev_samp(value) OVER ten, var_samp(value) OVER ten,
+            IF(span > 0, (value - first_value(value) OVER ten) / span, 0), moving,
+            (value - 1.2 * moving > 1e-9)::DOUBLE, (n = 10)::DOUBLE] AS features
+    FROM ({_SCREENED})
+    WHERE json_type(doc, '$.sensor_id') = 'VARCHAR' AND json_type(doc, '$.value') IN ({NUMBER_KINDS})
+    WINDOW ten AS (PARTITION BY sensor_id ORDER BY message_id ROWS 9 PRECEDING),
+           five AS (PARTITION BY sensor_id ORDER BY message_id ROWS 4 PRECEDING)
+), computed AS (
+    SELECT message_id, 'feature_' || unnest(['count', 'mean', 'min', 'max', 'range', 'std', 'variance',
+               'rate_of_change', 'moving_avg_5', 'above_moving_avg', 'window_complete']) AS field_name,
+           unnest(features) AS field_value
+    FROM windows WHERE n >= 3 AND (reason IS NULL OR reason = 'bad_features')
+)
+SELECT * FROM computed WHERE field_value IS NOT NULL
+UNION ALL
+SELECT * FROM ({FLATTEN_FEATURES}) ANTI JOIN windows USING (message_id)
+"""
+
 REPLAY_INTO_STORE = f"""
 SELECT {_POINT}, max(stored) AS old_value, coalesce(arg_max(sent, message_id), old_value) AS new_value,
        CASE WHEN count(sent) = 0 THEN 'untouched' WHEN old_value IS NULL THEN 'inserted'

@@ -1 +1 @@
-"""Where data comes from and goes to: tables, message logs, stream outputs, the point store and CSV exports."""
+"""Where data comes from and goes to: tables, message logs, stream outputs, the point store and export formats."""

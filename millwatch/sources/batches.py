@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Protocol
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millwatch.functions import exprs
-from millwatch.sources.files import Location
+from millwatch.sources.files import Location, publishing
 from millwatch.sources.tables import stream_files, write_table
 
 _BATCH_PREFIX = "batch_id="
@@ -54,15 +53,13 @@ class BatchTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Publish the table's columns of ``rows`` as batch ``batch_id``, unless that batch is there already."""
-        target = Location(self.spark, self.batch_folder(batch_id))
         writer = rows.to(self.schema).write
-        if target.exists():
+        if self.has_batch(batch_id):
             # A stateful stream commits its state only if the replayed batch is evaluated.
             writer.format("noop").mode("append").save()
             return
-        draft = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        writer.partitionBy(self._partition_by).parquet(draft)
-        Location(self.spark, draft).publish_as(target)
+        with publishing(self.spark, self.folder, f"{_BATCH_PREFIX}{batch_id}", replace=False) as draft:
+            writer.partitionBy(self._partition_by).parquet(draft)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Write a batch anew. This is for batch jobs that own the table; streams only ever ``append``."""

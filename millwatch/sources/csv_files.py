@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.sources.batches import empty_table
-from millwatch.sources.files import Location
+from millwatch.sources.files import Location, publishing
 
 _SCHEMA = """time STRING, sensor_id STRING, sensor_type STRING, location STRING, value DOUBLE, unit STRING,
     is_anomaly BOOLEAN"""
@@ -22,7 +22,7 @@ _DIALECT = {
 
 
 def write_csv(readings: DataFrame, folder: str, name: str) -> None:
-    """Write the export ``<folder>/<name>``, replacing one of that name. Its files, read by name, are in time order."""
+    """Publish the export ``<folder>/<name>``. Its files, read by name, are in time order."""
     rows = readings.orderBy("event_time", "reading_id").selectExpr(
         "left(CAST(event_time AS STRING), 19) AS time",
         "sensor_id",
@@ -32,7 +32,8 @@ def write_csv(readings: DataFrame, folder: str, name: str) -> None:
         "unit",
         "is_anomaly",
     )
-    rows.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(f"{folder}/{name}")
+    with publishing(readings.sparkSession, folder, name) as draft:
+        rows.write.options(**_DIALECT, emptyValue="").csv(draft)
 
 
 def read_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from millwatch.functions.clock import utc_now
+
+# Spark's readers skip names that start with an underscore.
+SUPERSEDED = "_superseded"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -23,6 +32,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
@@ -30,7 +43,27 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def publish_as(self, target: Location) -> None:
-        """Give this finished folder its final name, which must be free."""
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another name, which must be free."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
-            raise OSError(f"Cannot publish {self.uri} as {target.uri}.")
+            raise OSError(f"Cannot move {self.uri} to {target.uri}.")
+
+    def remove(self) -> None:
+        """Remove a folder that the caller itself has just made."""
+        self._system.delete(self._path, True)
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str, name: str, *, replace: bool = True) -> Iterator[str]:
+    """Give a hidden path to write to, which becomes ``<folder>/<name>`` if the block succeeds.
+
+    Readers never see half an output, and a failed run leaves the earlier one in place. Nothing is deleted: an earlier
+    output moves to ``<folder>/_superseded/<time>/<name>`` or, without ``replace``, is an error.
+    """
+    run = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    draft, target = f"{folder}/_draft-{run}", Location(spark, f"{folder}/{name}")
+    yield draft
+    if replace and target.exists():
+        target.move_to(Location(spark, f"{folder}/{SUPERSEDED}/{run}/{name}"))
+    Location(spark, draft).move_to(target)

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.sources.files import Location
+from millwatch.sources.files import Location, publishing
 
 MESSAGES = "message_id BIGINT, message_key STRING, payload STRING, received_at TIMESTAMP_NTZ"
 READINGS = """reading_id BIGINT, event_time TIMESTAMP_NTZ, sensor_id STRING, sensor_type STRING, location STRING,
@@ -33,6 +33,7 @@ SCHEMAS = {
 DEFAULT_THRESHOLDS = {"temperature": 55.0, "humidity": 80.0, "vibration": 1.5, "gas": 400.0, "smoke": 300.0}
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_SMALL_FILE_BYTES = (1024 * 1024, 256 * 1024 * 1024)
 
 
 def default_thresholds(spark: SparkSession) -> DataFrame:
@@ -45,22 +46,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A message log whose payloads are all about to be decoded."""
+    return _spread_for_decoding(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
 def read_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three message logs by name."""
     return {name: read_table(spark, data_dir, name) for name, schema in SCHEMAS.items() if schema == MESSAGES}
 
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a job's output ``<folder>/<name>``, replacing that of an earlier run, and return the stored copy."""
+    """Publish a job's output ``<folder>/<name>`` in place of that of an earlier run, and return the stored copy."""
     path = f"{folder}/{name}"
     require_separate(rows, path)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    with publishing(rows.sparkSession, folder, name) as draft:
+        rows.write.parquet(draft, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def require_separate(rows: DataFrame, path: str) -> None:
     """Refuse an output path that holds files which ``rows`` are read from."""
-    inside = Location(rows.sparkSession, path).uri.replace(":///", ":/") + "/"
+    output = Location(rows.sparkSession, path)
+    if not output.exists():
+        return
+    inside = output.uri.replace(":///", ":/") + "/"
     if any(f"{unquote(name)}/".replace(":///", ":/").startswith(inside) for name in rows.inputFiles()):
         raise ValueError(f"The output {path} would replace its own input.")
 
@@ -71,8 +81,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, in_order: boo
     The files of a table are in no particular order. A job that depends on arrival order asks for ``in_order`` and
     gets all files present as one micro-batch, which it sorts with distributed operators.
     """
+    path, schema = f"{data_dir}/{name}.parquet", SCHEMAS[name]
     batch_bytes = None if in_order else _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], batch_bytes)
+    stream = stream_files(spark, path, schema, batch_bytes)
+    return _spread_for_decoding(stream, path) if schema == MESSAGES else stream
+
+
+def _spread_for_decoding(messages: DataFrame, path: str) -> DataFrame:
+    """Deal a log that is one modest file out to all cores, since it has too few row groups to keep them busy."""
+    spark, (least, most) = messages.sparkSession, _SMALL_FILE_BYTES
+    source = Location(spark, path)
+    if source.is_file() and least <= source.size() <= most:
+        return messages.repartition(spark.sparkContext.defaultParallelism)
+    return messages
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:

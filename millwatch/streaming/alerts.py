@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,67 +15,62 @@ from millwatch.operators.messages import accepted, rejected
 from millwatch.operators.throttle import CHANNEL, throttle
 from millwatch.sources.tables import REJECTS
 from millwatch.streaming.job import StreamJob
-from millwatch.streaming.state import CarriedRows, PeriodPartials, without_redeliveries
-from millwatch.workspace import cached, materialize
+from millwatch.streaming.state import ArrivalTable, CarriedRows, SeenMessages, Span
+from millwatch.workspace import cached
 
+log = logging.getLogger(__name__)
 
-class Notifier(StreamJob):
-    """Appends a readable notice for each alert to ``notices``, once, and unusable alerts to ``quarantine``.
+# How many of a batch's notices also go to the log, for an operator who watches the console.
+_LOGGED_NOTICES = 20
 
-    ``forget_after`` is how long a message is remembered in order to recognise its redelivery; None means forever.
-    """
 
-    output_mode = "update"
+class Notifier(StreamJob):
+    """Appends a readable notice for each alert to ``notices``, once, and unusable alerts to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str, forget_after: timedelta | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._forget_after = forget_after
+        self._seen = SeenMessages(spark, f"{folder}/seen")
         self.notices = self.table("notices", "message_id BIGINT, alert_level STRING, notice STRING")
         self.quarantine = self.table("quarantine", REJECTS)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_redeliveries(screen_notices(stream), self._forget_after)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.notices.append(batch_id, accepted(batch))
-            self.quarantine.append(batch_id, rejected(batch))
+        with cached(screen_notices(batch.distinct())) as screened:
+            fresh = self._seen.admit(batch_id, screened)
+            self.notices.append(batch_id, accepted(fresh))
+            self.quarantine.append(batch_id, rejected(fresh))
+        if log.isEnabledFor(logging.INFO):
+            newest = self.notices.history([batch_id]).orderBy("message_id", ascending=False).head(_LOGGED_NOTICES)
+            for row in reversed(newest):
+                log.info("Alert %d\n%s", row.message_id, row.notice)
 
 
 class AlertCounter(StreamJob):
     """Keeps ``counts`` of alerts and alerting sensors per location, over windows that start every ``slide``."""
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        window: timedelta = HOUR,
-        slide: timedelta = 15 * MINUTE,
-        forget_after: timedelta | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, window: timedelta = HOUR, slide: timedelta = 15 * MINUTE):
         if window < slide or window % slide:
             raise ValueError("A window must last a whole number of slides.")
         super().__init__(spark, folder)
-        self._window, self._slide, self._forget_after = window, slide, forget_after
+        self._window, self._slide = window, slide
+        self._seen = SeenMessages(spark, f"{folder}/seen")
         figures = "location STRING, alerts BIGINT, critical_alerts BIGINT"
-        slots = self.table("slots", f"slot_start TIMESTAMP_NTZ, sensor_id STRING, {figures}")
-        self._slots = PeriodPartials(slots, "slot_start")
+        slots = f"slot_start TIMESTAMP_NTZ, sensor_id STRING, {figures}"
+        self._slots = ArrivalTable(spark, f"{folder}/slots", slots, "slot_start")
         self.counts = self.upsert_table(
             "counts", f"window_start TIMESTAMP_NTZ, {figures}, sensors BIGINT", "window_start", "location"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return without_redeliveries(parse_alerts(stream), self._forget_after)
+        return parse_alerts(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        span = self._slots.add(batch_id, slot_counts(batch, self._slide))
+        with cached(batch.distinct()) as alerts:
+            span = self._slots.add(batch_id, slot_counts(self._seen.admit(batch_id, alerts), self._slide))
         if span:
             reach = self._window - self._slide
-            first, last = span[0] - reach, span[1]
-            windows = sliding_counts(self._slots.between(first, last + reach), self._slide, self._window)
-            self.counts.append(batch_id, windows.where(f"window_start BETWEEN {timestamp(first)} AND {timestamp(last)}"))
+            slots = self._slots.within(Span(span.first - reach, span.last + reach))
+            touched = f"window_start BETWEEN {timestamp(span.first - reach)} AND {timestamp(span.last)}"
+            self.counts.append(batch_id, sliding_counts(slots, self._slide, self._window).where(touched))
 
 
 class AlertThrottle(StreamJob):
@@ -99,8 +95,7 @@ class AlertThrottle(StreamJob):
         last_sent = self._last_sent.before(batch_id)
         marks = last_sent.select(*CHANNEL, "last_seen_id")
         fresh = lookup(batch, marks, *CHANNEL).where("(message_id <= last_seen_id) IS NOT TRUE").distinct()
-        alerts = materialize(fresh.unionByName(last_sent))
-        with cached(throttle(alerts, self._wait)) as decided:
+        with cached(fresh.unionByName(last_sent)) as alerts, cached(throttle(alerts, self._wait)) as decided:
             # Each channel's last sent alert only restores the waiting time; an earlier batch reported it.
             news = decided.join(last_sent, "message_id", "anti")
             self.outbox.append(batch_id, news.where("is_sent"))

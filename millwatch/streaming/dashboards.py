@@ -92,7 +92,9 @@ class ActiveSensors(Dashboard):
 
         return (
             stream.where("sensor_id IS NOT NULL AND sensor_type IS NOT NULL")
-            .selectExpr("to_date(event_time) AS event_day", "sensor_type", "xxhash64(sensor_id) AS sensor", "is_anomaly")
+            .selectExpr(
+                "to_date(event_time) AS event_day", "sensor_type", "xxhash64(sensor_id) AS sensor", "is_anomaly"
+            )
             .groupBy(*self.key)
             .agg(
                 *exprs(

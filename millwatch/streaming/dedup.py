@@ -6,10 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.functions.clock import DAY, HOUR, interval
+from millwatch.functions import exprs
+from millwatch.functions.clock import DAY, HOUR, epoch_micros, interval
 from millwatch.sources.tables import READINGS
 from millwatch.streaming.job import StreamJob
-from millwatch.streaming.state import sightings, with_watermark
 from millwatch.workspace import cached
 
 
@@ -35,10 +35,20 @@ class Deduplicator(StreamJob):
         horizon = self._max_delay + self._disorder
         # Spark follows the slower of two watermarks. The one on arrival time keeps a sensor clock that runs ahead
         # from expiring the instants of all other sensors.
-        by_instant = with_watermark(stream.where(f"NOT ({is_late})"), "event_time", horizon)
-        by_arrival = with_watermark(stream, "received_at", horizon)
-        first = f"min_by(struct({', '.join(stream.columns)}), struct(received_at, reading_id)) AS first"
-        instants = sightings(by_instant, ["_watermarked", "sensor_id"], first, "count(*) - 1 AS dropped")
+        by_instant = _with_watermark(stream.where(f"NOT ({is_late})"), "event_time", horizon)
+        by_arrival = _with_watermark(stream, "received_at", horizon)
+        # Unlike dropDuplicates, an aggregation folds copies before the shuffle and says which of them stays.
+        instants = (
+            by_instant.selectExpr("*", "current_timestamp() AS _batch_time")
+            .groupBy("_watermarked", "sensor_id")
+            .agg(
+                *exprs(
+                    f"min_by(struct({', '.join(stream.columns)}), struct(received_at, reading_id)) AS first",
+                    "min(_batch_time) = max(_batch_time) AS is_new",
+                    "count(*) - 1 AS dropped",
+                )
+            )
+        )
         # Naming the watermarked column keeps this filter above the watermark, which must see every arrival.
         late = by_arrival.where(f"IF(_watermarked IS NULL, false, {is_late})").drop("_watermarked")
         return instants.select("first.*", "is_new", "dropped").unionByName(late, allowMissingColumns=True)
@@ -48,3 +58,9 @@ class Deduplicator(StreamJob):
             self.passed.append(batch_id, batch.where("is_new"))
             self.too_late.append(batch_id, batch.where("is_new IS NULL"))
             self.resends.append(batch_id, batch.where("dropped > 0"))
+
+
+def _with_watermark(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
+    """Add ``_watermarked``, a copy of a TIMESTAMP_NTZ column in the zoned type that watermarks require."""
+    zoned = stream.selectExpr("*", f"timestamp_micros({epoch_micros(column)}) AS _watermarked")
+    return zoned.withWatermark("_watermarked", f"{delay.total_seconds()} seconds")

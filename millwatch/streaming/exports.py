@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions.clock import MINUTE, steps_between, timestamp
 from millwatch.jobs.export import export_clean_csv
-from millwatch.sources.batches import BatchTable
 from millwatch.sources.csv_files import read_csv
 from millwatch.sources.tables import READINGS
 from millwatch.streaming.job import StreamJob
+from millwatch.workspace import side_by_side
 
 SAVE_INTERVAL = 10
 
@@ -32,15 +34,14 @@ class Exporter(StreamJob):
     ):
         super().__init__(spark, folder)
         self._cycle, self._save_interval = cycle, save_interval
-        self._cycle_ledger = self.table("cycle_exports", _LEDGER)
-        self._final_ledger = self.table("final_exports", _LEDGER)
+        self._ledgers = {kind: self.table(f"{kind}_exports", _LEDGER) for kind in ("cycle", "final")}
         self._origin: datetime | None = None
         self._open_cycle = 1
         self.accumulated = self.table("accumulated", READINGS)
 
     def ledger(self) -> DataFrame:
         """One row for each export made, with its name and what it holds."""
-        return self._cycle_ledger.read().unionByName(self._final_ledger.read())
+        return self._ledgers["cycle"].read().unionByName(self._ledgers["final"].read())
 
     def read_export(self, name: str) -> DataFrame:
         """The rows of one export."""
@@ -51,18 +52,17 @@ class Exporter(StreamJob):
         if self._save_interval:
             newest = self._newest_cycle(self.accumulated.history([batch_id] if self._origin else None))
             if newest:
-                self._save_cycles_before(newest)
+                side_by_side(self.spark, self._exports_due_before(newest))
+                self._open_cycle = newest
 
     def finish(self) -> str:
         """After the stream has stopped, end the open cycle and make the final export. Returns that export's name."""
         last_batch = max(self.accumulated.batch_ids(), default=0)
-        name, everything = f"final_{last_batch}", self.accumulated.read()
-        newest = self._newest_cycle(everything)
+        newest = self._newest_cycle(self.accumulated.read())
         if newest:
-            if self._save_interval:
-                self._save_cycles_before(newest + 1)
-            self._export(everything, name, "final", newest, self._final_ledger, last_batch)
-        return name
+            periodic = self._exports_due_before(newest + 1) if self._save_interval else []
+            side_by_side(self.spark, [*periodic, partial(self._export, "final", last_batch, newest)])
+        return f"final_{last_batch}"
 
     def _newest_cycle(self, readings: DataFrame) -> int | None:
         """The last cycle among ``readings``, which must be all accumulated ones until the first arrival is known."""
@@ -70,15 +70,14 @@ class Exporter(StreamJob):
         self._origin = self._origin or first
         return last and (last - self._origin) // self._cycle + 1
 
-    def _save_cycles_before(self, open_cycle: int) -> None:
-        """Make the exports of the cycles that have ended since the last call or, after a restart, of all."""
-        if (open_cycle - 1) // self._save_interval > (self._open_cycle - 1) // self._save_interval:
-            number = f"{steps_between(timestamp(self._origin), 'received_at', self._cycle)} + 1 AS number"
-            ended = self._received_before(open_cycle).where(f"received_at >= {self._start_of(self._open_cycle)}")
-            due = ended.selectExpr(number).where(f"pmod(number, {self._save_interval}) = 0").distinct()
-            for (cycle,) in sorted(due.collect()):
-                self._export(self._received_before(cycle + 1), f"cycle_{cycle}", "cycle", cycle, self._cycle_ledger, cycle)
-        self._open_cycle = open_cycle
+    def _exports_due_before(self, open_cycle: int) -> list[Callable[[], None]]:
+        """The exports of the cycles that have ended since the last batch or, after a restart, of all."""
+        if (open_cycle - 1) // self._save_interval <= (self._open_cycle - 1) // self._save_interval:
+            return []
+        number = f"{steps_between(timestamp(self._origin), 'received_at', self._cycle)} + 1 AS number"
+        ended = self._received_before(open_cycle).where(f"received_at >= {self._start_of(self._open_cycle)}")
+        due = ended.selectExpr(number).where(f"pmod(number, {self._save_interval}) = 0").distinct()
+        return [partial(self._export, "cycle", cycle, cycle) for (cycle,) in sorted(due.collect())]
 
     def _start_of(self, cycle: int) -> str:
         return timestamp(self._origin + (cycle - 1) * self._cycle)
@@ -86,13 +85,16 @@ class Exporter(StreamJob):
     def _received_before(self, cycle: int) -> DataFrame:
         return self.accumulated.read().where(f"received_at < {self._start_of(cycle)}")
 
-    def _export(self, readings: DataFrame, name: str, kind: str, cycle: int, ledger: BatchTable, entry: int) -> None:
-        if ledger.has_batch(entry):
+    def _export(self, kind: str, number: int, last_cycle: int) -> None:
+        """Export what arrived up to the end of ``last_cycle`` as ``<kind>_<number>``, unless the ledger has it."""
+        ledger, name = self._ledgers[kind], f"{kind}_{number}"
+        if ledger.has_batch(number):
             return
+        readings = self._received_before(last_cycle + 1)
         summary = export_clean_csv(readings, f"{self.folder}/exports", name)
         figures = readings.selectExpr(
             f"'{kind}' AS export_kind",
-            f"{cycle}L AS cycle_number",
+            f"{last_cycle}L AS cycle_number",
             "count(*) AS accumulated",
             "count(DISTINCT struct(sensor_id, event_time)) AS distinct_readings",
             f"{summary.records}L AS records",
@@ -100,4 +102,4 @@ class Exporter(StreamJob):
             f"{timestamp(summary.last_time)} AS last_time",
             f"'{name}' AS export_name",
         )
-        ledger.append(entry, figures)
+        ledger.append(number, figures)

@@ -1,16 +1,22 @@
-"""Window features of readings as they arrive."""
+"""Window features of readings as they arrive, timed by arrival.
+
+Each sensor's rows must arrive in the order of their ids. The state is its last ``window_size - 1`` readings.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.operators.features import WINDOW_SIZE, with_window_features
+from millwatch.operators.features import WINDOW_SIZE, feature_messages, message_values, with_window_features
 from millwatch.operators.ordered import first_per_group
 from millwatch.operators.readings import measured
+from millwatch.sources.batches import Sink
+from millwatch.sources.tables import MESSAGES
 from millwatch.streaming.job import StreamJob
 from millwatch.streaming.state import CarriedRows
 from millwatch.workspace import cached
 
+_COLUMNS = ("reading_id", "sensor_id", "received_at", "value")
 _READING = "reading_id BIGINT, sensor_id STRING, received_at TIMESTAMP_NTZ, value DOUBLE"
 _FEATURES = """window_count BIGINT, mean_value DOUBLE, min_value DOUBLE, max_value DOUBLE, value_range DOUBLE,
     std_value DOUBLE, variance_value DOUBLE, rate_of_change DOUBLE, moving_avg_5 DOUBLE, above_moving_avg BOOLEAN,
@@ -18,25 +24,60 @@ _FEATURES = """window_count BIGINT, mean_value DOUBLE, min_value DOUBLE, max_val
 
 
 class FeatureStream(StreamJob):
-    """Appends to ``features`` each reading's features over its sensor's last arrivals, timed by arrival.
-
-    Each sensor's readings must arrive in ``reading_id`` order. The state is its last ``window_size - 1`` readings.
-    """
+    """Appends to ``features`` each reading's features over its sensor's last arrivals."""
 
     def __init__(self, spark: SparkSession, folder: str, window_size: int = WINDOW_SIZE):
         super().__init__(spark, folder)
-        self._window_size = window_size
-        self._windows = CarriedRows(spark, f"{folder}/windows", _READING)
+        self._windows = _SensorWindows(spark, f"{folder}/windows", window_size)
         self.features = self.table("features", f"{_READING}, {_FEATURES}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return measured(stream, "sensor_id").select("reading_id", "sensor_id", "received_at", "value")
+        return measured(stream, "sensor_id").select(*_COLUMNS)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.features.append(batch_id, self._windows.features(batch, batch_id))
+            self._windows.advance(batch, batch_id)
+
+
+class FeatureEnricher(StreamJob):
+    """Republishes a log to ``enriched`` with a ``features`` object in each reading, for the store writer to keep.
+
+    Messages keep their id, key and other fields. Those without a sensor and a numeric value pass unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, window_size: int = WINDOW_SIZE, enriched: Sink | None = None):
+        super().__init__(spark, folder)
+        self._windows = _SensorWindows(spark, f"{folder}/windows", window_size)
+        self.enriched = enriched or self.table("enriched", MESSAGES)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return message_values(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            earlier = self._windows.before(batch_id).selectExpr("*", "false AS is_new")
-            rows = batch.selectExpr("*", "true AS is_new").unionByName(earlier)
-            featured = with_window_features(rows, self._window_size, order=["reading_id"], clock="received_at")
-            self.features.append(batch_id, featured.where("is_new"))
-            newest = first_per_group(rows.drop("is_new"), ["sensor_id"], ["reading_id DESC"], self._window_size - 1)
-            self._windows.hand_on(batch_id, newest)
+            readings = measured(batch)
+            self.enriched.append(batch_id, feature_messages(batch, self._windows.features(readings, batch_id)))
+            self._windows.advance(readings, batch_id)
+
+
+class _SensorWindows:
+    """Each sensor's last readings, carried from batch to batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, size: int):
+        self._size = size
+        self._carried = CarriedRows(spark, folder, _READING)
+
+    def features(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        """A batch's readings with their features."""
+        rows = self._with_earlier(readings, batch_id)
+        return with_window_features(rows, self._size, order=["reading_id"], clock="received_at").where("is_new")
+
+    def advance(self, readings: DataFrame, batch_id: int) -> None:
+        """Move the windows past a batch's readings."""
+        rows = self._with_earlier(readings, batch_id).select(*_COLUMNS)
+        self._carried.hand_on(batch_id, first_per_group(rows, ["sensor_id"], ["reading_id DESC"], self._size - 1))
+
+    def _with_earlier(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        earlier = self._carried.before(batch_id).selectExpr("*", "false AS is_new")
+        return readings.selectExpr("*", "true AS is_new").unionByName(earlier, allowMissingColumns=True)

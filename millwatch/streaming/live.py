@@ -6,24 +6,26 @@ depend on how the stream is cut into batches.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions import exprs
-from millwatch.functions.clock import MINUTE, floor_time
+from millwatch.functions.clock import MINUTE, floor_time, timestamp
 from millwatch.functions.numeric import bin_index, bin_range
 from millwatch.operators.lookup import lookup
 from millwatch.operators.messages import as_readings, rejected, screen_readings
 from millwatch.operators.readings import measured
+from millwatch.operators.series import series_with_anomalies
 from millwatch.sources.tables import REJECTS
 from millwatch.streaming.exports import SAVE_INTERVAL, Exporter
 from millwatch.streaming.job import StreamJob
-from millwatch.streaming.state import PeriodPartials
+from millwatch.streaming.state import ArrivalTable
 from millwatch.workspace import cached
 
 LIVE_BINS = 10
 
+_CELL_KEY = ("cycle_start", "sensor_type")
 _CELL = "cycle_start TIMESTAMP_NTZ, sensor_type STRING"
 _COUNTS = f"{_CELL}, readings BIGINT, anomalies BIGINT"
 _CYCLE_TOTALS = """cycle_readings BIGINT, cycle_anomalies BIGINT, cycle_first_time TIMESTAMP_NTZ,
@@ -42,12 +44,19 @@ class LiveAnalyser(StreamJob):
     ):
         super().__init__(spark, folder)
         self._cycle = cycle
-        partials = self.table("partials", f"{_COUNTS}, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ")
-        self._partials = PeriodPartials(partials, "cycle_start")
-        self.cycles = self.upsert_table("cycles", f"{_COUNTS}, {_CYCLE_TOTALS}", "cycle_start", "sensor_type")
+        partials = f"{_COUNTS}, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ"
+        self._partials = ArrivalTable(spark, f"{folder}/partials", partials, "cycle_start")
+        self.cycles = self.upsert_table("cycles", f"{_COUNTS}, {_CYCLE_TOTALS}", *_CELL_KEY)
         self.quarantine = self.table("quarantine", REJECTS)
         self.exporter = Exporter(spark, folder, cycle, save_interval)
 
+    def series(self, since: datetime | None = None) -> DataFrame:
+        """The lines of the live chart: each type's readings in time order, for the cycles from that of ``since`` on."""
+        readings = self.exporter.accumulated.read()
+        if since:
+            readings = readings.where(f"received_at >= {floor_time(timestamp(since), self._cycle)}")
+        return series_with_anomalies(readings.selectExpr("*", _cycle_of_arrival(self._cycle)), _CELL_KEY)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return screen_readings(stream)
 
@@ -56,12 +65,12 @@ class LiveAnalyser(StreamJob):
             readings = as_readings(batch)
             span = self._partials.add(batch_id, self._count(readings))
             if span:
-                self.cycles.append(batch_id, _cycle_statistics(self._partials.between(*span)))
+                self.cycles.append(batch_id, _cycle_statistics(self._partials.within(span)))
             self.quarantine.append(batch_id, rejected(batch))
             self.exporter.write_batch(readings, batch_id)
 
     def _count(self, readings: DataFrame) -> DataFrame:
-        return readings.groupBy(*exprs(f"{floor_time('received_at', self._cycle)} AS cycle_start", "sensor_type")).agg(
+        return readings.groupBy(*exprs(_cycle_of_arrival(self._cycle), "sensor_type")).agg(
             *exprs(
                 "count(*) AS readings",
                 "count_if(is_anomaly) AS anomalies",
@@ -71,6 +80,10 @@ class LiveAnalyser(StreamJob):
         )
 
 
+def _cycle_of_arrival(cycle: timedelta) -> str:
+    return f"{floor_time('received_at', cycle)} AS cycle_start"
+
+
 def _cycle_statistics(partials: DataFrame) -> DataFrame:
     totals = partials.groupBy("cycle_start").agg(
         *exprs(
@@ -82,7 +95,7 @@ def _cycle_statistics(partials: DataFrame) -> DataFrame:
     )
     return (
         partials.where("sensor_type IS NOT NULL")
-        .groupBy("cycle_start", "sensor_type")
+        .groupBy(*_CELL_KEY)
         .agg(*exprs("sum(readings) AS readings", "sum(anomalies) AS anomalies"))
         .join(totals, "cycle_start")
     )
@@ -97,32 +110,36 @@ class LiveHistograms(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cycle: timedelta = MINUTE, bins: int = LIVE_BINS):
         super().__init__(spark, folder)
         self._cycle, self._bins = cycle, bins
-        self._values = PeriodPartials(self.table("values", f"{_CELL}, value DOUBLE, readings BIGINT"), "cycle_start")
+        self._values = ArrivalTable(spark, f"{folder}/values", f"{_CELL}, value DOUBLE, readings BIGINT", "cycle_start")
         histogram = "range_low DOUBLE, range_high DOUBLE, bins ARRAY<STRUCT<bin_index: INT, readings: BIGINT>>"
-        self._histograms = self.upsert_table("histograms", f"{_CELL}, {histogram}", "cycle_start", "sensor_type")
+        self._histograms = self.upsert_table("histograms", f"{_CELL}, {histogram}", *_CELL_KEY)
 
     def histograms(self) -> DataFrame:
         """One row per cycle, type and bin that holds a value."""
         bins = self._histograms.read().selectExpr("*", "inline(bins)")
-        return bins.select("cycle_start", "sensor_type", "bin_index", "range_low", "range_high", "readings")
+        return bins.select(*_CELL_KEY, "bin_index", "range_low", "range_high", "readings")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        cycle = f"{floor_time('received_at', self._cycle)} AS cycle_start"
-        return measured(stream, "sensor_type").selectExpr(cycle, "sensor_type", "value")
+        return measured(stream, "sensor_type").selectExpr(_cycle_of_arrival(self._cycle), "sensor_type", "value")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         span = self._values.add(batch_id, batch.groupBy(*batch.columns).agg(*exprs("count(*) AS readings")))
         if span:
-            self._histograms.append(batch_id, self._rebin(self._values.between(*span)))
-
-    def _rebin(self, counts: DataFrame) -> DataFrame:
-        cell = ("cycle_start", "sensor_type")
-        low, high = bin_range("min(value)", "max(value)")
-        ranges = counts.groupBy(*cell).agg(*exprs(f"{low} AS range_low", f"{high} AS range_high"))
-        return (
-            lookup(counts, ranges, *cell, how="inner")
-            .groupBy(*ranges.columns, *exprs(f"{bin_index('value', 'range_low', 'range_high', self._bins)} AS bin_index"))
-            .agg(*exprs("sum(readings) AS readings"))
-            .groupBy(*ranges.columns)
-            .agg(*exprs("sort_array(collect_list(struct(bin_index, readings))) AS bins"))
-        )
+            counts = self._values.within(span)
+            with cached(_value_ranges(counts)) as ranges:
+                self._histograms.append(batch_id, _binned(counts, ranges, self._bins))
+
+
+def _value_ranges(counts: DataFrame) -> DataFrame:
+    low, high = bin_range("min(value)", "max(value)")
+    return counts.groupBy(*_CELL_KEY).agg(*exprs(f"{low} AS range_low", f"{high} AS range_high"))
+
+
+def _binned(counts: DataFrame, ranges: DataFrame, bins: int) -> DataFrame:
+    return (
+        lookup(counts, ranges, *_CELL_KEY, how="inner")
+        .groupBy(*ranges.columns, *exprs(f"{bin_index('value', 'range_low', 'range_high', bins)} AS bin_index"))
+        .agg(*exprs("sum(readings) AS readings"))
+        .groupBy(*ranges.columns)
+        .agg(*exprs("sort_array(collect_list(struct(bin_index, readings))) AS bins"))
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.models.baselines import DEVIATIONS, far_from_baseline, load_baselines
 from millwatch.streaming.job import StreamJob
 
-_FLAGGED = "reading_id BIGINT, sensor_id STRING, value DOUBLE, baseline_mean DOUBLE, baseline_std DOUBLE, z_score DOUBLE"
+_FLAGGED = """reading_id BIGINT, sensor_id STRING, value DOUBLE, baseline_mean DOUBLE, baseline_std DOUBLE,
+    z_score DOUBLE"""
 
 
 class BaselineScorer(StreamJob):

@@ -2,95 +2,98 @@
 
 Spark's per-key state functions hand all of a key's rows in a batch to one task, which a hot sensor or a long backlog
 would overwhelm. The jobs here keep state either in streaming aggregations, which combine before the shuffle, or in
-small tables that each batch joins in with distributed operators.
+the tables of this module, which each batch joins in with distributed operators.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millwatch.functions import exprs
-from millwatch.functions.clock import epoch_micros, timestamp
-from millwatch.sources.batches import BatchTable, empty_table
+from millwatch.functions.clock import timestamp
+from millwatch.sources.batches import BatchTable
 from millwatch.sources.files import Location
-from millwatch.sources.tables import write_table
-
-
-def sightings(stream: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
-    """In update mode, the keys seen in a batch with ``aggregates`` over all their rows so far, and ``is_new``.
-
-    Unlike ``dropDuplicates`` on a stream, this folds copies before the shuffle. A watermark on a key column bounds it.
-    """
-    stamped = stream.selectExpr("*", "current_timestamp() AS _batch_time")
-    return stamped.groupBy(*key).agg(*exprs("min(_batch_time) = max(_batch_time) AS is_new", *aggregates))
-
-
-def without_redeliveries(messages: DataFrame, forget_after: timedelta | None) -> DataFrame:
-    """In update mode, each distinct row once.
-
-    ``forget_after`` bounds the state, but drops a message received that long before the newest one; None drops nothing.
-    """
-    if forget_after is not None:
-        messages = with_watermark(messages, "received_at", forget_after)
-    return sightings(messages, messages.columns).where("is_new").drop("is_new")
-
-
-def with_watermark(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
-    """Add ``_watermarked``, a copy of a TIMESTAMP_NTZ column in the zoned type that watermarks require."""
-    zoned = stream.selectExpr("*", f"timestamp_micros({epoch_micros(column)}) AS _watermarked")
-    return zoned.withWatermark("_watermarked", f"{delay.total_seconds()} seconds")
 
 
 class CarriedRows:
     """A table that each batch hands to the next.
 
-    Batches write two slots in turn. A replayed batch finds its predecessor's slot intact, and storage does not grow.
+    A replayed batch finds what its predecessor wrote. Older versions that this object wrote are removed, so storage
+    does not grow while a job runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
+        self._versions = BatchTable(spark, folder, schema)
+        self._written: list[int] = []
 
     def before(self, batch_id: int) -> DataFrame:
         """What the previous batch handed on; no rows for the first batch."""
-        path = f"{self._folder}/{self._slot(batch_id - 1)}"
-        if not Location(self._spark, path).exists():
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(path)
+        previous = [batch_id - 1] if self._versions.has_batch(batch_id - 1) else []
+        return self._versions.history(previous).drop("batch_id")
 
     def hand_on(self, batch_id: int, rows: DataFrame) -> None:
         """Save the rows for the next batch. Every batch must do so, also an empty one."""
-        write_table(rows, self._folder, self._slot(batch_id))
+        if self._versions.has_batch(batch_id):
+            return
+        self._versions.append(batch_id, rows)
+        self._written.append(batch_id)
+        while self._written[0] < batch_id - 1:
+            Location(self._versions.spark, self._versions.batch_folder(self._written.pop(0))).remove()
 
-    @staticmethod
-    def _slot(batch_id: int) -> str:
-        return "odd" if batch_id & 1 else "even"
 
+class Span(NamedTuple):
+    """The times from ``first`` to ``last``, both included."""
 
-class PeriodPartials:
-    """Additive partial results by period of arrival, for figures that must be redone when a period gets more rows.
+    first: datetime
+    last: datetime
 
-    It knows which periods each batch covers, so that a new batch rereads only the batches it overlaps.
+    def overlaps(self, other: Span) -> bool:
+        return self.first <= other.last and other.first <= self.last
+
+
+class ArrivalTable:
+    """An append-only table with a column ``time`` that follows the time of arrival.
+
+    It knows the span of that column in each batch, so that a new batch rereads only the few batches it overlaps,
+    however long the stream has run.
     """
 
-    def __init__(self, table: BatchTable, period: str):
-        self._table = table
-        self._period = period
-        self._spans: dict[int, tuple[datetime, datetime]] | None = None
+    def __init__(self, spark: SparkSession, folder: str, schema: str, time: str):
+        self._table = BatchTable(spark, folder, schema)
+        self._time = time
+        self._spans: dict[int, Span] | None = None
 
-    def add(self, batch_id: int, partials: DataFrame) -> tuple[datetime, datetime] | None:
-        """Store a batch's partials and return their first and last period, or None if there are none."""
-        self._table.append(batch_id, partials)
+    def add(self, batch_id: int, rows: DataFrame) -> Span | None:
+        """Store a batch's rows and return their span, or None if there are none."""
+        self._table.append(batch_id, rows)
         unindexed = self._table.history(None if self._spans is None else [batch_id])
-        spans = unindexed.groupBy("batch_id").agg(*exprs(f"min({self._period})", f"max({self._period})")).collect()
-        self._spans = (self._spans or {}) | {number: (first, last) for number, first, last in spans}
+        found = unindexed.groupBy("batch_id").agg(F.min(self._time), F.max(self._time)).collect()
+        self._spans = self._spans or {}
+        self._spans.update((number, Span(first, last)) for number, first, last in found)
         return self._spans.get(batch_id)
 
-    def between(self, first: datetime, last: datetime) -> DataFrame:
-        """The partials of all batches so far for the periods from ``first`` to ``last``."""
-        overlapping = [number for number, (start, end) in self._spans.items() if start <= last and end >= first]
-        return self._table.history(overlapping).where(f"{self._period} BETWEEN {timestamp(first)} AND {timestamp(last)}")
+    def within(self, span: Span, other_than: int | None = None) -> DataFrame:
+        """The rows in ``span`` of all batches so far, except those of the batch ``other_than``."""
+        overlapping = [number for number, own in self._spans.items() if own.overlaps(span) and number != other_than]
+        rows = self._table.history(overlapping)
+        return rows.where(f"{self._time} BETWEEN {timestamp(span.first)} AND {timestamp(span.last)}")
+
+
+class SeenMessages:
+    """Recognises the redeliveries of a log, however late they come, without holding anything in memory.
+
+    A redelivery repeats its ``received_at``, so it can only have been in an earlier batch that spans that time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._ids = ArrivalTable(spark, folder, "message_id BIGINT, received_at TIMESTAMP_NTZ", "received_at")
+
+    def admit(self, batch_id: int, messages: DataFrame) -> DataFrame:
+        """Record a batch's distinct ``messages``, and return those that no earlier batch had."""
+        span = self._ids.add(batch_id, messages)
+        if span is None:
+            return messages
+        return messages.join(self._ids.within(span, other_than=batch_id), "message_id", "anti")

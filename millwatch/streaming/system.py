@@ -67,12 +67,14 @@ class MonitoringSystem:
     def deliveries(self) -> DataFrame:
         """Per sensor type, what each stage has delivered, counted in its stored output."""
         noticed = self.notifier.notices.read().selectExpr("message_id", "1L AS notices")
+        alerts = published_verdicts(self.detector.alerts.read()).selectExpr(
+            "message_id", "sensor_type", "1L AS alerts", "bigint(alert_level = 'CRITICAL') AS critical_alerts"
+        )
+        written = self.writer.counters.read().where("written_points > 0")
         outputs = [
             published_verdicts(self.detector.processed.read()).selectExpr("sensor_type", "1L AS processed"),
-            published_verdicts(self.detector.alerts.read())
-            .join(noticed, "message_id", "left")
-            .selectExpr("sensor_type", "1L AS alerts", "bigint(alert_level = 'CRITICAL') AS critical_alerts", "notices"),
-            self.writer.counters.read().where("written_points > 0").selectExpr("sensor_type", "written_points AS written"),
+            alerts.join(noticed, "message_id", "left"),
+            written.selectExpr("sensor_type", "written_points AS written"),
             current_points(sensor_fields(self.store.read(), "value")).selectExpr("sensor_type", "1L AS points"),
         ]
         return (

@@ -1,17 +1,23 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept where they outlive any executor, and running independent steps side by side."""
 
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CONCURRENT_STEPS = 6
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -19,11 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset; it then gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or _process_folder().name)
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+            context.setCheckpointDir(configured or _process_folder().name)
     return context.getCheckpointDir()
 
 
@@ -51,3 +58,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+    """Run independent steps at once, so that the short last stages of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]

@@ -57,7 +57,8 @@ def _reading(dice: random.Random) -> dict:
     seconds = dice.randrange(960) / 2
     time = dice.choice(_BURSTS) + timedelta(seconds=seconds, microseconds=_sometimes(dice, 0, 1, -1, 123_456))
     anomalous = dice.random() < 0.15
-    level = dice.uniform(0.9, 1.8) if anomalous else 0.5 + 0.2 * math.sin(seconds / 70 + len(kind)) + dice.gauss(0, 0.05)
+    wave = 0.5 + 0.2 * math.sin(seconds / 70 + len(kind))
+    level = dice.uniform(0.9, 1.8) if anomalous else wave + dice.gauss(0, 0.05)
     delay = _sometimes(dice, 0.25, 0, 60, 61, -7200, 86_400, 86_401, -400_000)
     return {
         "event_time": _sometimes(dice, time, datetime(2000, 1, 1), time),
@@ -78,14 +79,24 @@ def _raw(dice: random.Random, reading: dict) -> dict:
     return {
         **{key: reading[key] for key in ("sensor_id", "sensor_type", "unit", "location", "is_anomaly")},
         "value": _sometimes(dice, number, "12.5", "12,5", "", "NaN", True, 900),
-        "timestamp": _sometimes(dice, dice.choice(stamps), None, 17, "soon", "2025-02-30T08:15:00", "2025-03-04T25:61:00"),
+        "timestamp": _sometimes(
+            dice, dice.choice(stamps), None, 17, "soon", "2025-02-30T08:15:00", "2025-03-04T25:61:00"
+        ),
         "machine_id": _sometimes(dice, "m1", None, "m2"),
         **_sometimes(dice, {}, {"diag": {"value": 9999, "unit": "V"}}, {"Value": 1, "": [2]}, {"threshold": "own"}),
     }
 
 
 def _processed(dice: random.Random, reading: dict) -> dict:
-    features = {"mean": dice.random(), "rms.x": 3, "Δ t": True, "std": "1.5", "none": None, "fit": {"a": 1}, "bands": [1]}
+    features = {
+        "mean": dice.random(),
+        "rms.x": 3,
+        "Δ t": True,
+        "std": "1.5",
+        "none": None,
+        "fit": {"a": 1},
+        "bands": [1],
+    }
     some = dict(dice.sample(sorted(features.items()), dice.randrange(4)))
     verdict = dice.choice([True, False, False, None])
     return {**_raw(dice, reading), "potential_anomaly": verdict, "features": _sometimes(dice, some, None, [], "{}", 3)}
@@ -103,7 +114,8 @@ def _log(dice: random.Random, count: int, make_body) -> list[dict]:
         entries = [entry for entry in make_body(dice, reading).items() if dice.random() > 0.02]
         body = dict(dice.sample(entries, len(entries)))
         text = json.dumps(body, ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
-        broken = [None, "", "{}", "null", "17", "link down", text[:-1], f"[{text}]", f"{text} x", text + text, f" {text}\n"]
+        mangled = [text[:-1], f"[{text}]", f"{text} x", text + text, f" {text}\n"]
+        broken = [None, "", "{}", "null", "17", "link down", *mangled]
         rows.append(
             {
                 "message_id": number,

@@ -54,9 +54,16 @@ def data_folder(folder: Path, files: int = 1, **tables: Sequence[dict]) -> str:
 
 def reading_rows(*rows: dict) -> list[dict]:
     """Readings of one temperature sensor, a second apart and numbered from 1, except as stated in each row."""
-    usual = {"sensor_id": "a", "sensor_type": "temperature", "location": "hall", "value": 20.0, "unit": "°C"}
+    usual = {
+        "sensor_id": "a",
+        "sensor_type": "temperature",
+        "location": "hall",
+        "value": 20.0,
+        "unit": "°C",
+        "is_anomaly": False,
+    }
     return [
-        {"reading_id": index + 1, "event_time": at(index), "received_at": at(index), "is_anomaly": False, **usual, **row}
+        {"reading_id": index + 1, "event_time": at(index), "received_at": at(index), **usual, **row}
         for index, row in enumerate(rows)
     ]
 
@@ -71,7 +78,13 @@ def values(spark: SparkSession, *numbers: float | None) -> DataFrame:
 
 def payload(**changes: object) -> str:
     """A valid raw payload with some keys changed, or left out if given as ``ABSENT``."""
-    usual = {"sensor_id": "a", "sensor_type": "temperature", "value": 20.5, "unit": "°C", "timestamp": START.isoformat()}
+    usual = {
+        "sensor_id": "a",
+        "sensor_type": "temperature",
+        "value": 20.5,
+        "unit": "°C",
+        "timestamp": START.isoformat(),
+    }
     return json.dumps({key: value for key, value in {**usual, **changes}.items() if value is not ABSENT})
 
 

@@ -34,7 +34,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     left, right = _sorted(actual), _sorted(expected)
     for one, other in zip(left, right):
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
-    assert len(left) == len(right), f"{len(left)} rows, not {len(right)}: {(left[len(right):] or right[len(left):])[:3]}"
+    surplus = left[len(right) :] or right[len(left) :]
+    assert not surplus, f"{len(left)} rows, not {len(right)}: {surplus[:3]}"
 
 
 def _sorted(rows: DataFrame | Iterable[tuple]) -> list[tuple]:

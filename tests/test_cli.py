@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from millwatch.cli import main
+from millwatch.models.catalog import MODELS
 from millwatch.plans import detection_sql
 from millwatch.streaming.system import MonitoringSystem
 from tests.compare import assert_matches_sql
@@ -24,7 +25,8 @@ def run(spark, small_capture_dir, folder):
 
 @pytest.fixture
 def count(spark, folder):
-    return lambda name: spark.read.parquet(f"{folder}/{name}").count()
+    formats = {"cleaned": "csv", "lines": "text"}
+    return lambda name: spark.read.load(f"{folder}/{name}", formats.get(name, "parquet")).count()
 
 
 def test_separate_commands_chain_through_their_folders(run, count):
@@ -68,15 +70,27 @@ def test_a_quick_analysis_takes_only_the_first_readings(run, spark, folder):
     [
         ("query peak_hours --data {data} --output {out}", "peak_hours"),
         ("features --source {data}/readings.parquet --output {out} --window-size 4", "features"),
-        ("sensor-states --source {data}/readings.parquet --output {out} --thresholds {data}/thresholds.parquet", "board"),
+        (
+            "sensor-states --source {data}/readings.parquet --output {out} --thresholds {data}/thresholds.parquet",
+            "board",
+        ),
         ("probe --store {data}/point_fields.parquet --output {out}", ""),
         ("rescore --store {data}/point_fields.parquet --target {out}", ""),
         ("backfill-features --store {data}/point_fields.parquet --target {out}", ""),
         ("rollup --store {data}/point_fields.parquet --output {out}", ""),
         ("sweep --data {data} --output {out} --now 2025-03-11", "alert_messages.parquet"),
-        ("fit-baselines --source {data}/readings.parquet --model {out}", "baselines"),
+        ("enrich --source {data}/processed_messages.parquet --output {out}/job --enriched {out}/log", "log"),
+        ("export-csv --readings {data}/readings.parquet --output {out}", "cleaned"),
+        ("export-points --store {data}/point_fields.parquet --output {out}", "lines"),
     ],
 )
 def test_a_command_writes_its_output(run, count, line, output):
     run(line)
     assert count(output) > 0
+
+
+@pytest.mark.parametrize("kind", MODELS)
+def test_a_saved_model_scores_in_a_later_run(run, count, kind):
+    run(f"fit {kind} --readings {{data}}/readings.parquet --model {{out}}/model")
+    run(f"score {kind} --readings {{data}}/readings.parquet --model {{out}}/model --output {{out}}")
+    assert count("scores") > 0

@@ -56,7 +56,8 @@ def test_iso_text_is_taken_to_utc(spark):
 
 
 def test_other_text_is_no_time(spark):
-    texts = ["", "now", "epoch", "2025", "12:00:00", "07/03/2025 14:05", " 2025-03-01T12:00:00", "2025-03-01T12:00:00\n"]
+    texts = ["", "now", "epoch", "2025", "12:00:00", "07/03/2025 14:05"]
+    texts += [" 2025-03-01T12:00:00", "2025-03-01T12:00:00\n"]
     impossible = ["2025-02-29T08:15:00", "2025-03-04T24:00:00", "2025-03-04T23:59:60", "0000-01-01T00:00:00Z"]
     assert set(evaluate(spark, clock.parse_iso_time("x"), [*texts, *impossible, "2025-03-01T12:00:00 CET"])) == {None}
 

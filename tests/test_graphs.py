@@ -21,7 +21,9 @@ def test_components_of_a_long_chain_a_hub_and_a_clique(spark):
     dice.shuffle(links)
     edges = spark.createDataFrame(pa.table(dict(zip("ab", zip(*links))))).repartition(12)
     components = (chain, [*spokes, "zhub"], clique)
-    assert_rows(component_roots(edges), [(node, min(nodes)) for nodes in components for node in nodes if node != min(nodes)])
+    assert_rows(
+        component_roots(edges), [(node, min(nodes)) for nodes in components for node in nodes if node != min(nodes)]
+    )
 
 
 @pytest.mark.parametrize("block_rows", [1, 7, 150, 10**9])

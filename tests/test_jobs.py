@@ -3,18 +3,22 @@
 import csv
 import json
 import math
+import re
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from millwatch.jobs import backfill, maintenance, report, retention
-from millwatch.jobs.export import export_clean_csv
+from millwatch.jobs.export import export_clean_csv, export_points
 from millwatch.jobs.rollup import DashboardRollup
+from millwatch.operators.points import TAGS
+from millwatch.plans import storage, storage_sql
 from millwatch.sources.csv_files import read_csv
 from millwatch.sources.store import PointStore, TimeRange
 from millwatch.sources.tables import read_table
 from tests.build import at, fields, message_rows, messages, payload, readings, table, values
-from tests.compare import assert_rows
+from tests.compare import assert_rows, database
 
 
 @pytest.fixture
@@ -51,7 +55,8 @@ def test_an_export_is_in_time_order_across_its_files(spark, folder):
 
 
 def test_any_text_survives_an_export(spark, folder):
-    places = ['yard, "north"', " outer ", "a\nb", "a\r\nb", "a\rb", "\r", "back\\", '\\"', '""', "#1", "倉庫", "null", "\t"]
+    places = ['yard, "north"', " outer ", "a\nb", "a\r\nb", "a\rb", "\r"]
+    places += ["back\\", '\\"', '""', "#1", "倉庫", "null", "\t"]
     export_clean_csv(readings(spark, *({"location": place} for place in [*places, ""])), folder)
     assert_rows(read_csv(spark, folder, "cleaned").select("location"), [(place,) for place in [*places, None]])
     (file,) = Path(folder).glob("*/*.csv")
@@ -63,6 +68,57 @@ def test_nothing_is_exported_without_readings(spark, folder):
     assert export_clean_csv(readings(spark), folder).records == 0 and not Path(folder).exists()
 
 
+def parse_line(line: str) -> tuple:
+    """A line of line protocol as a row of the store."""
+
+    def split(text: str, separator: str) -> list[str]:
+        return re.findall(rf"(?:\\.|[^\\{separator}])+", text)
+
+    def plain(text: str) -> str:
+        return re.sub(r"\\(.)", lambda found: {"n": "\n", "r": "\r"}.get(found[1], found[1]), text)
+
+    series, field, nanoseconds = split(line, " ")
+    measurement, *pairs = split(series, ",")
+    tags, (name, value) = dict(map(plain, split(pair, "=")) for pair in pairs), split(field, "=")
+    time = datetime(1970, 1, 1) + timedelta(microseconds=int(nanoseconds) // 1000)
+    return plain(measurement), *map(tags.get, TAGS), time, plain(name), float(json.loads(value))
+
+
+@pytest.mark.parametrize("source", ["small_capture_dir", "awkward_dir", "empty_dir"])
+def test_the_store_survives_line_protocol(spark, request, source):
+    data_dir, tags = request.getfixturevalue(source), ", ".join(f"nullif({tag}, '')" for tag in TAGS)
+    expected = database(data_dir).sql(
+        f"""SELECT measurement, {tags}, event_time, field_name,
+                   IF(field_name IN ('is_anomaly', 'potential_anomaly'), (field_value = 1)::DOUBLE, field_value)
+            FROM ({storage_sql.COMPACT_STORE}) WHERE isfinite(field_value)"""
+    )
+    lines = storage.export_line_protocol(spark, data_dir).collect()
+    assert_rows([parse_line(line) for (line,) in lines], expected.fetchall())
+
+
+def test_what_line_protocol_cannot_express_is_set_aside(spark, folder):
+    flag = {"field_name": "is_anomaly", "field_value": 1.0, "location": "yard, a=b", "machine_id": None}
+    stored = fields(spark, flag, {"field_value": math.nan}, {"field_name": ""}, {"event_time": datetime(9000, 1, 1)})
+    series = r"sensor_measurement,location=yard\,\ a\=b,sensor_id=a,sensor_type=temperature"
+    assert_rows(export_points(stored, folder), [(f"{series} is_anomaly=true 1740830400000000000",)])
+    assert spark.read.parquet(f"{folder}/unwritable").count() == 3
+
+
+def test_the_report_puts_its_findings_in_words(spark, folder):
+    rows = readings(spark, {"value": 1.0}, {"value": 2.0, "is_anomaly": True}, {"sensor_type": "gas", "value": None})
+    report.analyse_readings(rows, folder)
+    text = "".join(file.read_text("utf-8") for file in sorted(Path(folder).glob("report/text/*.txt")))
+    assert text.splitlines() == [
+        "3 readings of 1 sensors in 2 types, from 2025-03-01 12:00:00 to 2025-03-01 12:00:02; "
+        "1 labelled anomalies (33.33 %)",
+        "GAS: 1 readings, 0 anomalies; mean -, deviation -, range - to -, quartiles - / - / -; "
+        "highest in hour - (-), busiest in hour - (- values)",
+        "TEMPERATURE: 2 readings, 1 anomalies; mean 1.50, deviation 0.71, range 1.00 to 2.00, "
+        "quartiles 1.25 / 1.50 / 1.75; highest in hour 12 (1.50), busiest in hour 12 (2 values)",
+        "Anomalies at hall: 1",
+    ]
+
+
 def test_the_report_writes_all_its_tables(spark, folder, small_capture_dir):
     report.analyse_log(read_table(spark, small_capture_dir, "raw_messages"), folder)
     expected = {
@@ -73,7 +129,8 @@ def test_the_report_writes_all_its_tables(spark, folder, small_capture_dir):
     for section, names in expected.items():
         assert not [name for name in names if spark.read.parquet(f"{folder}/{section}/{name}").isEmpty()]
     parsed = spark.read.parquet(f"{folder}/report/overview").first().readings
-    assert parsed + spark.read.parquet(f"{folder}/quarantine").count() == read_table(spark, small_capture_dir, "raw_messages").count()
+    quarantined = spark.read.parquet(f"{folder}/quarantine").count()
+    assert parsed + quarantined == read_table(spark, small_capture_dir, "raw_messages").count()
     assert 0 < read_csv(spark, folder, "cleaned").count() < parsed
 
 
@@ -98,7 +155,9 @@ def test_time_ranges():
 
 
 def test_compaction_keeps_the_last_write_of_each_field_and_can_be_repeated(spark, stores, folder):
-    written = fields(spark, {"field_name": "is_anomaly", "field_value": 1.0}, {}, {"field_value": 21.0}, {"event_time": at(days=1)})
+    written = fields(
+        spark, {"field_name": "is_anomaly", "field_value": 1.0}, {}, {"field_value": 21.0}, {"event_time": at(days=1)}
+    )
     for _ in range(2):
         maintenance.compact(written, stores[0])
     assert_rows(stores[0].read().select("field_value", "versions"), [(1.0, 1), (21.0, 2), (20.0, 1)])
@@ -120,7 +179,8 @@ def test_a_replay_beats_the_store_and_keeps_what_it_does_not_write(spark, stores
     log = messages(spark, payload(value=1), payload(value=2), "link down")
     changes = maintenance.replay_log(log, stored, stores[0], folder)
     assert_rows(changes.select("old_value", "new_value", "outcome"), [(20.0, 2.0, "updated")])
-    assert stores[0].read().where("field_value = 20").count() == 2 and spark.read.parquet(f"{folder}/quarantine").count() == 1
+    assert stores[0].read().where("field_value = 20").count() == 2
+    assert spark.read.parquet(f"{folder}/quarantine").count() == 1
     assert maintenance.replay_log(log, stores[0].read(), stores[1], folder).first().outcome == "unchanged"
     assert_rows(content(stores[1]), content(stores[0]))
 
@@ -136,7 +196,9 @@ def test_backfilled_features_are_stable(spark, stores):
 
 
 def test_a_rescored_store_needs_no_more_corrections(spark, stores, thresholds):
-    stored = fields(spark, {}, {"field_name": "potential_anomaly", "field_value": 1.0}, {"event_time": at(1), "field_value": 90.0})
+    stored = fields(
+        spark, {}, {"field_name": "potential_anomaly", "field_value": 1.0}, {"event_time": at(1), "field_value": 90.0}
+    )
     corrections = maintenance.rescore(stored, thresholds, stores[0])
     assert_rows(corrections.select("old_flag", "new_flag"), [(True, False), (None, True)])
     assert maintenance.rescore(stores[0].read(), thresholds, stores[1]).isEmpty() and stores[1].read().count() == 4
@@ -144,7 +206,13 @@ def test_a_rescored_store_needs_no_more_corrections(spark, stores, thresholds):
 
 def test_the_probe_appears_once_and_beats_a_stored_value(spark, stores):
     tags = {"sensor_id": "sensor_1", "sensor_type": None, "machine_id": None, "location": None}
-    clash = {**tags, "measurement": "temperature_sensor", "field_name": "temperature", "event_time": at(-1), "write_id": 99}
+    clash = {
+        **tags,
+        "measurement": "temperature_sensor",
+        "field_name": "temperature",
+        "event_time": at(-1),
+        "write_id": 99,
+    }
     for _ in range(2):
         listed = maintenance.probe(fields(spark, clash), stores[0], now=at())
         assert_rows(listed.select("field_name", "field_value"), [("temperature", 25.6)])
@@ -160,7 +228,11 @@ def test_a_refresh_leaves_no_trace_of_overwritten_values(spark, folder):
         rollup.refresh(everything, written_since=at(days=1))
         assert_rows(
             rollup.read().select("tier", "period_start", "points", "mean_value", "min_value"),
-            [("hour", at(), 1, 30.0, 30.0), ("hour", at(hours=2), 1, 20.0, 20.0), ("day", at(hours=-12), 2, 25.0, 20.0)],
+            [
+                ("hour", at(), 1, 30.0, 30.0),
+                ("hour", at(hours=2), 1, 20.0, 20.0),
+                ("day", at(hours=-12), 2, 25.0, 20.0),
+            ],
         )
 
 
@@ -170,6 +242,7 @@ def test_a_second_sweep_removes_nothing(spark, folder):
     retention.sweep({"raw_messages": table(spark, "raw_messages", rows)}, f"{folder}/once", at())
     kept = read_table(spark, f"{folder}/once", "raw_messages")
     assert_rows(kept, [row.values() for row in rows[1:]])
-    assert {row.expired_rows for row in retention.sweep({"raw_messages": kept}, f"{folder}/twice", at()).collect()} == {0}
+    again = retention.sweep({"raw_messages": kept}, f"{folder}/twice", at())
+    assert {row.expired_rows for row in again.collect()} == {0}
     with pytest.raises(ValueError, match="own input"):
         retention.sweep({"raw_messages": kept}, f"{folder}/once", at())

@@ -33,7 +33,9 @@ def column(rows, name):
 
 def test_only_one_whole_json_object_is_a_message(spark, thresholds):
     log = messages(spark, *NO_OBJECTS)
-    for screened in (screen_readings(log), screen_notices(log), points.screen_writes(log), detection.detect_messages(log, thresholds)):
+    for screened in (
+        screen_readings(log), screen_notices(log), points.screen_writes(log), detection.detect_messages(log, thresholds)
+    ):
         assert column(screened, "reason") == ["not_json_object"] * len(NO_OBJECTS)
         assert column(rejected(screened), "payload") == NO_OBJECTS
 
@@ -74,7 +76,9 @@ def test_reasons_for_refusing_a_write(spark):
 
 def test_a_message_writes_its_value_flags_and_numeric_features(spark):
     features = {"rms.x": 2, "Δ t": True, "text": "1.5", "none": None, "fit": {"a": 1}, "bands": [1]}
-    writes = accepted(points.screen_writes(messages(spark, payload(is_anomaly="yes", location=None, features=features))))
+    writes = accepted(
+        points.screen_writes(messages(spark, payload(is_anomaly="yes", location=None, features=features)))
+    )
     written = points.written_fields(writes)
     expected = {"value": 20.5, "potential_anomaly": 0.0, "feature_rms.x": 2.0, "feature_Δ t": 1.0}
     assert_rows(written.select("field_name", "field_value"), expected.items())
@@ -94,13 +98,20 @@ def test_the_detector_keeps_every_field_and_replaces_its_own(spark, thresholds):
         processed = json.loads(row.processed_json)
         clock = processed["processed_at"]
         assert abs(clock - time.time()) < 600
-        assert processed == {**json.loads(text), "potential_anomaly": anomalous, "threshold": limit, "processed_at": clock}
+        assert processed == {
+            **json.loads(text),
+            "potential_anomaly": anomalous,
+            "threshold": limit,
+            "processed_at": clock,
+        }
         assert len(json.loads(row.processed_json, object_pairs_hook=list)) == len(processed)
         assert (row.alert_json and json.loads(row.alert_json)) == (level and {**processed, "alert_level": level})
 
 
 def test_log_lines_spell_numbers_as_they_were_sent(spark, thresholds):
-    sent = [payload(value=1, diag={"value": 2}).replace("1,", f"{number},") for number in ("90", "90.0", "90.50", "1E2")]
+    sent = [
+        payload(value=1, diag={"value": 2}).replace("1,", f"{number},") for number in ("90", "90.0", "90.50", "1E2")
+    ]
     log = messages(spark, *sent, payload(value=90, unit=None), payload(value=90, unit=ABSENT))
     lines = column(detection.alert_records(detection.detect_messages(log, thresholds)), "log_line")
     shown = ["90°C", "90.0°C", "90.50°C", "1E2°C", "90None"]

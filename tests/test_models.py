@@ -98,7 +98,9 @@ def test_averaging_shards_lowers_the_error_on_held_out_sequences(spark, small_ca
 
 def test_anomaly_classifier(spark, data_dir, used, realistic, folder):
     expected = used[used.event_time >= HISTORY_END]
-    scores = by_reading(classifiers.classify_anomalies(read_table(spark, data_dir, "readings"), HISTORY_END, folder), expected)
+    scores = by_reading(
+        classifiers.classify_anomalies(read_table(spark, data_dir, "readings"), HISTORY_END, folder), expected
+    )
     assert scores.probability.between(0, 1).all() and scores.predicted.equals(scores.probability >= 0.5)
     labels = expected.is_anomaly.dropna().astype(bool)
     predicted = scores.predicted[labels.index]
@@ -116,7 +118,9 @@ def test_early_warning(spark, data_dir, used, realistic):
     assert not realistic or area_under_roc(cases.risk, expected) >= 0.8
 
 
-@pytest.mark.parametrize(("run", "score"), [(classifiers.classify_anomalies, "probability"), (classifiers.warn_early, "risk")])
+@pytest.mark.parametrize(
+    ("run", "score"), [(classifiers.classify_anomalies, "probability"), (classifiers.warn_early, "risk")]
+)
 def test_later_labels_never_reach_a_model(spark, small_capture_dir, folder, run, score):
     rows = read_table(spark, small_capture_dir, "readings")
     unlabelled = rows.withColumn("is_anomaly", F.expr(f"IF({IS_LATER}, NULL, is_anomaly)"))

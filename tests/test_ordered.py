@@ -32,7 +32,9 @@ def test_sliding_frames_see_across_cuts(groups):
     expected = []
     for group in GROUPS:
         ids = [row[2] for row in group]
-        expected += [(*row, ids[max(index - 5, 0) : index + 1], ids[index + 1 : index + 4]) for index, row in enumerate(group)]
+        expected += [
+            (*row, ids[max(index - 5, 0) : index + 1], ids[index + 1 : index + 4]) for index, row in enumerate(group)
+        ]
     assert_rows(result, expected)
 
 
@@ -58,7 +60,7 @@ def test_a_hot_group_with_a_stuck_clock_is_spread_and_small_groups_stay_whole(sp
     rows = spark.range(3_000_000).selectExpr("IF(id < 1000000, -1, id DIV 100) AS key", "0 AS time", "id")
     sizes = OrderedGroups(rows, ["key"], ["time", "id"]).blocks.groupBy("key", "_block").count()
     hot_blocks, largest, others = sizes.selectExpr("count_if(key = -1)", "max(count)", "count_if(key >= 0)").first()
-    assert hot_blocks >= 10 and largest < 8 * ordered.BLOCK_ROWS
+    assert hot_blocks >= 10 and largest < 3 * ordered.BLOCK_ROWS
     assert others == 20_000
 
 

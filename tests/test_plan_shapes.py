@@ -54,7 +54,11 @@ def test_copies_are_folded_before_the_one_shuffle(spark, capture_dir):
 def test_window_features_stay_in_the_jvm_and_partition_by_block(spark, capture_dir, at_scale):
     plan = plan_of(sliding_features(read_table(spark, capture_dir, "readings")))
     assert "Python" not in plan and "Pandas" not in plan
-    assert re.search(r"var_samp\(value#\d+\) windowspecdefinition\([^)]*_block", plan)
+    assert re.search(r"collect_list\(value#\d+, 0, 0\) windowspecdefinition\([^)]*_block", plan)
+
+
+def test_the_cuts_of_a_hot_group_do_not_grow_the_plan(spark, capture_dir, at_scale):
+    assert len(plan_of(sliding_features(read_table(spark, capture_dir, "readings")))) < 50_000
 
 
 def test_the_daily_ranking_is_cut_before_the_shuffle(spark, capture_dir):
@@ -62,7 +66,9 @@ def test_the_daily_ranking_is_cut_before_the_shuffle(spark, capture_dir):
 
 
 def test_a_time_range_reaches_the_scan_and_prunes_days(spark, capture_dir, folder):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan_of(storage.recent_readings(spark, capture_dir)))
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan_of(storage.recent_readings(spark, capture_dir))
+    )
     store = PointStore(spark, folder)
     compact(read_table(spark, capture_dir, "point_fields"), store)
     last_hour = TimeRange.last(now=CAPTURE_END).select(store.read())

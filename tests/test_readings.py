@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from millwatch.operators import correlation, dedup, detection, patterns
+from millwatch.operators import correlation, dedup, detection, evaluation, patterns, quality
 from millwatch.operators.clipping import normal_ranges
 from millwatch.operators.distribution import STATISTICS, Distribution
 from millwatch.operators.features import FEATURE_NAMES, sliding_features
@@ -25,7 +25,9 @@ def test_limits_are_strict(spark, thresholds):
 
 def test_a_type_without_a_limit_is_never_anomalous(spark, thresholds):
     rows = readings(spark, *({"sensor_type": name, "value": 1e9} for name in ("pressure", "Temperature", None)))
-    assert_rows(detection.apply_thresholds(rows, thresholds).select("threshold", "potential_anomaly"), [(None, False)] * 3)
+    assert_rows(
+        detection.apply_thresholds(rows, thresholds).select("threshold", "potential_anomaly"), [(None, False)] * 3
+    )
 
 
 def test_an_episode_ends_with_a_calm_reading_and_not_with_a_missing_one(spark, thresholds):
@@ -33,6 +35,22 @@ def test_an_episode_ends_with_a_calm_reading_and_not_with_a_missing_one(spark, t
     assert_rows(episodes, [(1, "a", at(0), at(2), 2, 90.0, "CRITICAL"), (5, "a", at(4), at(4), 1, 56.0, "WARNING")])
 
 
+def test_the_rule_can_be_late_for_a_fault_or_miss_it(spark, thresholds):
+    numbers = (40.0, 50.0, 60.0, 20.0, 30.0, 30.0, 30.0, 20.0, 90.0)
+    rows = readings(spark, *({"value": number, "is_anomaly": number > 20} for number in numbers))
+    expected = [(1, "a", at(0), 3, 2, 2.0), (5, "a", at(4), 3, None, None)]
+    assert_rows(evaluation.detection_delays(rows, thresholds), expected)
+
+
+def test_stuck_runs_are_found_across_blocks(spark, at_scale):
+    rows = values(spark, *[1.0] * 150, *[2.0] * 3, 1.0, 1.0, 3.0, None, 3.0, 3.0, 4.0, *[3.0] * 90)
+    expected = [(150, 0, 150, 1.0), (153, 150, 3, 2.0), (159, 155, 3, 3.0), (250, 160, 90, 3.0)]
+    assert_rows(
+        quality.stuck_runs(rows, min_length=3),
+        [("a", last, at(first), at(last - 1), length, value) for last, first, length, value in expected],
+    )
+
+
 def test_features_start_with_the_third_reading(spark):
     first, second, third = features_of(values(spark, 1.0, 2.0, 3.0))
     assert set(first) == set(second) == {None}
@@ -51,7 +69,13 @@ def test_a_stuck_sensor_has_no_spread_and_a_stuck_clock_no_rate(spark):
 
 @pytest.mark.parametrize(
     ("size", "expected"),
-    [(1, (None,) * 4), (2, (None,) * 4), (4, (4, 9.0, None, True)), (10, (10, 3.0, 10.0, True)), (50, (12, 1.0, 10.0, False))],
+    [
+        (1, (None,) * 4),
+        (2, (None,) * 4),
+        (4, (4, 9.0, None, True)),
+        (10, (10, 3.0, 10.0, True)),
+        (50, (12, 1.0, 10.0, False)),
+    ],
 )
 def test_the_window_size_is_a_parameter(spark, size, expected):
     last = features_of(values(spark, *map(float, range(1, 13))), size)[-1]

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from millwatch import workspace
 from millwatch.sources.batches import BatchTable, UpsertTable
 from millwatch.sources.kafka import messages_to_records, records_to_messages
-from millwatch.sources.tables import default_thresholds, read_table
+from millwatch.sources.tables import default_thresholds, read_table, write_table
 from tests.build import at
 from tests.compare import assert_rows
 
@@ -20,6 +20,10 @@ def rows(spark, text):
     return spark.sql(f"SELECT string(name) AS name, int(amount) AS amount FROM VALUES {text} AS t(name, amount)")
 
 
+def failing_rows(spark):
+    return spark.range(8).selectExpr("IF(id = 7, raise_error('made-up failure'), 'a') AS name", "1 AS amount")
+
+
 def test_a_published_batch_never_changes(spark, folder):
     table = BatchTable(spark, folder, SCHEMA)
     assert table.read().isEmpty() and table.batch_ids() == []
@@ -31,12 +35,22 @@ def test_a_published_batch_never_changes(spark, folder):
 def test_a_failed_write_publishes_nothing(spark, folder):
     table = BatchTable(spark, folder, SCHEMA)
     with pytest.raises(PySparkException, match="made-up failure"):
-        table.append(0, spark.range(8).selectExpr("IF(id = 7, raise_error('made-up failure'), 'a') AS name", "1 AS amount"))
+        table.append(0, failing_rows(spark))
     assert table.read().isEmpty()
     table.append(0, rows(spark, "('a', 1)"))
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_replaced_output_is_kept_aside_and_a_failed_run_replaces_nothing(spark, folder):
+    write_table(rows(spark, "('a', 1)"), folder, "part/table")
+    write_table(rows(spark, "('a', 2)"), folder, "part/table")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        write_table(failing_rows(spark), folder, "part/table")
+    assert_rows(spark.read.parquet(f"{folder}/part/table"), [("a", 2)])
+    (earlier,) = Path(folder).glob("_superseded/*/part/table")
+    assert_rows(spark.read.parquet(str(earlier)), [("a", 1)])
+
+
 def test_later_batches_replace_rows_before_and_after_compaction(spark, folder):
     table = UpsertTable(spark, folder, SCHEMA, ["name"])
     table.compact()

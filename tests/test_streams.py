@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -16,6 +17,7 @@ from millwatch.functions.clock import HOUR, MINUTE, timestamp, utc_now
 from millwatch.models.baselines import fit_baselines
 from millwatch.operators import points
 from millwatch.operators.detection import published_verdicts
+from millwatch.operators.messages import accepted
 from millwatch.plans import HISTORY_END, alerting_sql, detection_sql, feed_sql, learning_sql, live_sql, storage_sql
 from millwatch.sources.batches import BatchTable
 from millwatch.sources.store import PointStore
@@ -25,10 +27,11 @@ from millwatch.streaming.dashboards import MinuteStats, SensorStates
 from millwatch.streaming.dedup import Deduplicator
 from millwatch.streaming.detector import Detector
 from millwatch.streaming.exports import Exporter
-from millwatch.streaming.features import FeatureStream
+from millwatch.streaming.features import FeatureEnricher, FeatureStream
 from millwatch.streaming.live import LiveAnalyser, LiveHistograms
 from millwatch.streaming.scoring import BaselineScorer
 from millwatch.streaming.silence import SilenceWatch
+from millwatch.streaming.state import CarriedRows, SeenMessages
 from millwatch.streaming.store_writer import StoreWriter
 from millwatch.streaming.system import MonitoringSystem
 from tests import awkward, build
@@ -104,7 +107,10 @@ class Case(NamedTuple):
 
 CASES = {
     "detector": Case(
-        "raw_messages", lambda spark, folder: Detector(spark, folder, limits(spark)), detected, detection_sql.DETECT_STREAM
+        "raw_messages",
+        lambda spark, folder: Detector(spark, folder, limits(spark)),
+        detected,
+        detection_sql.DETECT_STREAM,
     ),
     "store_writer": Case(
         "processed_messages",
@@ -113,15 +119,34 @@ CASES = {
         storage_sql.STORE_POINTS_STREAM,
     ),
     "notifier": Case("alert_messages", Notifier, lambda job: job.notices.read(), alerting_sql.ALERT_NOTICES_STREAM),
-    "alert_counter": Case("alert_messages", AlertCounter, lambda job: job.counts.read(), alerting_sql.ALERT_COUNTS_STREAM),
+    "alert_counter": Case(
+        "alert_messages", AlertCounter, lambda job: job.counts.read(), alerting_sql.ALERT_COUNTS_STREAM
+    ),
     "throttle": Case(
-        "alert_messages", AlertThrottle, lambda job: job.decisions.read(), alerting_sql.ALERT_THROTTLE_STREAM, ("message_id",)
+        "alert_messages",
+        AlertThrottle,
+        lambda job: job.decisions.read(),
+        alerting_sql.ALERT_THROTTLE_STREAM,
+        ("message_id",),
     ),
     "features": Case(
-        "readings", FeatureStream, lambda job: job.features.read(), detection_sql.SLIDING_FEATURES_STREAM, ("reading_id",)
+        "readings",
+        FeatureStream,
+        lambda job: job.features.read(),
+        detection_sql.SLIDING_FEATURES_STREAM,
+        ("reading_id",),
+    ),
+    "enricher": Case(
+        "processed_messages",
+        FeatureEnricher,
+        lambda job: points.flatten_features(accepted(points.screen_writes(job.enriched.read()))),
+        storage_sql.ENRICH_FEATURES_STREAM,
+        ("message_id",),
     ),
     "dedup": Case("readings", Deduplicator, lambda job: job.passed.read(), feed_sql.DEDUP_STREAM, BY_ARRIVAL),
-    "silence": Case("readings", SilenceWatch, lambda job: job.silences.read(), feed_sql.SENSOR_SILENCE_STREAM, BY_ARRIVAL),
+    "silence": Case(
+        "readings", SilenceWatch, lambda job: job.silences.read(), feed_sql.SENSOR_SILENCE_STREAM, BY_ARRIVAL
+    ),
     "minute_stats": Case("readings", MinuteStats, lambda job: job.board.read(), live_sql.MINUTE_STATS_STREAM),
     "sensor_states": Case(
         "readings",
@@ -197,7 +222,9 @@ def test_only_the_first_start_skips_the_backlog(spark, folder, thresholds):
     published = published_verdicts(restarted.processed.read())
     assert_rows(published.select("message_id", "message_key"), [(3, "key"), (5, "key")])
     assert abs(published.first().processed_at - utc_now()) < 10 * MINUTE
-    assert_rows(restarted.quarantine.read().select("message_id", "payload", "reason"), [(4, "link down", "not_json_object")])
+    assert_rows(
+        restarted.quarantine.read().select("message_id", "payload", "reason"), [(4, "link down", "not_json_object")]
+    )
 
 
 def test_a_first_start_on_an_empty_log_also_fixes_the_position(spark, folder):
@@ -262,20 +289,61 @@ def test_the_deduplicator_forgets_old_instants_but_not_those_of_a_clock_far_ahea
     def sent(event_days, received_days):
         return {"event_time": at(days=event_days), "received_at": at(days=received_days)}
 
-    rows = reading_rows(sent(0, 0), sent(30, 0), sent(0.5, 0.5), sent(0, 1), sent(0.1, 1), sent(9, 9), sent(0, 9), sent(30, 10))
+    rows = reading_rows(
+        sent(0, 0), sent(30, 0), sent(0.5, 0.5), sent(0, 1), sent(0.1, 1), sent(9, 9), sent(0, 9), sent(30, 10)
+    )
     job, feed = Deduplicator(spark, folder), Feed(spark, folder, "readings")
-    remembered = [state_rows(job, feed.send(rows[start:end])) for start, end in ((0, 2), (2, 3), (3, 6), (6, 7), (7, 8))]
+    remembered = [
+        state_rows(job, feed.send(rows[start:end])) for start, end in ((0, 2), (2, 3), (3, 6), (6, 7), (7, 8))
+    ]
     assert remembered == [2, 3, 5, 2, 2]
     assert_rows(job.passed.read().select("reading_id"), [(1,), (2,), (3,), (5,), (6,)])
     assert_rows(job.too_late.read().select("reading_id"), [(7,)])
     assert_rows(job.resends.read(), [(1, 1), (2, 1)])
 
 
-def test_the_notifier_can_forget_old_messages(spark, folder):
-    log = [{**row, "received_at": at(days=day)} for day, row in enumerate(message_rows(*[payload()] * 3))]
-    job, feed = Notifier(spark, folder, forget_after=HOUR), Feed(spark, folder, "alert_messages")
-    assert [state_rows(job, feed.send(rows)) for rows in (log[:2], log[1:])] == [2, 2]
-    assert job.notices.read().count() == 3
+def daily_alerts(days: int) -> list[dict]:
+    return [{**row, "received_at": at(days=day)} for day, row in enumerate(message_rows(*[payload()] * days))]
+
+
+def test_the_notifier_holds_no_state_and_loses_no_alert_however_late(spark, folder, caplog):
+    log, job, feed = daily_alerts(4), Notifier(spark, folder), Feed(spark, folder, "alert_messages")
+    with caplog.at_level(logging.INFO, "millwatch"):
+        for rows in (log[1:3], log[2:], log[:2]):
+            query = job.start(feed.send(rows))
+            query.awaitTermination()
+            assert not query.lastProgress.stateOperators
+    assert_rows(job.notices.read().select("message_id"), [(1,), (2,), (3,), (4,)])
+    assert [text.splitlines()[0] for text in caplog.messages] == ["Alert 2", "Alert 3", "Alert 4", "Alert 1"]
+
+
+def test_a_redelivery_is_looked_for_only_in_the_batches_of_its_time(spark, folder):
+    log, seen = daily_alerts(3), SeenMessages(spark, folder)
+    for batch_id, row in enumerate([*log, log[1]]):
+        fresh = seen.admit(batch_id, build.table(spark, "alert_messages", [row]))
+    assert fresh.isEmpty() and {name.split("/")[-2] for name in fresh.inputFiles()} == {"batch_id=1"}
+
+
+def test_carried_state_removes_only_its_own_old_versions(spark, tmp_path):
+    for batch_ids in (range(2), range(2, 6)):
+        state = CarriedRows(spark, str(tmp_path), "id BIGINT")
+        for batch_id in batch_ids:
+            state.hand_on(batch_id, state.before(batch_id).union(spark.range(1)))
+    assert state.before(6).count() == 6
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"batch_id={number}" for number in (0, 1, 4, 5)]
+
+
+def test_the_enricher_changes_nothing_but_the_features(spark, folder):
+    sent = [payload(value=1, diag={"a": None}), "link down", payload(value="2"), payload(value=2, features=7)]
+    job = FeatureEnricher(spark, folder)
+    job.catch_up(Feed(spark, folder, "processed_messages").send(message_rows(*sent, payload(value=3))))
+    first, broken, textual, second, third = job.enriched.read().orderBy("message_id").collect()
+    assert [broken.payload, textual.payload] == sent[1:3]
+    for row, text in ((first, sent[0]), (second, sent[3])):
+        published = json.loads(row.payload)
+        assert published == {**json.loads(text), "features": dict.fromkeys(published["features"])}
+    features = json.loads(third.payload)["features"]
+    assert (third.message_key, features["count"], features["mean"], features["rate_of_change"]) == ("key", 3, 2.0, 0.5)
 
 
 def test_the_outbox_gets_each_sent_alert_once(spark, folder):
@@ -292,7 +360,11 @@ def test_a_silence_is_reported_while_it_lasts(spark, folder):
     arrivals = (("a", 0), (None, 6), (None, 7), ("a", 8))
     rows = reading_rows(*({"sensor_id": sensor, "received_at": at(hours=hour)} for sensor, hour in arrivals))
     job, feed = SilenceWatch(spark, folder), Feed(spark, folder, "readings")
-    stages = [(rows[:2], []), (rows[2:3], [("a", at(), None, 25200.0)]), (rows[3:], [("a", at(), at(hours=8), 28800.0)])]
+    stages = [
+        (rows[:2], []),
+        (rows[2:3], [("a", at(), None, 25200.0)]),
+        (rows[3:], [("a", at(), at(hours=8), 28800.0)]),
+    ]
     for sent, expected in stages:
         job.catch_up(feed.send(sent))
         assert_rows(job.silences.read(), expected)
