@@ -22,7 +22,8 @@ _KINDS = {
 _KIND_BY_PREFIX = "map({})".format(", ".join(f"'{name[:2]}', '{kind}'" for name, kind in _KINDS.items()))
 
 _DECIMAL_TEXT = r"\A\s*[+-]?(\d++\.?+\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+# A quote after a letter or digit can only close a string, and a colon after that makes the string a key.
+_NUMBER_AFTER_KEY = r'"(?<=\w")\s*+:\s*+(-?\d[\d.eE+-]*+)'
 
 ALL_FIELDS = "MAP<STRING, VARIANT>"
 
@@ -65,17 +66,18 @@ def lenient_number(field: str) -> str:
 
 
 def quote_numbers(json_text: str) -> str:
-    """JSON text with every number turned into a string, so that parsing keeps spellings such as 2.50 or 1e3."""
-    return f"""regexp_replace({json_text}, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
+    """JSON text with the numbers of named fields as strings, so that parsing keeps spellings such as 2.50 or 1e3."""
+    return f"""regexp_replace({json_text}, r'{_NUMBER_AFTER_KEY}', '":"$1"')"""
 
 
 def display(field: str, spelled: str, absent: str = "NULL") -> str:
     """The field as operators see it in notices. ``spelled`` is the same field parsed after ``quote_numbers``."""
-    return f"""CASE
-        WHEN {field} IS NULL THEN {absent}
-        WHEN is_variant_null({field}) THEN 'None'
-        WHEN {kind(field)} = 'boolean' THEN IF(try_cast({field} AS BOOLEAN), 'True', 'False')
-        ELSE try_cast({spelled} AS STRING)
+    return f"""CASE {kind(field)}
+        WHEN 'string' THEN try_cast({field} AS STRING)
+        WHEN 'number' THEN try_cast({spelled} AS STRING)
+        WHEN 'boolean' THEN IF(try_cast({field} AS BOOLEAN), 'True', 'False')
+        WHEN 'null' THEN 'None'
+        ELSE {text(field, absent)}
     END"""
 
 

@@ -42,7 +42,7 @@ class DashboardRollup:
             fields, unchanged = self._narrow_to_changes(fields, written_since)
         with cached(_hours(fields)) as hours:
             whole_days = hours if unchanged is None else hours.unionByName(unchanged)
-            self._table.append(max(self._table.batch_ids(), default=-1) + 1, hours.unionByName(_days(whole_days)))
+            self._table.append(self._table.next_batch_id(), hours.unionByName(_days(whole_days)))
 
     def _narrow_to_changes(self, fields: DataFrame, written_since: datetime) -> tuple[DataFrame, DataFrame]:
         """The fields of the touched hours, and the stored figures of the other hours on the same days."""

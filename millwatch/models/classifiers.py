@@ -23,7 +23,7 @@ from millwatch.operators.ordered import Frame
 from millwatch.operators.readings import in_normal_operation
 from millwatch.sources.files import publishing
 from millwatch.sources.tables import write_table
-from millwatch.workspace import cached, materialize
+from millwatch.workspace import cached, materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +51,9 @@ def fit_window_model(cases: DataFrame, label: str, folder: str, seed: int = 0) -
     # Single precision hides the noise of summing in varying order, so the same cases give the same model.
     moments = exprs("float(avg(value)) AS centre", "float(stddev_pop(value)) AS spread")
     scales = write_table(cases.groupBy("sensor_type").agg(*moments), folder, "scales")
-    examples = (
-        _with_inputs(cases, scales)
-        .selectExpr("reading_id", "inputs", f"double({label}) AS label")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "reading_id")
-        .sortWithinPartitions("reading_id")
-    )
+    labelled = _with_inputs(cases, scales).selectExpr("reading_id", "inputs", f"double({label}) AS label")
+    # A fixed layout makes the forest's random draws repeatable.
+    examples = spread(labelled, "reading_id").sortWithinPartitions("reading_id")
     if scales.isEmpty():
         log.warning("No cases to learn %s from; every probability will be 0", label)
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_DIFFERENCES)))

@@ -7,13 +7,14 @@ every reading. Labels and limits play no part, and the same readings give the sa
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millwatch.models.per_type import input_matrix, score_rows
 from millwatch.models.windows import with_recent_values
 from millwatch.operators.series import sample_per_group
 from millwatch.sources.tables import write_table
+from millwatch.workspace import spread
 
 TREES = 64
 TREE_ROWS = 256
@@ -23,6 +24,7 @@ _POOL_ROWS = 16 * TREE_ROWS
 # Trees are complete binary trees in heap order: node i has the children 2i + 1 and 2i + 2.
 _DEPTH = 8
 _INNER_NODES = 2**_DEPTH - 1
+_TREE_PARTS = ("columns", "cuts", "path_lengths")
 _MODEL = "sensor_type STRING, group_rows BIGINT, columns ARRAY<INT>, cuts ARRAY<DOUBLE>, path_lengths ARRAY<DOUBLE>"
 
 
@@ -36,14 +38,14 @@ def forest_inputs(readings: DataFrame) -> DataFrame:
 def fit_forests(inputs: DataFrame, folder: str, seed: int = 0) -> None:
     """Save a forest for every type in ``forest_inputs`` that has enough rows for one tree."""
 
-    def fit(pool: pd.DataFrame) -> pd.DataFrame:
-        points, random = input_matrix(pool.sort_values("reading_id")), np.random.default_rng(seed)
+    def fit(pool: pa.Table) -> pa.Table:
+        points, random = input_matrix(pool.sort_by("reading_id")), np.random.default_rng(seed)
         trees = [_grow_tree(random.choice(points, TREE_ROWS, replace=False), random) for _ in range(TREES)]
-        columns, cuts, path_lengths = ([np.concatenate(part)] for part in zip(*trees))
-        return pool[["sensor_type", "group_rows"]][:1].assign(columns=columns, cuts=cuts, path_lengths=path_lengths)
+        parts = {name: [np.concatenate(part)] for name, part in zip(_TREE_PARTS, zip(*trees))}
+        return pa.table({"sensor_type": pool["sensor_type"][:1], "group_rows": pool["group_rows"][:1], **parts})
 
     pools = sample_per_group(inputs, "sensor_type", _POOL_ROWS, seed).where(f"group_rows >= {TREE_ROWS}")
-    write_table(pools.groupBy("sensor_type").applyInPandas(fit, _MODEL), folder, "forests")
+    write_table(spread(pools, "sensor_type").groupBy("sensor_type").applyInArrow(fit, _MODEL), folder, "forests")
 
 
 def score_with_forests(inputs: DataFrame, folder: str) -> DataFrame:
@@ -78,11 +80,11 @@ def _grow_tree(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndar
 
 
 def _score(model: dict, points: np.ndarray) -> np.ndarray:
+    """Walk all points down each tree at once, one level at a time."""
     trees = len(model["cuts"]) // _INNER_NODES
     cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
     total = np.zeros(len(points))
-    parts = (model[part].reshape(trees, -1) for part in ("columns", "cuts", "path_lengths"))
-    for columns, cuts, lengths in zip(*parts):
+    for columns, cuts, lengths in zip(*(model[part].reshape(trees, -1) for part in _TREE_PARTS)):
         node = np.zeros(len(points), dtype=np.intp)
         for _ in range(_DEPTH):
             node = 2 * node + 1 + (cells[row_starts + columns[node]] > cuts[node])

@@ -6,8 +6,10 @@ windows improves its own copy of the weights, and Spark averages the copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ MIN_TRAINING_WINDOWS = 100
 
 _HIDDEN = 6
 # Encoder, decoder and output layer; each takes its inputs, for an LSTM also its last state, and a constant 1.
-_SHAPES = ((1 + _HIDDEN + 1, 4 * _HIDDEN), (2 * _HIDDEN + 1, 4 * _HIDDEN), (_HIDDEN + 1,))
-WEIGHT_COUNT = sum(int(np.prod(shape)) for shape in _SHAPES)
+_SHAPES = ((4 * _HIDDEN, 1 + _HIDDEN + 1), (4 * _HIDDEN, 2 * _HIDDEN + 1), (_HIDDEN + 1,))
+_ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
+WEIGHT_COUNT = int(_ENDS[-1])
 _BATCH_WINDOWS = 256
 _MIN_STEPS = 40
 _LEARNING_RATE = 0.01
@@ -71,14 +74,14 @@ def reconstruction_errors(sequences: DataFrame, folder: str) -> DataFrame:
 
 
 def _train_epoch(normal: DataFrame, models: DataFrame, seed: int) -> DataFrame:
-    def train(model: dict, shard: pd.DataFrame) -> pd.DataFrame:
-        windows = _scale(model, input_matrix(shard.sort_values("reading_id")))
+    def train(model: dict, shard: pa.Table) -> dict:
+        windows = _scale(model, input_matrix(shard.sort_by("reading_id")))
         weights = _descend(model["weights"], windows, np.random.default_rng(seed))
-        slots = np.arange(WEIGHT_COUNT)
-        return pd.DataFrame({"sensor_type": model["sensor_type"], "slot": slots, "weight": weights, "seen": len(shard)})
+        return {"sensor_type": [model["sensor_type"]], "weights": [weights], "seen": [len(shard)]}
 
     averaged = (
-        map_shards(normal, models, train, "sensor_type STRING, slot INT, weight DOUBLE, seen BIGINT")
+        map_shards(normal, models, train, "sensor_type STRING, weights ARRAY<DOUBLE>, seen BIGINT")
+        .selectExpr("sensor_type", "seen", "posexplode(weights) AS (slot, weight)")
         .groupBy("sensor_type", "slot")
         .agg(*exprs("sum(weight * seen) / sum(seen) AS weight"))
         .groupBy("sensor_type")
@@ -89,7 +92,7 @@ def _train_epoch(normal: DataFrame, models: DataFrame, seed: int) -> DataFrame:
 
 def _scale(model: dict, windows: np.ndarray) -> np.ndarray:
     """Standardise, then compress the tails, so that unlabelled error codes do not dominate training."""
-    return np.arcsinh(np.nan_to_num((windows - model["centre"]) / (model["spread"] or 1.0)))
+    return np.arcsinh(np.nan_to_num((windows - model["centre"]) / (model["spread"] or 1.0))).astype(np.float32)
 
 
 def _descend(weights: np.ndarray, windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -105,54 +108,57 @@ def _descend(weights: np.ndarray, windows: np.ndarray, random: np.random.Generat
     return weights
 
 
-def reconstruct(weights: np.ndarray, windows: np.ndarray) -> tuple:
+def reconstruct(weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, Callable[[], np.ndarray]]:
     """The network's output for ``windows``, and a function that gives the gradient of its mean squared error."""
-    ends = np.cumsum([np.prod(shape) for shape in _SHAPES])
-    encoder, decoder, head = (part.reshape(shape) for part, shape in zip(np.split(weights, ends), _SHAPES))
-    encoded, through_encoder = _lstm_layer(encoder, windows.T[:, :, None])
+    encoder, decoder, head = map(np.reshape, np.split(weights.astype(windows.dtype), _ENDS), _SHAPES)
+    encoded, through_encoder = _lstm_layer(encoder, windows.T[:, None])
     decoded, through_decoder = _lstm_layer(decoder, np.broadcast_to(encoded[-1], encoded.shape))
-    output = decoded @ head[:-1] + head[-1]
+    output = head[:-1] @ decoded + head[-1]
 
     def gradient() -> np.ndarray:
-        d_output = 2 * (output - windows.T)[:, :, None] / output.size
-        d_decoder, d_code = through_decoder(d_output * head[:-1])
+        d_output = 2 * (output - windows.T)[:, None] / output.size
+        d_decoder, d_code = through_decoder(d_output * head[:-1, None])
         d_encoded = np.zeros_like(encoded)
         d_encoded[-1] = d_code.sum(0)
         d_encoder, _ = through_encoder(d_encoded)
-        d_head = np.append((d_output * decoded).sum((0, 1)), d_output.sum())
+        d_head = np.append((d_output * decoded).sum((0, 2)), d_output.sum())
         return np.concatenate([d_encoder.ravel(), d_decoder.ravel(), d_head])
 
     return output.T, gradient
 
 
-def _lstm_layer(weights: np.ndarray, inputs: np.ndarray) -> tuple:
-    """The states for inputs of shape (time, row, feature), and a function that propagates their gradient back."""
-    _, rows, width = inputs.shape
-    state = cell = np.zeros((rows, _HIDDEN))
+def _lstm_layer(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """The states for inputs of shape (time, feature, row), and a function that propagates their gradient back.
+
+    Rows are the last axis so that each gate is one contiguous block, which NumPy vectorises.
+    """
+    _, width, rows = inputs.shape
+    state = cell = np.zeros((_HIDDEN, rows), inputs.dtype)
+    constant = np.ones((1, rows), inputs.dtype)
     states, trace = [], []
     for current in inputs:
-        joined = np.hstack([current, state, np.ones((rows, 1))])
-        sums = joined @ weights
-        gates = 0.5 + 0.5 * np.tanh(sums[:, :-_HIDDEN] / 2)
-        admit, keep, show = np.hsplit(gates, 3)
-        candidate, old_cell = np.tanh(sums[:, -_HIDDEN:]), cell
+        joined = np.concatenate([current, state, constant])
+        sums = (weights @ joined).reshape(4, _HIDDEN, rows)
+        admit, keep, show = gates = 0.5 + 0.5 * np.tanh(0.5 * sums[:3])
+        candidate, old_cell = np.tanh(sums[3]), cell
         cell = keep * old_cell + admit * candidate
         shown = np.tanh(cell)
         state = show * shown
         states.append(state)
-        trace.append((joined, gates, admit, keep, show, candidate, old_cell, shown))
+        trace.append((joined, gates, candidate, old_cell, shown))
 
     def propagate(d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         d_weights, d_inputs, d_state, d_cell = np.zeros_like(weights), [], 0.0, 0.0
-        for d_own, (joined, gates, admit, keep, show, candidate, old_cell, shown) in zip(d_states[::-1], trace[::-1]):
+        for d_own, (joined, gates, candidate, old_cell, shown) in zip(d_states[::-1], trace[::-1]):
+            admit, keep, show = gates
             d_state = d_state + d_own
             d_cell = d_cell + d_state * show * (1 - shown**2)
-            d_gates = np.hstack([d_cell * candidate, d_cell * old_cell, d_state * shown]) * gates * (1 - gates)
-            d_sums = np.hstack([d_gates, d_cell * admit * (1 - candidate**2)])
-            d_weights += joined.T @ d_sums
-            d_joined = d_sums @ weights.T
-            d_inputs.append(d_joined[:, :width])
-            d_state, d_cell = d_joined[:, width:-1], d_cell * keep
+            d_sums = np.concatenate([d_cell * candidate, d_cell * old_cell, d_state * shown, d_cell * admit])
+            d_sums *= np.concatenate([*(gates * (1 - gates)), 1 - candidate**2])
+            d_weights += d_sums @ joined.T
+            d_joined = weights.T @ d_sums
+            d_inputs.append(d_joined[:width])
+            d_state, d_cell = d_joined[width:-1], d_cell * keep
         return d_weights, np.stack(d_inputs[::-1])
 
     return np.stack(states), propagate

@@ -9,18 +9,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millwatch.operators.lookup import fits_broadcast, lookup
+from millwatch.workspace import spread
 
 SHARD_ROWS = 20_000
 
 
-def map_shards(
-    rows: DataFrame, models: DataFrame, work: Callable[[dict, pd.DataFrame], pd.DataFrame], schema: str
-) -> DataFrame:
-    """Call ``work`` with a type's model on each random shard of its rows. Types without a model are left out."""
+def map_shards(rows: DataFrame, models: DataFrame, work: Callable[[dict, pa.Table], dict], schema: str) -> DataFrame:
+    """Call ``work`` with a type's model on each random shard of its rows. Types without a model are left out.
+
+    ``work`` returns the columns of ``schema`` by name.
+    """
     sharded = models.selectExpr("*", f"ceil(group_rows / {SHARD_ROWS}) AS shards")
     dealt = lookup(rows, sharded.select("sensor_type", "shards"), "sensor_type", how="inner").selectExpr(
         *rows.columns, "pmod(xxhash64(reading_id), shards) AS shard"
@@ -28,12 +33,15 @@ def map_shards(
     # Models usually derive from the rows; new aliases let the analyzer tell the two sides' columns apart.
     aliased = (f"{name} AS {name}" for name in models.columns)
     copies = sharded.selectExpr(*aliased, "explode(sequence(0, shards - 1)) AS shard")
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def on_shard(shard: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        return work(model.iloc[0].to_dict(), shard) if len(shard) else pd.DataFrame()
+    def on_shard(shard: pa.Table, model: pa.Table) -> pa.Table:
+        if not len(shard):
+            return arrow_schema.empty_table()
+        return pa.table(work(_records(model)[0], shard), arrow_schema)
 
     key = ("sensor_type", "shard")
-    return dealt.groupBy(*key).cogroup(copies.groupBy(*key)).applyInPandas(on_shard, schema)
+    return spread(dealt, *key).groupBy(*key).cogroup(spread(copies, *key).groupBy(*key)).applyInArrow(on_shard, schema)
 
 
 def score_rows(
@@ -42,23 +50,30 @@ def score_rows(
     """Score the rows of the modelled types into the column ``name``; without a shuffle if the models are small."""
     schema = f"reading_id BIGINT, sensor_type STRING, {name} DOUBLE"
 
-    def scored(model: dict, part: pd.DataFrame) -> pd.DataFrame:
-        return part[["reading_id", "sensor_type"]].assign(**{name: score(model, input_matrix(part))})
+    def scored(model: dict, part: pa.Table | pa.RecordBatch) -> dict:
+        scores = score(model, input_matrix(part)).astype(np.float64)
+        return {"reading_id": part["reading_id"], "sensor_type": part["sensor_type"], name: scores}
 
     if not fits_broadcast(models):
         return map_shards(rows, models, scored, schema)
-    by_type = {model["sensor_type"]: model for model in models.toArrow().to_pandas().to_dict("records")}
+    by_type = {model["sensor_type"]: model for model in _records(models.toArrow())}
     shared = rows.sparkSession.sparkContext.broadcast(by_type)
 
-    def score_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sensor_type, part in batch.groupby("sensor_type"):
+            for sensor_type in batch["sensor_type"].unique().to_pylist():
                 if sensor_type in shared.value:
-                    yield scored(shared.value[sensor_type], part)
+                    part = batch.filter(pc.equal(batch["sensor_type"], sensor_type))
+                    yield pa.record_batch(scored(shared.value[sensor_type], part))
 
-    return rows.mapInPandas(score_batches, schema)
+    return rows.mapInArrow(score_batches, schema)
 
 
-def input_matrix(part: pd.DataFrame) -> np.ndarray:
+def input_matrix(part: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The ``inputs`` of some rows as a matrix with one line per row."""
-    return np.concatenate(part.inputs.to_numpy()).reshape(len(part), -1)
+    return np.asarray(pc.list_flatten(part["inputs"])).reshape(len(part), -1)
+
+
+def _records(models: pa.Table) -> list[dict]:
+    """Models as dictionaries, with their arrays in NumPy."""
+    return models.to_pandas().to_dict("records")

@@ -17,6 +17,9 @@ from millwatch.workspace import materialize
 
 # A type enters the correlation analysis if it has a mean in at least this share of all minutes.
 DENSE_SHARE = 0.5
+# Two sensors are compared if they share this many minutes, and linked from this absolute correlation on.
+MIN_SHARED_MINUTES = 5
+LINK_STRENGTH = 0.7
 
 
 def minute_means(readings: DataFrame, key: str = "sensor_type", step: timedelta = MINUTE) -> DataFrame:
@@ -77,14 +80,16 @@ def _dense_types(means: DataFrame) -> DataFrame:
     return type_density(means).where("is_dense").select("sensor_type")
 
 
-def sensor_correlation(readings: DataFrame, sensors: DataFrame, min_shared: int = 5) -> DataFrame:
+def sensor_correlation(
+    readings: DataFrame, sensors: DataFrame, min_shared: int = MIN_SHARED_MINUTES, min_strength: float | None = None
+) -> DataFrame:
     """The correlation in normal operation of sensors that share a registered location and ``min_shared`` minutes."""
     places = sensors.where("location IS NOT NULL").select("sensor_id", "location")
     # After the aggregation a sensor has one row per minute at most, so this join has no hot key.
     means = minute_means(in_normal_operation(readings), "sensor_id").join(places, "sensor_id")
     series = materialize(means.selectExpr("location AS cohort", "sensor_id AS member", "minute_time", "mean_value"))
     return (
-        pair_correlations(series, min_shared)
+        pair_correlations(series, min_shared, min_strength)
         .where("member_a != member_b")
         .selectExpr(
             "member_a AS sensor_a", "member_b AS sensor_b", "cohort AS location", "shared_minutes", "correlation"
@@ -92,9 +97,10 @@ def sensor_correlation(readings: DataFrame, sensors: DataFrame, min_shared: int
     )
 
 
-def correlated_groups(pairs: DataFrame, sensors: DataFrame, min_correlation: float = 0.7) -> DataFrame:
+def correlated_groups(readings: DataFrame, sensors: DataFrame, min_strength: float = LINK_STRENGTH) -> DataFrame:
     """Each sensor with the group that chains of strong ``sensor_correlation`` put it in, named by its first member."""
-    roots = component_roots(pairs.where(f"abs(correlation) >= {min_correlation}D").select("sensor_a", "sensor_b"))
+    links = sensor_correlation(readings, sensors, min_strength=min_strength)
+    roots = component_roots(links.select("sensor_a", "sensor_b"))
     members = sensors.join(roots, F.col("sensor_id") == F.col("node"), "left").selectExpr(
         "sensor_id", "coalesce(root, sensor_id) AS group_id"
     )

@@ -20,6 +20,8 @@ MIN_WINDOW = 3
 MOVING_AVERAGE_SIZE = 5
 SPIKE_FACTOR = 1.2
 
+_LONGEST_WRITTEN_SUM = 16
+
 # Each feature with its formula and the number of readings it needs.
 _FEATURES = {
     "window_count": ("_count", MIN_WINDOW),
@@ -63,8 +65,9 @@ def with_window_features(
         raise ValueError(f"A window holds at least one reading, not {window_size}.")
     # Spark recomputes every aggregate of a sliding frame for every row. Gathering the values once is much cheaper.
     frame = Frame(1 - window_size, 0, {"_values": "collect_list(value)", "_since": f"first({clock})"})
-    newest = f"slice(_values, -{MOVING_AVERAGE_SIZE}, {MOVING_AVERAGE_SIZE})"
-    squares = _sum_over("_values", "pow(x - _mean, 2)")
+    total = _sum_of_newest(window_size)
+    moving_total = _sum_of_newest(MOVING_AVERAGE_SIZE)
+    squares = _sum_of_newest(window_size, "({x} - _mean) * ({x} - _mean)")
     return (
         OrderedGroups(rows, series, order)
         .sliding(frame)
@@ -74,8 +77,8 @@ def with_window_features(
             f"size(_values) = {window_size} AS _complete",
             "array_min(_values) AS _min",
             "array_max(_values) AS _max",
-            f"{_sum_over('_values')} / size(_values) AS _mean",
-            f"{_sum_over(newest)} / {MOVING_AVERAGE_SIZE} AS _moving",
+            f"{total} / size(_values) AS _mean",
+            f"{moving_total} / {MOVING_AVERAGE_SIZE} AS _moving",
             f"{seconds(f'{clock} - _since')} AS _span",
         )
         .selectExpr("*", f"IF(_min = _max, 0D, {squares} / (_count - 1)) AS _variance")
@@ -86,9 +89,15 @@ def with_window_features(
     )
 
 
-def _sum_over(values: str, term: str = "x") -> str:
-    """The sum of ``term`` for each ``x`` in an array."""
-    return f"aggregate({values}, 0D, (total, x) -> total + {term})"
+def _sum_of_newest(count: int, term: str = "{x}") -> str:
+    """The sum of ``term`` over each ``x`` of the last ``count`` in ``_values``.
+
+    A short sum is written out, because Spark generates code for that but interprets ``aggregate``.
+    """
+    if count > _LONGEST_WRITTEN_SUM:
+        return f"aggregate(slice(reverse(_values), 1, {count}), 0D, (total, x) -> total + {term.format(x='x')})"
+    terms = (term.format(x=f"try_element_at(_values, -{back})") for back in range(count, 0, -1))
+    return "({})".format(" + ".join(f"coalesce({each}, 0D)" for each in terms))
 
 
 def sliding_features(readings: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:

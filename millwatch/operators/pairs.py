@@ -15,6 +15,7 @@ from millwatch.functions import exprs
 from millwatch.functions.clock import epoch_micros
 from millwatch.functions.numeric import TOLERANCE
 from millwatch.operators.lookup import lookup
+from millwatch.workspace import spread
 
 # A tile holds about this many series, or fewer if a dense grid of them would exceed this many cells.
 TILE_SERIES = 512
@@ -23,11 +24,12 @@ TILE_CELLS = 8_000_000
 _PAIRS = "cohort STRING, one STRING, other STRING, shared_minutes BIGINT, correlation DOUBLE"
 
 
-def pair_correlations(means: DataFrame, min_shared: int = 0) -> DataFrame:
+def pair_correlations(means: DataFrame, min_shared: int = 0, min_strength: float | None = None) -> DataFrame:
     """Correlate every two members of a cohort, and each with itself, over the minutes that both have.
 
     ``means`` has the columns cohort, member, minute_time and mean_value, and is read three times. The result names
-    the members in order as ``member_a`` and ``member_b``. ``correlation`` is null if either side is constant.
+    the members in order as ``member_a`` and ``member_b``. ``correlation`` is null if either side is constant. With
+    ``min_strength``, only pairs whose absolute correlation reaches it leave their task.
     """
     series_per_tile = f"greatest(1, least({TILE_SERIES}, {TILE_CELLS} DIV approx_count_distinct(minute_time)))"
     layout = means.groupBy("cohort").agg(
@@ -49,9 +51,13 @@ def pair_correlations(means: DataFrame, min_shared: int = 0) -> DataFrame:
         )
         .selectExpr("* EXCEPT (partner)", "least(tile, partner) AS left_tile", "greatest(tile, partner) AS right_tile")
     )
-    pairs = dealt.groupBy("cohort", "left_tile", "right_tile").applyInPandas(
-        lambda key, series: _correlate_tiles(*key, series, min_shared), _PAIRS
-    )
+
+    def correlate(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+        found = _correlate_tiles(*key, series, min_shared)
+        return found if min_strength is None or found.empty else found[found.correlation.abs() >= min_strength]
+
+    meeting = ("cohort", "left_tile", "right_tile")
+    pairs = spread(dealt, *meeting).groupBy(*meeting).applyInPandas(correlate, _PAIRS)
     return pairs.selectExpr(
         "cohort", "least(one, other) AS member_a", "greatest(one, other) AS member_b", "shared_minutes", "correlation"
     )

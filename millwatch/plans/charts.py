@@ -63,13 +63,11 @@ def first_pair_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sensors of each location correlate in normal operation."""
-    return correlation.sensor_correlation(
-        read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors")
-    )
+    readings, sensors = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors")
+    return correlation.sensor_correlation(readings, sensors)
 
 
 def correlated_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of sensors that move together, directly or through others, and so watch the same process."""
-    return correlation.correlated_groups(
-        sensor_pair_correlation(spark, data_dir), read_table(spark, data_dir, "sensors")
-    )
+    readings, sensors = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors")
+    return correlation.correlated_groups(readings, sensors)

@@ -19,7 +19,11 @@ _BATCH_PREFIX = "batch_id="
 class Sink(Protocol):
     """Anything that takes the numbered micro-batches of a stream."""
 
-    def append(self, batch_id: int, rows: DataFrame) -> None: ...
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Take one batch."""
+
+    def next_batch_id(self) -> int:
+        """The least number from which on no batch would be mistaken for a replay."""
 
 
 class BatchTable:
@@ -48,6 +52,9 @@ class BatchTable:
         names = Location(self.spark, self.folder).children()
         return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names if name.startswith(_BATCH_PREFIX))
 
+    def next_batch_id(self) -> int:
+        return max(self.batch_ids(), default=-1) + 1
+
     def has_batch(self, batch_id: int) -> bool:
         return Location(self.spark, self.batch_folder(batch_id)).exists()
 

@@ -50,5 +50,9 @@ class KafkaTopic:
         """Send messages, at least once: a batch that is replayed after a failure is sent again."""
         messages_to_records(rows).write.save(**self._connection(), topic=self.name, mode="append")
 
+    def next_batch_id(self) -> int:
+        """A topic keeps no batch numbers, so every one is free."""
+        return 0
+
     def _connection(self) -> dict[str, str]:
         return {"format": "kafka", "kafka.bootstrap.servers": self.servers, **self.options}

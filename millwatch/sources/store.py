@@ -53,8 +53,8 @@ class PointStore:
         return self._table.read()
 
     def next_batch_id(self) -> int:
-        """A free batch number, for a writer that is not a stream."""
-        return max(self._table.batch_ids(), default=_SNAPSHOT_BATCH) + 1
+        """The number after that of the last stored batch."""
+        return self._table.next_batch_id()
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Upsert fields. A batch that is already stored is left as it is."""

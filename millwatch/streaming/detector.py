@@ -27,7 +27,7 @@ class Detector(StreamJob):
         processed: Sink | None = None,
         alerts: Sink | None = None,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, processed, alerts)
         self._thresholds = thresholds
         self.processed = processed or self.table("processed", MESSAGES)
         self.alerts = alerts or self.table("alerts", MESSAGES)

@@ -47,7 +47,7 @@ class FeatureEnricher(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_size: int = WINDOW_SIZE, enriched: Sink | None = None):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, enriched)
         self._windows = _SensorWindows(spark, f"{folder}/windows", window_size)
         self.enriched = enriched or self.table("enriched", MESSAGES)
 

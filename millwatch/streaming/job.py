@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.sources.batches import BatchTable, UpsertTable
+from millwatch.sources.batches import BatchTable, Sink, UpsertTable
 from millwatch.sources.files import Location
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -28,14 +28,16 @@ class StreamJob(ABC):
     """A streaming query with its checkpoint and outputs under ``folder``, which all executors must share.
 
     ``prepare`` holds the streaming part of the plan and ``write_batch`` the writes. After a failure Spark repeats the
-    last batch under the same number, so ``write_batch`` must be safe to repeat.
+    last batch under the same number, so ``write_batch`` must be safe to repeat. ``given`` are the outputs that lie
+    outside the folder.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *given: Sink | None):
         self.spark = spark
         self.folder = folder
+        self._given = [sink for sink in given if sink]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Transform the source into what ``write_batch`` receives."""
@@ -53,6 +55,8 @@ class StreamJob(ABC):
         """
         positioned = Location(self.spark, f"{self.folder}/positioned")
         if not positioned.exists():
+            if any(sink.next_batch_id() for sink in self._given):
+                raise ValueError(f"The new job {self.folder} would take another job's batches for its own replays.")
             if from_latest:
                 # Spark commits the backlog's offsets, while the filter lets it skip reading the data.
                 self._start(stream.where("false"), _discard, None).awaitTermination()

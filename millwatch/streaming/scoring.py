@@ -12,7 +12,10 @@ _FLAGGED = """reading_id BIGINT, sensor_id STRING, value DOUBLE, baseline_mean D
 
 
 class BaselineScorer(StreamJob):
-    """Appends to ``flagged`` the readings far from the baselines saved in ``model_folder``, which it never changes."""
+    """Appends to ``flagged`` the readings far from the baselines saved in ``model_folder``, which it never changes.
+
+    Each batch loads the baselines anew, so a refit takes effect without a restart.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, deviations: float = DEVIATIONS):
         super().__init__(spark, folder)
@@ -20,7 +23,8 @@ class BaselineScorer(StreamJob):
         self.flagged = self.table("flagged", _FLAGGED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return far_from_baseline(stream, load_baselines(self.spark, self._model_folder), self._deviations)
+        return stream.select("reading_id", "sensor_id", "value")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.flagged.append(batch_id, batch)
+        baselines = load_baselines(self.spark, self._model_folder)
+        self.flagged.append(batch_id, far_from_baseline(batch, baselines, self._deviations))

@@ -49,7 +49,7 @@ class StoreWriter(StreamJob):
     """Writes accepted messages to ``store`` and the others to ``quarantine``, and counts both in ``counters``."""
 
     def __init__(self, spark: SparkSession, folder: str, store: PointStore):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, store)
         self.store = store
         self.quarantine = self.table("quarantine", REJECTS)
         self.counters = self.table("counters", _COUNTERS)

@@ -1,4 +1,4 @@
-"""Intermediate results, kept where they outlive any executor, and running independent steps side by side."""
+"""Intermediate results, kept where they outlive any executor, and ways to keep all executors busy."""
 
 from __future__ import annotations
 
@@ -60,6 +60,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for work that is heavy per byte, which adaptive execution would pack into too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent steps at once, so that the short last stages of one do not leave the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:

@@ -130,6 +130,12 @@ def test_notices_show_fields_as_they_were_sent(spark):
     ]
 
 
+def test_notices_leave_lookalike_text_and_nested_numbers_alone(spark):
+    sent = payload(location=':12 a":3', unit=[1, {"per": 2}]).replace('"value": 20.5', '"valu\\u0065"\n:\t-2.50')
+    (notice,) = column(screen_notices(messages(spark, sent)), "notice")
+    assert notice.splitlines()[1:3] == ['Location: :12 a":3', 'Value: -2.50 [1,{"per":2}]']
+
+
 def test_a_fetch_reads_past_any_number_of_unusable_messages(spark):
     log = messages(spark, payload(), payload(), *["link down"] * 10, *[payload()] * 4)
     fetched = fetch_readings(log, since=at(2), limit=3).select("reading_id", "fetch_position")

@@ -235,7 +235,7 @@ def test_a_first_start_on_an_empty_log_also_fixes_the_position(spark, folder):
     assert restarted.notices.read().count() == 1
 
 
-def test_a_stateful_job_can_start_from_the_latest_message(spark, folder):
+def test_the_notifier_can_start_from_the_latest_message(spark, folder):
     feed, log = Feed(spark, folder, "alert_messages"), message_rows(payload(), payload())
     notifier = Notifier(spark, folder)
     notifier.catch_up(feed.send(log[:1]), from_latest=True)
@@ -243,6 +243,37 @@ def test_a_stateful_job_can_start_from_the_latest_message(spark, folder):
     assert_rows(notifier.notices.read().select("message_id"), [(2,)])
 
 
+@pytest.mark.parametrize(("job_type", "output"), [(Deduplicator, "passed"), (MinuteStats, "board")])
+def test_a_stateful_job_can_start_from_the_latest_reading(spark, folder, job_type, output):
+    job, feed = job_type(spark, folder), Feed(spark, folder, "readings")
+    for row in reading_rows({}, {"event_time": at(minutes=1)}):
+        job.catch_up(feed.send([row]), from_latest=True)
+    (kept,) = getattr(job, output).read().collect()
+    assert at(minutes=1) in kept.asDict().values()
+
+
+def test_a_new_writer_refuses_a_store_that_another_has_written(spark, folder):
+    store, feed = PointStore(spark, f"{folder}/store"), Feed(spark, folder, "processed_messages")
+    store.write_snapshot(build.fields(spark, {}))
+    StoreWriter(spark, f"{folder}/first", store).catch_up(feed.send(message_rows(payload())))
+    with pytest.raises(ValueError, match="another job"):
+        StoreWriter(spark, f"{folder}/second", store).catch_up(feed.stream())
+
+
+def test_a_running_scorer_takes_up_refitted_baselines(spark, folder):
+    rows, feed = reading_rows({"value": 100.0}, {"value": 100.0}, {"value": 0.0}), Feed(spark, folder, "readings")
+    job = BaselineScorer(spark, folder, f"{folder}/model")
+    query = job.start(feed.stream(), OFTEN)
+    try:
+        for level, sent in ((0.0, rows[:1]), (100.0, rows[1:])):
+            fit_baselines(build.values(spark, *[level, level + 1] * 5), f"{folder}/model")
+            feed.send(sent)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.flagged.read().select("reading_id"), [(1,), (3,)])
+
+
 def test_the_system_stops_cleanly_and_each_stage_resumes(spark, folder, awkward_dir):
     feed, limits = Feed(spark, folder, "raw_messages"), read_table(spark, awkward_dir, "thresholds")
     first, second, third = thirds(TABLES["raw_messages"])
