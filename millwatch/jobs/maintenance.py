@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from millwatch.functions.clock import SECOND, timestamp
+from millwatch.functions.clock import SECOND, timestamp, utc_now
 from millwatch.jobs.intake import set_aside_rejects
 from millwatch.operators import points
 from millwatch.operators.features import WINDOW_SIZE
@@ -41,23 +41,29 @@ def replay_log(messages: DataFrame, fields: DataFrame, target: PointStore, folde
     Messages beat the store. Those that the writer would refuse go to ``<folder>/quarantine``.
     """
     writes = accepted(set_aside_rejects(points.screen_writes(messages), folder))
-    return points.value_changes(_merge(fields, points.written_fields(writes), target))
+    merged = points.upsert(fields, points.written_fields(writes))
+    target.write_snapshot(merged)
+    # Merging just the values a second time costs less than keeping a second copy of the whole store.
+    return points.value_changes(merged)
 
 
 def backfill_features(fields: DataFrame, target: PointStore, window_size: int = WINDOW_SIZE) -> DataFrame:
     """Fill ``target`` with ``fields`` plus fresh window features, and return all its sensor feature fields."""
-    merged = _merge(fields, points.window_feature_fields(fields, window_size), target)
+    now = utc_now()
+    target.write_snapshot(points.upsert(fields, points.window_feature_fields(fields, now, window_size)))
+    recomputed = f"written_at = {timestamp(now)} AS recomputed"
     return (
-        points.sensor_fields(merged)
+        points.sensor_fields(target.read())
         .where(f"startswith(field_name, '{points.FEATURE_PREFIX}')")
-        .selectExpr(*points.TAGS, "event_time", "field_name", "field_value", "updated AS recomputed")
+        .selectExpr(*points.TAGS, "event_time", "field_name", "field_value", recomputed)
     )
 
 
 def rescore(fields: DataFrame, thresholds: DataFrame, target: PointStore) -> DataFrame:
     """Fill ``target`` with ``fields``, their verdicts brought in line with ``thresholds``; return the corrections."""
     outdated = materialize(points.outdated_verdicts(fields, thresholds))
-    target.write_snapshot(points.upsert(fields, points.derived_fields(outdated, {"potential_anomaly": "new_flag"})))
+    corrections = points.derived_fields(outdated, {"potential_anomaly": "new_flag"}, utc_now())
+    target.write_snapshot(points.upsert(fields, corrections))
     return outdated.drop("measurement", "write_id")
 
 
@@ -74,10 +80,3 @@ def probe(fields: DataFrame, probes: PointStore, now: datetime | None = None) ->
     probes.append(number, fields.sparkSession.range(1).selectExpr(*(f"{sql} AS {name}" for name, sql in point.items())))
     current = points.upsert(last_hour.select(fields), last_hour.select(probes.read()))
     return current.select(*points.POINT, "field_name", "field_value")
-
-
-def _merge(fields: DataFrame, updates: DataFrame, target: PointStore) -> DataFrame:
-    target.require_separate_from(fields)
-    merged = materialize(points.upsert(fields, updates))
-    target.write_snapshot(merged)
-    return merged

@@ -48,11 +48,12 @@ class DashboardRollup:
         """The fields of the touched hours, and the stored figures of the other hours on the same days."""
         touched = materialize(fields.where(f"written_at >= {timestamp(written_since)}").selectExpr(_HOUR).distinct())
         days = [day for (day,) in touched.selectExpr("to_date(period_start)").distinct().collect()]
+        listed = ", ".join(f"DATE'{day}'" for day in days) or "NULL"
         if "event_date" in fields.columns:
-            fields = fields.where(F.col("event_date").isin(days))
+            fields = fields.where(f"event_date IN ({listed})")
         elif days:
             fields = fields.where(f"event_time >= {timestamp(datetime.combine(min(days), time.min))}")
-        stored = self._table.read().where("tier = 'hour'").where(F.to_date("period_start").isin(days))
+        stored = self._table.read().where(f"tier = 'hour' AND to_date(period_start) IN ({listed})")
         return (
             lookup(fields.selectExpr("*", _HOUR), touched, "period_start", how="semi"),
             lookup(stored, touched, "period_start", how="anti"),

@@ -43,6 +43,8 @@ _DIFFERENCES = (
     "median",
 )
 _INPUT_LIMIT = 1e6
+# Every task ships its histograms at every level of the trees, which only pays for at least this many cases.
+_MIN_TASK_CASES = 20_000
 
 
 def fit_window_model(cases: DataFrame, label: str, folder: str, seed: int = 0) -> None:
@@ -50,11 +52,12 @@ def fit_window_model(cases: DataFrame, label: str, folder: str, seed: int = 0) -
     spark = cases.sparkSession
     # Single precision hides the noise of summing in varying order, so the same cases give the same model.
     moments = exprs("float(avg(value)) AS centre", "float(stddev_pop(value)) AS spread")
-    scales = write_table(cases.groupBy("sensor_type").agg(*moments), folder, "scales")
+    scales = write_table(cases.groupBy("sensor_type").agg(*moments, F.count("*").alias("cases")), folder, "scales")
+    total = scales.agg(F.sum("cases")).first()[0] or 0
     labelled = _with_inputs(cases, scales).selectExpr("reading_id", "inputs", f"double({label}) AS label")
     # A fixed layout makes the forest's random draws repeatable.
-    examples = spread(labelled, "reading_id").sortWithinPartitions("reading_id")
-    if scales.isEmpty():
+    examples = spread(labelled, "reading_id", at_most=total // _MIN_TASK_CASES + 1).sortWithinPartitions("reading_id")
+    if not total:
         log.warning("No cases to learn %s from; every probability will be 0", label)
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_DIFFERENCES)))
         examples = spark.range(1).select(blank.alias("inputs"), F.lit(0.0).alias("label"))

@@ -6,6 +6,7 @@ windows improves its own copy of the weights, and Spark averages the copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -97,8 +98,8 @@ def _scale(model: dict, windows: np.ndarray) -> np.ndarray:
 
 def _descend(weights: np.ndarray, windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Adam over all of ``windows`` once, or as often as a small shard needs to take enough steps."""
-    batches = -(-len(windows) // _BATCH_WINDOWS)
-    passes = -(-_MIN_STEPS // batches)
+    batches = math.ceil(len(windows) / _BATCH_WINDOWS)
+    passes = math.ceil(_MIN_STEPS / batches)
     order = np.concatenate([random.permutation(len(windows)) for _ in range(passes)])
     mean = square = 0.0
     for step, batch in enumerate(np.array_split(order, passes * batches), start=1):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
 from millwatch.functions.clock import MINUTE, round_time
-from millwatch.functions.numeric import TOLERANCE
+from millwatch.functions.numeric import TOLERANCE, finite
 from millwatch.operators.lookup import lookup
 from millwatch.operators.readings import measured
 from millwatch.sources.tables import DEFAULT_THRESHOLDS, write_table
@@ -52,7 +52,8 @@ def cluster_operating_states(
     spread = f"IF(max(means[{{i}}]) - min(means[{{i}}]) >= {TOLERANCE}, stddev_samp(means[{{i}}]), 0D)"
     moments = exprs(f"{vector('avg(means[{i}])')} AS mean", f"{vector(spread)} AS std")
     scaling = write_table(minutes.agg(F.lit(list(sensor_types)).alias("sensor_types"), *moments), folder, "scaling")
-    standardised = vector("coalesce(try_divide(means[{i}] - scale.mean[{i}], scale.std[{i}]), 0D)")
+    # An axis that is constant, or so wide that its moments overflow, tells no states apart.
+    standardised = vector(f"coalesce({finite('try_divide(means[{i}] - scale.mean[{i}], scale.std[{i}])')}, 0D)")
     points = materialize(
         minutes.withColumn("scale", scaling.selectExpr("struct(mean, std)").scalar()).selectExpr(
             "location", "minute_time", f"{standardised} AS point"

@@ -6,7 +6,9 @@ row per sensor_type, whose column ``group_rows`` tells roughly how many rows the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,10 @@ from millwatch.workspace import spread
 
 SHARD_ROWS = 20_000
 
+# Several Arrow batches are sorted out by type together, and then scored in chunks that fit the processor's cache.
+_BATCHES_AT_ONCE = 16
+_CHUNK_ROWS = 4096
+
 
 def map_shards(rows: DataFrame, models: DataFrame, work: Callable[[dict, pa.Table], dict], schema: str) -> DataFrame:
     """Call ``work`` with a type's model on each random shard of its rows. Types without a model are left out.
@@ -50,8 +56,9 @@ def score_rows(
     """Score the rows of the modelled types into the column ``name``; without a shuffle if the models are small."""
     schema = f"reading_id BIGINT, sensor_type STRING, {name} DOUBLE"
 
-    def scored(model: dict, part: pa.Table | pa.RecordBatch) -> dict:
-        scores = score(model, input_matrix(part)).astype(np.float64)
+    def scored(model: dict, part: pa.Table) -> dict:
+        chunks = np.array_split(input_matrix(part), math.ceil(len(part) / _CHUNK_ROWS))
+        scores = np.concatenate([score(model, chunk) for chunk in chunks], dtype=np.float64)
         return {"reading_id": part["reading_id"], "sensor_type": part["sensor_type"], name: scores}
 
     if not fits_broadcast(models):
@@ -60,16 +67,16 @@ def score_rows(
     shared = rows.sparkSession.sparkContext.broadcast(by_type)
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for sensor_type in batch["sensor_type"].unique().to_pylist():
-                if sensor_type in shared.value:
-                    part = batch.filter(pc.equal(batch["sensor_type"], sensor_type))
-                    yield pa.record_batch(scored(shared.value[sensor_type], part))
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            table = pa.Table.from_batches(some)
+            for sensor_type in shared.value.keys() & table["sensor_type"].unique().to_pylist():
+                part = table.filter(pc.equal(table["sensor_type"], sensor_type)).combine_chunks()
+                yield from pa.table(scored(shared.value[sensor_type], part)).to_batches()
 
     return rows.mapInArrow(score_batches, schema)
 
 
-def input_matrix(part: pa.Table | pa.RecordBatch) -> np.ndarray:
+def input_matrix(part: pa.Table) -> np.ndarray:
     """The ``inputs`` of some rows as a matrix with one line per row."""
     return np.asarray(pc.list_flatten(part["inputs"])).reshape(len(part), -1)
 

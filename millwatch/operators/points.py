@@ -7,12 +7,13 @@ fields it carries. Tables here have one row per written field.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import exprs, payload
-from millwatch.functions.clock import from_instant
+from millwatch.functions.clock import timestamp
 from millwatch.functions.payload import kind
 from millwatch.operators.detection import apply_thresholds
 from millwatch.operators.features import SHORT_NAMES, WINDOW_SIZE, with_window_features
@@ -87,13 +88,13 @@ def written_fields(writes: DataFrame) -> DataFrame:
     ).where("field_value IS NOT NULL")
 
 
-def derived_fields(points: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def derived_fields(points: DataFrame, columns: Mapping[str, str], written_at: datetime) -> DataFrame:
     """Columns of ``current_points`` as written fields; ``columns`` maps field names to column names.
 
     A derived field takes the ``write_id`` of what it was derived from, so any later write of the point replaces it.
     """
     return points.selectExpr(
-        *POINT, f"inline({_fields(columns)})", "write_id", f"{from_instant('current_timestamp()')} AS written_at"
+        *POINT, f"inline({_fields(columns)})", "write_id", f"{timestamp(written_at)} AS written_at"
     ).where("field_value IS NOT NULL")
 
 
@@ -172,11 +173,11 @@ def value_changes(merged: DataFrame) -> DataFrame:
     )
 
 
-def window_feature_fields(fields: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
+def window_feature_fields(fields: DataFrame, written_at: datetime, window_size: int = WINDOW_SIZE) -> DataFrame:
     """Feature fields for the stored sensor points, each over the last points with the same four tags."""
     points = materialize(measured(current_points(sensor_fields(fields, "value"), "value")))
     featured = with_window_features(points, window_size, series=TAGS, order=["event_time"])
-    return derived_fields(featured, {FEATURE_PREFIX + short: name for name, short in SHORT_NAMES.items()})
+    return derived_fields(featured, {FEATURE_PREFIX + short: name for name, short in SHORT_NAMES.items()}, written_at)
 
 
 def outdated_verdicts(fields: DataFrame, thresholds: DataFrame) -> DataFrame:

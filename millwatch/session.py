@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -20,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create the session. ``settings`` win over ``spark-submit`` options, and those win over the defaults."""
@@ -27,3 +31,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session leaves unset, just for a short call that reads them."""
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.functions.clock import HOUR, as_utc, timestamp, utc_now
 from millwatch.sources.batches import BatchTable
@@ -57,20 +58,21 @@ class PointStore:
         return self._table.next_batch_id()
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Upsert fields. A batch that is already stored is left as it is."""
-        self._table.append(batch_id, _laid_out(rows))
+        """Upsert fields, without a shuffle: a batch spans little time. One that is already stored is left as it is."""
+        self._table.append(batch_id, _in_time_order(_dated(rows)))
 
     def write_snapshot(self, fields: DataFrame) -> None:
         """Set the initial content of the store. Running again replaces it, so an interrupted job can be repeated."""
-        self.require_separate_from(fields)
-        self._table.replace(_SNAPSHOT_BATCH, _laid_out(fields))
-
-    def require_separate_from(self, fields: DataFrame) -> None:
-        """Fail if ``fields`` are read from this store, which a snapshot of them would damage."""
         require_separate(fields, self._table.folder)
+        # Rebalancing gathers each hour into few files and splits an hour that is too large for one task.
+        by_hour = _dated(fields).withColumn("_hour", F.hour("event_time")).hint("rebalance", "event_date", "_hour")
+        self._table.replace(_SNAPSHOT_BATCH, _in_time_order(by_hour))
+
+
+def _dated(fields: DataFrame) -> DataFrame:
+    return fields.withColumn("event_date", F.to_date("event_time"))
 
 
-def _laid_out(fields: DataFrame) -> DataFrame:
-    """Gather hours into evenly sized, time-sorted files, so that a range read skips most of even its own day."""
-    dated = fields.drop("event_date").selectExpr("*", "to_date(event_time) AS event_date", "hour(event_time) AS _hour")
-    return dated.hint("rebalance", "event_date", "_hour").sortWithinPartitions("event_date", "event_time")
+def _in_time_order(dated: DataFrame) -> DataFrame:
+    """Sort each file by time, so that a range read skips most of even its own day."""
+    return dated.sortWithinPartitions("event_date", "event_time")

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millwatch.session import temporary_defaults
 from millwatch.sources.batches import BatchTable, Sink, UpsertTable
 from millwatch.sources.files import Location
 
 _STATE = "spark.sql.streaming.stateStore"
-# Used where the session says nothing else. State on disk can outgrow the heap, and no job here acts on idle triggers.
+# Used where the session says nothing else. State on disk can outgrow the heap, counting its rows costs a read for
+# every write, and no job here acts on idle triggers.
 _STREAM_DEFAULTS = {
     f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -78,22 +78,10 @@ class StreamJob(ABC):
     def _start(self, stream: DataFrame, write: Callable, every: timedelta | None) -> StreamingQuery:
         trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(write).trigger(**trigger)
-        with _STARTING, _defaults(stream.sparkSession, _STREAM_DEFAULTS):
+        # A query copies the session's settings when it starts.
+        with temporary_defaults(stream.sparkSession, _STREAM_DEFAULTS):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 def _discard(batch: DataFrame, batch_id: int) -> None:
     batch.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply unset settings for a moment. A query copies the session's settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -6,6 +6,7 @@ depend on how the stream is cut into batches.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from millwatch.streaming.job import StreamJob
 from millwatch.streaming.state import ArrivalTable
 from millwatch.workspace import cached
 
+log = logging.getLogger(__name__)
+
 LIVE_BINS = 10
 
 _CELL_KEY = ("cycle_start", "sensor_type")
@@ -66,9 +69,16 @@ class LiveAnalyser(StreamJob):
             span = self._partials.add(batch_id, self._count(readings))
             if span:
                 self.cycles.append(batch_id, _cycle_statistics(self._partials.within(span)))
+                self._log_newest_cycle(batch_id)
             self.quarantine.append(batch_id, rejected(batch))
             self.exporter.write_batch(readings, batch_id)
 
+    def _log_newest_cycle(self, batch_id: int) -> None:
+        if log.isEnabledFor(logging.INFO):
+            totals = self.cycles.history([batch_id]).drop("sensor_type", "readings", "anomalies", "batch_id")
+            for figures in totals.orderBy("cycle_start", ascending=False).head(1):
+                log.info("Cycle %s: %d readings, %d anomalies, stamped %s to %s", *figures)
+
     def _count(self, readings: DataFrame) -> DataFrame:
         return readings.groupBy(*exprs(_cycle_of_arrival(self._cycle), "sensor_type")).agg(
             *exprs(

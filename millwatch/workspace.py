@@ -13,8 +13,12 @@ from functools import cache
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.session import temporary_defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this a cached shuffle keeps all its partitions, and a small batch is written as thousands of files.
+_CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _CONCURRENT_STEPS = 6
 _CHOOSING_FOLDER = threading.Lock()
 
@@ -53,16 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while a block runs. The lineage stays, so Spark recomputes what a lost executor held."""
-    rows.persist()
+    with temporary_defaults(rows.sparkSession, _CACHE_DEFAULTS):
+        rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
     """Partition by ``keys`` for work that is heavy per byte, which adaptive execution would pack into too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, at_most or partitions), *keys)
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:

@@ -1,6 +1,7 @@
 """The commands, from arguments to stored outputs."""
 
 import os
+import re
 import signal
 import threading
 import time
@@ -55,9 +56,10 @@ def test_a_running_system_stops_cleanly_on_a_signal(run, spark, folder, threshol
     assert_matches_sql(deliveries, detection_sql.MONITORING_END_TO_END, small_capture_dir)
 
 
-def test_the_live_analyser_exports_at_its_stop(run, folder):
+def test_the_live_analyser_reports_and_exports_at_its_stop(run, folder, caplog):
     run("live --source {data}/raw_messages.parquet --output {out} --cycle 432000 --save-interval 2")
     assert {path.name for path in Path(folder, "exports").iterdir()} == {"cycle_2", "final_0"}
+    assert re.search(r"Cycle 2025-03-\d\d 00:00:00: \d+ readings, \d+ anomalies, stamped \d", caplog.text)
 
 
 def test_a_quick_analysis_takes_only_the_first_readings(run, spark, folder):

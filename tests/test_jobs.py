@@ -236,6 +236,15 @@ def test_a_refresh_leaves_no_trace_of_overwritten_values(spark, folder):
         )
 
 
+def test_a_refresh_of_a_store_copes_with_wild_clocks_and_with_no_news(spark, stores, folder):
+    times = (datetime(1, 1, 2), datetime(1582, 10, 10), at(), datetime(9999, 12, 30))
+    stores[0].append(0, fields(spark, *({"event_time": time} for time in times)))
+    rollup = DashboardRollup(spark, f"{folder}/rollup")
+    for since in (at(), at(days=1)):
+        rollup.refresh(stores[0].read(), written_since=since)
+        assert_rows(rollup.read().where("tier = 'hour'").select("period_start"), [(time,) for time in times])
+
+
 def test_a_second_sweep_removes_nothing(spark, folder):
     times = (at(-1, days=-7), at(days=-7), at(days=1))
     rows = [{**row, "received_at": time} for row, time in zip(message_rows(payload(), None, "link down"), times)]

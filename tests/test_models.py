@@ -179,6 +179,15 @@ def test_few_distinct_minutes_each_get_a_state(spark, folder, levels):
     assert states.distance.max() < 1e-9
 
 
+def test_a_value_that_overflows_the_scaling_does_not_stop_clustering(spark, folder):
+    rows = [
+        {"sensor_type": name, "event_time": at(minutes=minute), "value": level if name == "gas" else float(minute)}
+        for minute, level in enumerate([1e308, 1e308, -1e308, 1.0])
+        for name in DEFAULT_THRESHOLDS
+    ]
+    assert cluster_operating_states(readings(spark, *rows), folder).toPandas().state_id.nunique() == 4
+
+
 @pytest.mark.parametrize(
     "query",
     [

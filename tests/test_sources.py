@@ -89,6 +89,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in workspace.new_folder(spark, "job")
 
 
+def test_a_small_cached_shuffle_is_written_as_one_file_and_changes_no_setting(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 50)
+    settings = session.conf.getAll
+    with workspace.cached(session.range(500).selectExpr("id DIV 2 AS id").distinct()) as few:
+        assert len(write_table(few, folder, "few").inputFiles()) == 1
+    assert session.conf.getAll == settings
+
+
 def cluster_session(setting):
     session = Mock()
     session.sparkContext.master = "yarn"
