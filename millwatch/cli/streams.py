@@ -13,7 +13,7 @@ from millwatch.cli.options import add_command, follow_source, message_sink, thre
 from millwatch.sources.store import PointStore
 from millwatch.sources.tables import MESSAGES, READINGS
 from millwatch.streaming.alerts import AlertCounter, AlertThrottle, Notifier
-from millwatch.streaming.dashboards import ActiveSensors, MinuteStats, SensorStates
+from millwatch.streaming.dashboards import ActiveSensors, DailySketches, MinuteStats, SensorStates
 from millwatch.streaming.dedup import Deduplicator
 from millwatch.streaming.detector import Detector
 from millwatch.streaming.features import FeatureEnricher, FeatureStream
@@ -41,6 +41,7 @@ _JOBS = {
     "minute-stats": (MinuteStats, READINGS, ()),
     "sensor-states": (SensorStates, READINGS, ("thresholds",)),
     "active-sensors": (ActiveSensors, READINGS, ()),
+    "sketches": (DailySketches, READINGS, ()),
     "score-baselines": (BaselineScorer, READINGS, ("model",)),
 }
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from millwatch.models import baselines, classifiers, forecast, isolation_forest, lstm
+from millwatch.models import baselines, classifiers, forecast, isolation_forest, lstm, operating_states
 from millwatch.models.windows import with_recent_values
 from millwatch.workspace import materialize
 
@@ -15,7 +15,7 @@ from millwatch.workspace import materialize
 class Model(NamedTuple):
     """``fit(readings, folder)`` saves a model, and ``score(readings, folder)`` applies the saved copy."""
 
-    fit: Callable[[DataFrame, str], None]
+    fit: Callable[[DataFrame, str], object]
     score: Callable[[DataFrame, str], DataFrame]
 
 
@@ -49,4 +49,5 @@ MODELS = {
         isolation_forest.forest_inputs, isolation_forest.fit_forests, isolation_forest.score_with_forests
     ),
     "lstm": _on_inputs(lstm.sequence_inputs, lstm.fit_autoencoders, lstm.reconstruction_errors),
+    "operating-states": Model(operating_states.cluster_operating_states, operating_states.nearest_states),
 }

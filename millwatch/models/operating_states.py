@@ -43,31 +43,49 @@ def cluster_operating_states(
 
     Means are standardised first, so that no type dominates by its unit. ``scaling`` and ``centres`` go to ``folder``.
     """
-    axes = range(len(sensor_types))
-
-    def vector(template: str) -> str:
-        return "array({})".format(", ".join(template.format(i=axis) for axis in axes))
-
+    axes = len(sensor_types)
     minutes = materialize(state_vectors(readings, sensor_types))
     spread = f"IF(max(means[{{i}}]) - min(means[{{i}}]) >= {TOLERANCE}, stddev_samp(means[{{i}}]), 0D)"
-    moments = exprs(f"{vector('avg(means[{i}])')} AS mean", f"{vector(spread)} AS std")
+    moments = exprs(f"{_vector('avg(means[{i}])', axes)} AS mean", f"{_vector(spread, axes)} AS std")
     scaling = write_table(minutes.agg(F.lit(list(sensor_types)).alias("sensor_types"), *moments), folder, "scaling")
-    # An axis that is constant, or so wide that its moments overflow, tells no states apart.
-    standardised = vector(f"coalesce({finite('try_divide(means[{i}] - scale.mean[{i}], scale.std[{i}])')}, 0D)")
-    points = materialize(
-        minutes.withColumn("scale", scaling.selectExpr("struct(mean, std)").scalar()).selectExpr(
-            "location", "minute_time", f"{standardised} AS point"
-        )
+
+    assigned = _assign_states(materialize(_standardised(minutes, scaling, axes)), states, seed)
+    middle = exprs(f"{_vector('avg(point[{i}])', axes)} AS centre", "count(*) AS minutes")
+    centres = write_table(assigned.groupBy("state_id").agg(*middle), folder, "centres")
+    return lookup(assigned, centres, "state_id", how="inner").selectExpr(
+        "location", "minute_time", "state_id", f"{_distance('centre', axes)} AS distance"
     )
 
-    assigned = _assign_states(points, states, seed)
-    middles = assigned.groupBy("state_id").agg(*exprs(f"{vector('avg(point[{i}])')} AS centre", "count(*) AS minutes"))
-    squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
-    return lookup(assigned, write_table(middles, folder, "centres"), "state_id", how="inner").selectExpr(
-        "location", "minute_time", "state_id", f"sqrt({squares}) AS distance"
+
+def nearest_states(readings: DataFrame, folder: str) -> DataFrame:
+    """Each location's minutes with the nearest of the states saved in ``folder``, and their ``distance`` from it."""
+    scaling, centres = (readings.sparkSession.read.parquet(f"{folder}/{name}") for name in ("scaling", "centres"))
+    sensor_types = scaling.first().sensor_types
+    axes = len(sensor_types)
+    candidate = f"struct({_distance('state.centre', axes)} AS distance, state.state_id AS state_id)"
+    return (
+        _standardised(state_vectors(readings, sensor_types), scaling, axes)
+        .withColumn("states", centres.selectExpr("collect_list(struct(state_id, centre))").scalar())
+        .selectExpr("*", f"array_min(transform(states, state -> {candidate})) AS nearest")
+        .select("location", "minute_time", "nearest.state_id", "nearest.distance")
     )
 
 
+def _vector(template: str, axes: int) -> str:
+    return "array({})".format(", ".join(template.format(i=axis) for axis in range(axes)))
+
+
+def _distance(centre: str, axes: int) -> str:
+    return "sqrt({})".format(" + ".join(f"pow(point[{axis}] - {centre}[{axis}], 2)" for axis in range(axes)))
+
+
+def _standardised(minutes: DataFrame, scaling: DataFrame, axes: int) -> DataFrame:
+    # An axis that is constant, or so wide that its moments overflow, tells no states apart.
+    score = f"coalesce({finite('try_divide(means[{i}] - scale.mean[{i}], scale.std[{i}])')}, 0D)"
+    scaled = minutes.withColumn("scale", scaling.selectExpr("struct(mean, std)").scalar())
+    return scaled.selectExpr("location", "minute_time", f"{_vector(score, axes)} AS point")
+
+
 def _assign_states(points: DataFrame, states: int, seed: int) -> DataFrame:
     if points.isEmpty():
         return points.selectExpr("*", "0 AS state_id")

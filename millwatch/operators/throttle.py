@@ -3,6 +3,7 @@
 Every decision depends on the one before it, so a sensor in an endless storm would tie up a single task. Its alerts are
 therefore cut into blocks. Each block first works out how it would end for every way it can begin; a short walk over
 those summaries finds the alert last sent before each block; then all blocks decide their own alerts in parallel.
+A summary has an entry for each alert in its block's first waiting time, and the walk holds only a few at once.
 """
 
 from __future__ import annotations

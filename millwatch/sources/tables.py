@@ -32,7 +32,8 @@ SCHEMAS = {
 # The upper limits of the five monitored sensor types, used where no table of limits is given.
 DEFAULT_THRESHOLDS = {"temperature": 55.0, "humidity": 80.0, "vibration": 1.5, "gas": 400.0, "smoke": 300.0}
 
-_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# The sizes between which a log in a single file is dealt out before it is decoded.
 _SMALL_FILE_BYTES = (1024 * 1024, 256 * 1024 * 1024)
 
 
@@ -82,7 +83,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, in_order: boo
     gets all files present as one micro-batch, which it sorts with distributed operators.
     """
     path, schema = f"{data_dir}/{name}.parquet", SCHEMAS[name]
-    batch_bytes = None if in_order else _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = None if in_order else BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     stream = stream_files(spark, path, schema, batch_bytes)
     return _spread_for_decoding(stream, path) if schema == MESSAGES else stream
 

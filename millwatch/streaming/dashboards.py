@@ -14,6 +14,7 @@ from millwatch.functions.clock import MINUTE, floor_time
 from millwatch.functions.numeric import finite
 from millwatch.operators.detection import apply_thresholds
 from millwatch.operators.readings import measured
+from millwatch.operators.sketches import DAILY_SKETCHES, daily_sketches, rolling_percentiles
 from millwatch.streaming.job import StreamJob
 
 # 2^14 HyperLogLog registers: a standard error of 0.8 % in 16 KB, and exact counts for small sets.
@@ -104,3 +105,17 @@ class ActiveSensors(Dashboard):
                 )
             )
         )
+
+
+class DailySketches(Dashboard):
+    """One small summary of the values per sensor type and day, which gives percentiles after the readings expire."""
+
+    schema = DAILY_SKETCHES
+    key = ("sensor_type", "event_day")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return daily_sketches(stream)
+
+    def percentiles(self, days: int = 7) -> DataFrame:
+        """For each type and day, the estimated percentiles of the ``days`` that end on it."""
+        return rolling_percentiles(self.board.read(), days)

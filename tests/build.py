@@ -125,4 +125,5 @@ def tiny_limits() -> Iterator[None]:
         patch.setattr(pairs, "TILE_SERIES", 2)
         patch.setattr(clipping, "TASK_VALUES", 200)
         patch.setattr(per_type, "SHARD_ROWS", 300)
+        patch.setattr("millwatch.sources.tables.BATCH_BYTES_PER_CORE", 1)
         yield

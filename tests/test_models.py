@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.clock import timestamp
 from millwatch.models import classifiers, forecast, isolation_forest, lstm
-from millwatch.models.operating_states import cluster_operating_states
+from millwatch.models.operating_states import cluster_operating_states, nearest_states
 from millwatch.plans import HISTORY_END, learning
 from millwatch.sources.tables import DEFAULT_THRESHOLDS, read_table
 from tests.build import at, readings, tiny_limits, values
@@ -179,6 +179,20 @@ def test_few_distinct_minutes_each_get_a_state(spark, folder, levels):
     assert states.distance.max() < 1e-9
 
 
+def test_saved_states_place_later_minutes(spark, folder):
+    def minutes(*levels):
+        rows = (
+            {"sensor_type": name, "event_time": at(minutes=minute), "value": level if name == "gas" else 0.1}
+            for minute, level in enumerate(levels)
+            for name in DEFAULT_THRESHOLDS
+        )
+        return readings(spark, *rows)
+
+    learned = cluster_operating_states(minutes(10.0, 20.0, 30.0), folder, states=3).orderBy("minute_time").collect()
+    expected = [("hall", at(), learned[0].state_id, 0.2), ("hall", at(minutes=1), learned[2].state_id, 7.0)]
+    assert_rows(nearest_states(minutes(12.0, 100.0), folder), expected)
+
+
 def test_a_value_that_overflows_the_scaling_does_not_stop_clustering(spark, folder):
     rows = [
         {"sensor_type": name, "event_time": at(minutes=minute), "value": level if name == "gas" else float(minute)}

@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from millwatch.functions.clock import HOUR, MINUTE, timestamp, utc_now
 from millwatch.models.baselines import fit_baselines
-from millwatch.operators import points
+from millwatch.operators import points, sketches
 from millwatch.operators.detection import published_verdicts
 from millwatch.operators.messages import accepted
 from millwatch.plans import HISTORY_END, alerting_sql, detection_sql, feed_sql, learning_sql, live_sql, storage_sql
@@ -23,7 +23,7 @@ from millwatch.sources.batches import BatchTable
 from millwatch.sources.store import PointStore
 from millwatch.sources.tables import SCHEMAS, read_table
 from millwatch.streaming.alerts import AlertCounter, AlertThrottle, Notifier
-from millwatch.streaming.dashboards import MinuteStats, SensorStates
+from millwatch.streaming.dashboards import DailySketches, MinuteStats, SensorStates
 from millwatch.streaming.dedup import Deduplicator
 from millwatch.streaming.detector import Detector
 from millwatch.streaming.exports import Exporter
@@ -387,6 +387,22 @@ def test_the_outbox_gets_each_sent_alert_once(spark, folder):
     assert_rows(job.decisions.read().select("message_id", "covered_by"), [(1, 1), (2, 1), (3, 3), (4, 3)])
 
 
+def test_daily_sketches_take_in_late_readings_across_restarts(spark, folder):
+    feed = Feed(spark, folder, "readings")
+    for rows in thirds(TABLES["readings"]):
+        job = DailySketches(spark, folder)
+        job.catch_up(feed.send(rows))
+    # So few values fit into a sketch whole, which makes both sides exact.
+    at_once = sketches.daily_sketches(build.table(spark, "readings", TABLES["readings"]))
+    assert_rows(job.percentiles(), sketches.rolling_percentiles(at_once))
+
+
+def test_the_live_chart_can_start_at_a_given_cycle(spark, folder):
+    job = LiveAnalyser(spark, folder, save_interval=None)
+    job.catch_up(Feed(spark, folder, "raw_messages").send(message_rows(*[payload()] * 61)))
+    assert_rows(job.series(since=at(90)).select("reading_id", "series_position"), [(60, 1), (61, 2)])
+
+
 def test_a_silence_is_reported_while_it_lasts(spark, folder):
     arrivals = (("a", 0), (None, 6), (None, 7), ("a", 8))
     rows = reading_rows(*({"sensor_id": sensor, "received_at": at(hours=hour)} for sensor, hour in arrivals))
