@@ -76,38 +76,33 @@ class AlertCounter(StreamJob):
 class AlertThrottle(StreamJob):
     """Appends at most one alert per sensor, level and ``wait`` to ``outbox``, and every decision to ``decisions``.
 
-    Each sensor's alerts must arrive in ``message_id`` order. The state is one row per sensor and level: its last sent
-    alert, and the last id seen, at or below which a message is a redelivery.
+    Alerts are decided in ``message_id`` order, and the state is the last sent alert per sensor and level. An alert
+    that turns up after a later one has been sent is held back as covered by that one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = 5 * MINUTE):
         super().__init__(spark, folder)
         self._wait = wait
         alert = "message_id BIGINT, sensor_id STRING, alert_level STRING, received_at TIMESTAMP_NTZ"
+        self._seen = SeenMessages(spark, f"{folder}/seen")
+        self._last_sent = CarriedRows(spark, f"{folder}/last_sent", alert)
         self.outbox = self.table("outbox", alert)
         self.decisions = self.table("decisions", f"{alert}, is_sent BOOLEAN, covered_by BIGINT")
-        self._last_sent = CarriedRows(spark, f"{folder}/last_sent", f"{alert}, last_seen_id BIGINT")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_alerts(stream).drop("location")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         last_sent = self._last_sent.before(batch_id)
-        marks = last_sent.select(*CHANNEL, "last_seen_id")
-        fresh = lookup(batch, marks, *CHANNEL).where("(message_id <= last_seen_id) IS NOT TRUE").distinct()
-        with cached(fresh.unionByName(last_sent)) as alerts, cached(throttle(alerts, self._wait)) as decided:
-            # Each channel's last sent alert only restores the waiting time; an earlier batch reported it.
-            news = decided.join(last_sent, "message_id", "anti")
-            self.outbox.append(batch_id, news.where("is_sent"))
-            self.decisions.append(batch_id, news)
-            self._last_sent.hand_on(batch_id, _channel_states(decided.unionByName(marks, allowMissingColumns=True)))
-
-
-def _channel_states(decided: DataFrame) -> DataFrame:
-    return decided.groupBy(*CHANNEL).agg(
-        *exprs(
-            "max(covered_by) AS message_id",
-            "max(received_at) FILTER (WHERE is_sent) AS received_at",
-            "max(greatest(message_id, last_seen_id)) AS last_seen_id",
-        )
-    )
+        covers = last_sent.selectExpr(*CHANNEL, "message_id AS covered_by")
+        with cached(batch.distinct()) as alerts:
+            fresh = lookup(self._seen.admit(batch_id, alerts), covers, *CHANNEL)
+            overtaken = fresh.where("message_id < covered_by").selectExpr("*", "false AS is_sent")
+            in_turn = fresh.where("(message_id < covered_by) IS NOT TRUE").drop("covered_by")
+            with cached(throttle(in_turn.unionByName(last_sent), self._wait)) as decided:
+                # Each channel's last sent alert only restores the waiting time; an earlier batch reported it.
+                news = decided.join(last_sent, "message_id", "anti")
+                self.outbox.append(batch_id, news.where("is_sent"))
+                self.decisions.append(batch_id, news.unionByName(overtaken))
+                latest = exprs("max(message_id) AS message_id", "max(received_at) AS received_at")
+                self._last_sent.hand_on(batch_id, decided.where("is_sent").groupBy(*CHANNEL).agg(*latest))

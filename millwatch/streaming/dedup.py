@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
-from millwatch.functions.clock import DAY, HOUR, epoch_micros, interval
+from millwatch.functions.clock import DAY, HOUR, epoch_micros, interval, timestamp
 from millwatch.sources.tables import READINGS
 from millwatch.streaming.job import StreamJob
+from millwatch.streaming.state import CarriedRows
 from millwatch.workspace import cached
 
 
@@ -17,47 +19,57 @@ class Deduplicator(StreamJob):
     """Appends the first arrival per sensor and instant to ``passed``, and counts its dropped copies in ``resends``.
 
     A reading received more than ``max_delay`` after its own time goes to ``too_late`` and hides no other, so an instant
-    is forgotten once its resends could only come too late. Readings must arrive in ``received_at`` order, give or take
-    ``disorder``.
+    is forgotten once its resends could only come too late. Readings should arrive in ``received_at`` order, give or
+    take ``disorder``. One that lags further, and whose instant may be forgotten already, also goes to ``too_late``.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = DAY, disorder: timedelta = HOUR):
         super().__init__(spark, folder)
-        self._max_delay, self._disorder = max_delay, disorder
+        self._max_delay, self._horizon = max_delay, max_delay + disorder
+        self._clock = CarriedRows(spark, f"{folder}/clock", "last_arrival TIMESTAMP_NTZ")
         self.passed = self.table("passed", READINGS)
         self.too_late = self.table("too_late", READINGS)
         self.resends = self.upsert_table("resends", "reading_id BIGINT, dropped BIGINT", "reading_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """The instants of a batch, with ``is_new``, followed by all its readings, with ``is_late``."""
         is_late = f"received_at - event_time > {interval(self._max_delay)}"
-        horizon = self._max_delay + self._disorder
         # Spark follows the slower of two watermarks. The one on arrival time keeps a sensor clock that runs ahead
         # from expiring the instants of all other sensors.
-        by_instant = _with_watermark(stream.where(f"NOT ({is_late})"), "event_time", horizon)
-        by_arrival = _with_watermark(stream, "received_at", horizon)
+        by_instant = _with_watermark(stream.where(f"NOT ({is_late})"), "event_time", self._horizon)
+        by_arrival = _with_watermark(stream, "received_at", self._horizon)
+        reading = f"struct({', '.join(stream.columns)})"
         # Unlike dropDuplicates, an aggregation folds copies before the shuffle and says which of them stays.
         instants = (
             by_instant.selectExpr("*", "current_timestamp() AS _batch_time")
             .groupBy("_watermarked", "sensor_id")
             .agg(
                 *exprs(
-                    f"min_by(struct({', '.join(stream.columns)}), struct(received_at, reading_id)) AS first",
+                    f"min_by({reading}, struct(_batch_time, received_at, reading_id)) AS first",
                     "min(_batch_time) = max(_batch_time) AS is_new",
                     "count(*) - 1 AS dropped",
+                    "max(received_at) AS last_arrival",
                 )
             )
+            .select("first.*", "is_new", "dropped", "last_arrival")
         )
-        # Naming the watermarked column keeps this filter above the watermark, which must see every arrival.
-        late = by_arrival.where(f"IF(_watermarked IS NULL, false, {is_late})").drop("_watermarked")
-        return instants.select("first.*", "is_new", "dropped").unionByName(late, allowMissingColumns=True)
+        readings = by_arrival.selectExpr(*stream.columns, f"{is_late} AS is_late", "received_at AS last_arrival")
+        return instants.unionByName(readings, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.passed.append(batch_id, batch.where("is_new"))
-            self.too_late.append(batch_id, batch.where("is_new IS NULL"))
-            self.resends.append(batch_id, batch.where("dropped > 0"))
+        clock = self._clock.before(batch_id)
+        (last_arrival,) = clock.first() or (None,)
+        is_old = f"event_time <= {timestamp(last_arrival - self._horizon)}" if last_arrival else "false"
+        with cached(batch.where(f"is_new IS NOT NULL OR is_late OR {is_old}")) as rows:
+            old = rows.where(is_old).withColumn("instant", F.struct("sensor_id", "event_time"))
+            forgotten = old.where("NOT is_late").join(old.where("is_new IS NOT NULL"), "instant", "anti")
+            self.passed.append(batch_id, rows.where("is_new"))
+            self.too_late.append(batch_id, rows.where("is_late").unionByName(forgotten.drop("instant")))
+            self.resends.append(batch_id, rows.where("dropped > 0"))
+            arrivals = rows.select("last_arrival").union(clock)
+            self._clock.hand_on(batch_id, arrivals.selectExpr("max(last_arrival) AS last_arrival"))
 
 
 def _with_watermark(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:

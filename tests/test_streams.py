@@ -333,6 +333,17 @@ def test_the_deduplicator_forgets_old_instants_but_not_those_of_a_clock_far_ahea
     assert_rows(job.resends.read(), [(1, 1), (2, 1)])
 
 
+def test_the_deduplicator_accounts_for_every_reading_even_out_of_order(spark, folder):
+    job, feed = Deduplicator(spark, folder), Feed(spark, folder, "readings")
+    for rows in thirds(TABLES["readings"]):
+        job.catch_up(feed.send(rows))
+    passed, too_late = job.passed.read(), job.too_late.read()
+    dropped = job.resends.read().selectExpr("sum(dropped)").first()[0]
+    assert passed.count() + dropped + too_late.count() == len(TABLES["readings"])
+    assert passed.count() == passed.select("sensor_id", "event_time").distinct().count()
+    assert not too_late.where("received_at < event_time + INTERVAL 1 MINUTE").isEmpty()
+
+
 def daily_alerts(days: int) -> list[dict]:
     return [{**row, "received_at": at(days=day)} for day, row in enumerate(message_rows(*[payload()] * days))]
 
@@ -387,6 +398,14 @@ def test_the_outbox_gets_each_sent_alert_once(spark, folder):
     assert_rows(job.decisions.read().select("message_id", "covered_by"), [(1, 1), (2, 1), (3, 3), (4, 3)])
 
 
+def test_an_overtaken_alert_is_covered_by_the_one_already_sent(spark, folder):
+    log, job, feed = daily_alerts(3), AlertThrottle(spark, folder), Feed(spark, folder, "alert_messages")
+    for rows in (log[1:2], log):
+        job.catch_up(feed.send(rows))
+    decisions = job.decisions.read().select("message_id", "is_sent", "covered_by")
+    assert_rows(decisions, [(1, False, 2), (2, True, 2), (3, True, 3)])
+
+
 def test_daily_sketches_take_in_late_readings_across_restarts(spark, folder):
     feed = Feed(spark, folder, "readings")
     for rows in thirds(TABLES["readings"]):
