@@ -1,15 +1,30 @@
 """Column logic shared by the operators.
 
-The functions of this package take and return Spark SQL text, so they nest inside ``selectExpr``, ``where`` and each
-other, and all of them run in the JVM.
+The functions of this package's modules take and return Spark SQL text, so they nest inside ``selectExpr``, ``where``
+and each other, and all of them run in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def exprs(*sql: str) -> list[Column]:
     """Columns from SQL expressions, for ``groupBy`` and ``agg``."""
     return [F.expr(text) for text in sql]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it for each array element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def free_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -13,32 +13,51 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from millwatch.functions import exprs
+from millwatch.operators.lookup import salted_lookup
 from millwatch.workspace import materialize
 
+# How many links a task thins out at a time.
+_LINKS_AT_ONCE = 500_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For ``links`` between the text ids in its two columns: each ``node`` with the least id it reaches, ``root``.
+    """For ``links`` between the non-null ids in its two columns: each ``node`` with the least id it reaches, ``root``.
 
     The roots themselves have no row.
     """
-    edges = links.toDF("node", "root").mapInPandas(_shortcut_batches, "node STRING, root STRING")
-    edges = materialize(edges.distinct())
+    edges = links.toDF("node", "root")
+    edges = materialize(edges.mapInPandas(_shortcut_batches, edges.schema).distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add links between the positions ``left`` and ``right`` to ``root``, the least position that each one reaches."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != (onward := root[root])).any():
+            root[:] = onward
+
+
 def _shortcut_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace each Arrow batch of links by stars with the same connectivity, which thins out dense clusters."""
+    """Replace each stretch of links by stars with the same connectivity, which thins out dense clusters."""
+    held: list[pd.DataFrame] = []
     for batch in batches:
-        codes, names = pd.factorize(pd.concat([batch.node, batch.root]), sort=True)
-        ends, nodes = codes.reshape(2, -1), np.arange(len(names))
-        root = nodes.copy()
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(0), root[ends].min(0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": names, "root": names[root]})[root != nodes]
+        held.append(batch)
+        if sum(map(len, held)) >= _LINKS_AT_ONCE:
+            yield _stars(pd.concat(held))
+            held = []
+    if held:
+        yield _stars(pd.concat(held))
+
+
+def _stars(links: pd.DataFrame) -> pd.DataFrame:
+    codes, names = pd.factorize(pd.concat([links.node, links.root]), sort=True)
+    root = np.arange(len(names))
+    unite(root, *codes.reshape(2, -1))
+    return pd.DataFrame({"node": names, "root": names[root]})[root != np.arange(len(names))]
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -50,7 +69,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node on to the least neighbour of the node it points to."""
     onward = edges.groupBy("node").agg(*exprs("min(root) AS least")).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
+    joined = salted_lookup(edges, onward, "root", row_id="node")
+    return joined.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

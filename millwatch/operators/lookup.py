@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwatch.functions import free_name
+from millwatch.workspace import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 16
 
+_MEASURED_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table``, measured uncompressed, is small enough to be copied to every executor."""
-    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
+    """Whether ``table``, uncompressed, is small enough to be copied to every executor. It is measured only once."""
+    if table not in _MEASURED_BYTES:
+        _MEASURED_BYTES[table] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return _MEASURED_BYTES[table] <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` as one side of a join without hot keys: broadcast if it fits, else left to be shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -19,11 +33,26 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
     ``table`` is measured first, so materialize it if it is expensive. A small one is broadcast and ``rows`` are not
     shuffled. A large one is joined on salted keys, which spreads a hot key over several partitions; adaptive
-    execution splits those further by their actual size.
+    execution splits those further by their actual size. The salt is a hash of the whole row, so that a retried task
+    deals its rows alike: pass rows that still have their id, or fold equal rows first.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hashable = [name for name, data_type in rows.dtypes if "variant" not in data_type and "map<" not in data_type]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), F.lit(SALTS)))
-    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salt = free_name(rows, "salt")
+    quoted = {name: f"`{name.replace('`', '``')}`" for name in rows.columns}
+    hashable = [quoted[name] for name, kind in rows.dtypes if "variant" not in kind and "map<" not in kind]
+    salted = rows.withColumn(salt, F.pmod(F.hash(*hashable), F.lit(SALTS)))
+    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {salt}")
+    return salted.join(copies.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, *keys: str, row_id: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` that is about as large as they are.
+
+    ``row_id`` deals the rows of a hot key over all partitions, and a row of the table is copied only to those that ask
+    for it. ``rows`` are read twice.
+    """
+    salt = free_name(rows, "salt")
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(row_id), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*keys, salt).distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, salt], "left").drop(salt)

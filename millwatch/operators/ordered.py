@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
+from millwatch.workspace import cached
 
 # The mean number of rows between two cuts. Beyond MAX_CUTS blocks, all blocks grow evenly instead.
 BLOCK_ROWS = 50_000
@@ -162,10 +163,9 @@ def _choose_cuts(placed: DataFrame) -> tuple[DataFrame, int]:
         .agg(*exprs(f"{spaced} AS _cuts", f"count(*) DIV {draws} AS _count"))
         .where(f"_count >= {_MIN_CUTS}")
     )
-    fixed = cuts.toArrow()
-    if not fixed.num_rows:
-        return cuts.limit(0), 0
-    return placed.sparkSession.createDataFrame(fixed, cuts.schema).drop("_count"), max(fixed["_count"].to_pylist())
+    with cached(cuts):
+        most_cuts = max((count for (count,) in cuts.select("_count").collect()), default=0)
+        return materialize(cuts.drop("_count")) if most_cuts else cuts.limit(0), most_cuts
 
 
 def _assign_blocks(placed: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:

@@ -14,14 +14,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.session import temporary_defaults
+from millwatch.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without this a cached shuffle keeps all its partitions, and a small batch is written as thousands of files.
 _CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CONCURRENT_STEPS = 6
 _CHOOSING_FOLDER = threading.Lock()
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -54,6 +58,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a Parquet table in the shared folder and read them back.
+
+    Unlike a checkpoint, the table has a known size and can be read by column. The shuffle files behind it are released
+    at once, so a chain of steps needs the disk of its largest step only.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "table")
+    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, chosen or "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``stored``, whose tables are removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        Location(spark, folder).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while a block runs. The lineage stays, so Spark recomputes what a lost executor held."""
@@ -65,9 +97,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
     """Partition by ``keys`` for work that is heavy per byte, which adaptive execution would pack into too few tasks."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return rows.repartition(min(partitions, at_most or partitions), *keys)
 
 
