@@ -16,7 +16,8 @@ from millwatch.functions import let
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Amelia Anna Barbara Carmen Charlotte Claudia Elizabeth Emily Emma Fatima Hannah Isabel
-        Jennifer Jessica Julia Katharina Laura Linda Lucía Maria Marie Mary Monika Nathalie Olivia Sarah Sophie Susan""",
+        Jennifer Jessica Julia Katharina Laura Linda Lucía Maria Marie Mary Monika Nathalie Olivia Sarah Sophie
+        Susan""",
     ("Latin", "male"): """Ahmed Alejandro Andreas Antonio Carlos Daniel David François Hans Jacques James Javier John
         José Joseph Juan Jürgen Klaus Luis Michael Nicolas Paul Peter Philippe Pierre Richard Robert Thomas William""",
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
@@ -180,7 +181,7 @@ def _octet(old: Column, *seed: Column) -> Column:
 
 
 def _make_valid(kind: Column, value: Column, noise: Column) -> Column:
-    """Give scrambled characters what their kind requires: the card network, the country, check digits, number ranges."""
+    """Give scrambled characters what their kind requires: card network, country, check digits, number ranges."""
     length = F.length(value)
     card = F.concat(F.left(value, F.lit(1)), F.substring(noise, 2, length - 2))
     account = F.concat(F.left(value, F.lit(2)), F.lit("00"), F.substring(noise, 5, length))

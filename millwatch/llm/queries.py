@@ -14,6 +14,7 @@ from millwatch.llm.mixing import mix_sources
 from millwatch.llm.simhash import near_duplicate_groups
 from millwatch.llm.surrogates import replace_personal_data
 from millwatch.llm.token_counts import SENTENCE_END, tokens_by_section
+from millwatch.llm.toxicity import fit_toxicity_model
 from millwatch.llm.vocabularies import load_vocabulary
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -42,7 +43,7 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of each document come from benchmark items, from which, and where they stand."""
+    """How many words of each document come from benchmark items, and from which."""
     found = find_contamination(_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
     return found.select(
         "doc_id",
@@ -51,7 +52,6 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "hit_spans",
     )
 
 
@@ -60,6 +60,13 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dedup_lines(_documents(spark, sf_dir)).select("doc_id", "text", "n_lines", "n_removed")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(3, 1)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each embedding's number of near duplicates and its group."""
     return near_duplicate_vectors(read_corpus_table(spark, sf_dir, "embeddings"))
