@@ -9,16 +9,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from millwatch.sources.tables import SCHEMAS
-
 
 def database(data_dir: str):
     """A DuckDB connection with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -33,13 +33,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def capture_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def captures() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_capture_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def capture_dir(captures: str) -> str:
+    return os.path.join(captures, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_capture_dir(captures: str) -> str:
+    return os.path.join(captures, "sf0.001")
 
 
 @pytest.fixture(scope="session")
