@@ -10,17 +10,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from millwatch.functions import exprs
 from millwatch.models.per_type import input_matrix, score_rows
 from millwatch.models.windows import with_recent_values
-from millwatch.operators.series import sample_per_group
+from millwatch.operators.lookup import lookup
+from millwatch.operators.ordered import first_per_group
 from millwatch.sources.tables import write_table
-from millwatch.workspace import spread
+from millwatch.workspace import materialize, spread
 
 TREES = 64
 TREE_ROWS = 256
 
-# The trees of a type draw their rows from a common pool of this size.
-_POOL_ROWS = 16 * TREE_ROWS
+_TREE_KEY = ("sensor_type", "tree")
 # Trees are complete binary trees in heap order: node i has the children 2i + 1 and 2i + 2.
 _DEPTH = 8
 _INNER_NODES = 2**_DEPTH - 1
@@ -35,17 +36,33 @@ def forest_inputs(readings: DataFrame) -> DataFrame:
     )
 
 
+def tree_samples(inputs: DataFrame, seed: int = 0) -> DataFrame:
+    """For each ``tree`` of each type that has enough rows, ``TREE_ROWS`` drawn from all rows of the type.
+
+    A reading has a lot for every tree, and the lowest lots win. Only those that can win are shuffled; the chance that
+    the margin leaves a tree short is below 1e-40.
+    """
+    sizes = inputs.groupBy("sensor_type").agg(*exprs("count(*) AS group_rows")).where(f"group_rows >= {TREE_ROWS}")
+    hopeful = (
+        lookup(inputs, materialize(sizes), "sensor_type", how="inner")
+        .selectExpr("*", f"explode(sequence(1, {TREES})) AS tree")
+        .selectExpr("*", f"xxhash64(reading_id, tree, {seed}) / pow(2, 64) + 0.5D AS lot")
+        .where(f"lot * group_rows <= {2 * TREE_ROWS + 50}")
+    )
+    return first_per_group(spread(hopeful, *_TREE_KEY), _TREE_KEY, ["lot", "reading_id"], TREE_ROWS)
+
+
 def fit_forests(inputs: DataFrame, folder: str, seed: int = 0) -> None:
     """Save a forest for every type in ``forest_inputs`` that has enough rows for one tree."""
 
-    def fit(pool: pa.Table) -> pa.Table:
-        points, random = input_matrix(pool.sort_by("reading_id")), np.random.default_rng(seed)
-        trees = [_grow_tree(random.choice(points, TREE_ROWS, replace=False), random) for _ in range(TREES)]
-        parts = {name: [np.concatenate(part)] for name, part in zip(_TREE_PARTS, zip(*trees))}
-        return pa.table({"sensor_type": pool["sensor_type"][:1], "group_rows": pool["group_rows"][:1], **parts})
+    def fit(sample: pa.Table) -> pa.Table:
+        random = np.random.default_rng([seed, sample["tree"][0].as_py()])
+        parts = {name: [part] for name, part in zip(_TREE_PARTS, _grow_tree(input_matrix(sample), random))}
+        return pa.table({name: sample[name][:1] for name in (*_TREE_KEY, "group_rows")} | parts)
 
-    pools = sample_per_group(inputs, "sensor_type", _POOL_ROWS, seed).where(f"group_rows >= {TREE_ROWS}")
-    write_table(spread(pools, "sensor_type").groupBy("sensor_type").applyInArrow(fit, _MODEL), folder, "forests")
+    trees = tree_samples(inputs, seed).groupBy(*_TREE_KEY).applyInArrow(fit, f"tree INT, {_MODEL}")
+    joined = (f"flatten(sort_array(collect_list(struct(tree, {name}))).{name}) AS {name}" for name in _TREE_PARTS)
+    write_table(trees.groupBy("sensor_type", "group_rows").agg(*exprs(*joined)), folder, "forests")
 
 
 def score_with_forests(inputs: DataFrame, folder: str) -> DataFrame:

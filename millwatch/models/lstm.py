@@ -6,8 +6,8 @@ windows improves its own copy of the weights, and Spark averages the copies.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from millwatch.functions import exprs
 from millwatch.models.per_type import input_matrix, map_shards, score_rows
 from millwatch.models.windows import with_recent_values
+from millwatch.operators.dedup import union_batches
 from millwatch.operators.features import WINDOW_SIZE
 from millwatch.operators.ordered import Frame
 from millwatch.sources.tables import write_table
 from millwatch.workspace import materialize
 
-MIN_TRAINING_WINDOWS = 100
+# Training goes on while an epoch lowers the mean squared error of standardised values by this much.
+MIN_GAIN = 0.02
 
 _HIDDEN = 6
 # Encoder, decoder and output layer; each takes its inputs, for an LSTM also its last state, and a constant 1.
@@ -30,7 +32,8 @@ _SHAPES = ((4 * _HIDDEN, 1 + _HIDDEN + 1), (4 * _HIDDEN, 2 * _HIDDEN + 1), (_HID
 _ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
 WEIGHT_COUNT = int(_ENDS[-1])
 _BATCH_WINDOWS = 256
-_MIN_STEPS = 40
+_EPOCH_STEPS = 80
+_PROBE_WINDOWS = 2048
 _LEARNING_RATE = 0.01
 _MODEL = "sensor_type STRING, group_rows BIGINT, centre FLOAT, spread FLOAT, weights ARRAY<DOUBLE>"
 
@@ -46,49 +49,81 @@ def sequence_inputs(readings: DataFrame) -> DataFrame:
     )
 
 
-def fit_autoencoders(sequences: DataFrame, folder: str, epochs: int = 2, seed: int = 0) -> None:
-    """Save a network for every type with enough normal ``sequence_inputs``, trained on all of them."""
+def fit_autoencoders(sequences: DataFrame, folder: str, max_epochs: int = 20, seed: int = 0) -> None:
+    """Save a network for every type that has normal ``sequence_inputs``, and a pooled one for all other types.
+
+    The pooled network is trained on the normal windows of all types, and each type then refines a copy on all its own.
+    Either stage ends once an epoch lowers the loss by little, or after ``max_epochs``.
+    """
     normal = sequences.where("is_normal").drop("is_normal")
-    value = "element_at(inputs, -1)"
-    scaling = (f"float(avg({value})) AS centre", f"float(stddev_pop({value})) AS spread")
-    start = np.random.default_rng(seed).normal(0.0, 0.3, WEIGHT_COUNT)
-    models = (
-        normal.groupBy("sensor_type")
-        .agg(*exprs("count(*) AS group_rows", *scaling))
-        .where(f"group_rows >= {MIN_TRAINING_WINDOWS}")
-        .withColumn("weights", F.from_json(F.lit(str(start.tolist())), "ARRAY<DOUBLE>"))
-    )
-    for epoch in range(epochs):
-        models = _train_epoch(normal, materialize(models), seed + epoch)
-    write_table(models, folder, "autoencoders")
+    types = materialize(_scalings(normal))
+    pooled = np.random.default_rng(seed).normal(0.0, 0.3, WEIGHT_COUNT).tolist()
+    for epoch in range(max_epochs):
+        result = _averaged(_train_epoch(normal, _with_weights(types, pooled), [seed, 0, epoch])).first()
+        pooled = result.weights or pooled
+        if not result.improving:
+            break
+
+    learning, settled = _with_weights(types, pooled), [_with_weights(types.sparkSession.range(1).drop("id"), pooled)]
+    for epoch in range(max_epochs):
+        if learning.isEmpty():
+            break
+        trained = _averaged(_train_epoch(normal, learning, [seed, 1, epoch]), "sensor_type")
+        trained = materialize(types.join(trained, "sensor_type"))
+        settled.append(trained.where("NOT improving").drop("improving"))
+        learning = trained.where("improving").drop("improving")
+    write_table(union_batches(learning, *settled), folder, "autoencoders")
 
 
 def reconstruction_errors(sequences: DataFrame, folder: str) -> DataFrame:
-    """For each reading of a modelled type, how far the saved network's reconstruction is from its scaled value."""
+    """For every reading, how far the saved network's reconstruction is from its scaled value.
+
+    A type without a network of its own is scaled by its readings here and judged by the pooled network.
+    """
 
     def error(model: dict, windows: np.ndarray) -> np.ndarray:
         scaled = _scale(model, windows)
         return np.abs(reconstruct(model["weights"], scaled)[0] - scaled)[:, -1]
 
-    models = sequences.sparkSession.read.schema(_MODEL).parquet(f"{folder}/autoencoders")
-    return score_rows(sequences.drop("is_normal"), models, error, "reconstruction_error")
+    saved = sequences.sparkSession.read.schema(_MODEL).parquet(f"{folder}/autoencoders")
+    own, pooled = saved.where("sensor_type IS NOT NULL"), saved.where("sensor_type IS NULL").first().weights
+    others = _with_weights(_scalings(sequences).join(own, "sensor_type", "anti"), pooled)
+    return score_rows(sequences.drop("is_normal"), materialize(own.unionByName(others)), error, "reconstruction_error")
+
+
+def _scalings(sequences: DataFrame) -> DataFrame:
+    value = "element_at(inputs, -1)"
+    scaling = (f"float(avg({value})) AS centre", f"float(stddev_pop({value})) AS spread")
+    return sequences.groupBy("sensor_type").agg(*exprs("count(*) AS group_rows", *scaling))
+
+
+def _with_weights(types: DataFrame, weights: Sequence[float]) -> DataFrame:
+    return types.withColumn("weights", F.from_json(F.lit(json.dumps(weights)), "ARRAY<DOUBLE>"))
+
 
+def _train_epoch(normal: DataFrame, models: DataFrame, seed: Sequence[int]) -> DataFrame:
+    """Each shard's improved ``weights``, the windows it has ``seen``, and by how much its loss fell."""
 
-def _train_epoch(normal: DataFrame, models: DataFrame, seed: int) -> DataFrame:
     def train(model: dict, shard: pa.Table) -> dict:
-        windows = _scale(model, input_matrix(shard.sort_by("reading_id")))
-        weights = _descend(model["weights"], windows, np.random.default_rng(seed))
-        return {"sensor_type": [model["sensor_type"]], "weights": [weights], "seen": [len(shard)]}
-
-    averaged = (
-        map_shards(normal, models, train, "sensor_type STRING, weights ARRAY<DOUBLE>, seen BIGINT")
-        .selectExpr("sensor_type", "seen", "posexplode(weights) AS (slot, weight)")
-        .groupBy("sensor_type", "slot")
-        .agg(*exprs("sum(weight * seen) / sum(seen) AS weight"))
-        .groupBy("sensor_type")
-        .agg(*exprs("sort_array(collect_list(struct(slot, weight))).weight AS weights"))
+        windows = np.random.default_rng(seed).permutation(_scale(model, input_matrix(shard.sort_by("reading_id"))))
+        weights, probe = _descend(model["weights"], windows), windows[:_PROBE_WINDOWS]
+        before, after = (np.mean((reconstruct(each, probe)[0] - probe) ** 2) for each in (model["weights"], weights))
+        gain = float(before - after)
+        return {"sensor_type": [model["sensor_type"]], "weights": [weights], "seen": [len(shard)], "gain": [gain]}
+
+    return map_shards(normal, models, train, "sensor_type STRING, weights ARRAY<DOUBLE>, seen BIGINT, gain DOUBLE")
+
+
+def _averaged(shards: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, the mean of the shards' ``weights``, and whether the loss is still ``improving``."""
+    weights = "sort_array(collect_list(struct(slot, weight))).weight AS weights"
+    return (
+        shards.selectExpr(*keys, "seen", "gain", "posexplode(weights) AS (slot, weight)")
+        .groupBy(*keys, "slot")
+        .agg(*exprs(*(f"sum({name} * seen) / sum(seen) AS {name}" for name in ("weight", "gain"))))
+        .groupBy(*keys)
+        .agg(*exprs(weights, f"max(gain) >= {MIN_GAIN} AS improving"))
     )
-    return models.drop("weights").join(averaged, "sensor_type")
 
 
 def _scale(model: dict, windows: np.ndarray) -> np.ndarray:
@@ -96,13 +131,11 @@ def _scale(model: dict, windows: np.ndarray) -> np.ndarray:
     return np.arcsinh(np.nan_to_num((windows - model["centre"]) / (model["spread"] or 1.0))).astype(np.float32)
 
 
-def _descend(weights: np.ndarray, windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Adam over all of ``windows`` once, or as often as a small shard needs to take enough steps."""
-    batches = math.ceil(len(windows) / _BATCH_WINDOWS)
-    passes = math.ceil(_MIN_STEPS / batches)
-    order = np.concatenate([random.permutation(len(windows)) for _ in range(passes)])
+def _descend(weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """An epoch of Adam: for a shard of any size the same number of steps, which cycle through all its ``windows``."""
+    order = np.arange(max(_EPOCH_STEPS * _BATCH_WINDOWS, len(windows))) % len(windows)
     mean = square = 0.0
-    for step, batch in enumerate(np.array_split(order, passes * batches), start=1):
+    for step, batch in enumerate(np.array_split(order, _EPOCH_STEPS), start=1):
         gradient = reconstruct(weights, windows[batch])[1]()
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights = weights - _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

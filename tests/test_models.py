@@ -64,13 +64,25 @@ def test_isolation_scores_depend_on_neither_labels_nor_layout(spark, small_captu
         assert sorted(scores(rows.withColumn("is_anomaly", F.lit(True)).repartition(3), "other")) == sorted(plain)
 
 
+def test_each_tree_draws_from_all_readings_of_its_type(spark):
+    inputs = spark.range(100_000).selectExpr("id AS reading_id", "'gas' AS sensor_type", "array(1D) AS inputs")
+    drawn = isolation_forest.tree_samples(inputs).toPandas()
+    assert drawn.groupby("tree").size().tolist() == [isolation_forest.TREE_ROWS] * isolation_forest.TREES
+    assert drawn.reading_id.nunique() > 0.9 * len(drawn)
+
+
 def test_lstm_autoencoder(spark, data_dir, used, realistic):
-    result = learning.lstm_sequence_scores(spark, data_dir)
-    unlabelled = used.is_anomaly.ne(True).groupby(used.sensor_id).transform(lambda flags: flags.rolling(10).sum() == 10)
-    expected = used[unlabelled.groupby(used.sensor_type).transform("sum") >= lstm.MIN_TRAINING_WINDOWS]
-    errors = by_reading(result, expected).reconstruction_error
+    errors = by_reading(learning.lstm_sequence_scores(spark, data_dir), used).reconstruction_error
     assert errors.between(0, np.inf, inclusive="left").all()
-    assert not realistic or area_under_roc(errors, expected.is_anomaly) >= 0.9
+    assert not realistic or area_under_roc(errors, used.is_anomaly) >= 0.9
+
+
+def test_a_type_with_five_readings_is_scored_by_the_pooled_network(spark, folder):
+    rare = ({"sensor_id": "b", "sensor_type": "flow", "value": value} for value in (1.0, 1.1, 1.0, 1.1, 9.0))
+    sequences = lstm.sequence_inputs(readings(spark, *({"value": 20.0 + step} for step in range(30)), *rare))
+    lstm.fit_autoencoders(sequences, folder)
+    errors = lstm.reconstruction_errors(sequences, folder).toPandas().set_index("reading_id")
+    assert len(errors) == 35 and errors[errors.sensor_type == "flow"].reconstruction_error.idxmax() == 35
 
 
 def test_the_lstm_gradient_matches_finite_differences():
