@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import time
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.cli.options import add_command, read_log, thresholds
-from millwatch.functions.clock import timestamp
+from millwatch.functions.clock import utc_now
 from millwatch.jobs import export, maintenance, report, retention
 from millwatch.jobs.rollup import DashboardRollup
 from millwatch.models.catalog import MODELS
@@ -19,7 +20,7 @@ from millwatch.sources.tables import POINT_FIELDS, READINGS, read_logs, write_ta
 
 def add_commands(commands) -> None:
     """Register the batch commands."""
-    add_command(commands, "analyse", analyse, "source", "output", "since", "max-messages", "kafka-option")
+    add_command(commands, "analyse", analyse, "source", "output", "since", "listen", "max-messages", "kafka-option")
     add_command(commands, "report", report_range, "store", "output", "now", "hours", "minutes")
     add_command(commands, "probe", probe, "store", "output", "now")
     add_command(commands, "compact", compact, "store", "target")
@@ -42,18 +43,19 @@ def add_commands(commands) -> None:
 
 def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the cleaned export, the report and the chart tables of a raw log."""
-    messages = read_log(spark, args)
-    if args.since:
-        messages = messages.where(f"received_at >= {timestamp(args.since)}")
+    since = utc_now() if args.listen else args.since
+    if args.listen:
+        time.sleep(args.listen.total_seconds())
+    messages = read_log(spark, args, since)
     if args.max_messages:
         return report.analyse_readings(fetch_readings(messages, limit=args.max_messages), args.output)
     return report.analyse_log(messages, args.output)
 
 
 def report_range(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the statistics of the last hours and minutes of a store."""
-    fields = _stored(spark, args)
-    return report.range_report(args.output, store=fields, now=args.now, hours=args.hours, minutes=args.minutes)
+    """Write the report, chart and anomaly tables of the last hours and minutes of a store."""
+    readings = report.analyse_range(_stored(spark, args), args.output, args.now, args.hours, args.minutes)
+    return report.range_report(args.output, readings=readings)
 
 
 def probe(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -84,8 +86,11 @@ def replay(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def rollup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build or refresh the hourly and daily figures of a store."""
-    figures = DashboardRollup(spark, args.output)
-    figures.refresh(_stored(spark, args), args.since)
+    figures, store = DashboardRollup(spark, args.output), PointStore(spark, args.store)
+    if store.exists() and not args.since:
+        figures.catch_up(store)
+    else:
+        figures.refresh(_stored(spark, args), args.since)
     return figures.read()
 
 
@@ -126,4 +131,5 @@ def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stored(spark: SparkSession, args: Namespace) -> DataFrame:
     """The fields in ``--store``, which may also be a plain Parquet table of written fields."""
-    return spark.read.schema(POINT_FIELDS).parquet(args.store).drop("batch_id")
+    store = PointStore(spark, args.store)
+    return store.read() if store.exists() else spark.read.schema(POINT_FIELDS).parquet(args.store)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.functions.clock import MINUTE
+from millwatch.functions.clock import MINUTE, timestamp
 from millwatch.operators.features import WINDOW_SIZE
 from millwatch.operators.messages import as_readings, screen_readings
 from millwatch.sources.batches import BatchTable, Sink
@@ -43,7 +44,10 @@ _OPTIONS = {
     "enriched": {"help": f"where messages with features go: {_LOG} (default: OUTPUT/enriched)"},
     "kafka-option": {"type": setting, "action": "append", "default": [], "metavar": "KEY=VALUE"},
     "every": {"type": seconds, "metavar": "SECONDS", "help": "keep running with this trigger (default: catch up, end)"},
-    "batch-mb": {"type": int, "help": "about how much of a file source one micro-batch takes (default: all)"},
+    "batch-mb": {"type": float, "help": "how much of a file source one micro-batch takes (default: 256 a core)"},
+    "allow-disorder": {"action": "store_true", "help": "warn of a batch that goes back in order, instead of stopping"},
+    "final": {"action": "store_true", "help": "this run is the last: also end the open cycle and export it if due"},
+    "listen": {"type": seconds, "metavar": "SECONDS", "help": "wait this long, and use only what arrives meanwhile"},
     "from-latest": {"action": "store_true", "help": "on the very first start, skip what the source already holds"},
     "cycle": {"type": seconds, "default": MINUTE, "metavar": "SECONDS", "help": "cycle length (default: 60)"},
     "save-interval": {"type": int, "default": SAVE_INTERVAL, "help": "cycles between exports; 0 for none"},
@@ -66,18 +70,30 @@ def add_command(commands, name: str, run: Callable, *options: str, summary: str
     return parser
 
 
-def read_log(spark: SparkSession, args: Namespace) -> DataFrame:
-    """All messages of ``--source``."""
+def read_log(spark: SparkSession, args: Namespace, since: datetime | None = None) -> DataFrame:
+    """The messages of ``--source``: all, or those that arrived from ``since`` on."""
     topic = _topic(spark, args.source, args)
-    return topic.read() if topic else spark.read.schema(MESSAGES).parquet(args.source, recursiveFileLookup=True)
+    if topic:
+        return topic.read(since)
+    messages = spark.read.schema(MESSAGES).parquet(args.source, recursiveFileLookup=True)
+    return messages.where(f"received_at >= {timestamp(since)}") if since else messages
 
 
-def follow_source(spark: SparkSession, args: Namespace, schema: str = MESSAGES) -> DataFrame:
-    """``--source`` as a stream."""
+def follow_source(spark: SparkSession, args: Namespace, schema: str = MESSAGES, limit: int | None = None) -> DataFrame:
+    """``--source`` as a stream. Files come ``limit`` bytes at a time, by default as ``--batch-mb`` says."""
     topic = _topic(spark, args.source, args)
     if topic:
-        return topic.follow() if schema == MESSAGES else as_readings(screen_readings(topic.follow()))
-    return stream_files(spark, args.source, schema, args.batch_mb and args.batch_mb * 1024 * 1024)
+        messages = topic.follow(args.from_latest)
+        return messages if schema == MESSAGES else as_readings(screen_readings(messages))
+    return stream_files(spark, args.source, schema, limit or batch_bytes(args))
+
+
+def batch_bytes(args: Namespace) -> int | None:
+    return args.batch_mb and math.ceil(args.batch_mb * 1024 * 1024)
+
+
+def is_topic(address: str) -> bool:
+    return address.startswith(_KAFKA_SCHEME)
 
 
 def message_sink(spark: SparkSession, address: str | None, args: Namespace) -> Sink | None:
@@ -91,7 +107,7 @@ def thresholds(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _topic(spark: SparkSession, address: str, args: Namespace) -> KafkaTopic | None:
-    if not address.startswith(_KAFKA_SCHEME):
+    if not is_topic(address):
         return None
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).rpartition("/")
     return KafkaTopic(spark, servers, name, dict(args.kafka_option))

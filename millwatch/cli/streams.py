@@ -5,14 +5,15 @@ from __future__ import annotations
 import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millwatch.cli.options import add_command, follow_source, message_sink, thresholds
+from millwatch.cli.options import add_command, batch_bytes, follow_source, is_topic, message_sink, thresholds
 from millwatch.sources.store import PointStore
 from millwatch.sources.tables import MESSAGES, READINGS
-from millwatch.streaming.alerts import AlertCounter, AlertThrottle, Notifier
+from millwatch.streaming.alerts import AlertCounter, AlertThrottle, IncidentTracker, Notifier
 from millwatch.streaming.dashboards import ActiveSensors, DailySketches, MinuteStats, SensorStates
 from millwatch.streaming.dedup import Deduplicator
 from millwatch.streaming.detector import Detector
@@ -20,11 +21,12 @@ from millwatch.streaming.features import FeatureEnricher, FeatureStream
 from millwatch.streaming.job import StreamJob
 from millwatch.streaming.live import LiveAnalyser, LiveHistograms
 from millwatch.streaming.scoring import BaselineScorer
+from millwatch.streaming.sequencer import WHOLE_BACKLOG, Sequencer
 from millwatch.streaming.silence import SilenceWatch
 from millwatch.streaming.store_writer import StoreWriter
 from millwatch.streaming.system import MonitoringSystem
 
-_COMMON = ("source", "output", "every", "batch-mb", "from-latest", "kafka-option")
+_COMMON = ("source", "output", "every", "batch-mb", "from-latest", "allow-disorder", "kafka-option")
 
 # Each command's job, the schema it reads, and the options that become its further arguments.
 _JOBS = {
@@ -33,6 +35,7 @@ _JOBS = {
     "notify": (Notifier, MESSAGES, ()),
     "throttle": (AlertThrottle, MESSAGES, ()),
     "count-alerts": (AlertCounter, MESSAGES, ()),
+    "incidents": (IncidentTracker, MESSAGES, ()),
     "features": (FeatureStream, READINGS, ("window-size",)),
     "enrich": (FeatureEnricher, MESSAGES, ("window-size", "enriched")),
     "dedup": (Deduplicator, READINGS, ()),
@@ -49,7 +52,7 @@ _JOBS = {
 def add_commands(commands) -> None:
     """Register the streaming commands."""
     add_command(commands, "monitor", monitor, *_COMMON, "thresholds")
-    add_command(commands, "live", live, *_COMMON, "cycle", "save-interval")
+    add_command(commands, "live", live, *_COMMON, "cycle", "save-interval", "final")
     for name, (job_type, schema, options) in _JOBS.items():
         run = _job_command(job_type, schema, options)
         add_command(commands, name, run, *_COMMON, *options, summary=job_type.__doc__)
@@ -72,7 +75,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
     """Keep statistics per cycle of a raw log, export it periodically, and once more at the stop."""
     analyser = LiveAnalyser(spark, args.output, args.cycle, args.save_interval or None)
     _run(analyser, args, MESSAGES)
-    analyser.exporter.finish()
+    analyser.exporter.finish(for_good=args.final)
 
 
 def _job_command(job_type: type[StreamJob], schema: str, options: Sequence[str]) -> Callable:
@@ -95,11 +98,24 @@ def _argument(spark: SparkSession, args: Namespace, option: str) -> object:
 
 
 def _run(job: StreamJob, args: Namespace, schema: str) -> None:
-    query = job.start(follow_source(job.spark, args, schema), args.every, from_latest=args.from_latest)
-    try:
-        _wait([query])
-    finally:
-        query.stop()
+    """Run a job on ``--source``. If it needs an order, files reach it through a sequencer; a topic has its own."""
+    job.allow_disorder, queries = args.allow_disorder, []
+    with ExitStack() as running:
+
+        def start(stage: StreamJob, stream: DataFrame, from_latest: bool) -> None:
+            queries.append(stage.start(stream, args.every, from_latest=from_latest))
+            running.callback(queries[-1].stop)
+
+        if job.order and not is_topic(args.source):
+            sequencer = Sequencer(job.spark, f"{job.folder}/sequencer", schema, job.order)
+            start(sequencer, follow_source(job.spark, args, schema, WHOLE_BACKLOG), args.from_latest)
+            if args.every is None:
+                queries.pop().awaitTermination()
+            start(job, sequencer.slices.follow(batch_bytes(args)), from_latest=False)
+        else:
+            start(job, follow_source(job.spark, args, schema), args.from_latest)
+        _wait(queries)
+    job.on_stop()
 
 
 def _wait(queries: Sequence[StreamingQuery]) -> None:

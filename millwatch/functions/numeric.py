@@ -50,3 +50,9 @@ def bin_index(value: str, low: str, high: str, bins: int) -> str:
     """The equal-width bin of ``value``: an inner edge belongs to the bin above it, ``high`` to the last bin."""
     position = f"try_divide({bins} * ({value} - {low}), {high} - {low})"
     return f"CAST(least(floor({position} + {TOLERANCE}), {bins - 1}) AS INT)"
+
+
+def bounded_correlation(covariance: str, deviations: str) -> str:
+    """Their ratio, kept from -1 to 1 against rounding; null if it has no finite value."""
+    ratio = finite(f"try_divide({covariance}, {deviations})")
+    return f"IF({ratio} IS NULL, NULL, greatest(-1D, least(1D, {ratio})))"

@@ -41,7 +41,7 @@ def replay_log(messages: DataFrame, fields: DataFrame, target: PointStore, folde
     Messages beat the store. Those that the writer would refuse go to ``<folder>/quarantine``.
     """
     writes = accepted(set_aside_rejects(points.screen_writes(messages), folder))
-    merged = points.upsert(fields, points.written_fields(writes))
+    merged = points.upsert(fields, points.written_fields(writes, utc_now()))
     target.write_snapshot(merged)
     # Merging just the values a second time costs less than keeping a second copy of the whole store.
     return points.value_changes(merged)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwatch.jobs.export import export_clean_csv
@@ -16,10 +17,10 @@ from millwatch.operators.points import stored_readings
 from millwatch.operators.series import series_with_anomalies
 from millwatch.operators.wording import report_lines
 from millwatch.sources.batches import empty_table
-from millwatch.sources.files import publishing
+from millwatch.sources.files import Location, publishing
 from millwatch.sources.store import TimeRange
-from millwatch.sources.tables import DEFAULT_THRESHOLDS, write_table
-from millwatch.workspace import cached, materialize, side_by_side
+from millwatch.sources.tables import write_table
+from millwatch.workspace import materialize, side_by_side, unshuffled_if_tiny
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,29 @@ _SUMMARY = """sensor_type STRING, heading STRING, readings BIGINT, sensors BIGIN
     last_time TIMESTAMP_NTZ, mean_value DOUBLE, std_value DOUBLE, min_value DOUBLE, median_value DOUBLE,
     max_value DOUBLE, anomalies BIGINT, anomaly_pct DOUBLE, busiest_hour INT"""
 
+# The tables that need only the digest of the readings.
+_FROM_DIGEST = {
+    "report/overview": patterns.overview,
+    "report/coverage_by_type": lambda rows: patterns.type_coverage(rows).withColumn("heading", F.upper("sensor_type")),
+    "report/hourly_statistics": patterns.hourly_stats,
+    "report/hourly_averages": lambda rows: patterns.hourly_stats(rows).drop("value_count", "max_value").dropna(),
+    "report/peak_hours": lambda rows: patterns.peak_hours(patterns.hourly_stats(rows)),
+    "anomalies/by_hour": lambda rows: patterns.anomalies_by_hour(rows, fill=True),
+    "anomalies/by_type": patterns.anomaly_shares,
+    "anomalies/by_location": lambda rows: patterns.anomalies_by(rows, "location"),
+    "anomalies/by_type_and_hour": lambda rows: patterns.anomalies_by(rows, "sensor_type", "hour_of_day"),
+    "anomalies/by_type_and_location": lambda rows: patterns.anomalies_by(rows, "sensor_type", "location"),
+    "anomalies/values": patterns.anomaly_values,
+}
+# For each section of the key figures: its table, which rows, and the columns that give type, item and figure.
+_KEY_FIGURES = {
+    "hourly_mean": ("report/hourly_averages", "true", "sensor_type", "hour_of_day", "mean_value"),
+    "histogram": ("charts/histograms", "readings > 0", "sensor_type", "bin_index", "readings"),
+    "correlation": ("charts/type_correlations", "type_a != type_b", "type_a", "type_b", "correlation"),
+    "anomaly_hour": ("anomalies/by_type_and_hour", "true", "sensor_type", "hour_of_day", "anomalies"),
+    "anomaly_location": ("anomalies/by_type_and_location", "true", "sensor_type", "location", "anomalies"),
+}
+
 
 def analyse_log(messages: DataFrame, folder: str) -> DataFrame:
     """One-shot analysis of a raw log: quarantine what is no reading, then ``analyse_readings``."""
@@ -45,7 +69,7 @@ def analyse_readings(readings: DataFrame, folder: str) -> DataFrame:
         return empty_table(spark, _SUMMARY)
 
     def write(name: str, table: DataFrame) -> DataFrame:
-        return write_table(table, folder, name)
+        return unshuffled_if_tiny(write_table(table, folder, name))
 
     def distributions() -> DataFrame:
         values = Distribution(readings.select("reading_id", "sensor_type", "value", "is_anomaly"))
@@ -54,37 +78,46 @@ def analyse_readings(readings: DataFrame, folder: str) -> DataFrame:
         write("charts/box_outliers", values.outliers())
         return write("report/statistics_by_type", values.summary)
 
-    def hours() -> DataFrame:
-        hourly = write("report/hourly_statistics", patterns.hourly_stats(readings))
-        write("report/hourly_averages", patterns.hourly_matrix(hourly, sorted(DEFAULT_THRESHOLDS)))
-        return write("report/peak_hours", patterns.peak_hours(hourly))
-
-    def coverage() -> DataFrame:
-        types = patterns.type_coverage(readings).selectExpr("*", "upper(sensor_type) AS heading")
-        return write("report/coverage_by_type", types)
+    def counts() -> dict[str, DataFrame]:
+        digest = write("report/digest", patterns.digest(readings))
+        steps = [lambda name=name, derive=derive: write(name, derive(digest)) for name, derive in _FROM_DIGEST.items()]
+        return dict(zip(_FROM_DIGEST, side_by_side(spark, steps)))
 
-    def anomalies() -> DataFrame:
-        write("anomalies/by_hour", patterns.anomalies_by_hour(readings, fill=True))
-        write("anomalies/by_type", patterns.anomaly_shares(readings))
-        write("anomalies/values", patterns.anomaly_values(readings))
-        return write("anomalies/by_location", patterns.anomalies_by(readings, "location"))
-
-    def whole() -> DataFrame:
-        export_clean_csv(readings, folder)
+    def whole() -> None:
+        export_clean_csv(readings if "unit" in readings.columns else readings.selectExpr("*", "'' AS unit"), folder)
         write("charts/series", series_with_anomalies(readings))
-        return write("report/overview", patterns.overview(readings))
 
     def correlations() -> None:
         means = write("charts/minute_means", correlation.minute_means(readings))
         write("charts/type_correlations", correlation.type_correlation(means))
         write("charts/first_pair_scatter", correlation.first_pair_scatter(means))
 
-    sections = (distributions, hours, coverage, anomalies, whole, correlations)
-    statistics, peaks, types, by_location, overview, _ = side_by_side(spark, sections)
-    with cached(statistics.join(types, "sensor_type").join(peaks, "sensor_type", "left")) as by_type:
-        with publishing(spark, folder, "report/text") as draft:
-            report_lines(overview, by_type, by_location).write.text(draft)
-        return write("report/summary", by_type.to(StructType.fromDDL(_SUMMARY)))
+    statistics, tables, *_ = side_by_side(spark, (distributions, counts, whole, correlations))
+    types, peaks = (tables[f"report/{name}"].hint("merge") for name in ("coverage_by_type", "peak_hours"))
+    by_type = statistics.join(types, "sensor_type").join(peaks, "sensor_type", "left")
+    with publishing(spark, folder, "report/text") as draft:
+        report_lines(tables["report/overview"], by_type, tables["anomalies/by_location"]).write.text(draft)
+    return write("report/summary", by_type.to(StructType.fromDDL(_SUMMARY)))
+
+
+def analyse_range(
+    store: DataFrame, folder: str, now: datetime | None = None, hours: int = 0, minutes: int = 0
+) -> DataFrame:
+    """``analyse_readings`` on the last hours and minutes of a store, one hour if both are 0. Returns the readings."""
+    readings = materialize(select_readings(store=store, now=now, hours=hours, minutes=minutes))
+    analyse_readings(readings, folder)
+    return readings
+
+
+def key_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures by sensor type of the analysis in ``folder`` as one long table; empty if it wrote no report."""
+    figures = empty_table(spark, "section STRING, sensor_type STRING, item STRING, figure DOUBLE")
+    if not Location(spark, f"{folder}/report/summary").exists():
+        return figures
+    for section, (name, condition, sensor_type, item, figure) in _KEY_FIGURES.items():
+        table = spark.read.parquet(f"{folder}/{name}").where(condition)
+        figures = figures.union(table.selectExpr(f"'{section}'", sensor_type, f"string({item})", f"double({figure})"))
+    return figures
 
 
 def select_readings(
@@ -115,7 +148,7 @@ def range_report(
     """Write and return ``<folder>/range_report``: the statistics per sensor type of ``select_readings``."""
     chosen = select_readings(readings=readings, store=store, now=now, hours=hours, minutes=minutes)
     if readings is None:
-        chosen = materialize(chosen.drop("reading_id", "location"))
+        chosen = materialize(chosen.drop("reading_id"))
     report = Distribution(chosen).describe().join(patterns.type_coverage(chosen), "sensor_type")
     columns = ("sensor_type", "readings AS points", "sensors", *STATISTICS, "anomalies", "anomaly_pct")
     return write_table(report.selectExpr(*columns), folder, "range_report")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
 from millwatch.functions.clock import DAY, timestamp, utc_now
-from millwatch.sources.tables import write_table
+from millwatch.sources.files import Location, publishing
+from millwatch.sources.tables import require_separate
+from millwatch.workspace import materialize
 
 # How many days each log keeps its messages.
 RETENTION_DAYS = {"raw_messages": 7, "processed_messages": 7, "alert_messages": 30, "sensor_features": 7}
@@ -25,15 +28,16 @@ def sweep(
 ) -> DataFrame:
     """Copy the unexpired rows of each log to ``<folder>/<log>.parquet``, and return per day what was kept.
 
-    The inputs are not touched, and ``folder`` can serve as the data folder of the next sweep.
+    The copy has a folder per day. Logs only grow at their end, so a later sweep into the same ``folder`` rewrites just
+    the days whose number of kept rows has changed. The inputs are not touched.
     """
     now = now or utc_now()
     ledgers = []
     for name, log in logs.items():
         kept = f"received_at >= {timestamp(now - retention_days[name] * DAY)}"
-        write_table(log.where(kept), folder, f"{name}.parquet")
-        ledgers.append(
-            log.groupBy(F.lit(name).alias("log_name"), F.to_date("received_at").alias("received_day")).agg(
+        dated = log.withColumn("received_day", F.to_date("received_at"))
+        ledger = materialize(
+            dated.groupBy(F.lit(name).alias("log_name"), "received_day").agg(
                 *exprs(
                     f"count_if({kept}) AS kept_rows",
                     f"count_if(NOT {kept}) AS expired_rows",
@@ -41,4 +45,24 @@ def sweep(
                 )
             )
         )
+        wanted = dict(ledger.where("kept_rows > 0").select("received_day", "kept_rows").collect())
+        _update_days(dated.where(kept), wanted, f"{folder}/{name}.parquet")
+        ledgers.append(ledger)
     return reduce(DataFrame.unionByName, ledgers)
+
+
+def _update_days(kept: DataFrame, wanted: Mapping[date, int], path: str) -> None:
+    """Make the table at ``path`` hold the ``kept`` rows, of which each day has the ``wanted`` number."""
+    spark = kept.sparkSession
+    require_separate(kept, path)
+    Location(spark, path).make_folder()
+    held = dict(spark.read.schema(kept.schema).parquet(path).groupBy("received_day").count().collect())
+    changed = [day for day in {*held, *wanted} if held.get(day) != wanted.get(day)]
+    staging = f"{path}/_staging-{uuid.uuid4().hex}"
+    kept.where(F.col("received_day").isin(changed)).write.parquet(staging, partitionBy="received_day")
+    for day in changed:
+        written = Location(spark, f"{staging}/received_day={day}")
+        written.make_folder()
+        with publishing(spark, path, f"received_day={day}") as draft:
+            written.move_to(Location(spark, draft))
+    Location(spark, staging).remove()

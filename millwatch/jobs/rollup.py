@@ -12,7 +12,8 @@ from millwatch.functions.clock import DAY, HOUR, floor_time, timestamp
 from millwatch.functions.numeric import finite
 from millwatch.operators.lookup import lookup
 from millwatch.operators.points import current_points, sensor_fields
-from millwatch.sources.batches import UpsertTable
+from millwatch.sources.batches import BatchNotes, UpsertTable
+from millwatch.sources.store import PointStore
 from millwatch.workspace import cached, materialize
 
 _SCHEMA = """tier STRING, period_start TIMESTAMP_NTZ, location STRING, sensor_type STRING, points BIGINT,
@@ -26,27 +27,38 @@ class DashboardRollup:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = UpsertTable(spark, folder, _SCHEMA, ["tier", "period_start", "location", "sensor_type"])
+        self._progress = BatchNotes(spark, f"{folder}/_progress")
 
     def read(self) -> DataFrame:
         """The current figures. A cell whose values were all overwritten by non-finite ones is stored with 0 points."""
         return self._table.read().where("points > 0")
 
+    def catch_up(self, store: PointStore) -> None:
+        """Bring the figures up to date with the batches that ``store`` has gained since the last call."""
+        progress, end = self._progress.latest(), store.next_batch_id()
+        if progress.get("end") != end:
+            is_new = f"batch_id >= {progress['end']}" if progress else None
+            self._recompute(store.read().where(f"batch_id < {end}"), is_new)
+            if store.exists():
+                self._progress.put(end, {"end": end})
+
     def refresh(self, fields: DataFrame, written_since: datetime | None = None) -> None:
-        """Recompute from the store's ``fields`` the hours written to since the given time (or all), and their days.
+        """Recompute from a table of ``fields`` the hours written to since the given time (or all), and their days."""
+        self._recompute(fields, written_since and f"written_at >= {timestamp(written_since)}")
 
-        A correction can replace a minimum, so hours are recomputed rather than adjusted. Days come from their hours.
-        """
+    def _recompute(self, fields: DataFrame, is_new: str | None) -> None:
+        """A correction can replace a minimum, so hours are recomputed rather than adjusted. Days come from hours."""
         fields = sensor_fields(fields, *_FIELDS)
         unchanged = None
-        if written_since:
-            fields, unchanged = self._narrow_to_changes(fields, written_since)
+        if is_new:
+            fields, unchanged = self._narrow_to_changes(fields, is_new)
         with cached(_hours(fields)) as hours:
             whole_days = hours if unchanged is None else hours.unionByName(unchanged)
             self._table.append(self._table.next_batch_id(), hours.unionByName(_days(whole_days)))
 
-    def _narrow_to_changes(self, fields: DataFrame, written_since: datetime) -> tuple[DataFrame, DataFrame]:
+    def _narrow_to_changes(self, fields: DataFrame, is_new: str) -> tuple[DataFrame, DataFrame]:
         """The fields of the touched hours, and the stored figures of the other hours on the same days."""
-        touched = materialize(fields.where(f"written_at >= {timestamp(written_since)}").selectExpr(_HOUR).distinct())
+        touched = materialize(fields.where(is_new).selectExpr(_HOUR).distinct())
         days = [day for (day,) in touched.selectExpr("to_date(period_start)").distinct().collect()]
         listed = ", ".join(f"DATE'{day}'" for day in days) or "NULL"
         if "event_date" in fields.columns:

@@ -17,6 +17,13 @@ _NOTICE = r"Sensor: %s\nLocation: %s\nValue: %s %s\nLevel: %s\nTime: %s"
 _NOTICE_KEYS = ("sensor_type", "location", "value", "unit", "alert_level", "timestamp")
 _NOTICE_DEFAULTS = {"location": UNKNOWN, "alert_level": "'WARNING'"}
 
+# The result of ``slot_counts``, and how its rows from several batches combine.
+SLOTS = """slot_start TIMESTAMP_NTZ, location STRING, sensor_id STRING, alerts BIGINT, critical_alerts BIGINT,
+    opening STRUCT<received_at: TIMESTAMP_NTZ, message_id: BIGINT>, ended_at TIMESTAMP_NTZ"""
+SLOT_KEY = ("slot_start", "location", "sensor_id")
+_ALERT_SUMS = ("sum(alerts) AS alerts", "sum(critical_alerts) AS critical_alerts")
+SLOT_TOTALS = (*_ALERT_SUMS, "min(opening) AS opening", "max(ended_at) AS ended_at")
+
 
 def screen_notices(messages: DataFrame) -> DataFrame:
     """Screen alert messages and render each as a five-line ``notice`` that shows the fields as they were sent."""
@@ -68,9 +75,14 @@ def top_alerting_sensors(alerts: DataFrame, top: int = 10) -> DataFrame:
 
 
 def slot_counts(alerts: DataFrame, slot: timedelta) -> DataFrame:
-    """The alerts counted per time slot, location and sensor. Counts of different batches can be added."""
+    """The alerts counted per time slot, location and sensor, with the first of them and the time of the last."""
     return alerts.groupBy(*exprs(f"{floor_time('received_at', slot)} AS slot_start", "location", "sensor_id")).agg(
-        *exprs("count(*) AS alerts", "count_if(alert_level = 'CRITICAL') AS critical_alerts")
+        *exprs(
+            "count(*) AS alerts",
+            "count_if(alert_level = 'CRITICAL') AS critical_alerts",
+            "min(struct(received_at, message_id)) AS opening",
+            "max(received_at) AS ended_at",
+        )
     )
 
 
@@ -80,10 +92,36 @@ def sliding_counts(slots: DataFrame, slot: timedelta, window: timedelta) -> Data
     return (
         slots.selectExpr("*", f"explode(sequence(0, {window // slot - 1})) AS step")
         .groupBy(*exprs(starts, "location"))
+        .agg(*exprs(*_ALERT_SUMS, "count(DISTINCT sensor_id) AS sensors"))
+    )
+
+
+def slots_by_incident(slots: DataFrame, max_gap: timedelta) -> DataFrame:
+    """From ``slot_counts`` with slots of ``max_gap``, each location's slots with the ``first_slot`` of their incident.
+
+    No incident ends inside such a slot, so the windows see one row per slot however dense a storm is.
+    """
+    in_time = "OVER (PARTITION BY location ORDER BY slot_start)"
+    return (
+        slots.groupBy("location", "slot_start")
+        .agg(*exprs("min(opening.received_at) AS started_at", "max(ended_at) AS ended_at"))
+        .selectExpr("*", f"started_at - lag(ended_at) {in_time} <= {interval(max_gap)} AS continues")
+        .selectExpr("location", "slot_start", f"max(IF(continues, NULL, slot_start)) {in_time} AS first_slot")
+    )
+
+
+def incident_totals(slots: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each incident that ``members``, rows of ``slots_by_incident``, make of ``slots``."""
+    return (
+        slots.join(members, ["location", "slot_start"])
+        .groupBy("location", "first_slot")
         .agg(
             *exprs(
-                "sum(alerts) AS alerts",
-                "sum(critical_alerts) AS critical_alerts",
+                "min(opening).message_id AS first_message_id",
+                "min_by(sensor_id, opening) AS first_sensor_id",
+                "min(opening).received_at AS started_at",
+                "max(ended_at) AS ended_at",
+                *_ALERT_SUMS,
                 "count(DISTINCT sensor_id) AS sensors",
             )
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
 from millwatch.functions.clock import MINUTE, round_time
+from millwatch.functions.numeric import TOLERANCE, bounded_correlation
 from millwatch.operators.components import component_roots
 from millwatch.operators.lookup import lookup
 from millwatch.operators.pairs import pair_correlations
@@ -47,14 +48,15 @@ def type_correlation(means: DataFrame) -> DataFrame:
     dense = materialize(_dense_types(means))
     if dense.count() < 2:
         dense = dense.where("false")
-    series = lookup(means, dense, "sensor_type", how="semi").selectExpr(
-        "'types' AS cohort", "sensor_type AS member", "minute_time", "mean_value"
-    )
-    both_ways = "array_distinct(array(array(member_a, member_b), array(member_b, member_a)))"
+    # A minute without time or values, which all types share, gives a row even to two that never report together.
+    series = lookup(means, dense, "sensor_type", how="semi").unionByName(dense, allowMissingColumns=True)
+    left = series.selectExpr("struct(minute_time) AS minute", "sensor_type AS type_a", "mean_value AS x")
+    varies = f"least(max(x) - min(x), max(y) - min(y)) >= {TOLERANCE}"
+    pearson = bounded_correlation("covar_samp(x, y)", "stddev_samp(x) * stddev_samp(y)")
     return (
-        pair_correlations(series)
-        .selectExpr(f"explode({both_ways}) AS pair", "shared_minutes", "correlation")
-        .selectExpr("pair[0] AS type_a", "pair[1] AS type_b", "shared_minutes", "correlation")
+        left.join(left.toDF("minute", "type_b", "y"), "minute")
+        .groupBy("type_a", "type_b")
+        .agg(*exprs("count(x) AS shared_minutes", f"IF({varies}, {pearson}, NULL) AS correlation"))
     )
 
 
@@ -80,26 +82,21 @@ def _dense_types(means: DataFrame) -> DataFrame:
     return type_density(means).where("is_dense").select("sensor_type")
 
 
-def sensor_correlation(
-    readings: DataFrame, sensors: DataFrame, min_shared: int = MIN_SHARED_MINUTES, min_strength: float | None = None
-) -> DataFrame:
+def sensor_correlation(readings: DataFrame, sensors: DataFrame, min_shared: int = MIN_SHARED_MINUTES) -> DataFrame:
     """The correlation in normal operation of sensors that share a registered location and ``min_shared`` minutes."""
     places = sensors.where("location IS NOT NULL").select("sensor_id", "location")
     # After the aggregation a sensor has one row per minute at most, so this join has no hot key.
     means = minute_means(in_normal_operation(readings), "sensor_id").join(places, "sensor_id")
     series = materialize(means.selectExpr("location AS cohort", "sensor_id AS member", "minute_time", "mean_value"))
-    return (
-        pair_correlations(series, min_shared, min_strength)
-        .where("member_a != member_b")
-        .selectExpr(
-            "member_a AS sensor_a", "member_b AS sensor_b", "cohort AS location", "shared_minutes", "correlation"
-        )
+    pairs = pair_correlations(series).where(f"shared_minutes >= {min_shared}")
+    return pairs.selectExpr(
+        "member_a AS sensor_a", "member_b AS sensor_b", "cohort AS location", "shared_minutes", "correlation"
     )
 
 
 def correlated_groups(readings: DataFrame, sensors: DataFrame, min_strength: float = LINK_STRENGTH) -> DataFrame:
     """Each sensor with the group that chains of strong ``sensor_correlation`` put it in, named by its first member."""
-    links = sensor_correlation(readings, sensors, min_strength=min_strength)
+    links = sensor_correlation(readings, sensors).where(F.abs("correlation") >= min_strength)
     roots = component_roots(links.select("sensor_a", "sensor_b"))
     members = sensors.join(roots, F.col("sensor_id") == F.col("node"), "left").selectExpr(
         "sensor_id", "coalesce(root, sensor_id) AS group_id"

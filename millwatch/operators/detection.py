@@ -16,6 +16,12 @@ from millwatch.operators.readings import EVENT_ORDER, measured
 _PUBLISHED = """sensor_id STRING, sensor_type STRING, value DOUBLE, threshold DOUBLE, potential_anomaly BOOLEAN,
     alert_level STRING, processed_at DECIMAL(18, 6)"""
 
+# On the result of ``detect_messages``: what the journal says of an anomaly, and null for any other message.
+ANOMALY_ENTRY = f"""IF(potential_anomaly, struct(
+    'detected' AS entry_kind, {payload.text("body.sensor_id")} AS sensor_id, sensor_type, value,
+    {payload.text("body.unit")} AS unit
+), NULL)"""
+
 
 def apply_thresholds(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add ``threshold``, ``potential_anomaly`` and ``alert_level``. A type without a limit is never anomalous."""

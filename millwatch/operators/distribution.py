@@ -16,7 +16,7 @@ from millwatch.functions.numeric import TOLERANCE, bin_index, bin_range, finite,
 from millwatch.operators.lookup import lookup
 from millwatch.operators.ordered import OrderedGroups
 from millwatch.operators.readings import measured
-from millwatch.workspace import materialize
+from millwatch.workspace import materialize, unshuffled_if_tiny
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
@@ -34,11 +34,12 @@ class Distribution:
     def __init__(self, readings: DataFrame, key: str = "sensor_type"):
         self.key = key
         self._readings = readings
-        self._counts = materialize(
+        counts = (
             readings.where(f"{key} IS NOT NULL")
             .groupBy(*exprs(key, f"{finite('value')} AS value"))
             .agg(*exprs("count(*) AS readings", "count_if(is_anomaly) AS anomalies"))
         )
+        self._counts = unshuffled_if_tiny(materialize(counts))
 
     def describe(self) -> DataFrame:
         """Per key: ``readings`` (with or without a value), ``value_count``, anomaly figures and ``STATISTICS``."""
@@ -58,7 +59,7 @@ class Distribution:
                 "try_divide(max(value_sum), max(total)) AS mean_value",
                 f"sqrt({variance}) AS std_value",
                 "min(value) AS min_value",
-                *(f"{_quantile(share)} AS {name}" for name, share in QUARTILES.items()),
+                *(f"{quantile(share)} AS {name}" for name, share in QUARTILES.items()),
                 "max(value) AS max_value",
             )
         )
@@ -94,7 +95,7 @@ class Distribution:
         """Per key: quartiles, whiskers at the last values within the fences, and the outliers on each side."""
         within = f"FILTER (WHERE NOT ({_IS_LOW} OR {_IS_HIGH}))"
         return (
-            lookup(self._counts.where("value IS NOT NULL"), self._fences(), self.key, how="inner")
+            lookup(self._counts.where("value IS NOT NULL"), self._fences, self.key, how="inner")
             .groupBy(self.key)
             .agg(
                 *exprs(
@@ -111,7 +112,7 @@ class Distribution:
     def outliers(self) -> DataFrame:
         """The readings beyond a fence, with their ``side`` and the ``fence`` they passed."""
         return (
-            lookup(measured(self._readings, self.key), self._fences(), self.key, how="inner")
+            lookup(measured(self._readings, self.key), self._fences, self.key, how="inner")
             .where(f"{_IS_LOW} OR {_IS_HIGH}")
             .selectExpr(
                 *self._readings.columns,
@@ -120,6 +121,7 @@ class Distribution:
             )
         )
 
+    @cached_property
     def _fences(self) -> DataFrame:
         reach = f"{FENCE_FACTOR}D * (q3 - q1)"
         return self.summary.selectExpr(
@@ -127,8 +129,8 @@ class Distribution:
         )
 
 
-def _quantile(share: float) -> str:
+def quantile(share: float, so_far: str = "at_or_below", total: str = "total") -> str:
     """The aggregate that interpolates linearly between the two values around the rank of a quantile."""
-    rank = f"(total - 1) * {share}D"
-    below, above = (f"min(IF(at_or_below > {edge}({rank}), value, NULL))" for edge in ("floor", "ceil"))
+    rank = f"({total} - 1) * {share}D"
+    below, above = (f"min(IF({so_far} > {edge}({rank}), value, NULL))" for edge in ("floor", "ceil"))
     return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"

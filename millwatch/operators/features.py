@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from millwatch.functions import payload
 from millwatch.functions.clock import seconds
-from millwatch.functions.numeric import TOLERANCE, finite
-from millwatch.operators.messages import decode_fields
+from millwatch.functions.numeric import TOLERANCE, finite, is_finite
+from millwatch.operators.messages import computed_once, decode_fields
 from millwatch.operators.ordered import Frame, OrderedGroups
 from millwatch.operators.readings import EVENT_ORDER, measured
 
@@ -107,28 +107,40 @@ def sliding_features(readings: DataFrame, window_size: int = WINDOW_SIZE) -> Dat
 
 
 def message_values(messages: DataFrame) -> DataFrame:
-    """Each message as a reading, numbered by its position. ``value`` is null without a sensor and a finite number."""
-    usable = f"{payload.kind('body.sensor_id')} = 'string' AND {payload.kind('body.value')} = 'number'"
-    return (
-        decode_fields(messages, "sensor_id", "value", "features")
-        .selectExpr("*", f"IF({usable}, {finite('try_cast(body.value AS DOUBLE)')}, NULL) AS value")
-        .selectExpr(
-            "message_id AS reading_id",
-            f"{payload.text('body.sensor_id')} AS sensor_id",
-            "received_at",
-            "value",
-            "message_key",
-            f"IF(value IS NULL, payload, {payload.open_object('payload', 'body', ['features'])}) AS payload",
-        )
+    """Each message as a reading, numbered by its position.
+
+    ``value`` is null without a sensor, without a finite number or numeric text, or if ``features`` is not an object.
+    """
+    has_sensor = f"{payload.kind('body.sensor_id')} = 'string'"
+    usable = f"{has_sensor} AND (body.features IS NULL OR {payload.kind('body.features')} = 'object')"
+    decoded = decode_fields(messages, "sensor_id", "value", "features")
+    return computed_once(decoded, "number", payload.lenient_number("body.value")).selectExpr(
+        "message_id AS reading_id",
+        f"{payload.text('body.sensor_id')} AS sensor_id",
+        "received_at",
+        f"IF({usable}, {finite('number')}, NULL) AS value",
+        "message_key",
+        "payload",
+        "struct(body.features) AS body",
     )
 
 
 def feature_messages(values: DataFrame, featured: DataFrame) -> DataFrame:
-    """``message_values`` as a log again: those ``featured`` with a ``features`` object, the others unchanged."""
-    features = ", ".join(f"'{SHORT_NAMES.get(name, name)}', {name}" for name in FEATURE_NAMES)
-    enriched = payload.close_object("payload", {"features": f"named_struct({features})"})
+    """``message_values`` as a log again, with the features of those ``featured`` merged into their own ``features``.
 
-    def as_messages(rows: DataFrame, text: str) -> DataFrame:
-        return rows.selectExpr("reading_id AS message_id", "message_key", f"{text} AS payload", "received_at")
-
-    return as_messages(featured, enriched).unionByName(as_messages(values.where("value IS NULL"), "payload"))
+    A computed feature replaces the sender's of the same name, unless it is null or not finite.
+    """
+    entries = ", ".join(
+        f"'{SHORT_NAMES.get(name, name)}', IF({is_finite(f'double({name})')}, CAST({name} AS VARIANT), NULL)"
+        for name in FEATURE_NAMES
+    )
+    computed = featured.where("window_count IS NOT NULL").select("reading_id", *FEATURE_NAMES)
+    sent = f"coalesce(try_cast(body.features AS {payload.ALL_FIELDS}), map())"
+    merged = f"map_zip_with({sent}, map({entries}), (name, own, new) -> coalesce(new, own))"
+    features = {"features": f"map_filter({merged}, (name, entry) -> entry IS NOT NULL)"}
+    return values.join(computed, "reading_id", "left").selectExpr(
+        "reading_id AS message_id",
+        "message_key",
+        f"IF(window_count IS NULL, payload, {payload.set_fields('payload', 'body', features)}) AS payload",
+        "received_at",
+    )

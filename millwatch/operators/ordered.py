@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
-from millwatch.workspace import cached
+from millwatch.workspace import cached, estimated_bytes, materialize
 
 # The mean number of rows between two cuts. Beyond MAX_CUTS blocks, all blocks grow evenly instead.
 BLOCK_ROWS = 50_000
@@ -24,6 +24,8 @@ MAX_CUTS = 2**17 - 1
 _MIN_CUTS = 3
 # Cutting at only one of every few drawn rows evens out the sizes of the blocks.
 _DRAWS_PER_CUT = 8
+# An input no larger than one block of rows this wide is not even sampled.
+_ROW_BYTES = 40
 
 # An aggregate that gives the same result on partial results as on rows, and the SQL of its argument.
 Total = tuple[Literal["sum", "min", "max"], str]
@@ -53,7 +55,8 @@ class OrderedGroups:
         self._partition = ["_tag", *keys, "_block"]
         group = f"xxhash64({', '.join(keys)})" if keys else "0L"
         placed = rows.selectExpr("*", f"{group} AS _group", f"struct({', '.join(order)}) AS _place")
-        cuts, most_cuts = _choose_cuts(placed)
+        is_one_block = estimated_bytes(rows) <= BLOCK_ROWS * _ROW_BYTES
+        cuts, most_cuts = (None, 0) if is_one_block else _choose_cuts(placed)
         self.has_cuts = most_cuts > 0
         if self.has_cuts:
             self.blocks = _assign_blocks(placed, cuts, most_cuts).select(*rows.columns, "_split", "_block")

@@ -1,8 +1,9 @@
 """Pearson correlations between the time series of a group.
 
 Joining a group's series on time would shuffle one row per pair and minute, and a large group would swamp one task.
-Instead each series is packed into one row, a group's series are dealt into tiles of bounded size, and every two tiles
-meet in one task that returns finished correlations. No pair is skipped, and only result rows are ever produced.
+Instead time is cut into blocks, the series of a group and block are dealt into tiles, and every two tiles meet in one
+task that returns each pair's moments. Spark merges the blocks' moments. No pair is skipped, and neither the size of a
+task nor the number of copies of a value grows with the length of the history.
 """
 
 from __future__ import annotations
@@ -12,37 +13,54 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from millwatch.functions import exprs
-from millwatch.functions.clock import epoch_micros
-from millwatch.functions.numeric import TOLERANCE
+from millwatch.functions.clock import DAY, epoch_micros, floor_time
+from millwatch.functions.numeric import TOLERANCE, bounded_correlation
 from millwatch.operators.lookup import lookup
 from millwatch.workspace import spread
 
-# A tile holds about this many series, or fewer if a dense grid of them would exceed this many cells.
 TILE_SERIES = 512
-TILE_CELLS = 8_000_000
+BLOCK = 7 * DAY
 
-_PAIRS = "cohort STRING, one STRING, other STRING, shared_minutes BIGINT, correlation DOUBLE"
+_SIDE = ("mean", "squares", "min", "max")
+_MOMENTS = ("shared", "products", *(f"{name}_{side}" for side in "ab" for name in _SIDE))
+_PAIRS = "cohort STRING, member_a STRING, member_b STRING, " + ", ".join(f"{name} DOUBLE" for name in _MOMENTS)
 
 
-def pair_correlations(means: DataFrame, min_shared: int = 0, min_strength: float | None = None) -> DataFrame:
-    """Correlate every two members of a cohort, and each with itself, over the minutes that both have.
+def pair_correlations(means: DataFrame) -> DataFrame:
+    """Correlate every two members of a cohort that share a minute, over the minutes that both have.
 
     ``means`` has the columns cohort, member, minute_time and mean_value, and is read three times. The result names
-    the members in order as ``member_a`` and ``member_b``. ``correlation`` is null if either side is constant. With
-    ``min_strength``, only pairs whose absolute correlation reaches it leave their task.
+    the members in order as ``member_a`` and ``member_b``. ``correlation`` is null if either side is constant.
     """
-    series_per_tile = f"greatest(1, least({TILE_SERIES}, {TILE_CELLS} DIV approx_count_distinct(minute_time)))"
-    layout = means.groupBy("cohort").agg(
-        *exprs(f"CAST(ceil(approx_count_distinct(member) / {series_per_tile}) AS INT) AS tiles")
+    pair = "cohort, member_a, member_b"
+    # Each block's moments are about its own means. Shifting them to the overall means loses no precision.
+    shifts = (
+        f"mean_{side} - sum(shared * mean_{side}) OVER (PARTITION BY {pair}) / sum(shared) OVER (PARTITION BY {pair})"
+        f" AS shift_{side}"
+        for side in "ab"
     )
-    # A series has at most one entry per minute of the calendar, however many readings it stands for.
-    packed = means.groupBy("cohort", "member").agg(
+    deviations = " * ".join(f"sqrt(sum(squares_{side} + shared * shift_{side} * shift_{side}))" for side in "ab")
+    pearson = bounded_correlation("sum(products + shared * shift_a * shift_b)", deviations)
+    varies = f"least(max(max_a) - min(min_a), max(max_b) - min(min_b)) >= {TOLERANCE}"
+    return (
+        _block_moments(means)
+        .selectExpr("*", *shifts)
+        .groupBy(*pair.split(", "))
+        .agg(*exprs("bigint(sum(shared)) AS shared_minutes", f"IF({varies}, {pearson}, NULL) AS correlation"))
+    )
+
+
+def _block_moments(means: DataFrame) -> DataFrame:
+    blocked = means.selectExpr("*", f"{epoch_micros(floor_time('minute_time', BLOCK))} AS block")
+    tiles = f"CAST(ceil(approx_count_distinct(member) / {TILE_SERIES}) AS INT) AS tiles"
+    packed = blocked.groupBy("cohort", "block", "member").agg(
         *exprs(f"sort_array(collect_list(struct({epoch_micros('minute_time')} AS minute_time, mean_value))) AS cells")
     )
     dealt = (
-        lookup(packed, layout, "cohort", how="inner")
+        lookup(packed, blocked.groupBy("cohort", "block").agg(*exprs(tiles)), "cohort", "block", how="inner")
         .selectExpr(
             "cohort",
+            "block",
             "member",
             "cells.minute_time AS minutes",
             "cells.mean_value AS means",
@@ -51,50 +69,41 @@ def pair_correlations(means: DataFrame, min_shared: int = 0, min_strength: float
         )
         .selectExpr("* EXCEPT (partner)", "least(tile, partner) AS left_tile", "greatest(tile, partner) AS right_tile")
     )
-
-    def correlate(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        found = _correlate_tiles(*key, series, min_shared)
-        return found if min_strength is None or found.empty else found[found.correlation.abs() >= min_strength]
-
-    meeting = ("cohort", "left_tile", "right_tile")
-    pairs = spread(dealt, *meeting).groupBy(*meeting).applyInPandas(correlate, _PAIRS)
-    return pairs.selectExpr(
-        "cohort", "least(one, other) AS member_a", "greatest(one, other) AS member_b", "shared_minutes", "correlation"
-    )
+    meeting = ("cohort", "block", "left_tile", "right_tile")
+    return spread(dealt, *meeting).groupBy(*meeting).applyInPandas(_tile_moments, _PAIRS)
 
 
-def _correlate_tiles(
-    cohort: str, left_tile: int, right_tile: int, series: pd.DataFrame, min_shared: int
-) -> pd.DataFrame:
-    left, right = series[series.tile == left_tile], series[series.tile == right_tile]
-    if left.empty or right.empty:
-        return pd.DataFrame()
+def _tile_moments(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+    """The moments of each member with every later one of the other tile."""
+    cohort, _, left_tile, right_tile = key
+    series = series.sort_values("member")
     calendar = np.unique(np.concatenate(series.minutes.to_list()))
-    grid = np.full((len(calendar), len(right)), np.nan)
-    for column, member in enumerate(right.itertuples()):
+    grid = np.full((len(calendar), len(series)), np.nan)
+    for column, member in enumerate(series.itertuples()):
         grid[np.searchsorted(calendar, member.minutes), column] = member.means
 
-    names, found = right.member.to_numpy(), []
-    for index, member in enumerate(left.itertuples()):
-        start = index if left_tile == right_tile else 0
-        others = grid[np.searchsorted(calendar, member.minutes), start:]
-        shared = np.count_nonzero(~np.isnan(others), axis=0)
-        partners = np.flatnonzero(shared >= min_shared)
-        own_name = np.full(len(partners), member.member, dtype=object)
-        found.append((own_name, names[start + partners], shared[partners], _pearson(member.means, others[:, partners])))
-    columns = zip(("one", "other", "shared_minutes", "correlation"), map(np.concatenate, zip(*found)))
+    names, tiles, found = series.member.to_numpy(), series.tile.to_numpy(), []
+    for index, member in enumerate(series.itertuples(), start=1):
+        later = index + np.flatnonzero(tiles[index:] == left_tile + right_tile - member.tile)
+        others = grid[np.ix_(np.searchsorted(calendar, member.minutes), later)]
+        met = ~np.isnan(others).all(0)
+        own_name = np.full(met.sum(), member.member, dtype=object)
+        found.append((own_name, names[later[met]], *_moments(member.means, others[:, met])))
+    columns = zip(("member_a", "member_b", *_MOMENTS), map(np.concatenate, zip(*found)))
     return pd.DataFrame({"cohort": cohort, **dict(columns)})
 
 
-def _pearson(own: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The correlation of ``own`` with each column of ``others`` over that column's non-NaN rows."""
+def _moments(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``_MOMENTS`` of ``own`` with each column of ``others``, over that column's non-NaN rows."""
     present = ~np.isnan(others)
+    shared = present.sum(0, dtype=float)
 
-    def deviations(values: np.ndarray) -> np.ndarray:
-        span = values.max(0, where=present, initial=-np.inf) - values.min(0, where=present, initial=np.inf)
-        mean = values.sum(0, where=present) / present.sum(0)
-        return np.where(present & (span >= TOLERANCE), values - mean, 0.0)
+    def side(values: np.ndarray) -> tuple[np.ndarray, ...]:
+        mean = values.sum(0, where=present) / shared
+        deviations = np.where(present, values - mean, 0.0)
+        extremes = values.min(0, where=present, initial=np.inf), values.max(0, where=present, initial=-np.inf)
+        return deviations, mean, (deviations * deviations).sum(0), *extremes
 
-    with np.errstate(invalid="ignore", divide="ignore"):
-        x, y = deviations(np.broadcast_to(own[:, None], others.shape)), deviations(others)
-        return np.clip((x * y).sum(0) / np.sqrt((x * x).sum(0) * (y * y).sum(0)), -1.0, 1.0)
+    with np.errstate(invalid="ignore", over="ignore"):
+        (x, *of_own), (y, *of_others) = side(np.broadcast_to(own[:, None], others.shape)), side(others)
+        return shared, (x * y).sum(0), *of_own, *of_others

@@ -1,11 +1,13 @@
-"""Counts and means that show when and where things happen. Each is an aggregation that combines before the shuffle."""
+"""Counts and means that show when and where things happen. Each is an aggregation that combines before the shuffle.
+
+The functions on ``readings`` also take their ``digest``, so that a report needs only one scan for all of them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
 from millwatch.functions.numeric import TOLERANCE, finite, percent
@@ -13,21 +15,38 @@ from millwatch.operators.ordered import OrderedGroups
 from millwatch.operators.readings import labelled
 from millwatch.workspace import materialize
 
+_CELL_KEY = ("sensor_id", "sensor_type", "location", "hour_of_day", "is_anomaly")
+_TIMES = ("min(first_time) AS first_time", "max(last_time) AS last_time")
+_EXTREMES = ("min(min_value) AS min_value", "max(max_value) AS max_value")
+_MEAN = "try_divide(sum(value_sum), sum(value_count)) AS mean_value"
+
+
+def as_cells(readings: DataFrame) -> DataFrame:
+    """Each reading in the form of a row of the ``digest``; a digest stays as it is."""
+    if "value_sum" in readings.columns:
+        return readings
+    return readings.selectExpr("*", "hour(event_time) AS hour_of_day").selectExpr(
+        *_CELL_KEY,
+        "1L AS readings",
+        f"bigint({finite('value')} IS NOT NULL) AS value_count",
+        *(f"{finite('value')} AS {name}" for name in ("value_sum", "min_value", "max_value")),
+        *(f"event_time AS {name}" for name in ("first_time", "last_time")),
+    )
+
+
+def digest(readings: DataFrame) -> DataFrame:
+    """Counts, sums and extremes per sensor, type, location, hour of day and label. It does not grow with time."""
+    sums = (f"sum({name}) AS {name}" for name in ("readings", "value_count", "value_sum"))
+    return as_cells(readings).groupBy(*_CELL_KEY).agg(*exprs(*sums, *_EXTREMES, *_TIMES))
+
 
 def overview(readings: DataFrame) -> DataFrame:
     """One row: the size, time range, sensors, types, locations and anomaly rate of the readings."""
-    senders = readings.groupBy("sensor_id", "sensor_type", "location").agg(
-        *exprs(
-            "count(*) AS readings",
-            "count_if(is_anomaly) AS anomalies",
-            "min(event_time) AS first_time",
-            "max(event_time) AS last_time",
-        )
-    )
+    counts = ("sum(readings) AS readings", "sum(IF(is_anomaly, readings, 0L)) AS anomalies")
+    senders = as_cells(readings).groupBy("sensor_id", "sensor_type", "location").agg(*exprs(*counts, *_TIMES))
     return senders.selectExpr(
         "coalesce(sum(readings), 0L) AS readings",
-        "min(first_time) AS first_time",
-        "max(last_time) AS last_time",
+        *_TIMES,
         "count(DISTINCT sensor_id) AS sensors",
         "CAST(size(collect_set(sensor_type)) AS BIGINT) AS type_count",
         "sort_array(collect_set(sensor_type)) AS sensor_types",
@@ -39,29 +58,25 @@ def overview(readings: DataFrame) -> DataFrame:
 
 def type_coverage(readings: DataFrame) -> DataFrame:
     """Per sensor type, its number of sensors and its first and last time."""
-    return (
-        readings.where("sensor_type IS NOT NULL")
-        .groupBy("sensor_type")
-        .agg(
-            *exprs(
-                "count(DISTINCT sensor_id) AS sensors", "min(event_time) AS first_time", "max(event_time) AS last_time"
-            )
-        )
-    )
+    return _typed_cells(readings).groupBy("sensor_type").agg(*exprs("count(DISTINCT sensor_id) AS sensors", *_TIMES))
 
 
-def anomalies_by(readings: DataFrame, column: str) -> DataFrame:
-    """The number of labelled anomalies per non-null value of ``column``."""
-    return labelled(readings).where(f"{column} IS NOT NULL").groupBy(column).agg(*exprs("count(*) AS anomalies"))
+def anomalies_by(readings: DataFrame, *columns: str) -> DataFrame:
+    """The number of labelled anomalies per combination of non-null values of ``columns``."""
+    known = labelled(as_cells(readings)).where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+    return known.groupBy(*columns).agg(*exprs("sum(readings) AS anomalies"))
 
 
 def anomalies_by_hour(readings: DataFrame, fill: bool = False) -> DataFrame:
     """The number of labelled anomalies per hour of day; with ``fill``, for all 24 hours, as a chart axis needs."""
-    counts = anomalies_by(readings.selectExpr("hour(event_time) AS hour_of_day", "is_anomaly"), "hour_of_day")
+    counts = anomalies_by(readings, "hour_of_day")
     if not fill:
         return counts
-    hours = readings.sparkSession.range(24).selectExpr("CAST(id AS INT) AS hour_of_day")
-    return hours.join(counts, "hour_of_day", "left").fillna(0)
+    return (
+        counts.selectExpr("map_from_entries(collect_list(struct(hour_of_day, anomalies))) AS counts")
+        .selectExpr("counts", "explode(sequence(0, 23)) AS hour_of_day")
+        .selectExpr("hour_of_day", "coalesce(counts[hour_of_day], 0L) AS anomalies")
+    )
 
 
 def anomaly_shares(readings: DataFrame) -> DataFrame:
@@ -80,23 +95,18 @@ def anomaly_shares(readings: DataFrame) -> DataFrame:
 
 def anomaly_values(readings: DataFrame) -> DataFrame:
     """Per sensor type, how many labelled anomalies it has and how large their values are."""
-    anomalies = labelled(readings).where("sensor_type IS NOT NULL").withColumn("value", F.expr(finite("value")))
-    return anomalies.groupBy("sensor_type").agg(
-        F.count("*").alias("anomalies"),
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    figures = exprs("sum(readings) AS anomalies", _MEAN, *_EXTREMES)
+    return labelled(_typed_cells(readings)).groupBy("sensor_type").agg(*figures)
 
 
 def hourly_stats(readings: DataFrame) -> DataFrame:
     """Count, mean and maximum of the finite values per sensor type and hour of day."""
-    return (
-        readings.where("sensor_type IS NOT NULL")
-        .selectExpr("sensor_type", "hour(event_time) AS hour_of_day", f"{finite('value')} AS value")
-        .groupBy("sensor_type", "hour_of_day")
-        .agg(*exprs("count(value) AS value_count", "avg(value) AS mean_value", "max(value) AS max_value"))
-    )
+    figures = exprs("sum(value_count) AS value_count", _MEAN, "max(max_value) AS max_value")
+    return _typed_cells(readings).groupBy("sensor_type", "hour_of_day").agg(*figures)
+
+
+def _typed_cells(readings: DataFrame) -> DataFrame:
+    return as_cells(readings).where("sensor_type IS NOT NULL")
 
 
 def hourly_matrix(hourly: DataFrame, sensor_types: Sequence[str]) -> DataFrame:

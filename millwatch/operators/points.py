@@ -77,14 +77,14 @@ def flatten_features(writes: DataFrame) -> DataFrame:
     return entries.where("field IS NOT NULL").select("message_id", "field.*")
 
 
-def written_fields(writes: DataFrame) -> DataFrame:
+def written_fields(writes: DataFrame, written_at: datetime) -> DataFrame:
     """The fields that accepted messages write. The position in the log numbers the write, so replays are equal."""
     basic = _fields({name: name for name in ("value", "is_anomaly", "potential_anomaly")})
     return writes.selectExpr(
         *POINT,
         f"inline(concat({basic}, coalesce(feature_fields, array())))",
         "message_id AS write_id",
-        "received_at AS written_at",
+        f"{timestamp(written_at)} AS written_at",
     ).where("field_value IS NOT NULL")
 
 
@@ -104,24 +104,26 @@ def sensor_fields(fields: DataFrame, *names: str) -> DataFrame:
     return own.where(F.col("field_name").isin(*names)) if names else own
 
 
+def write_rank(fields: DataFrame) -> str:
+    """SQL that orders the writes of a field.
+
+    In a store, every streamed batch is later than the snapshot, whose ids come from elsewhere and may be greater.
+    """
+    return f"IF(batch_id < 0, write_id - {2**64}BD, write_id)" if "batch_id" in fields.columns else "write_id"
+
+
 def current_fields(fields: DataFrame) -> DataFrame:
     """The latest write of each field of each point, and in ``versions`` how many writes it had."""
-    return fields.groupBy(*POINT, "field_name").agg(
-        *exprs(
-            "max_by(field_value, write_id) AS field_value",
-            "max(write_id) AS write_id",
-            "max_by(written_at, write_id) AS written_at",
-            "count(DISTINCT write_id) AS versions",
-        )
-    )
+    rank = write_rank(fields)
+    latest = (f"max_by({name}, {rank}) AS {name}" for name in ("field_value", "write_id", "written_at"))
+    return fields.groupBy(*POINT, "field_name").agg(*exprs(*latest, f"count(DISTINCT {rank}) AS versions"))
 
 
 def current_points(fields: DataFrame, *names: str) -> DataFrame:
     """One row per point, with its last ``write_id`` and the current value of each named field as a column."""
-    columns = [
-        F.max_by("field_value", F.when(F.col("field_name") == name, F.col("write_id"))).alias(name) for name in names
-    ]
-    return fields.groupBy(*POINT).agg(F.max("write_id").alias("write_id"), *columns)
+    rank = F.expr(write_rank(fields))
+    columns = [F.max_by("field_value", F.when(F.col("field_name") == name, rank)).alias(name) for name in names]
+    return fields.groupBy(*POINT).agg(F.max_by("write_id", rank).alias("write_id"), *columns)
 
 
 def stored_readings(fields: DataFrame) -> DataFrame:
@@ -143,13 +145,13 @@ def upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     Each row also has ``old_value``, its stored value before, and ``updated``. One aggregation does the merge; it
     combines repeated writes before the shuffle and treats null tags as equal.
     """
-    sides = stored.selectExpr(*FIELD_ROW, "write_id AS stored_id", "NULL AS update_id").unionByName(
+    sides = stored.selectExpr(*FIELD_ROW, f"{write_rank(stored)} AS stored_id", "NULL AS update_id").unionByName(
         updates.selectExpr(*FIELD_ROW, "NULL AS stored_id", "write_id AS update_id")
     )
     return sides.groupBy(*POINT, "field_name").agg(
         *exprs(
             "coalesce(max_by(field_value, update_id), max_by(field_value, stored_id)) AS field_value",
-            "coalesce(max(update_id), max(stored_id)) AS write_id",
+            "coalesce(max(update_id), max_by(write_id, stored_id)) AS write_id",
             "coalesce(max_by(written_at, update_id), max_by(written_at, stored_id)) AS written_at",
             "max_by(field_value, stored_id) AS old_value",
             "max(update_id) IS NOT NULL AS updated",
@@ -195,21 +197,40 @@ def outdated_verdicts(fields: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def write_progress(screened: DataFrame, every: int = PROGRESS_INTERVAL) -> DataFrame:
-    """The writer's counters after every ``every`` written points of a screened log, and its final totals."""
-    outcomes = materialize(screened.selectExpr("message_id", "sensor_type", "value", "reason IS NULL AS written"))
-    counters = {"written_points": ("sum", "IF(written, 1L, 0L)"), "errors": ("sum", "IF(written, 0L, 1L)")}
-    progress = (
+def write_journal(
+    screened: DataFrame, written_before: int = 0, errors_before: int = 0, every: int = PROGRESS_INTERVAL
+) -> DataFrame:
+    """The writer's entries for screened messages: ``error``, ``stored_anomaly``, and ``progress`` every few points."""
+    outcomes = screened.selectExpr(
+        "message_id",
+        "reason IS NULL AS written",
+        "potential_anomaly",
+        *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in ("sensor_id", "sensor_type", "value", "unit")),
+    )
+    counters = {"points": ("sum", "IF(written, 1L, 0L)"), "failures": ("sum", "IF(written, 0L, 1L)")}
+    kinds = f"""array(
+        IF(NOT written, 'error', NULL),
+        IF(written AND potential_anomaly, 'stored_anomaly', NULL),
+        IF(written AND pmod(written_points, {every}) = 0, 'progress', NULL)
+    )"""
+    return (
         OrderedGroups(outcomes, [], ["message_id"])
         .cumulative(counters)
-        .where(f"written AND pmod(written_points, {every}) = 0")
-        .selectExpr("'progress' AS report_kind", "*")
+        .selectExpr("*", f"points + {written_before} AS written_points", f"failures + {errors_before} AS errors")
+        .selectExpr("*", f"errors > {ERROR_LIMIT} AS too_many_errors", f"explode({kinds}) AS entry_kind")
+        .where("entry_kind IS NOT NULL")
     )
+
+
+def write_progress(screened: DataFrame, every: int = PROGRESS_INTERVAL) -> DataFrame:
+    """The writer's counters after every ``every`` written points of a screened log, and its final totals."""
+    outcomes = materialize(screened.drop("payload", "feature_fields"))
+    progress = write_journal(outcomes, every=every).where("entry_kind = 'progress'")
     final = outcomes.selectExpr(
-        "'final' AS report_kind", "count_if(written) AS written_points", "count_if(NOT written) AS errors"
+        "'final' AS entry_kind", "count_if(reason IS NULL) AS written_points", "count(reason) AS errors"
     )
     return progress.unionByName(final, allowMissingColumns=True).selectExpr(
-        "report_kind",
+        "entry_kind AS report_kind",
         "written_points",
         "errors",
         f"errors > {ERROR_LIMIT} AS too_many_errors",

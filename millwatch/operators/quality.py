@@ -83,7 +83,7 @@ def registry_conformance(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         "nanvl(normal_high, NULL) AS normal_high",
     )
     sent = readings.where("sensor_id IS NOT NULL").selectExpr(
-        "sensor_id", "sensor_type", "unit", "location", f"{finite('value')} AS value"
+        "reading_id", "sensor_id", "sensor_type", "unit", "location", f"{finite('value')} AS value"
     )
     checks = {
         "readings": "true",

@@ -5,32 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.operators import alerts
-from millwatch.sources.tables import read_log, stream_table
-from millwatch.streaming.alerts import AlertCounter, AlertThrottle, Notifier
+from millwatch.sources.tables import BY_ARRIVAL, read_log, stream_table
+from millwatch.streaming.alerts import AlertCounter, AlertThrottle, IncidentTracker, Notifier
 from millwatch.workspace import new_folder
 
 
 def alert_notices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert log through the notifier: one readable notice per alert."""
     notifier = Notifier(spark, new_folder(spark, "notifier"))
-    notifier.catch_up(stream_table(spark, data_dir, "alert_messages"))
-    return notifier.notices.read()
+    notifier.catch_up(stream_table(spark, data_dir, "alert_messages", BY_ARRIVAL))
+    return notifier.notices.read().drop("received_at")
 
 
 def alert_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert log and count alerts per location over an hour that slides by the quarter."""
     counter = AlertCounter(spark, new_folder(spark, "alert-counts"))
-    counter.catch_up(stream_table(spark, data_dir, "alert_messages"))
+    counter.catch_up(stream_table(spark, data_dir, "alert_messages", BY_ARRIVAL))
     return counter.counts.read()
 
 
 def alert_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert log and send one alert per sensor and level every five minutes: the decision on each."""
     throttle = AlertThrottle(spark, new_folder(spark, "throttle"))
-    throttle.catch_up(stream_table(spark, data_dir, "alert_messages", in_order=True))
+    throttle.catch_up(stream_table(spark, data_dir, "alert_messages", throttle.order))
     return throttle.decisions.read().drop("received_at")
 
 
+def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the alert log and fold each location's alerts into incidents, each with the sensor that began it."""
+    tracker = IncidentTracker(spark, new_folder(spark, "incidents"))
+    tracker.catch_up(stream_table(spark, data_dir, "alert_messages", BY_ARRIVAL))
+    return tracker.incidents()
+
+
 def top_alerting_sensors(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The sensors with the most alerts on each day."""
     return alerts.top_alerting_sensors(alerts.parse_alerts(read_log(spark, data_dir, "alert_messages")), top)

@@ -56,3 +56,16 @@ FROM (
     FROM ({_ALERTS}) GROUP BY ALL
 ) QUALIFY day_rank <= 10
 """
+
+ALERT_INCIDENTS_STREAM = f"""
+WITH gaps AS (
+    SELECT *, coalesce(received_at > lag(received_at) OVER place + INTERVAL 5 MINUTE, true) AS opens
+    FROM ({_ALERTS}) WINDOW place AS (PARTITION BY location ORDER BY received_at, message_id)
+), numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY location ORDER BY received_at, message_id) AS incident FROM gaps
+)
+SELECT max(message_id) FILTER (opens) AS first_message_id, location, max(sensor_id) FILTER (opens) AS first_sensor_id,
+       min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS alerts,
+       count(*) FILTER (alert_level = 'CRITICAL') AS critical_alerts, count(DISTINCT sensor_id) AS sensors
+FROM numbered GROUP BY location, incident
+"""

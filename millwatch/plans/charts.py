@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.operators import correlation, series
+from millwatch.operators import alignment, correlation, series
 from millwatch.operators.distribution import HISTOGRAM_BINS, Distribution
 from millwatch.sources.tables import read_table
 from millwatch.workspace import materialize
@@ -41,6 +41,11 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Distribution(readings).outliers()
 
 
+def interpolate_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's values at whole seconds, with gaps of up to ten seconds bridged by straight lines."""
+    return alignment.interpolate_to_grid(read_table(spark, data_dir, "readings"))
+
+
 def minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean value per minute and sensor type."""
     return correlation.minute_means(read_table(spark, data_dir, "readings"))

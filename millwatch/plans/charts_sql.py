@@ -1,6 +1,6 @@
 """The results of the chart queries, stated in DuckDB SQL."""
 
-from millwatch.plans.common_sql import ANOMALIES, FINITE_OR_NULL, STATISTICS, TYPED_VALUES, rounded
+from millwatch.plans.common_sql import ANOMALIES, FINITE_OR_NULL, SENSOR_VALUES, STATISTICS, TYPED_VALUES, rounded
 
 SERIES_WITH_ANOMALIES = f"""
 SELECT reading_id, sensor_type,
@@ -109,3 +109,18 @@ WITH RECURSIVE links AS MATERIALIZED (
 )
 SELECT sensor_id, min(here) AS group_id, count(*) AS group_size FROM reach GROUP BY sensor_id
 """
+
+INTERPOLATE_TO_GRID = f"""
+WITH kept AS (
+    SELECT sensor_id, epoch_us(event_time) AS here, arg_min(value, reading_id) AS level
+    FROM ({SENSOR_VALUES}) GROUP BY ALL
+), gaps AS (
+    SELECT *, lead(here) OVER own AS there, lead(level) OVER own AS next_level
+    FROM kept WINDOW own AS (PARTITION BY sensor_id ORDER BY here) QUALIFY there - here <= 10000000
+)
+SELECT sensor_id, make_timestamp(here) AS grid_time, level AS value, false AS is_interpolated
+FROM kept WHERE here % 1000000 = 0
+UNION ALL
+SELECT sensor_id, make_timestamp(tick), level + (next_level - level) * ((tick - here) / (there - here)), true
+FROM (SELECT *, unnest(range(here - here % 1000000, there, 1000000)) AS tick FROM gaps) WHERE tick > here
+"""

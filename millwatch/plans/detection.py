@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.jobs.backfill import backfill_verdicts, rebuild_alerts
-from millwatch.operators import detection, evaluation, features
+from millwatch.operators import alignment, detection, evaluation, features
 from millwatch.plans import HISTORY_END
+from millwatch.sources.store import PointStore
 from millwatch.sources.tables import read_log, read_table, stream_table
 from millwatch.streaming.detector import Detector
 from millwatch.streaming.features import FeatureStream
+from millwatch.streaming.store_writer import StoreWriter
 from millwatch.streaming.system import MonitoringSystem
 from millwatch.workspace import new_folder
 
@@ -37,6 +39,15 @@ def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return system.deliveries()
 
 
+def operations_journal_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the detector and the store writer on their logs: the anomalies, errors and progress that they journal."""
+    detector = Detector(spark, new_folder(spark, "detector"), read_table(spark, data_dir, "thresholds"))
+    writer = StoreWriter(spark, new_folder(spark, "writer"), PointStore(spark, new_folder(spark, "store")))
+    for job, log in ((detector, "raw_messages"), (writer, "processed_messages")):
+        job.catch_up(stream_table(spark, data_dir, log, ["message_id"]))
+    return detector.journal.read().unionByName(writer.journal.read())
+
+
 def alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the alerts of the raw log as JSON that keeps all the sensor sent, each with a line for the log."""
     messages, thresholds = read_log(spark, data_dir, "raw_messages"), read_table(spark, data_dir, "thresholds")
@@ -60,6 +71,12 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.alert_episodes(*_readings_and_limits(spark, data_dir))
 
 
+def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each over-limit reading, what the other sensors at its location measured last."""
+    readings, thresholds = _readings_and_limits(spark, data_dir)
+    return alignment.alert_context(readings, read_table(spark, data_dir, "sensors"), thresholds)
+
+
 def sliding_features(spark: SparkSession, data_dir: str, window_size: int = features.WINDOW_SIZE) -> DataFrame:
     """Each reading's features over its sensor's last readings by event time."""
     return features.sliding_features(read_table(spark, data_dir, "readings"), window_size)
@@ -68,7 +85,7 @@ def sliding_features(spark: SparkSession, data_dir: str, window_size: int = feat
 def sliding_features_stream(spark: SparkSession, data_dir: str, window_size: int = features.WINDOW_SIZE) -> DataFrame:
     """Stream the readings and publish each one's features over its sensor's last arrivals."""
     job = FeatureStream(spark, new_folder(spark, "features"), window_size)
-    job.catch_up(stream_table(spark, data_dir, "readings", in_order=True))
+    job.catch_up(stream_table(spark, data_dir, "readings", job.order))
     return job.features.read().select("reading_id", "sensor_id", *features.FEATURE_NAMES)
 
 

@@ -1,6 +1,7 @@
 """The results of the detection queries, stated in DuckDB SQL."""
 
-from millwatch.plans.common_sql import DETECTED, JUDGED, PAYLOAD_TIME, SENSOR_VALUES, has, text
+from millwatch.plans.common_sql import DETECTED, JUDGED, PAYLOAD_TIME, SENSOR_VALUES, flag, has, text
+from millwatch.plans.storage_sql import SCREENED_WRITES
 
 DETECT_STREAM = f"""
 SELECT message_id, message_key, sensor_id, sensor_type, value, threshold, potential_anomaly, alert_level
@@ -140,3 +141,38 @@ LEFT JOIN thresholds USING (sensor_type)
 LEFT JOIN (SELECT * FROM cases WHERE NOT trains) USING (sensor_type)
 GROUP BY sensor_type, best_threshold, train_f1, threshold
 """
+
+OPERATIONS_JOURNAL_STREAM = f"""
+WITH counted AS (
+    SELECT *, {text("unit")} AS unit, count(*) FILTER (reason IS NULL) OVER so_far AS points,
+           count(reason) OVER so_far AS errors
+    FROM ({SCREENED_WRITES}) WINDOW so_far AS (ORDER BY message_id)
+)
+SELECT 'detected' AS entry_kind, message_id, sensor_id, sensor_type, value, {text("unit")} AS unit,
+       NULL AS written_points, NULL AS errors, NULL AS too_many_errors
+FROM ({DETECTED}) WHERE potential_anomaly
+UNION ALL
+SELECT 'error', message_id, NULL, NULL, NULL, NULL, points, errors, errors > 10 FROM counted WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'stored_anomaly', message_id, sensor_id, sensor_type, value, unit, points, errors, errors > 10
+FROM counted WHERE reason IS NULL AND {flag("potential_anomaly")}
+UNION ALL
+SELECT 'progress', message_id, sensor_id, sensor_type, value, unit, points, errors, errors > 10
+FROM counted WHERE reason IS NULL AND points % 20 = 0
+"""
+
+ALERT_CONTEXT = f"""
+WITH placed AS MATERIALIZED (
+    SELECT reading_id, sensor_id, event_time, value, potential_anomaly, sensors.location
+    FROM ({JUDGED}) LEFT JOIN sensors USING (sensor_id) WHERE sensor_id IS NOT NULL AND isfinite(value)
+)
+SELECT alert.reading_id, alert.sensor_id, alert.value, near.sensor_id AS neighbour_id,
+       near.reading_id AS neighbour_reading_id, near.value AS neighbour_value, near.potential_anomaly AS neighbour_over,
+       (epoch_us(alert.event_time) - epoch_us(near.event_time)) / 1e6 AS age_seconds
+FROM (FROM placed WHERE potential_anomaly) AS alert LEFT JOIN placed AS near
+  ON near.location = alert.location AND near.sensor_id != alert.sensor_id
+ AND near.event_time BETWEEN alert.event_time - INTERVAL 60 SECOND AND alert.event_time
+QUALIFY row_number() OVER (
+    PARTITION BY alert.reading_id, near.sensor_id ORDER BY near.event_time DESC, near.reading_id DESC
+) = 1
+"""

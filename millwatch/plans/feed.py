@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millwatch.functions.clock import DAY
 from millwatch.jobs import export, retention
 from millwatch.jobs.intake import load_readings
-from millwatch.operators import dedup, messages, quality
-from millwatch.plans import CAPTURE_END
+from millwatch.operators import dedup, drift, messages, quality
+from millwatch.plans import CAPTURE_END, HISTORY_END
 from millwatch.sources.csv_files import read_csv
 from millwatch.sources.tables import read_log, read_logs, read_table, stream_table
 from millwatch.streaming.dedup import Deduplicator
@@ -57,7 +57,7 @@ def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings and pass each sensor's instant once, setting aside those over a day late."""
     job = Deduplicator(spark, new_folder(spark, "dedup"))
-    job.catch_up(stream_table(spark, data_dir, "readings", in_order=True))
+    job.catch_up(stream_table(spark, data_dir, "readings", job.order))
     return job.passed.read().select("reading_id", "sensor_id", "event_time", "sensor_type", "value")
 
 
@@ -78,6 +78,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_length: int = qual
     return quality.stuck_runs(read_table(spark, data_dir, "readings"), min_length)
 
 
+def sensor_drift(spark: SparkSession, data_dir: str, recent_from: datetime = HISTORY_END) -> DataFrame:
+    """Per sensor, how far its recent normal values have moved from its history."""
+    return drift.value_drift(read_table(spark, data_dir, "readings"), recent_from)
+
+
 def registry_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, where the feed and the registry disagree."""
     return quality.registry_conformance(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"))
@@ -86,5 +91,5 @@ def registry_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings and record each sensor's silences of more than six hours."""
     watch = SilenceWatch(spark, new_folder(spark, "silence"))
-    watch.catch_up(stream_table(spark, data_dir, "readings", in_order=True))
+    watch.catch_up(stream_table(spark, data_dir, "readings", watch.order))
     return watch.silences.read()

@@ -98,3 +98,18 @@ FROM (
     FROM (SELECT DISTINCT sensor_id, received_at FROM readings WHERE sensor_id IS NOT NULL)
 ) WHERE silent_seconds > 6 * 3600
 """
+
+SENSOR_DRIFT = f"""
+WITH normal AS (
+    SELECT sensor_id, value, event_time >= TIMESTAMP '2025-03-09' AS recent
+    FROM ({SENSOR_VALUES}) WHERE is_anomaly IS NOT TRUE
+), gaps AS (
+    SELECT *, count(*) FILTER (recent) OVER below / nullif(count(*) FILTER (recent) OVER own, 0)
+              - count(*) FILTER (NOT recent) OVER below / nullif(count(*) FILTER (NOT recent) OVER own, 0) AS gap
+    FROM normal WINDOW own AS (PARTITION BY sensor_id), below AS (PARTITION BY sensor_id ORDER BY value)
+)
+SELECT sensor_id, count(*) FILTER (NOT recent) AS history_count, count(*) FILTER (recent) AS recent_count,
+       median(value) FILTER (NOT recent) AS history_median, median(value) FILTER (recent) AS recent_median,
+       max(abs(gap)) AS drift
+FROM gaps GROUP BY sensor_id
+"""

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions.clock import HOUR, MINUTE
-from millwatch.sources.tables import read_table, stream_table
+from millwatch.sources.tables import BY_ARRIVAL, read_table, stream_table
 from millwatch.streaming.dashboards import ActiveSensors, Dashboard, MinuteStats, SensorStates
 from millwatch.streaming.exports import SAVE_INTERVAL, Exporter
 from millwatch.streaming.live import LiveAnalyser, LiveHistograms
@@ -16,12 +16,12 @@ from millwatch.workspace import new_folder
 
 def _analysed(spark: SparkSession, data_dir: str, cycle: timedelta = MINUTE) -> LiveAnalyser:
     analyser = LiveAnalyser(spark, new_folder(spark, "live"), cycle, save_interval=None)
-    analyser.catch_up(stream_table(spark, data_dir, "raw_messages"))
+    analyser.catch_up(stream_table(spark, data_dir, "raw_messages", BY_ARRIVAL))
     return analyser
 
 
-def _final_board(dashboard: Dashboard, data_dir: str) -> DataFrame:
-    dashboard.catch_up(stream_table(dashboard.spark, data_dir, "readings"))
+def _final_board(dashboard: Dashboard, data_dir: str, order: tuple[str, ...] = ()) -> DataFrame:
+    dashboard.catch_up(stream_table(dashboard.spark, data_dir, "readings", order))
     return dashboard.board.read()
 
 
@@ -46,7 +46,7 @@ def live_periodic_exports(
 ) -> DataFrame:
     """Stream the readings, exporting all so far every few cycles and at the stop: the ledger of exports."""
     exporter = Exporter(spark, new_folder(spark, "exports"), cycle, save_interval)
-    exporter.catch_up(stream_table(spark, data_dir, "readings", in_order=True))
+    exporter.catch_up(stream_table(spark, data_dir, "readings", exporter.order))
     exporter.finish()
     return exporter.ledger().drop("export_name")
 
@@ -54,13 +54,13 @@ def live_periodic_exports(
 def live_histogram_stream(spark: SparkSession, data_dir: str, cycle: timedelta = MINUTE) -> DataFrame:
     """Stream the readings and keep a ten-bin distribution per cycle and sensor type."""
     job = LiveHistograms(spark, new_folder(spark, "histograms"), cycle)
-    job.catch_up(stream_table(spark, data_dir, "readings"))
+    job.catch_up(stream_table(spark, data_dir, "readings", BY_ARRIVAL))
     return job.histograms()
 
 
 def minute_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings into per-minute figures by location and type, corrected by late readings."""
-    return _final_board(MinuteStats(spark, new_folder(spark, "minutes")), data_dir)
+    return _final_board(MinuteStats(spark, new_folder(spark, "minutes")), data_dir, BY_ARRIVAL)
 
 
 def sensor_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

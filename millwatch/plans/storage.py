@@ -63,7 +63,7 @@ def flatten_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the processed log and give each message its window features: the feature fields the writer would store."""
     enricher = FeatureEnricher(spark, new_folder(spark, "enricher"))
-    enricher.catch_up(stream_table(spark, data_dir, "processed_messages", in_order=True))
+    enricher.catch_up(stream_table(spark, data_dir, "processed_messages", enricher.order))
     return points.flatten_features(accepted(points.screen_writes(enricher.enriched.read())))
 
 
@@ -111,6 +111,31 @@ def store_range_report(
     return report.range_report(folder, store=_fields(spark, data_dir), now=now, hours=hours, minutes=minutes)
 
 
+def store_range_analysis(
+    spark: SparkSession, data_dir: str, now: datetime = CAPTURE_END, hours: int = 72, minutes: int = 0
+) -> DataFrame:
+    """Write the whole analysis of the last hours and minutes of the store: the main figures of its tables."""
+    folder = new_folder(spark, "analysis")
+    report.analyse_range(_fields(spark, data_dir), folder, now, hours, minutes)
+    return report.key_figures(spark, folder)
+
+
+def store_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the store, let the writer catch up on the processed log, and refresh: hourly figures after and before."""
+    store, rollup = _new_store(spark), DashboardRollup(spark, new_folder(spark, "rollup"))
+
+    def hourly_figures() -> DataFrame:
+        rollup.catch_up(store)
+        cell = "struct(period_start AS hour_start, location, sensor_type) AS cell"
+        return rollup.read().where("tier = 'hour'").selectExpr(cell, "points", "mean_value", "min_value", "max_value")
+
+    maintenance.compact(_fields(spark, data_dir), store)
+    before = hourly_figures().selectExpr("cell", "points AS points_before", "mean_value AS mean_before")
+    StoreWriter(spark, new_folder(spark, "writer"), store).catch_up(stream_table(spark, data_dir, "processed_messages"))
+    both = hourly_figures().join(before, "cell", "left").fillna({"points_before": 0})
+    return both.selectExpr("cell.*", "* EXCEPT (cell)")
+
+
 def dashboard_rollup(spark: SparkSession, data_dir: str, last_refresh: datetime = HISTORY_END) -> DataFrame:
     """Hourly and daily figures of the store: built as of ``last_refresh``, then refreshed with the later writes."""
     fields, rollup = _fields(spark, data_dir), DashboardRollup(spark, new_folder(spark, "rollup"))

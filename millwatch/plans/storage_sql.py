@@ -1,23 +1,23 @@
 """The results of the store queries, stated in DuckDB SQL."""
 
-from millwatch.plans.common_sql import NUMBER_KINDS, OVER, PAYLOAD_TIME, STATISTICS, flag, has, objects, text
+from millwatch.plans.common_sql import NUMBER_KINDS, OVER, PAYLOAD_TIME, STATISTICS, flag, has, objects, rounded, text
 
 _POINT = "sensor_id, sensor_type, machine_id, location, event_time"
 _NOW = "TIMESTAMP '2025-03-11 12:00:00'"
 
 _MISSING = " ".join(f"WHEN NOT {has(key)} THEN '{key}'" for key in ("sensor_id", "sensor_type", "value", "unit"))
-_SCREENED = rf"""
+_IS_NUMERIC = rf"regexp_full_match({text('value')}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')"
+SCREENED_WRITES = f"""
     SELECT *, CASE WHEN doc IS NULL THEN NULL {_MISSING} END AS missing_field,
            CASE WHEN doc IS NULL THEN 'not_json_object'
                 WHEN missing_field IS NOT NULL THEN 'missing_field'
-                WHEN regexp_full_match({text("value")}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') IS NOT TRUE
-                    THEN 'bad_value'
+                WHEN {_IS_NUMERIC} IS NOT TRUE THEN 'bad_value'
                 WHEN json_type(doc, '$.features') != 'OBJECT' THEN 'bad_features' END AS reason,
            {text("sensor_id")} AS sensor_id, {text("sensor_type")} AS sensor_type,
            {text("machine_id", "'unknown'")} AS machine_id, {text("location", "'unknown'")} AS location,
            coalesce({PAYLOAD_TIME}, received_at) AS event_time, try_cast({text("value")} AS DOUBLE) AS value
     FROM ({objects("processed_messages")})"""
-_ACCEPTED = f"SELECT * FROM ({_SCREENED}) WHERE reason IS NULL"
+_ACCEPTED = f"SELECT * FROM ({SCREENED_WRITES}) WHERE reason IS NULL"
 
 _FEATURE_FIELDS = f"""
     SELECT message_id, {_POINT}, 'feature_' || name AS field_name,
@@ -52,12 +52,12 @@ SELECT 'sensor_measurement' AS measurement, {_POINT}, field_name, field_value FR
 QUALIFY message_id = max(message_id) OVER (PARTITION BY {_POINT}, field_name)
 """
 
-WRITER_REJECTS = f"SELECT message_id, reason, missing_field, payload FROM ({_SCREENED}) WHERE reason IS NOT NULL"
+WRITER_REJECTS = f"SELECT message_id, reason, missing_field, payload FROM ({SCREENED_WRITES}) WHERE reason IS NOT NULL"
 
 WRITER_PROGRESS = f"""
 WITH counted AS (
     SELECT *, count(*) FILTER (reason IS NULL) OVER so_far AS written_points, count(reason) OVER so_far AS errors
-    FROM ({_SCREENED}) WINDOW so_far AS (ORDER BY message_id)
+    FROM ({SCREENED_WRITES}) WINDOW so_far AS (ORDER BY message_id)
 )
 SELECT 'progress' AS report_kind, written_points, errors, errors > 10 AS too_many_errors, message_id, sensor_type, value
 FROM counted WHERE reason IS NULL AND written_points % 20 = 0
@@ -79,19 +79,20 @@ WITH windows AS (
             stddev_samp(value) OVER ten, var_samp(value) OVER ten,
             IF(span > 0, (value - first_value(value) OVER ten) / span, 0), moving,
             (value - 1.2 * moving > 1e-9)::DOUBLE, (n = 10)::DOUBLE] AS features
-    FROM ({_SCREENED})
-    WHERE json_type(doc, '$.sensor_id') = 'VARCHAR' AND json_type(doc, '$.value') IN ({NUMBER_KINDS})
+    FROM ({SCREENED_WRITES})
+    WHERE json_type(doc, '$.sensor_id') = 'VARCHAR' AND {_IS_NUMERIC} AND isfinite(value)
+      AND coalesce(json_type(doc, '$.features'), 'OBJECT') = 'OBJECT'
     WINDOW ten AS (PARTITION BY sensor_id ORDER BY message_id ROWS 9 PRECEDING),
            five AS (PARTITION BY sensor_id ORDER BY message_id ROWS 4 PRECEDING)
 ), computed AS (
     SELECT message_id, 'feature_' || unnest(['count', 'mean', 'min', 'max', 'range', 'std', 'variance',
                'rate_of_change', 'moving_avg_5', 'above_moving_avg', 'window_complete']) AS field_name,
            unnest(features) AS field_value
-    FROM windows WHERE n >= 3 AND (reason IS NULL OR reason = 'bad_features')
+    FROM windows WHERE n >= 3 AND reason IS NULL
 )
-SELECT * FROM computed WHERE field_value IS NOT NULL
-UNION ALL
-SELECT * FROM ({FLATTEN_FEATURES}) ANTI JOIN windows USING (message_id)
+SELECT message_id, field_name, coalesce(new.field_value, sent.field_value) AS field_value
+FROM (FROM computed WHERE isfinite(field_value)) AS new
+FULL JOIN ({FLATTEN_FEATURES}) AS sent USING (message_id, field_name)
 """
 
 REPLAY_INTO_STORE = f"""
@@ -160,3 +161,42 @@ DASHBOARD_ROLLUP = " UNION ALL ".join(
     FROM ({_SENSOR_POINTS}) WHERE isfinite(value) GROUP BY period_start, location, sensor_type"""
     for tier in ("hour", "day")
 )
+
+STORE_CATCH_UP = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, location, sensor_type, count(new) AS points,
+       avg(new) AS mean_value, min(new) AS min_value, max(new) AS max_value,
+       count(old) AS points_before, avg(old) AS mean_before
+FROM (
+    SELECT *, IF(isfinite(new_value), new_value, NULL) AS new, IF(isfinite(old_value), old_value, NULL) AS old
+    FROM ({REPLAY_INTO_STORE})
+) GROUP BY ALL HAVING count(new) > 0
+"""
+
+STORE_RANGE_ANALYSIS = f"""
+WITH points AS (
+    FROM ({_SENSOR_POINTS})
+    WHERE sensor_type IS NOT NULL AND event_time >= {_NOW} - INTERVAL 72 HOUR AND event_time < {_NOW}
+), valued AS (
+    SELECT *, min(value) OVER own AS low, max(value) OVER own AS high FROM points WHERE isfinite(value)
+    WINDOW own AS (PARTITION BY sensor_type)
+), means AS (
+    SELECT sensor_type, {rounded("event_time", 60)} AS minute_time, avg(value) AS mean FROM valued GROUP BY ALL
+), dense AS (
+    FROM means QUALIFY 2 * count(*) OVER (PARTITION BY sensor_type) >= (SELECT count(DISTINCT minute_time) FROM means)
+)
+SELECT 'hourly_mean' AS section, sensor_type, hour(event_time)::VARCHAR AS item, avg(value) AS figure
+FROM valued GROUP BY ALL
+UNION ALL
+SELECT 'histogram', sensor_type,
+       IF(low = high, 15, least(floor(30 * (value - low) / (high - low) + 1e-9), 29))::INT::VARCHAR, count(*)
+FROM valued GROUP BY ALL
+UNION ALL
+SELECT 'correlation', a.sensor_type, b.sensor_type,
+       IF(least(max(a.mean) - min(a.mean), max(b.mean) - min(b.mean)) < 1e-9, NULL, corr(a.mean, b.mean))
+FROM dense a JOIN dense b USING (minute_time) WHERE a.sensor_type != b.sensor_type GROUP BY ALL
+UNION ALL
+SELECT 'anomaly_hour', sensor_type, hour(event_time)::VARCHAR, count(*) FROM points WHERE is_anomaly GROUP BY ALL
+UNION ALL
+SELECT 'anomaly_location', sensor_type, coalesce(location, 'unknown'), count(*)
+FROM points WHERE is_anomaly GROUP BY ALL
+"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from functools import cached_property
 from typing import Protocol
 
@@ -127,6 +128,36 @@ class UpsertTable(BatchTable):
         return latest.select(*self.schema.names)
 
 
+class BatchNotes:
+    """A small JSON object for each batch, such as running totals, which takes no Spark job to save or to read."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._written: set[int] = set()
+
+    def get(self, batch_id: int) -> dict:
+        """The batch's note; empty if it has none."""
+        note = self._location(batch_id)
+        return json.loads(note.read_text()) if note.exists() else {}
+
+    def latest(self) -> dict:
+        names = Location(self._spark, self._folder).children()
+        return self.get(max((int(name) for name in names if name.isdigit()), default=0))
+
+    def put(self, batch_id: int, note: dict, keep: Collection[int] = ()) -> None:
+        """Save a note unless the batch has one. Own notes from before the previous batch go, except ``keep``."""
+        if not self._location(batch_id).exists():
+            with publishing(self._spark, self._folder, str(batch_id), replace=False) as draft:
+                Location(self._spark, draft).write_text(json.dumps(note))
+            self._written.add(batch_id)
+        for number in self._written - {batch_id, batch_id - 1, *keep}:
+            self._location(number).remove()
+            self._written.remove(number)
+
+    def _location(self, batch_id: int) -> Location:
+        return Location(self._spark, f"{self._folder}/{batch_id}")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema, in a form that the optimizer recognises as empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,8 +33,20 @@ class Location:
         return self._system.isFile(self._path)
 
     def size(self) -> int:
-        """The bytes in this file."""
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create this file, which must not exist."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def set_modified(self, epoch_millis: int) -> None:
+        self._system.setTimes(self._path, epoch_millis, -1)
 
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
@@ -50,7 +62,7 @@ class Location:
             raise OSError(f"Cannot move {self.uri} to {target.uri}.")
 
     def remove(self) -> None:
-        """Remove a folder that the caller itself has just made."""
+        """Remove a file or folder that the caller itself has made."""
         self._system.delete(self._path, True)
 
 

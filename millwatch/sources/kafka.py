@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.functions.clock import from_instant
+from millwatch.functions.clock import as_utc, from_instant
 
 # Room for partition numbers in a message id, so that ids are unique in a topic and rise within a partition.
 _PARTITION_SLOTS = 65_536
@@ -37,13 +38,17 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self) -> DataFrame:
-        """Every message that the topic still holds."""
-        return records_to_messages(self.spark.read.load(**self._connection(), subscribe=self.name))
-
-    def follow(self) -> DataFrame:
-        """The topic as a stream from its earliest message; ``from_latest`` on a job's start skips the backlog."""
-        settings = {"startingOffsets": "earliest", **self._connection()}
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """Every message that the topic still holds, or those from ``since`` on, without fetching the others."""
+        settings = self._connection()
+        if since:
+            millis = int(as_utc(since).replace(tzinfo=UTC).timestamp() * 1000)
+            settings |= {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+        return records_to_messages(self.spark.read.load(**settings, subscribe=self.name))
+
+    def follow(self, from_latest: bool = False) -> DataFrame:
+        """The topic as a stream, whose very first start is at its earliest message or, ``from_latest``, at its end."""
+        settings = {"startingOffsets": "latest" if from_latest else "earliest", **self._connection()}
         return records_to_messages(self.spark.readStream.load(**settings, subscribe=self.name))
 
     def append(self, batch_id: int, rows: DataFrame) -> None:

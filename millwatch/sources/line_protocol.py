@@ -1,7 +1,7 @@
 """Line protocol, the text format in which time-series databases and their dashboards take points.
 
 Each field gets a line of its own, ``measurement,tag=text field=value nanoseconds``, since the database merges the
-fields of a point anyway. The format knows no null or empty tag, so those are left out of the line.
+fields of a point anyway. A null tag is left out of the line.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ _TAGS = ("location", "machine_id", "sensor_id", "sensor_type")
 _FLAGS = "'is_anomaly', 'potential_anomaly'"
 _LATEST_MICROS = (2**63 - 1) // 1000
 
-# The format has no NaN, no infinity, no empty name and no time beyond 64 bits of nanoseconds.
+# The format has no NaN, no infinity, no empty name or tag and no time beyond 64 bits of nanoseconds.
 IS_WRITABLE = f"""{is_finite("field_value")} AND measurement != '' AND field_name != ''
-    AND abs({epoch_micros("event_time")}) <= {_LATEST_MICROS}"""
+    AND ('' IN ({", ".join(_TAGS)})) IS NOT TRUE AND abs({epoch_micros("event_time")}) <= {_LATEST_MICROS}"""
 
 
 def as_lines(fields: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class TimeRange:
 
 
 class PointStore:
-    """One row per written field. Of the writes to one field of one point, the greatest ``write_id`` counts.
+    """One row per written field. A streamed write beats the snapshot, and otherwise the greatest ``write_id`` counts.
 
     An upsert therefore only appends; readers resolve it with ``millwatch.operators.points``. ``versions`` is filled
     by compaction and null elsewhere.
@@ -50,8 +50,12 @@ class PointStore:
         self._table = BatchTable(spark, folder, f"{POINT_FIELDS}, versions BIGINT, event_date DATE", ["event_date"])
 
     def read(self) -> DataFrame:
-        """Every written field, replaced ones included."""
-        return self._table.read()
+        """Every written field, replaced ones included, with the ``batch_id`` that brought it."""
+        return self._table.history()
+
+    def exists(self) -> bool:
+        """Whether anything has been written to the store."""
+        return bool(self._table.batch_ids())
 
     def next_batch_id(self) -> int:
         """The number after that of the last stored batch."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.sources.files import Location, publishing
+from millwatch.workspace import new_folder, shuffle_partitions
 
 MESSAGES = "message_id BIGINT, message_key STRING, payload STRING, received_at TIMESTAMP_NTZ"
 READINGS = """reading_id BIGINT, event_time TIMESTAMP_NTZ, sensor_id STRING, sensor_type STRING, location STRING,
@@ -18,6 +20,8 @@ SENSORS = """sensor_id STRING, sensor_type STRING, unit STRING, normal_low DOUBL
     anomaly_threshold DOUBLE, critical_threshold DOUBLE, location STRING"""
 THRESHOLDS = "sensor_type STRING, threshold DOUBLE"
 REJECTS = f"{MESSAGES}, reason STRING, missing_field STRING"
+JOURNAL = """entry_kind STRING, message_id BIGINT, sensor_id STRING, sensor_type STRING, value DOUBLE, unit STRING,
+    written_points BIGINT, errors BIGINT, too_many_errors BOOLEAN"""
 
 SCHEMAS = {
     "raw_messages": MESSAGES,
@@ -32,7 +36,9 @@ SCHEMAS = {
 # The upper limits of the five monitored sensor types, used where no table of limits is given.
 DEFAULT_THRESHOLDS = {"temperature": 55.0, "humidity": 80.0, "vibration": 1.5, "gas": 400.0, "smoke": 300.0}
 
+BY_ARRIVAL = ("received_at",)
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_SLICE_BYTES = 128 * 1024 * 1024
 # The sizes between which a log in a single file is dealt out before it is decoded.
 _SMALL_FILE_BYTES = (1024 * 1024, 256 * 1024 * 1024)
 
@@ -44,7 +50,7 @@ def default_thresholds(spark: SparkSession) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,18 +82,34 @@ def require_separate(rows: DataFrame, path: str) -> None:
         raise ValueError(f"The output {path} would replace its own input.")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, in_order: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, order: Sequence[str] = ()) -> DataFrame:
     """The same table as a stream, in micro-batches sized to the cluster.
 
-    The files of a table are in no particular order. A job that depends on arrival order asks for ``in_order`` and
-    gets all files present as one micro-batch, which it sorts with distributed operators.
+    The files of a table are in no particular order. With ``order``, a table of more than one batch is first sorted into
+    slices in the shared folder, so that no row of a batch comes before any row of an earlier batch.
     """
-    path, schema = f"{data_dir}/{name}.parquet", SCHEMAS[name]
-    batch_bytes = None if in_order else BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    stream = stream_files(spark, path, schema, batch_bytes)
+    path, schema, limit = f"{data_dir}/{name}.parquet", SCHEMAS[name], default_batch_bytes(spark)
+    if order and (size := Location(spark, path).size()) > limit:
+        path = new_folder(spark, "slices")
+        write_slices(read_table(spark, data_dir, name), path, order, size // _SLICE_BYTES)
+    stream = stream_files(spark, path, schema, limit)
     return _spread_for_decoding(stream, path) if schema == MESSAGES else stream
 
 
+def default_batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def write_slices(rows: DataFrame, path: str, order: Sequence[str], at_least: int = 0) -> None:
+    """Write ``rows`` as files that each hold a range of ``order``, dated so that a stream takes them in that order."""
+    spark = rows.sparkSession
+    rows.repartitionByRange(max(at_least, shuffle_partitions(spark)), *order).write.parquet(path)
+    names = [name for name in Location(spark, path).children() if name.startswith("part-")]
+    first = time.time_ns() // 10**6 - len(names)
+    for stamp, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1])), first):
+        Location(spark, f"{path}/{name}").set_modified(stamp)
+
+
 def _spread_for_decoding(messages: DataFrame, path: str) -> DataFrame:
     """Deal a log that is one modest file out to all cores, since it has too few row groups to keep them busy."""
     spark, (least, most) = messages.sparkSession, _SMALL_FILE_BYTES
@@ -98,10 +120,9 @@ def _spread_for_decoding(messages: DataFrame, path: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
-    """Follow the Parquet files at or below ``path``, oldest first, about ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    """Follow the Parquet files at or below ``path``, oldest first, in batches of the given or default size."""
+    limit = batch_bytes or default_batch_bytes(spark)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
     location = Location(spark, path)
     if location.is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern with one match.

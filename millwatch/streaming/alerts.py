@@ -3,25 +3,40 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions import exprs
-from millwatch.functions.clock import HOUR, MINUTE, timestamp
-from millwatch.operators.alerts import parse_alerts, screen_notices, sliding_counts, slot_counts
+from millwatch.functions.clock import HOUR, MINUTE, interval
+from millwatch.operators.alerts import (
+    SLOT_KEY,
+    SLOT_TOTALS,
+    SLOTS,
+    incident_totals,
+    parse_alerts,
+    screen_notices,
+    sliding_counts,
+    slot_counts,
+    slots_by_incident,
+)
 from millwatch.operators.lookup import lookup
 from millwatch.operators.messages import accepted, rejected
 from millwatch.operators.throttle import CHANNEL, throttle
 from millwatch.sources.tables import REJECTS
+from millwatch.streaming.hourly import HourlyTable, hour_sql
 from millwatch.streaming.job import StreamJob
-from millwatch.streaming.state import ArrivalTable, CarriedRows, SeenMessages, Span
+from millwatch.streaming.state import CarriedRows, SeenMessages
 from millwatch.workspace import cached
 
 log = logging.getLogger(__name__)
 
-# How many of a batch's notices also go to the log, for an operator who watches the console.
-_LOGGED_NOTICES = 20
+_COUNTS = "alerts BIGINT, critical_alerts BIGINT"
+
+
+def _slot_table(spark: SparkSession, folder: str) -> HourlyTable:
+    return HourlyTable(spark, f"{folder}/slots", SLOTS, SLOT_KEY, SLOT_TOTALS)
 
 
 class Notifier(StreamJob):
@@ -30,7 +45,8 @@ class Notifier(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._seen = SeenMessages(spark, f"{folder}/seen")
-        self.notices = self.table("notices", "message_id BIGINT, alert_level STRING, notice STRING")
+        notice = "message_id BIGINT, alert_level STRING, notice STRING, received_at TIMESTAMP_NTZ"
+        self.notices = self.table("notices", notice)
         self.quarantine = self.table("quarantine", REJECTS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -39,9 +55,8 @@ class Notifier(StreamJob):
             self.notices.append(batch_id, accepted(fresh))
             self.quarantine.append(batch_id, rejected(fresh))
         if log.isEnabledFor(logging.INFO):
-            newest = self.notices.history([batch_id]).orderBy("message_id", ascending=False).head(_LOGGED_NOTICES)
-            for row in reversed(newest):
-                log.info("Alert %d\n%s", row.message_id, row.notice)
+            count = self.notices.history([batch_id]).count()
+            log.info("%d new notices in %s", count, self.notices.batch_folder(batch_id))
 
 
 class AlertCounter(StreamJob):
@@ -53,33 +68,81 @@ class AlertCounter(StreamJob):
         super().__init__(spark, folder)
         self._window, self._slide = window, slide
         self._seen = SeenMessages(spark, f"{folder}/seen")
-        figures = "location STRING, alerts BIGINT, critical_alerts BIGINT"
-        slots = f"slot_start TIMESTAMP_NTZ, sensor_id STRING, {figures}"
-        self._slots = ArrivalTable(spark, f"{folder}/slots", slots, "slot_start")
-        self.counts = self.upsert_table(
-            "counts", f"window_start TIMESTAMP_NTZ, {figures}, sensors BIGINT", "window_start", "location"
-        )
+        self._slots = _slot_table(spark, folder)
+        schema = f"window_start TIMESTAMP_NTZ, location STRING, {_COUNTS}, sensors BIGINT"
+        self.counts = self.upsert_table("counts", schema, "window_start", "location")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_alerts(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as alerts:
-            span = self._slots.add(batch_id, slot_counts(self._seen.admit(batch_id, alerts), self._slide))
-        if span:
-            reach = self._window - self._slide
-            slots = self._slots.within(Span(span.first - reach, span.last + reach))
-            touched = f"window_start BETWEEN {timestamp(span.first - reach)} AND {timestamp(span.last)}"
-            self.counts.append(batch_id, sliding_counts(slots, self._slide, self._window).where(touched))
+            with cached(slot_counts(self._seen.admit(batch_id, alerts), self._slide)) as news:
+                slots = self._slots.read(batch_id, _around(self._slots.add(batch_id, news), self._window - self._slide))
+                counts, touched = (sliding_counts(each, self._slide, self._window) for each in (slots, news))
+                self.counts.append(batch_id, counts.join(touched, self.counts.key, "semi"))
+
+
+class IncidentTracker(StreamJob):
+    """Folds each location's alerts into ``incidents``, runs without a pause of more than ``max_gap``.
+
+    Alerts may come in any order: a late one extends its incident, or joins two into one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = 5 * MINUTE):
+        super().__init__(spark, folder)
+        self._max_gap = max_gap
+        self._seen = SeenMessages(spark, f"{folder}/seen")
+        self._slots = _slot_table(spark, folder)
+        schema = f"""first_message_id BIGINT, location STRING, first_sensor_id STRING, started_at TIMESTAMP_NTZ,
+            ended_at TIMESTAMP_NTZ, {_COUNTS}, sensors BIGINT, first_slot TIMESTAMP_NTZ"""
+        self._incidents = self.upsert_table("incidents", schema, "location", "first_slot")
+
+    def incidents(self) -> DataFrame:
+        """One row per incident, with the alert and sensor that began it; those still open included."""
+        return self._incidents.read().where("alerts IS NOT NULL").drop("first_slot")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_alerts(stream)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as alerts:
+            with cached(slot_counts(self._seen.admit(batch_id, alerts), self._max_gap)) as news:
+                hours, reach = self._slots.add(batch_id, news), HOUR
+                while not self._update(batch_id, news, _around(hours, reach)):
+                    reach *= 4
+
+    def _update(self, batch_id: int, news: DataFrame, hours: set[int]) -> bool:
+        """Rewrite the incidents that have ``news``, unless one of them may reach beyond ``hours``."""
+        slots, key = self._slots.read(batch_id, hours), self._incidents.key
+        members = slots_by_incident(slots, self._max_gap)
+        changed = members.join(news, ["location", "slot_start"], "semi").select(*key).distinct()
+        with cached(members.join(changed, key, "semi")) as members:
+            ends = (hour_sql(f"slot_start + {steps} * {interval(self._max_gap)}") for steps in (-1, 2))
+            needed = members.selectExpr(f"explode(sequence({', '.join(ends)}))").distinct().collect()
+            if not hours.issuperset(hour for (hour,) in needed):
+                return False
+            # A slot inside an incident may have begun one before. An empty row in its place withdraws that.
+            inner = members.where("slot_start != first_slot").selectExpr("location", "slot_start AS first_slot")
+            rows = incident_totals(slots, members).unionByName(inner, allowMissingColumns=True)
+            self._incidents.append(batch_id, rows)
+        return True
+
+
+def _around(hours: Iterable[int], reach: timedelta) -> set[int]:
+    steps = -(-reach // HOUR)
+    return {near for hour in hours for near in range(hour - steps, hour + steps + 1)}
 
 
 class AlertThrottle(StreamJob):
     """Appends at most one alert per sensor, level and ``wait`` to ``outbox``, and every decision to ``decisions``.
 
-    Alerts are decided in ``message_id`` order, and the state is the last sent alert per sensor and level. An alert
-    that turns up after a later one has been sent is held back as covered by that one.
+    Alerts are decided in ``message_id`` order, and the state is the last sent alert per sensor and level. If disorder
+    is allowed, an alert that turns up after a later one has been sent is held back as covered by that one.
     """
 
+    order = ("message_id",)
+
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = 5 * MINUTE):
         super().__init__(spark, folder)
         self._wait = wait
@@ -98,6 +161,8 @@ class AlertThrottle(StreamJob):
         with cached(batch.distinct()) as alerts:
             fresh = lookup(self._seen.admit(batch_id, alerts), covers, *CHANNEL)
             overtaken = fresh.where("message_id < covered_by").selectExpr("*", "false AS is_sent")
+            if batch_id and not overtaken.isEmpty():
+                self.went_back(batch_id)
             in_turn = fresh.where("(message_id < covered_by) IS NOT TRUE").drop("covered_by")
             with cached(throttle(in_turn.unionByName(last_sent), self._wait)) as decided:
                 # Each channel's last sent alert only restores the waiting time; an earlier batch reported it.

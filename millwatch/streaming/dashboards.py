@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
 from millwatch.functions.clock import MINUTE, floor_time
-from millwatch.functions.numeric import finite
 from millwatch.operators.detection import apply_thresholds
+from millwatch.operators.patterns import as_cells
 from millwatch.operators.readings import measured
 from millwatch.operators.sketches import DAILY_SKETCHES, daily_sketches, rolling_percentiles
+from millwatch.streaming.hourly import HourlyTable
 from millwatch.streaming.job import StreamJob
+from millwatch.workspace import cached
 
 # 2^14 HyperLogLog registers: a standard error of 0.8 % in 16 KB, and exact counts for small sets.
 _REGISTER_BITS = 14
+_MINUTE = "minute_start TIMESTAMP_NTZ, location STRING, sensor_type STRING, readings BIGINT, anomalies BIGINT"
 
 
 class Dashboard(StreamJob):
@@ -37,28 +40,35 @@ class Dashboard(StreamJob):
 
 
 class MinuteStats(Dashboard):
-    """Counts and value statistics per minute of event time, location and sensor type."""
+    """Counts and value statistics per minute of event time, location and sensor type.
 
-    schema = """minute_start TIMESTAMP_NTZ, location STRING, sensor_type STRING, readings BIGINT, anomalies BIGINT,
-        mean_value DOUBLE, min_value DOUBLE, max_value DOUBLE"""
+    Minutes never end, so their totals are kept in a table and not in the state store.
+    """
+
+    output_mode = "append"
+    schema = f"{_MINUTE}, mean_value DOUBLE, min_value DOUBLE, max_value DOUBLE"
     key = ("minute_start", "location", "sensor_type")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where("sensor_type IS NOT NULL")
-            .withColumns({"minute_start": F.expr(floor_time("event_time", MINUTE)), "value": F.expr(finite("value"))})
-            .groupBy(*self.key)
-            .agg(
-                *exprs(
-                    "count(*) AS readings",
-                    "count_if(is_anomaly) AS anomalies",
-                    "avg(value) AS mean_value",
-                    "min(value) AS min_value",
-                    "max(value) AS max_value",
-                )
-            )
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        sums = [f"sum({name}) AS {name}" for name in ("readings", "anomalies", "value_count", "value_sum")]
+        self._totals = HourlyTable(
+            spark,
+            f"{folder}/totals",
+            f"{_MINUTE}, value_count BIGINT, value_sum DOUBLE, min_value DOUBLE, max_value DOUBLE",
+            self.key,
+            [*sums, "min(min_value) AS min_value", "max(max_value) AS max_value"],
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        typed = as_cells(stream.where("sensor_type IS NOT NULL"))
+        return typed.withColumn("minute_start", F.expr(floor_time("first_time", MINUTE)))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._totals.fold(batch)) as news:
+            totals = self._totals.fold(self._totals.merge(batch_id, news, self.key))
+            self.board.append(batch_id, totals.selectExpr("*", "try_divide(value_sum, value_count) AS mean_value"))
+
 
 class SensorStates(Dashboard):
     """Each sensor's latest reading by its own clock, its state (OK, WARNING or CRITICAL) and its counts."""

@@ -3,76 +3,64 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
-from millwatch.functions.clock import DAY, HOUR, epoch_micros, interval, timestamp
-from millwatch.sources.tables import READINGS
+from millwatch.functions.clock import DAY, HOUR, interval
+from millwatch.sources.batches import BatchNotes
+from millwatch.sources.tables import BY_ARRIVAL, READINGS
+from millwatch.streaming.hourly import HourlyTable, hour_sql
 from millwatch.streaming.job import StreamJob
-from millwatch.streaming.state import CarriedRows
-from millwatch.workspace import cached
+from millwatch.workspace import cached, side_by_side
+
+_KEY = ("event_time", "sensor_id")
+_INSTANT = "event_time TIMESTAMP_NTZ, sensor_id STRING"
 
 
 class Deduplicator(StreamJob):
-    """Appends the first arrival per sensor and instant to ``passed``, and counts its dropped copies in ``resends``.
+    """Appends the first arrival per sensor and instant to ``passed``, and counts each batch's others in ``resends``.
 
-    A reading received more than ``max_delay`` after its own time goes to ``too_late`` and hides no other, so an instant
-    is forgotten once its resends could only come too late. Readings should arrive in ``received_at`` order, give or
-    take ``disorder``. One that lags further, and whose instant may be forgotten already, also goes to ``too_late``.
+    A reading received more than ``max_delay`` after its own time goes to ``too_late`` and hides no other, so
+    ``instants`` forgets an hour once its resends could only come too late. That goes by arrival, so a sensor clock that
+    runs ahead expires nothing. Arrivals may lag by ``slack``. If disorder is allowed, a reading that lags further and
+    falls into a forgotten hour also goes to ``too_late``.
     """
 
-    output_mode = "update"
+    order = BY_ARRIVAL
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = DAY, disorder: timedelta = HOUR):
+    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = DAY, slack: timedelta = HOUR):
         super().__init__(spark, folder)
-        self._max_delay, self._horizon = max_delay, max_delay + disorder
-        self._clock = CarriedRows(spark, f"{folder}/clock", "last_arrival TIMESTAMP_NTZ")
+        self._max_delay, self._horizon = max_delay, max_delay + slack
+        self._progress = BatchNotes(spark, f"{folder}/progress")
+        self.instants = HourlyTable(spark, f"{folder}/instants", _INSTANT, _KEY)
         self.passed = self.table("passed", READINGS)
         self.too_late = self.table("too_late", READINGS)
-        self.resends = self.upsert_table("resends", "reading_id BIGINT, dropped BIGINT", "reading_id")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The instants of a batch, with ``is_new``, followed by all its readings, with ``is_late``."""
-        is_late = f"received_at - event_time > {interval(self._max_delay)}"
-        # Spark follows the slower of two watermarks. The one on arrival time keeps a sensor clock that runs ahead
-        # from expiring the instants of all other sensors.
-        by_instant = _with_watermark(stream.where(f"NOT ({is_late})"), "event_time", self._horizon)
-        by_arrival = _with_watermark(stream, "received_at", self._horizon)
-        reading = f"struct({', '.join(stream.columns)})"
-        # Unlike dropDuplicates, an aggregation folds copies before the shuffle and says which of them stays.
-        instants = (
-            by_instant.selectExpr("*", "current_timestamp() AS _batch_time")
-            .groupBy("_watermarked", "sensor_id")
-            .agg(
-                *exprs(
-                    f"min_by({reading}, struct(_batch_time, received_at, reading_id)) AS first",
-                    "min(_batch_time) = max(_batch_time) AS is_new",
-                    "count(*) - 1 AS dropped",
-                    "max(received_at) AS last_arrival",
-                )
-            )
-            .select("first.*", "is_new", "dropped", "last_arrival")
-        )
-        readings = by_arrival.selectExpr(*stream.columns, f"{is_late} AS is_late", "received_at AS last_arrival")
-        return instants.unionByName(readings, allowMissingColumns=True)
+        self.resends = self.table("resends", f"{_INSTANT}, dropped BIGINT")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        clock = self._clock.before(batch_id)
-        (last_arrival,) = clock.first() or (None,)
-        is_old = f"event_time <= {timestamp(last_arrival - self._horizon)}" if last_arrival else "false"
-        with cached(batch.where(f"is_new IS NOT NULL OR is_late OR {is_old}")) as rows:
-            old = rows.where(is_old).withColumn("instant", F.struct("sensor_id", "event_time"))
-            forgotten = old.where("NOT is_late").join(old.where("is_new IS NOT NULL"), "instant", "anti")
-            self.passed.append(batch_id, rows.where("is_new"))
-            self.too_late.append(batch_id, rows.where("is_late").unionByName(forgotten.drop("instant")))
-            self.resends.append(batch_id, rows.where("dropped > 0"))
-            arrivals = rows.select("last_arrival").union(clock)
-            self._clock.hand_on(batch_id, arrivals.selectExpr("max(last_arrival) AS last_arrival"))
-
+        first_hour = self._progress.get(batch_id - 1).get("first_hour", 0)
+        is_late = F.expr(f"received_at - event_time > {interval(self._max_delay)}")
+        is_forgotten = F.expr(f"{hour_sql('event_time')} < {first_hour}")
+        next_first_hour = F.expr(f"greatest({hour_sql(f'max(received_at) - {interval(self._horizon)}')}, {first_hour})")
+        with cached(batch):
+            lagging, first_hour = batch.agg(F.count_if(is_forgotten & ~is_late), next_first_hour).first()
+            if lagging:
+                self.went_back(batch_id)
+            self.too_late.append(batch_id, batch.where(is_late | is_forgotten))
+            self._pass_new(batch.where(~is_late & ~is_forgotten), batch_id, first_hour)
+        self._progress.put(batch_id, {"first_hour": first_hour})
 
-def _with_watermark(stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
-    """Add ``_watermarked``, a copy of a TIMESTAMP_NTZ column in the zoned type that watermarks require."""
-    zoned = stream.selectExpr("*", f"timestamp_micros({epoch_micros(column)}) AS _watermarked")
-    return zoned.withWatermark("_watermarked", f"{delay.total_seconds()} seconds")
+    def _pass_new(self, readings: DataFrame, batch_id: int, first_hour: int) -> None:
+        first = f"min_by(struct({', '.join(readings.columns)}), struct(received_at, reading_id)) AS first"
+        instant = F.struct(*_KEY).alias("instant")
+        folded = readings.groupBy(*_KEY).agg(*exprs(first, "count(*) AS copies")).select("first.*", "copies", instant)
+        with cached(folded):
+            hours = self.instants.add(batch_id, folded, forget_before=first_hour)
+            earlier = self.instants.read(batch_id - 1, hours).select(instant)
+            new, known = (folded.join(earlier, "instant", how) for how in ("anti", "semi"))
+            resends = new.selectExpr(*_KEY, "copies - 1 AS dropped").union(known.select(*_KEY, "copies"))
+            outputs = ((self.passed, new), (self.resends, resends.where("dropped > 0")))
+            side_by_side(self.spark, [partial(table.append, batch_id, rows) for table, rows in outputs])

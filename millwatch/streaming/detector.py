@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.operators.detection import detect_messages
+from millwatch.operators.detection import ANOMALY_ENTRY, detect_messages
 from millwatch.operators.messages import ENVELOPE, rejected
 from millwatch.sources.batches import Sink
-from millwatch.sources.tables import MESSAGES, REJECTS
+from millwatch.sources.tables import JOURNAL, MESSAGES, REJECTS
 from millwatch.streaming.job import StreamJob
-from millwatch.workspace import cached
+from millwatch.workspace import cached, side_by_side
 
 
 class Detector(StreamJob):
     """Publishes each usable message enriched to ``processed``, anomalies to ``alerts``, the rest to ``quarantine``.
 
     Messages keep their id, key and time of arrival. The two outputs are tables in the job's folder unless other sinks,
-    such as Kafka topics, are given. The job has no state and no shuffle.
+    such as Kafka topics, are given. ``journal`` names each anomaly as it is found. The job has no state and no shuffle.
     """
 
     def __init__(
@@ -32,13 +34,22 @@ class Detector(StreamJob):
         self.processed = processed or self.table("processed", MESSAGES)
         self.alerts = alerts or self.table("alerts", MESSAGES)
         self.quarantine = self.table("quarantine", REJECTS)
+        self.journal = self.table("journal", JOURNAL)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return detect_messages(stream, self._thresholds).selectExpr(*ENVELOPE, "processed_json", "alert_json")
+        detected = detect_messages(stream, self._thresholds)
+        return detected.selectExpr(*ENVELOPE, "processed_json", "alert_json", f"{ANOMALY_ENTRY} AS entry")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def messages(column: str) -> DataFrame:
+            published = batch.where(f"{column} IS NOT NULL")
+            return published.selectExpr("message_id", "message_key", f"{column} AS payload", "received_at")
+
         with cached(batch):
-            for sink, column in ((self.alerts, "alert_json"), (self.processed, "processed_json")):
-                messages = batch.selectExpr("message_id", "message_key", f"{column} AS payload", "received_at")
-                sink.append(batch_id, messages.where("payload IS NOT NULL"))
-            self.quarantine.append(batch_id, rejected(batch))
+            self.alerts.append(batch_id, messages("alert_json"))
+            outputs = (
+                (self.processed, messages("processed_json")),
+                (self.quarantine, rejected(batch)),
+                (self.journal, batch.where("entry IS NOT NULL").select("message_id", "entry.*")),
+            )
+            side_by_side(self.spark, [partial(sink.append, batch_id, rows) for sink, rows in outputs])

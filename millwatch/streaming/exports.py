@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions.clock import MINUTE, steps_between, timestamp
 from millwatch.jobs.export import export_clean_csv
+from millwatch.sources.batches import BatchNotes
 from millwatch.sources.csv_files import read_csv
-from millwatch.sources.tables import READINGS
+from millwatch.sources.tables import BY_ARRIVAL, READINGS
 from millwatch.streaming.job import StreamJob
 from millwatch.workspace import side_by_side
 
@@ -35,6 +36,8 @@ class Exporter(StreamJob):
         super().__init__(spark, folder)
         self._cycle, self._save_interval = cycle, save_interval
         self._ledgers = {kind: self.table(f"{kind}_exports", _LEDGER) for kind in ("cycle", "final")}
+        self.order = BY_ARRIVAL if save_interval else ()
+        self._progress = BatchNotes(spark, f"{folder}/progress")
         self._origin: datetime | None = None
         self._open_cycle = 1
         self.accumulated = self.table("accumulated", READINGS)
@@ -48,30 +51,44 @@ class Exporter(StreamJob):
         return read_csv(self.spark, f"{self.folder}/exports", name)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._save_interval:
+            self.accumulated.append(batch_id, batch)
+            return
+        self._resume(self._progress.get(batch_id - 1))
+        first, newest = self._first_arrival_and_last_cycle(batch)
+        unsaved = self._open_cycle - (self._open_cycle - 1) % self._save_interval
+        if first and first < self._origin + (unsaved - 1) * self._cycle:
+            self.went_back(batch_id)
         self.accumulated.append(batch_id, batch)
-        if self._save_interval:
-            newest = self._newest_cycle(self.accumulated.history([batch_id] if self._origin else None))
-            if newest:
-                side_by_side(self.spark, self._exports_due_before(newest))
-                self._open_cycle = newest
-
-    def finish(self) -> str:
-        """After the stream has stopped, end the open cycle and make the final export. Returns that export's name."""
+        newest = max(newest or 1, self._open_cycle)
+        side_by_side(self.spark, self._exports_due_before(newest))
+        self._progress.put(batch_id, {"origin": self._origin.isoformat(), "open_cycle": newest} if self._origin else {})
+
+    def finish(self, for_good: bool = True) -> str:
+        """After the stream has stopped, export all it has brought, and return that export's name.
+
+        Stopping ``for_good`` also ends the open cycle. A pause leaves it open, for the next run to fill.
+        """
         last_batch = max(self.accumulated.batch_ids(), default=0)
-        newest = self._newest_cycle(self.accumulated.read())
+        self._resume(self._progress.latest())
+        _, newest = self._first_arrival_and_last_cycle(self.accumulated.read())
         if newest:
-            periodic = self._exports_due_before(newest + 1) if self._save_interval else []
+            periodic = self._exports_due_before(newest + 1) if self._save_interval and for_good else []
             side_by_side(self.spark, [*periodic, partial(self._export, "final", last_batch, newest)])
         return f"final_{last_batch}"
 
-    def _newest_cycle(self, readings: DataFrame) -> int | None:
-        """The last cycle among ``readings``, which must be all accumulated ones until the first arrival is known."""
+    def _resume(self, note: dict) -> None:
+        self._origin = datetime.fromisoformat(note["origin"]) if note else None
+        self._open_cycle = note.get("open_cycle", 1)
+
+    def _first_arrival_and_last_cycle(self, readings: DataFrame) -> tuple[datetime | None, int | None]:
+        """The first arrival that the job ever sees also becomes the origin of its cycles."""
         first, last = readings.selectExpr("min(received_at)", "max(received_at)").first()
         self._origin = self._origin or first
-        return last and (last - self._origin) // self._cycle + 1
+        return first, last and (last - self._origin) // self._cycle + 1
 
     def _exports_due_before(self, open_cycle: int) -> list[Callable[[], None]]:
-        """The exports of the cycles that have ended since the last batch or, after a restart, of all."""
+        """The exports of the cycles that have ended since the last batch."""
         if (open_cycle - 1) // self._save_interval <= (self._open_cycle - 1) // self._save_interval:
             return []
         number = f"{steps_between(timestamp(self._origin), 'received_at', self._cycle)} + 1 AS number"

@@ -5,8 +5,12 @@ Each sensor's rows must arrive in the order of their ids. The state is its last
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from millwatch.functions import exprs
 from millwatch.operators.features import WINDOW_SIZE, feature_messages, message_values, with_window_features
 from millwatch.operators.ordered import first_per_group
 from millwatch.operators.readings import measured
@@ -14,7 +18,7 @@ from millwatch.sources.batches import Sink
 from millwatch.sources.tables import MESSAGES
 from millwatch.streaming.job import StreamJob
 from millwatch.streaming.state import CarriedRows
-from millwatch.workspace import cached
+from millwatch.workspace import cached, side_by_side
 
 _COLUMNS = ("reading_id", "sensor_id", "received_at", "value")
 _READING = "reading_id BIGINT, sensor_id STRING, received_at TIMESTAMP_NTZ, value DOUBLE"
@@ -23,12 +27,33 @@ _FEATURES = """window_count BIGINT, mean_value DOUBLE, min_value DOUBLE, max_val
     window_complete BOOLEAN"""
 
 
-class FeatureStream(StreamJob):
+class _WindowJob(StreamJob):
+    """A job that carries each sensor's last readings from batch to batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, window_size: int, *given: Sink | None):
+        super().__init__(spark, folder, *given)
+        self._size = window_size
+        self._carried = CarriedRows(spark, f"{folder}/windows", _READING)
+
+    def _advance(self, readings: DataFrame, batch_id: int, publish: Callable[[DataFrame], None]) -> None:
+        """Hand a batch's readings with their features to ``publish``, and move the windows past them."""
+        readings, earlier = readings.select(*_COLUMNS), self._carried.before(batch_id)
+        starts = readings.groupBy("sensor_id").agg(*exprs("min(reading_id) AS start"))
+        if batch_id and not earlier.join(starts, "sensor_id").where("start < reading_id").isEmpty():
+            self.went_back(batch_id)
+        rows = readings.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
+        featured = with_window_features(rows, self._size, order=["reading_id"], clock="received_at").where("is_new")
+        tails = first_per_group(rows, ["sensor_id"], ["reading_id DESC"], self._size - 1)
+        side_by_side(self.spark, [partial(publish, featured), partial(self._carried.hand_on, batch_id, tails)])
+
+
+class FeatureStream(_WindowJob):
     """Appends to ``features`` each reading's features over its sensor's last arrivals."""
 
+    order = ("reading_id",)
+
     def __init__(self, spark: SparkSession, folder: str, window_size: int = WINDOW_SIZE):
-        super().__init__(spark, folder)
-        self._windows = _SensorWindows(spark, f"{folder}/windows", window_size)
+        super().__init__(spark, folder, window_size)
         self.features = self.table("features", f"{_READING}, {_FEATURES}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -36,48 +61,28 @@ class FeatureStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.features.append(batch_id, self._windows.features(batch, batch_id))
-            self._windows.advance(batch, batch_id)
+            self._advance(batch, batch_id, partial(self.features.append, batch_id))
 
 
-class FeatureEnricher(StreamJob):
-    """Republishes a log to ``enriched`` with a ``features`` object in each reading, for the store writer to keep.
+class FeatureEnricher(_WindowJob):
+    """Republishes a log to ``enriched`` with window features in each reading, for the store writer to keep.
 
-    Messages keep their id, key and other fields. Those without a sensor and a numeric value pass unchanged.
+    They are merged into the sender's own ``features``. Messages keep their id, key and other fields, and those that
+    get no features pass unchanged.
     """
 
+    order = ("message_id",)
+
     def __init__(self, spark: SparkSession, folder: str, window_size: int = WINDOW_SIZE, enriched: Sink | None = None):
-        super().__init__(spark, folder, enriched)
-        self._windows = _SensorWindows(spark, f"{folder}/windows", window_size)
+        super().__init__(spark, folder, window_size, enriched)
         self.enriched = enriched or self.table("enriched", MESSAGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return message_values(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            readings = measured(batch)
-            self.enriched.append(batch_id, feature_messages(batch, self._windows.features(readings, batch_id)))
-            self._windows.advance(readings, batch_id)
-
-
-class _SensorWindows:
-    """Each sensor's last readings, carried from batch to batch."""
-
-    def __init__(self, spark: SparkSession, folder: str, size: int):
-        self._size = size
-        self._carried = CarriedRows(spark, folder, _READING)
+        def publish(featured: DataFrame) -> None:
+            self.enriched.append(batch_id, feature_messages(batch, featured))
 
-    def features(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's readings with their features."""
-        rows = self._with_earlier(readings, batch_id)
-        return with_window_features(rows, self._size, order=["reading_id"], clock="received_at").where("is_new")
-
-    def advance(self, readings: DataFrame, batch_id: int) -> None:
-        """Move the windows past a batch's readings."""
-        rows = self._with_earlier(readings, batch_id).select(*_COLUMNS)
-        self._carried.hand_on(batch_id, first_per_group(rows, ["sensor_id"], ["reading_id DESC"], self._size - 1))
-
-    def _with_earlier(self, readings: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self._carried.before(batch_id).selectExpr("*", "false AS is_new")
-        return readings.selectExpr("*", "true AS is_new").unionByName(earlier, allowMissingColumns=True)
+        with cached(batch):
+            self._advance(measured(batch), batch_id, publish)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
@@ -13,6 +14,8 @@ from millwatch.session import temporary_defaults
 from millwatch.sources.batches import BatchTable, Sink, UpsertTable
 from millwatch.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 _STATE = "spark.sql.streaming.stateStore"
 # Used where the session says nothing else. State on disk can outgrow the heap, counting its rows costs a read for
 # every write, and no job here acts on idle triggers.
@@ -21,6 +24,8 @@ _STREAM_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Lets a filter that is always false replace the source, so that a skipped backlog is never read.
+    "spark.sql.optimizer.pruneFiltersCanPruneStreamingSubplan": "true",
 }
 
 
@@ -30,9 +35,14 @@ class StreamJob(ABC):
     ``prepare`` holds the streaming part of the plan and ``write_batch`` the writes. After a failure Spark repeats the
     last batch under the same number, so ``write_batch`` must be safe to repeat. ``given`` are the outputs that lie
     outside the folder.
+
+    A job with an ``order`` needs its batches in that order, which ``stream_table`` and ``Sequencer`` provide. It stops
+    at a batch that goes back far enough to change a result or, with ``allow_disorder``, warns and carries on.
     """
 
     output_mode = "append"
+    order: tuple[str, ...] = ()
+    allow_disorder = False
 
     def __init__(self, spark: SparkSession, folder: str, *given: Sink | None):
         self.spark = spark
@@ -58,7 +68,7 @@ class StreamJob(ABC):
             if any(sink.next_batch_id() for sink in self._given):
                 raise ValueError(f"The new job {self.folder} would take another job's batches for its own replays.")
             if from_latest:
-                # Spark commits the backlog's offsets, while the filter lets it skip reading the data.
+                # Spark lists the backlog and commits its position; with the filter, the plan has no scan.
                 self._start(stream.where("false"), _discard, None).awaitTermination()
             positioned.make_folder()
         return self._start(stream, self.write_batch, every)
@@ -66,6 +76,18 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame, *, from_latest: bool = False) -> None:
         """Process what the source holds beyond the saved position, then return."""
         self.start(stream, from_latest=from_latest).awaitTermination()
+        self.on_stop()
+
+    def on_stop(self) -> None:
+        """Report on a run that has ended."""
+        log.debug("Stopped %s", self.folder)
+
+    def went_back(self, batch_id: int) -> None:
+        """React to a batch that is out of ``order``. Jobs call this before they publish any of its results."""
+        problem = f"Batch {batch_id} of {self.folder} goes back in {', '.join(self.order)}"
+        if not self.allow_disorder:
+            raise ValueError(f"{problem}. Feed the job in order, or allow disorder.")
+        log.warning("%s, so its results depend on how the stream was cut", problem)
 
     def table(self, name: str, schema: str) -> BatchTable:
         """An append-only output of this job."""

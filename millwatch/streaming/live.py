@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,9 @@ from millwatch.operators.readings import measured
 from millwatch.operators.series import series_with_anomalies
 from millwatch.sources.tables import REJECTS
 from millwatch.streaming.exports import SAVE_INTERVAL, Exporter
+from millwatch.streaming.hourly import HourlyTable
 from millwatch.streaming.job import StreamJob
-from millwatch.streaming.state import ArrivalTable
-from millwatch.workspace import cached
+from millwatch.workspace import cached, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ LIVE_BINS = 10
 _CELL_KEY = ("cycle_start", "sensor_type")
 _CELL = "cycle_start TIMESTAMP_NTZ, sensor_type STRING"
 _COUNTS = f"{_CELL}, readings BIGINT, anomalies BIGINT"
+_SUMS = ("sum(readings) AS readings", "sum(anomalies) AS anomalies")
 _CYCLE_TOTALS = """cycle_readings BIGINT, cycle_anomalies BIGINT, cycle_first_time TIMESTAMP_NTZ,
     cycle_last_time TIMESTAMP_NTZ"""
 
@@ -48,10 +50,12 @@ class LiveAnalyser(StreamJob):
         super().__init__(spark, folder)
         self._cycle = cycle
         partials = f"{_COUNTS}, first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ"
-        self._partials = ArrivalTable(spark, f"{folder}/partials", partials, "cycle_start")
+        totals = [*_SUMS, "min(first_time) AS first_time", "max(last_time) AS last_time"]
+        self._partials = HourlyTable(spark, f"{folder}/partials", partials, _CELL_KEY, totals)
         self.cycles = self.upsert_table("cycles", f"{_COUNTS}, {_CYCLE_TOTALS}", *_CELL_KEY)
         self.quarantine = self.table("quarantine", REJECTS)
         self.exporter = Exporter(spark, folder, cycle, save_interval)
+        self.order = self.exporter.order
 
     def series(self, since: datetime | None = None) -> DataFrame:
         """The lines of the live chart: each type's readings in time order, for the cycles from that of ``since`` on."""
@@ -64,14 +68,17 @@ class LiveAnalyser(StreamJob):
         return screen_readings(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.exporter.allow_disorder = self.allow_disorder
         with cached(batch):
             readings = as_readings(batch)
-            span = self._partials.add(batch_id, self._count(readings))
-            if span:
-                self.cycles.append(batch_id, _cycle_statistics(self._partials.within(span)))
-                self._log_newest_cycle(batch_id)
-            self.quarantine.append(batch_id, rejected(batch))
             self.exporter.write_batch(readings, batch_id)
+            set_aside = partial(self.quarantine.append, batch_id, rejected(batch))
+            side_by_side(self.spark, [partial(self._update_cycles, readings, batch_id), set_aside])
+
+    def _update_cycles(self, readings: DataFrame, batch_id: int) -> None:
+        with cached(self._count(readings)) as news:
+            self.cycles.append(batch_id, _cycle_statistics(self._partials.merge(batch_id, news, ["cycle_start"])))
+        self._log_newest_cycle(batch_id)
 
     def _log_newest_cycle(self, batch_id: int) -> None:
         if log.isEnabledFor(logging.INFO):
@@ -106,7 +113,7 @@ def _cycle_statistics(partials: DataFrame) -> DataFrame:
     return (
         partials.where("sensor_type IS NOT NULL")
         .groupBy(*_CELL_KEY)
-        .agg(*exprs("sum(readings) AS readings", "sum(anomalies) AS anomalies"))
+        .agg(*exprs(*_SUMS))
         .join(totals, "cycle_start")
     )
 
@@ -120,7 +127,8 @@ class LiveHistograms(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cycle: timedelta = MINUTE, bins: int = LIVE_BINS):
         super().__init__(spark, folder)
         self._cycle, self._bins = cycle, bins
-        self._values = ArrivalTable(spark, f"{folder}/values", f"{_CELL}, value DOUBLE, readings BIGINT", "cycle_start")
+        counts = f"{_CELL}, value DOUBLE, readings BIGINT"
+        self._values = HourlyTable(spark, f"{folder}/values", counts, [*_CELL_KEY, "value"], _SUMS[:1])
         histogram = "range_low DOUBLE, range_high DOUBLE, bins ARRAY<STRUCT<bin_index: INT, readings: BIGINT>>"
         self._histograms = self.upsert_table("histograms", f"{_CELL}, {histogram}", *_CELL_KEY)
 
@@ -133,9 +141,8 @@ class LiveHistograms(StreamJob):
         return measured(stream, "sensor_type").selectExpr(_cycle_of_arrival(self._cycle), "sensor_type", "value")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        span = self._values.add(batch_id, batch.groupBy(*batch.columns).agg(*exprs("count(*) AS readings")))
-        if span:
-            counts = self._values.within(span)
+        with cached(batch.groupBy(*batch.columns).agg(*exprs("count(*) AS readings"))) as news:
+            counts = self._values.merge(batch_id, news, _CELL_KEY)
             with cached(_value_ranges(counts)) as ranges:
                 self._histograms.append(batch_id, _binned(counts, ranges, self._bins))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions import exprs
 from millwatch.functions.clock import HOUR, floor_time, interval, seconds
+from millwatch.sources.tables import BY_ARRIVAL
 from millwatch.streaming.job import StreamJob
 from millwatch.streaming.state import CarriedRows
 from millwatch.workspace import cached
@@ -22,6 +23,8 @@ class SilenceWatch(StreamJob):
     must arrive in ``received_at`` order. The state is each sensor's last sign of life.
     """
 
+    order = BY_ARRIVAL
+
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = 6 * HOUR):
         super().__init__(spark, folder)
         self._max_gap = max_gap
@@ -32,9 +35,12 @@ class SilenceWatch(StreamJob):
         return stream.select("sensor_id", "received_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        last_signs = self._last_signs.before(batch_id)
+        if batch_id and self._contradicts(batch, last_signs):
+            self.went_back(batch_id)
         # No silence fits inside a slot as long as the gap, so a slot's first and last arrival stand for all of them.
         slots = (
-            batch.unionByName(self._last_signs.before(batch_id))
+            batch.unionByName(last_signs)
             .groupBy(*exprs("sensor_id", f"{floor_time('received_at', self._max_gap)} AS slot"))
             .agg(*exprs("min(received_at) AS first_sign", "max(received_at) AS last_sign"))
         )
@@ -53,3 +59,15 @@ class SilenceWatch(StreamJob):
             )
             self.silences.append(batch_id, silences)
             self._last_signs.hand_on(batch_id, slots.groupBy("sensor_id").agg(*exprs("max(last_sign) AS received_at")))
+
+    def _contradicts(self, batch: DataFrame, last_signs: DataFrame) -> bool:
+        """Whether an arrival lies before its sensor's last sign, or so soon after it that it voids a silence."""
+        limit = f"received_at + {interval(self._max_gap)}"
+        return not (
+            batch.groupBy("sensor_id")
+            .agg(*exprs("min(received_at) AS first_sign"))
+            .join(last_signs, "sensor_id")
+            .withColumn("clock", last_signs.selectExpr("max(received_at)").scalar())
+            .where(f"first_sign < received_at OR first_sign <= {limit} AND clock > {limit}")
+            .isEmpty()
+        )

@@ -2,20 +2,16 @@
 
 Spark's per-key state functions hand all of a key's rows in a batch to one task, which a hot sensor or a long backlog
 would overwhelm. The jobs here keep state either in streaming aggregations, which combine before the shuffle, or in
-the tables of this module, which each batch joins in with distributed operators.
+the tables of this module and of ``hourly``, which each batch joins in with distributed operators.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millwatch.functions.clock import timestamp
 from millwatch.sources.batches import BatchTable
 from millwatch.sources.files import Location
+from millwatch.streaming.hourly import HourlyTable
 
 
 class CarriedRows:
@@ -44,56 +40,17 @@ class CarriedRows:
             Location(self._versions.spark, self._versions.batch_folder(self._written.pop(0))).remove()
 
 
-class Span(NamedTuple):
-    """The times from ``first`` to ``last``, both included."""
-
-    first: datetime
-    last: datetime
-
-    def overlaps(self, other: Span) -> bool:
-        return self.first <= other.last and other.first <= self.last
-
-
-class ArrivalTable:
-    """An append-only table with a column ``time`` that follows the time of arrival.
-
-    It knows the span of that column in each batch, so that a new batch rereads only the few batches it overlaps,
-    however long the stream has run.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, time: str):
-        self._table = BatchTable(spark, folder, schema)
-        self._time = time
-        self._spans: dict[int, Span] | None = None
-
-    def add(self, batch_id: int, rows: DataFrame) -> Span | None:
-        """Store a batch's rows and return their span, or None if there are none."""
-        self._table.append(batch_id, rows)
-        unindexed = self._table.history(None if self._spans is None else [batch_id])
-        found = unindexed.groupBy("batch_id").agg(F.min(self._time), F.max(self._time)).collect()
-        self._spans = self._spans or {}
-        self._spans.update((number, Span(first, last)) for number, first, last in found)
-        return self._spans.get(batch_id)
-
-    def within(self, span: Span, other_than: int | None = None) -> DataFrame:
-        """The rows in ``span`` of all batches so far, except those of the batch ``other_than``."""
-        overlapping = [number for number, own in self._spans.items() if own.overlaps(span) and number != other_than]
-        rows = self._table.history(overlapping)
-        return rows.where(f"{self._time} BETWEEN {timestamp(span.first)} AND {timestamp(span.last)}")
-
-
 class SeenMessages:
     """Recognises the redeliveries of a log, however late they come, without holding anything in memory.
 
-    A redelivery repeats its ``received_at``, so it can only have been in an earlier batch that spans that time.
+    A redelivery repeats its ``received_at``, so it is looked for in that hour only.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ids = ArrivalTable(spark, folder, "message_id BIGINT, received_at TIMESTAMP_NTZ", "received_at")
+        schema = "received_at TIMESTAMP_NTZ, message_id BIGINT"
+        self._ids = HourlyTable(spark, folder, schema, ["received_at", "message_id"])
 
     def admit(self, batch_id: int, messages: DataFrame) -> DataFrame:
-        """Record a batch's distinct ``messages``, and return those that no earlier batch had."""
-        span = self._ids.add(batch_id, messages)
-        if span is None:
-            return messages
-        return messages.join(self._ids.within(span, other_than=batch_id), "message_id", "anti")
+        """Record a batch's distinct, cached ``messages``, and return those that no earlier batch had."""
+        hours = self._ids.add(batch_id, messages)
+        return messages.join(self._ids.read(batch_id - 1, hours), "message_id", "anti")

@@ -5,17 +5,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions import exprs
-from millwatch.functions.clock import from_instant
+from millwatch.functions.clock import timestamp, utc_now
 from millwatch.operators.messages import accepted, rejected
-from millwatch.operators.points import ERROR_LIMIT, screen_writes, written_fields
+from millwatch.operators.points import ERROR_LIMIT, screen_writes, write_journal, written_fields
+from millwatch.sources.batches import BatchNotes
 from millwatch.sources.store import PointStore
-from millwatch.sources.tables import REJECTS
+from millwatch.sources.tables import JOURNAL, REJECTS
 from millwatch.streaming.job import StreamJob
-from millwatch.workspace import cached
+from millwatch.workspace import cached, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -36,57 +38,59 @@ class WriterTotals:
         sums = (f"coalesce(sum({name}), 0)" for name in ("written_points", "errors", "anomalies"))
         return cls(*counters.selectExpr(*sums, "max(last_write)").first())
 
-    def followed_by(self, later: WriterTotals) -> WriterTotals:
-        return WriterTotals(
-            self.written_points + later.written_points,
-            self.errors + later.errors,
-            self.anomalies + later.anomalies,
-            later.last_write or self.last_write,
-        )
-
 
 class StoreWriter(StreamJob):
-    """Writes accepted messages to ``store`` and the others to ``quarantine``, and counts both in ``counters``."""
+    """Writes accepted messages to ``store`` and the others to ``quarantine``, and counts both in ``counters``.
+
+    ``journal`` has each error, each stored anomaly and every twentieth point, with the counts up to that message.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, store: PointStore):
         super().__init__(spark, folder, store)
         self.store = store
         self.quarantine = self.table("quarantine", REJECTS)
         self.counters = self.table("counters", _COUNTERS)
-        self._reported: dict[int, WriterTotals] = {}
+        self.journal = self.table("journal", JOURNAL)
+        self._progress = BatchNotes(spark, f"{folder}/progress")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return screen_writes(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        before, now = self._progress.get(batch_id - 1), utc_now()
+        written, errors = before.get("written_points", 0), before.get("errors", 0)
         with cached(batch):
-            self.store.append(batch_id, written_fields(accepted(batch)))
-            self.quarantine.append(batch_id, rejected(batch))
-            self.counters.append(batch_id, _count(batch))
-        self._report(batch_id)
+            self.store.append(batch_id, written_fields(accepted(batch), now))
+            outputs = (
+                (self.quarantine, rejected(batch)),
+                (self.counters, _count(batch, now)),
+                (self.journal, write_journal(batch, written, errors)),
+            )
+            side_by_side(self.spark, [partial(table.append, batch_id, rows) for table, rows in outputs])
+        own = WriterTotals.of(self.counters.history([batch_id]))
+        written, errors = written + own.written_points, errors + own.errors
+        self._progress.put(batch_id, {"written_points": written, "errors": errors})
+        log.info("Written %d points, %d errors", written, errors)
+        if own.anomalies:
+            log.warning("Stored %d anomalous points: see %s", own.anomalies, self.journal.batch_folder(batch_id))
+        if own.errors and errors > ERROR_LIMIT:
+            log.warning("%d errors, more than %d: see %s", errors, ERROR_LIMIT, self.quarantine.folder)
 
     def totals(self) -> WriterTotals:
         """The counters over all batches so far, those of earlier runs included."""
         return WriterTotals.of(self.counters.read())
 
-    def _report(self, batch_id: int) -> None:
-        own = WriterTotals.of(self.counters.history([batch_id]))
-        previous = self._reported.get(batch_id - 1)
-        totals = previous.followed_by(own) if previous else self.totals() if batch_id else own
-        self._reported = {batch_id: totals}
-        log.info("Written %d points, %d errors, last write %s", totals.written_points, totals.errors, totals.last_write)
-        if own.anomalies:
-            log.warning("Stored %d anomalous points in batch %d", own.anomalies, batch_id)
-        if own.errors and totals.errors > ERROR_LIMIT:
-            log.warning("%d errors, more than %d: see %s", totals.errors, ERROR_LIMIT, self.quarantine.folder)
+    def on_stop(self) -> None:
+        totals = self._progress.latest()
+        log.info("Stopped after %d points and %d errors", totals.get("written_points", 0), totals.get("errors", 0))
 
 
-def _count(screened: DataFrame) -> DataFrame:
+def _count(screened: DataFrame, now: datetime) -> DataFrame:
     return screened.groupBy("sensor_type").agg(
         *exprs(
             "count_if(reason IS NULL) AS written_points",
             "count(reason) AS errors",
             "count_if(reason IS NULL AND potential_anomaly) AS anomalies",
-            f"max({from_instant('current_timestamp()')}) FILTER (WHERE reason IS NULL) AS last_write",
+            f"max({timestamp(now)}) FILTER (WHERE reason IS NULL) AS last_write",
         )
     )

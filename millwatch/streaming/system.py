@@ -53,6 +53,7 @@ class MonitoringSystem:
         finally:
             for query in queries:
                 query.stop()
+            self.writer.on_stop()
 
     def catch_up(self, raw: DataFrame, *, from_latest: bool = False) -> None:
         """Pass what the source holds now through all stages, then return."""

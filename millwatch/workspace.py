@@ -17,6 +17,7 @@ from millwatch.session import temporary_defaults
 from millwatch.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+TINY_BYTES = 2 * 1024 * 1024
 
 # Without this a cached shuffle keeps all its partitions, and a small batch is written as thousands of files.
 _CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -97,6 +98,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, which for a stored table is that of its files. No job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
+    """A stored table of a megabyte or two as one partition, on which Spark groups and sorts without any shuffle."""
+    return table.coalesce(1) if estimated_bytes(table) <= TINY_BYTES else table
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

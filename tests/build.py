@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.models import per_type
 from millwatch.operators import clipping, lookup, ordered, pairs
+from millwatch.sources.batches import BatchTable
 from millwatch.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1, 12)
@@ -116,6 +117,21 @@ def fields(spark: SparkSession, *rows: dict) -> DataFrame:
     return table(spark, "point_fields", [{"write_id": index + 1, **usual, **row} for index, row in enumerate(rows)])
 
 
+class Feed:
+    """A source that the test fills piece by piece."""
+
+    def __init__(self, spark, folder: str, name: str):
+        self._spark, self._table = spark, name
+        self._log = BatchTable(spark, f"{folder}/feed", SCHEMAS[name])
+
+    def send(self, rows: list[dict]):
+        self._log.append(len(self._log.batch_ids()), table(self._spark, self._table, rows).coalesce(2))
+        return self.stream()
+
+    def stream(self):
+        return self._log.follow()
+
+
 @contextmanager
 def tiny_limits() -> Iterator[None]:
     """Lower every size limit, so that a few hundred rows take the paths meant for very large inputs."""
@@ -126,4 +142,5 @@ def tiny_limits() -> Iterator[None]:
         patch.setattr(clipping, "TASK_VALUES", 200)
         patch.setattr(per_type, "SHARD_ROWS", 300)
         patch.setattr("millwatch.sources.tables.BATCH_BYTES_PER_CORE", 1)
+        patch.setattr("millwatch.workspace.TINY_BYTES", -1)
         yield

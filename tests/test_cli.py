@@ -11,7 +11,8 @@ import pytest
 
 from millwatch.cli import main
 from millwatch.models.catalog import MODELS
-from millwatch.plans import detection_sql
+from millwatch.plans import detection_sql, feed_sql
+from millwatch.streaming.silence import SilenceWatch
 from millwatch.streaming.system import MonitoringSystem
 from tests.compare import assert_matches_sql
 
@@ -38,6 +39,14 @@ def test_separate_commands_chain_through_their_folders(run, count):
     run("report --store {out}/compacted --output {out} --now 2025-03-11T12:00:00Z --hours 240")
     assert count("notifier/notices") + count("notifier/quarantine") == count("alerts") > 0
     assert 0 < count("compacted") < count("store") and count("range_report") > 0
+    assert all(count(name) for name in ("report/hourly_averages", "charts/histograms", "anomalies/by_location"))
+
+
+def test_the_batch_size_changes_no_answer_on_unordered_files(run, spark, folder, awkward_dir):
+    run(f"silences --source {awkward_dir}/readings.parquet --output {{out}} --batch-mb 0.000001")
+    silences = SilenceWatch(spark, folder).silences
+    assert len(silences.batch_ids()) > 2
+    assert_matches_sql(silences.read(), feed_sql.SENSOR_SILENCE_STREAM, awkward_dir)
 
 
 def test_a_running_system_stops_cleanly_on_a_signal(run, spark, folder, thresholds, small_capture_dir):
@@ -57,7 +66,7 @@ def test_a_running_system_stops_cleanly_on_a_signal(run, spark, folder, threshol
 
 
 def test_the_live_analyser_reports_and_exports_at_its_stop(run, folder, caplog):
-    run("live --source {data}/raw_messages.parquet --output {out} --cycle 432000 --save-interval 2")
+    run("live --source {data}/raw_messages.parquet --output {out} --cycle 432000 --save-interval 2 --final")
     assert {path.name for path in Path(folder, "exports").iterdir()} == {"cycle_2", "final_0"}
     assert re.search(r"Cycle 2025-03-\d\d 00:00:00: \d+ readings, \d+ anomalies, stamped \d", caplog.text)
 

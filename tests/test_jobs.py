@@ -12,12 +12,13 @@ import pytest
 from millwatch.jobs import backfill, maintenance, report, retention
 from millwatch.jobs.export import export_clean_csv, export_points
 from millwatch.jobs.rollup import DashboardRollup
-from millwatch.operators.points import TAGS
+from millwatch.operators.points import TAGS, current_fields, stored_readings
 from millwatch.plans import storage, storage_sql
 from millwatch.sources.csv_files import read_csv
 from millwatch.sources.store import PointStore, TimeRange
-from millwatch.sources.tables import read_table
-from tests.build import at, fields, message_rows, messages, payload, readings, table, values
+from millwatch.sources.tables import read_table, stream_table
+from millwatch.streaming.store_writer import StoreWriter
+from tests.build import at, data_folder, fields, message_rows, messages, payload, readings, table, values
 from tests.compare import assert_rows, database
 
 
@@ -86,11 +87,11 @@ def parse_line(line: str) -> tuple:
 
 @pytest.mark.parametrize("source", ["small_capture_dir", "awkward_dir", "empty_dir"])
 def test_the_store_survives_line_protocol(spark, request, source):
-    data_dir, tags = request.getfixturevalue(source), ", ".join(f"nullif({tag}, '')" for tag in TAGS)
+    data_dir, tags = request.getfixturevalue(source), ", ".join(TAGS)
     expected = database(data_dir).sql(
         f"""SELECT measurement, {tags}, event_time, field_name,
                    IF(field_name IN ('is_anomaly', 'potential_anomaly'), (field_value = 1)::DOUBLE, field_value)
-            FROM ({storage_sql.COMPACT_STORE}) WHERE isfinite(field_value)"""
+            FROM ({storage_sql.COMPACT_STORE}) WHERE isfinite(field_value) AND NOT list_contains([{tags}], '')"""
     )
     lines = storage.export_line_protocol(spark, data_dir).collect()
     assert_rows([parse_line(line) for (line,) in lines], expected.fetchall())
@@ -98,10 +99,11 @@ def test_the_store_survives_line_protocol(spark, request, source):
 
 def test_what_line_protocol_cannot_express_is_set_aside(spark, folder):
     flag = {"field_name": "is_anomaly", "field_value": 1.0, "location": "yard, a=b", "machine_id": None}
-    stored = fields(spark, flag, {"field_value": math.nan}, {"field_name": ""}, {"event_time": datetime(9000, 1, 1)})
+    odd = ({"field_value": math.nan}, {"field_name": ""}, {"event_time": datetime(9000, 1, 1)}, {"machine_id": ""})
+    stored = fields(spark, flag, *odd)
     series = r"sensor_measurement,location=yard\,\ a\=b,sensor_id=a,sensor_type=temperature"
     assert_rows(export_points(stored, folder), [(f"{series} is_anomaly=true 1740830400000000000",)])
-    assert spark.read.parquet(f"{folder}/unwritable").count() == 3
+    assert spark.read.parquet(f"{folder}/unwritable").count() == 4
 
 
 def test_the_report_puts_its_findings_in_words(spark, folder):
@@ -119,6 +121,11 @@ def test_the_report_puts_its_findings_in_words(spark, folder):
     ]
 
 
+def test_the_hourly_averages_cover_every_type(spark, folder):
+    report.analyse_range(fields(spark, {"sensor_type": "flow"}), folder, now=at(1))
+    assert_rows(spark.read.parquet(f"{folder}/report/hourly_averages"), [("flow", 12, 20.0)])
+
+
 def test_the_report_writes_all_its_tables(spark, folder, small_capture_dir):
     report.analyse_log(read_table(spark, small_capture_dir, "raw_messages"), folder)
     expected = {
@@ -185,6 +192,24 @@ def test_a_replay_beats_the_store_and_keeps_what_it_does_not_write(spark, stores
     assert_rows(content(stores[1]), content(stores[0]))
 
 
+def test_a_streamed_correction_beats_a_snapshot_with_greater_ids_and_reaches_the_rollup(spark, stores, tmp_path):
+    maintenance.compact(fields(spark, {"write_id": 1000}, {"event_time": at(hours=5)}), stores[0])
+    rollup, rebuilt = (DashboardRollup(spark, str(tmp_path / name)) for name in ("rollup", "rebuilt"))
+    rollup.catch_up(stores[0])
+    log = message_rows(payload(value=99), payload(timestamp=at(days=-3).isoformat()))
+    stream = stream_table(spark, data_folder(tmp_path, processed_messages=log), "processed_messages")
+    StoreWriter(spark, str(tmp_path / "writer"), stores[0]).catch_up(stream)
+
+    maintenance.compact(stores[0].read(), stores[1])
+    for store in stores:
+        assert_rows(stored_readings(store.read()).select("value"), [(99.0,), (20.0,), (20.5,)])
+    assert current_fields(stores[0].read()).where("versions = 2").first().write_id == 1
+    for figures in (rollup, rollup, rebuilt):
+        figures.catch_up(stores[0])
+    assert_rows(rollup.read(), rebuilt.read())
+    assert_rows(rollup.read().where("tier = 'day'").select("max_value"), [(99.0,), (20.5,)])
+
+
 def test_backfilled_features_are_stable(spark, stores):
     stale = {"event_time": at(2), "field_name": "feature_mean", "field_value": -1.0, "write_id": 99}
     stored = fields(spark, *({"event_time": at(step), "field_value": float(step)} for step in range(3)), stale)
@@ -255,3 +280,13 @@ def test_a_second_sweep_removes_nothing(spark, folder):
     assert {row.expired_rows for row in again.collect()} == {0}
     with pytest.raises(ValueError, match="own input"):
         retention.sweep({"raw_messages": kept}, f"{folder}/once", at())
+
+
+def test_a_later_sweep_rewrites_only_the_days_that_change(spark, folder):
+    rows = [{**row, "received_at": at(days=-day)} for day, row in enumerate(message_rows(*[payload()] * 7))]
+    files = []
+    for now in (at(), at(days=2)):
+        retention.sweep({"raw_messages": table(spark, "raw_messages", rows)}, folder, now)
+        files.append(set(read_table(spark, folder, "raw_messages").inputFiles()))
+    assert files[1] < files[0]
+    assert_rows(read_table(spark, folder, "raw_messages"), [row.values() for row in rows[:6]])

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 from millwatch.jobs.maintenance import compact
 from millwatch.operators import detection, lookup, messages, points
 from millwatch.operators.features import sliding_features
-from millwatch.plans import CAPTURE_END, alerting, analysis, feed, storage
+from millwatch.plans import CAPTURE_END, alerting, analysis, charts, feed, storage
 from millwatch.sources.store import PointStore, TimeRange
 from millwatch.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def shuffles(plan: str) -> int:
 def test_an_aggregation_reads_only_its_columns_and_pushes_its_filter(spark, capture_dir):
     plan = plan_of(analysis.anomalies_by_location(spark, capture_dir))
     assert "ReadSchema: struct<location:string,is_anomaly:boolean>" in plan and "EqualTo(is_anomaly,true)" in plan
-    assert "partial_count" in plan and shuffles(plan) == 1
+    assert "partial_sum" in plan and shuffles(plan) == 1
 
 
 def test_detection_shuffles_nothing(spark, capture_dir, thresholds):
@@ -73,3 +73,7 @@ def test_a_time_range_reaches_the_scan_and_prunes_days(spark, capture_dir, folde
     compact(read_table(spark, capture_dir, "point_fields"), store)
     last_hour = TimeRange.last(now=CAPTURE_END).select(store.read())
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-03-11", plan_of(last_hour))
+
+
+def test_the_correlation_of_types_stays_in_the_jvm(spark, small_capture_dir):
+    assert not re.search("Python|Pandas|Arrow", plan_of(charts.type_correlation(spark, small_capture_dir)))

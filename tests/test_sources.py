@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from millwatch import workspace
 from millwatch.sources.batches import BatchTable, UpsertTable
-from millwatch.sources.kafka import messages_to_records, records_to_messages
+from millwatch.sources.kafka import KafkaTopic, messages_to_records, records_to_messages
 from millwatch.sources.tables import default_thresholds, read_table, write_table
 from tests.build import at
 from tests.compare import assert_rows
@@ -77,6 +77,28 @@ def test_kafka_records_become_messages_and_back(spark):
     assert_rows(messages_to_records(messages), records.select("key", "value"))
 
 
+def test_a_topic_passes_its_start_and_options_to_the_connector():
+    session, messages = Mock(), Mock()
+    topic = KafkaTopic(session, "broker.invalid:9092", "raw", {"maxOffsetsPerTrigger": "9"})
+    connection = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "maxOffsetsPerTrigger": "9"}
+    for from_latest, start in ((False, "earliest"), (True, "latest")):
+        topic.follow(from_latest)
+        session.readStream.load.assert_called_with(**connection, subscribe="raw", startingOffsets=start)
+    topic.read(since=at())
+    assert session.read.load.call_args.kwargs["startingTimestamp"] == "1740830400000"
+    topic.append(0, messages)
+    messages.selectExpr().write.save.assert_called_once_with(**connection, topic="raw", mode="append")
+
+
+def test_scratch_tables_are_removed_with_their_block_and_change_no_setting(spark):
+    settings = spark.conf.getAll
+    with workspace.scratch(spark) as store:
+        passing = store(spark.range(3))
+        lasting, files = workspace.stored(passing), passing.inputFiles()
+    assert lasting.count() == 3 and not any(Path(name.removeprefix("file://")).exists() for name in files)
+    assert spark.conf.getAll == settings
+
+
 def test_the_built_in_limits_are_those_of_the_capture(spark, capture_dir):
     assert_rows(default_thresholds(spark), read_table(spark, capture_dir, "thresholds"))
 

@@ -19,15 +19,15 @@ from millwatch.operators import points, sketches
 from millwatch.operators.detection import published_verdicts
 from millwatch.operators.messages import accepted
 from millwatch.plans import HISTORY_END, alerting_sql, detection_sql, feed_sql, learning_sql, live_sql, storage_sql
-from millwatch.sources.batches import BatchTable
 from millwatch.sources.store import PointStore
-from millwatch.sources.tables import SCHEMAS, read_table
-from millwatch.streaming.alerts import AlertCounter, AlertThrottle, Notifier
+from millwatch.sources.tables import read_table
+from millwatch.streaming.alerts import AlertCounter, AlertThrottle, IncidentTracker, Notifier
 from millwatch.streaming.dashboards import DailySketches, MinuteStats, SensorStates
 from millwatch.streaming.dedup import Deduplicator
 from millwatch.streaming.detector import Detector
 from millwatch.streaming.exports import Exporter
 from millwatch.streaming.features import FeatureEnricher, FeatureStream
+from millwatch.streaming.hourly import hour_of
 from millwatch.streaming.live import LiveAnalyser, LiveHistograms
 from millwatch.streaming.scoring import BaselineScorer
 from millwatch.streaming.silence import SilenceWatch
@@ -35,7 +35,7 @@ from millwatch.streaming.state import CarriedRows, SeenMessages
 from millwatch.streaming.store_writer import StoreWriter
 from millwatch.streaming.system import MonitoringSystem
 from tests import awkward, build
-from tests.build import at, message_rows, payload, reading_rows
+from tests.build import Feed, at, message_rows, payload, reading_rows
 from tests.compare import assert_matches_sql, assert_rows, database
 
 TABLES = awkward.tables()
@@ -43,21 +43,6 @@ BY_ARRIVAL = ("received_at", "reading_id")
 OFTEN = timedelta(milliseconds=100)
 
 
-class Feed:
-    """A source that the test fills piece by piece."""
-
-    def __init__(self, spark, folder: str, table: str):
-        self._spark, self._table = spark, table
-        self._log = BatchTable(spark, f"{folder}/feed", SCHEMAS[table])
-
-    def send(self, rows: list[dict]):
-        self._log.append(len(self._log.batch_ids()), build.table(self._spark, self._table, rows).coalesce(2))
-        return self.stream()
-
-    def stream(self):
-        return self._log.follow()
-
-
 def thirds(rows: list[dict]) -> list[list[dict]]:
     size = len(rows) // 3 + 1
     return [rows[start : start + size] for start in range(0, len(rows), size)]
@@ -122,6 +107,22 @@ CASES = {
     "alert_counter": Case(
         "alert_messages", AlertCounter, lambda job: job.counts.read(), alerting_sql.ALERT_COUNTS_STREAM
     ),
+    "incidents": Case(
+        "alert_messages", IncidentTracker, IncidentTracker.incidents, alerting_sql.ALERT_INCIDENTS_STREAM
+    ),
+    "detector_journal": Case(
+        "raw_messages",
+        lambda spark, folder: Detector(spark, folder, limits(spark)),
+        lambda job: job.journal.read(),
+        f"FROM ({detection_sql.OPERATIONS_JOURNAL_STREAM}) WHERE entry_kind = 'detected'",
+    ),
+    "writer_journal": Case(
+        "processed_messages",
+        lambda spark, folder: StoreWriter(spark, folder, PointStore(spark, f"{folder}/store")),
+        lambda job: job.journal.read(),
+        f"FROM ({detection_sql.OPERATIONS_JOURNAL_STREAM}) WHERE entry_kind != 'detected'",
+        ("message_id",),
+    ),
     "throttle": Case(
         "alert_messages",
         AlertThrottle,
@@ -313,7 +314,8 @@ def test_the_writer_warns_once_it_has_over_ten_errors(spark, folder, caplog):
 def state_rows(job, stream) -> int:
     query = job.start(stream)
     query.awaitTermination()
-    return query.lastProgress.stateOperators[0].numRowsTotal
+    hours = range(hour_of(at(days=-1)), hour_of(at(days=31)))
+    return job.instants.read(query.lastProgress.batchId, hours).distinct().count()
 
 
 def test_the_deduplicator_forgets_old_instants_but_not_those_of_a_clock_far_ahead(spark, folder):
@@ -327,14 +329,15 @@ def test_the_deduplicator_forgets_old_instants_but_not_those_of_a_clock_far_ahea
     remembered = [
         state_rows(job, feed.send(rows[start:end])) for start, end in ((0, 2), (2, 3), (3, 6), (6, 7), (7, 8))
     ]
-    assert remembered == [2, 3, 5, 2, 2]
+    assert remembered == [2, 3, 2, 2, 2]
     assert_rows(job.passed.read().select("reading_id"), [(1,), (2,), (3,), (5,), (6,)])
     assert_rows(job.too_late.read().select("reading_id"), [(7,)])
-    assert_rows(job.resends.read(), [(1, 1), (2, 1)])
+    assert_rows(job.resends.read(), [(at(), "a", 1), (at(days=30), "a", 1)])
 
 
 def test_the_deduplicator_accounts_for_every_reading_even_out_of_order(spark, folder):
     job, feed = Deduplicator(spark, folder), Feed(spark, folder, "readings")
+    job.allow_disorder = True
     for rows in thirds(TABLES["readings"]):
         job.catch_up(feed.send(rows))
     passed, too_late = job.passed.read(), job.too_late.read()
@@ -356,7 +359,7 @@ def test_the_notifier_holds_no_state_and_loses_no_alert_however_late(spark, fold
             query.awaitTermination()
             assert not query.lastProgress.stateOperators
     assert_rows(job.notices.read().select("message_id"), [(1,), (2,), (3,), (4,)])
-    assert [text.splitlines()[0] for text in caplog.messages] == ["Alert 2", "Alert 3", "Alert 4", "Alert 1"]
+    assert caplog.messages == [f"{n} new notices in {folder}/notices/batch_id={at}" for at, n in enumerate((2, 1, 1))]
 
 
 def test_a_redelivery_is_looked_for_only_in_the_batches_of_its_time(spark, folder):
@@ -375,17 +378,35 @@ def test_carried_state_removes_only_its_own_old_versions(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == [f"batch_id={number}" for number in (0, 1, 4, 5)]
 
 
-def test_the_enricher_changes_nothing_but_the_features(spark, folder):
-    sent = [payload(value=1, diag={"a": None}), "link down", payload(value="2"), payload(value=2, features=7)]
+def test_the_enricher_adds_to_the_features_and_changes_nothing_else(spark, folder):
+    own = {"Peak Hz": 7.5, "mean": "old", "moving_avg_5": 1, "note": None}
+    sent = [payload(value=1, features=own), "link down", payload(value="2"), payload(value=9, features=7)]
+    last = payload(value=3, features=own, diag={"a": None})
     job = FeatureEnricher(spark, folder)
-    job.catch_up(Feed(spark, folder, "processed_messages").send(message_rows(*sent, payload(value=3))))
-    first, broken, textual, second, third = job.enriched.read().orderBy("message_id").collect()
-    assert [broken.payload, textual.payload] == sent[1:3]
-    for row, text in ((first, sent[0]), (second, sent[3])):
-        published = json.loads(row.payload)
-        assert published == {**json.loads(text), "features": dict.fromkeys(published["features"])}
-    features = json.loads(third.payload)["features"]
-    assert (third.message_key, features["count"], features["mean"], features["rate_of_change"]) == ("key", 3, 2.0, 0.5)
+    job.catch_up(Feed(spark, folder, "processed_messages").send(message_rows(*sent, last)))
+    *unchanged, third = job.enriched.read().orderBy("message_id").collect()
+    assert [row.payload for row in unchanged] == sent and third.message_key == "key"
+    computed = {"count": 3, "mean": 2, "min": 1, "max": 3, "range": 2, "std": 1, "variance": 1, "rate_of_change": 0.5}
+    assert json.loads(third.payload) == {**json.loads(last), "features": {**own, **computed, "window_complete": False}}
+
+
+def test_enriching_loses_no_field_and_changes_no_reject(spark, folder):
+    job, log = FeatureEnricher(spark, folder), TABLES["processed_messages"]
+    job.catch_up(Feed(spark, folder, "processed_messages").send(log))
+    before, after = map(points.screen_writes, (build.table(spark, "processed_messages", log), job.enriched.read()))
+    assert_rows(after.select("message_id", "reason"), before.select("message_id", "reason"))
+    old, new = (points.flatten_features(accepted(each)).drop("field_value") for each in (before, after))
+    assert not old.isEmpty() and old.exceptAll(new).isEmpty()
+
+
+def test_a_late_alert_joins_two_long_incidents(spark, folder):
+    sent = message_rows(*(payload(sensor_id=name) for name in "ab" * 50))
+    log = [{**row, "received_at": at(minutes=5 * step)} for step, row in enumerate(sent)]
+    job, feed = IncidentTracker(spark, folder), Feed(spark, folder, "alert_messages")
+    job.catch_up(feed.send(log[:51] + log[52:]))
+    assert_rows(job.incidents().select("first_sensor_id", "alerts"), [("a", 51), ("a", 48)])
+    job.catch_up(feed.send(log[51:53]))
+    assert_rows(job.incidents(), [(1, "unknown", "a", at(), at(minutes=495), 100, 0, 2)])
 
 
 def test_the_outbox_gets_each_sent_alert_once(spark, folder):
@@ -400,6 +421,7 @@ def test_the_outbox_gets_each_sent_alert_once(spark, folder):
 
 def test_an_overtaken_alert_is_covered_by_the_one_already_sent(spark, folder):
     log, job, feed = daily_alerts(3), AlertThrottle(spark, folder), Feed(spark, folder, "alert_messages")
+    job.allow_disorder = True
     for rows in (log[1:2], log):
         job.catch_up(feed.send(rows))
     decisions = job.decisions.read().select("message_id", "is_sent", "covered_by")
@@ -451,13 +473,15 @@ def test_exports_are_made_when_their_cycle_ends_and_never_again(spark, folder, t
     def run(sent):
         job = Exporter(spark, folder, MINUTE, save_interval=2)
         job.catch_up(feed.send(sent))
-        return job, sorted(tmp_path.glob("out/exports/*/*.csv"))
+        return job, sorted(tmp_path.glob("out/exports/cycle_*/*.csv"))
 
-    assert run(rows[:2])[1] == []
+    paused, files = run(rows[:2])
+    paused.finish(for_good=False)
+    assert files == []
     _, files = run(rows[2:4])
     job, later_files = run(rows[4:])
     assert later_files == files and {file.parent.name for file in files} == {"cycle_2"}
     assert job.finish() == job.finish()
     ledger = job.ledger().select("export_kind", "cycle_number", "records")
-    assert_rows(ledger, [("cycle", 2, 3), ("cycle", 6, 5), ("final", 6, 5)])
+    assert_rows(ledger, [("final", 2, 2), ("cycle", 2, 3), ("cycle", 6, 5), ("final", 6, 5)])
     assert [job.read_export(name).count() for name in ("cycle_2", "cycle_6", job.finish())] == [3, 5, 5]
