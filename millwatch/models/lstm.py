@@ -31,8 +31,8 @@ _HIDDEN = 6
 _SHAPES = ((4 * _HIDDEN, 1 + _HIDDEN + 1), (4 * _HIDDEN, 2 * _HIDDEN + 1), (_HIDDEN + 1,))
 _ENDS = np.cumsum([np.prod(shape) for shape in _SHAPES])
 WEIGHT_COUNT = int(_ENDS[-1])
-_BATCH_WINDOWS = 256
-_EPOCH_STEPS = 80
+_LEAST_BATCH = 64
+_EPOCH_STEPS = 40
 _PROBE_WINDOWS = 2048
 _LEARNING_RATE = 0.01
 _MODEL = "sensor_type STRING, group_rows BIGINT, centre FLOAT, spread FLOAT, weights ARRAY<DOUBLE>"
@@ -133,7 +133,7 @@ def _scale(model: dict, windows: np.ndarray) -> np.ndarray:
 
 def _descend(weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """An epoch of Adam: for a shard of any size the same number of steps, which cycle through all its ``windows``."""
-    order = np.arange(max(_EPOCH_STEPS * _BATCH_WINDOWS, len(windows))) % len(windows)
+    order = np.arange(max(_EPOCH_STEPS * _LEAST_BATCH, len(windows))) % len(windows)
     mean = square = 0.0
     for step, batch in enumerate(np.array_split(order, _EPOCH_STEPS), start=1):
         gradient = reconstruct(weights, windows[batch])[1]()

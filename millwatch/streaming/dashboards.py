@@ -7,7 +7,6 @@ The state has one entry per row of the table, and each batch writes only the row
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millwatch.functions import exprs
 from millwatch.functions.clock import MINUTE, floor_time
@@ -62,7 +61,8 @@ class MinuteStats(Dashboard):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         typed = as_cells(stream.where("sensor_type IS NOT NULL"))
-        return typed.withColumn("minute_start", F.expr(floor_time("first_time", MINUTE)))
+        minute = f"{floor_time('first_time', MINUTE)} AS minute_start"
+        return typed.selectExpr("*", minute, "IF(is_anomaly, 1L, 0L) AS anomalies")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._totals.fold(batch)) as news:
