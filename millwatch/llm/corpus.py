@@ -16,6 +16,12 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest"))
 
 
+def explode_documents(docs: DataFrame, parts: Column, number: str, part: str) -> DataFrame:
+    """Each element of the array ``parts`` with its ``document`` key, which is computed once and not for every part."""
+    keyed = docs.select(document_key().alias("document"), "text")
+    return keyed.select("document", F.posexplode(parts).alias(number, part))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; null for a null id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

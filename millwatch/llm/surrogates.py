@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions import exprs, free_name, let
 from millwatch.llm import entities
-from millwatch.llm.corpus import document_key
+from millwatch.llm.corpus import document_key, explode_documents
 from millwatch.operators.lookup import broadcast_if_small, salted_lookup
 from millwatch.workspace import Store, scratch, stored
 
@@ -99,9 +99,8 @@ def assign_surrogates(known: DataFrame, key: str, store: Store) -> DataFrame:
 
 def _mentions(docs: DataFrame, pattern: Column) -> DataFrame:
     """Each match in each ``document``, by ``number``: ``kind``, ``lead``, ``written`` form and canonical ``value``."""
-    matches = F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("number", "match")
     return (
-        docs.select(document_key().alias("document"), matches)
+        explode_documents(docs, F.regexp_extract_all("text", pattern, 0), "number", "match")
         .select("document", "number", F.inline(F.array(entities.parse_mention(F.col("match")))))
         .withColumn("value", entities.canonical_value(F.col("kind"), F.col("written")))
     )
