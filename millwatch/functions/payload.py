@@ -82,23 +82,14 @@ def display(field: str, spelled: str, absent: str = "NULL") -> str:
 
 
 def set_fields(json_text: str, body: str, values: Mapping[str, str]) -> str:
-    """The non-empty JSON object ``json_text`` with ``values`` added, replacing fields of the same names."""
-    return close_object(open_object(json_text, body, list(values)), values)
+    """The JSON object ``json_text`` with ``values`` as its last fields. It must have a field of another name.
 
-
-def open_object(json_text: str, body: str, names: Sequence[str]) -> str:
-    """The JSON object ``json_text`` without its closing brace and without the fields ``names``, ready for new ones.
-
-    This keeps the sender's text byte for byte. Only an object that has one of the names (``body`` must hold them
-    decoded) is taken apart and rebuilt.
+    This keeps the sender's text byte for byte. Only an object that already has one of the names (``body`` must hold
+    them decoded) is taken apart and rebuilt without them.
     """
-    clash = " OR ".join(f"{body}.{name} IS NOT NULL" for name in names)
-    listed = ", ".join(f"'{name}'" for name in names)
+    clash = " OR ".join(f"{body}.{name} IS NOT NULL" for name in values)
+    listed = ", ".join(f"'{name}'" for name in values)
     others = f"map_filter(try_cast(try_parse_json({json_text}) AS {ALL_FIELDS}), (name, _) -> name NOT IN ({listed}))"
-    return rf"regexp_replace(IF({clash}, to_json({others}), {json_text}), r'\}}\s*\z', '')"
-
-
-def close_object(opened: str, values: Mapping[str, str]) -> str:
-    """The result of ``open_object``, which must still hold a field, with ``values`` as its last fields."""
+    opened = rf"regexp_replace(IF({clash}, to_json({others}), {json_text}), r'\}}\s*\z', '')"
     added = ", ".join(f"'{name}', {value}" for name, value in values.items())
     return f"concat({opened}, ',', substr(to_json(named_struct({added}), map('ignoreNullFields', 'false')), 2))"

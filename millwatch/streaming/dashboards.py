@@ -1,7 +1,7 @@
 """Dashboard tables kept current by streaming aggregations.
 
 They set no watermark: a reading corrects its own row however late it comes, and the order of the stream is irrelevant.
-The state has one entry per row of the table, and each batch writes only the rows that changed.
+Each batch writes only the rows that changed.
 """
 
 from __future__ import annotations
