@@ -34,10 +34,11 @@ COMMON_CLASS = 14
 TILE_POSTINGS = 256
 # The table of classes has pages of 16 counters and 8 bytes, so it never exceeds 32 MB.
 _MAX_PAGE_BITS = 22
-# Lines with more words than this have a signature of 256 bits beside that of 64.
+# Up to so many words, a signature of 64 bits tells unrelated lines apart.
 _SHORT_LINE = 64
 _NEIGHBOURS = 8
 _GUESSES = 3
+_LARGER = "greatest(x.size, y.size)"
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -85,9 +86,13 @@ class _Bounds:
         """Whether a line can differ in so many words from a similar line of any size."""
         return f"{differing} * {self._part}L <= size * {self._whole - self._part}L"
 
+    def positional_filter(self, credit: str = "0") -> str:
+        """From their first shared word on, two lines share no more words than the shorter remainder has."""
+        return self.reached(f"least(x.rest, y.rest) + {credit}")
+
     @property
     def length_filter(self) -> str:
-        return f"least(x.size, y.size) * {self._whole}L >= greatest(x.size, y.size) * {self._part}L"
+        return f"least(x.size, y.size) * {self._whole}L >= {_LARGER} * {self._part}L"
 
     @property
     def signature_filter(self) -> str:
@@ -117,13 +122,16 @@ class _RarityOrder:
         table = "transform(sort_array(collect_list(struct(page, classes))), entry -> entry.classes) AS classes"
         self._classes = store(pages.toDF("page", "classes").selectExpr(table))
 
-    def postings(self, lines: DataFrame, bounds: _Bounds) -> DataFrame:
-        """One row per prefix word of a line: its sort key ``token``, and ``rest``, the words from it to the end."""
+    def postings(self, lines: DataFrame, bounds: _Bounds, wide_from: int = 0) -> DataFrame:
+        """One row per prefix word of a line: its sort key ``token``, and ``rest``, the words from it to the end.
+
+        Each has its line's signature of 64 bits and, for a line of more than ``wide_from`` words, one of 256.
+        """
         token = f"coalesce(((classes[{self._page}] >> {self._shift}) & 15) << 59 | word >>> 5, 0L)"
         ordered = f"sort_array(transform(words, word -> {token}))"
         flip = "bits ^ shiftleft(1L, CAST(word & 63 AS INT))"
         quarters = (
-            f"IF(size(words) > {_SHORT_LINE}, "
+            f"IF(size(words) > {wide_from}, "
             f"aggregate(words, 0L, (bits, word) -> IF(word & 192 = {64 * part}, {flip}, bits)), NULL) AS bits_{part}"
             for part in (1, 2, 3)
         )
@@ -158,7 +166,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
     """The ``line_id`` of every line that is similar to an earlier one."""
     order = _RarityOrder(lines, store)
-    suspect_ids = store(_suspects(order.postings(lines, bounds), bounds))
+    suspect_ids = store(_suspects(order.postings(lines, bounds, _SHORT_LINE), bounds))
     suspects = store(lines.join(broadcast_if_small(suspect_ids), "line_id", "semi"))
     postings = with_tiles(store(order.postings(suspects, bounds)), ["token"], "line_id", TILE_POSTINGS, store)
     guessed = store(_verified(_likely_partners(postings, bounds), suspects, bounds))
@@ -170,8 +178,7 @@ def _suspects(postings: DataFrame, bounds: _Bounds) -> DataFrame:
     """The lines that may have a partner. A common word would be a hot key, so it makes a suspect without any join."""
     common = f"token >> 59 = {COMMON_CLASS}"
     keyed = postings.withColumn("token", F.expr(f"coalesce(IF({common}, -1 - line_id, token), 0L)"))
-    positional_filter = bounds.reached("least(x.rest, y.rest)")
-    possible = f"{positional_filter} AND {bounds.signature_filter} AND {bounds.length_filter}"
+    possible = f"{bounds.positional_filter()} AND {bounds.signature_filter} AND {bounds.length_filter}"
     meets = f"x.token = y.token AND (x.token < 0 OR {possible} AND x.line_id != y.line_id)"
     return keyed.alias("x").join(keyed.hint("merge").alias("y"), F.expr(meets), "semi").select("line_id").distinct()
 
@@ -193,16 +200,21 @@ def _likely_partners(postings: DataFrame, bounds: _Bounds) -> DataFrame:
 
 
 def _all_candidates(probes: DataFrame, postings: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Every earlier line that passes the filters for one of ``probes``, which visit each tile of their words."""
+    """Every earlier line that passes the filters for one of ``probes``, which visit each tile of their words.
+
+    Signatures say little about very long lines, so these must meet in several words. The n-th shared word of a similar
+    pair passes the positional filter with a credit of n - 1, unless it lies outside a prefix.
+    """
     visits = probes.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    possible = f"{bounds.length_filter} AND {bounds.signature_filter} AND y.place < x.place"
-    meets = f"x.token = y.token AND x.tile = y.tile AND {possible}"
-    shared = visits.alias("x").join(postings.alias("y"), F.expr(meets))
-    # Shared words that the join has not seen come after the last one it has, and in the suffix of one of the lines.
-    unseen = f"least(min(least(x.rest, y.rest)) - 1, {bounds.suffix('greatest(x.size, y.size)')})"
+    credit = f"least(x.size, y.size) DIV {_SHORT_LINE * 2}"
+    possible = f"{bounds.signature_filter} AND {bounds.positional_filter(credit)} AND {bounds.length_filter}"
+    meets = f"x.token = y.token AND x.tile = y.tile AND {possible} AND y.place < x.place"
+    enough = f"count(*) > {credit} OR {bounds.reached(f'count(*) + {bounds.suffix(_LARGER)}')}"
     return (
-        shared.groupBy("x.line_id", F.col("y.line_id").alias("earlier_id"), "x.size", "y.size")
-        .agg(F.expr(bounds.reached(f"count(*) + {unseen}")).alias("possible"))
+        visits.alias("x")
+        .join(postings.alias("y"), F.expr(meets))
+        .groupBy("x.line_id", F.col("y.line_id").alias("earlier_id"), "x.size", "y.size")
+        .agg(F.expr(enough).alias("possible"))
         .where("possible")
         .select("line_id", "earlier_id")
     )
