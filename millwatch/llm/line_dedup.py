@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import exprs, free_name, let
-from millwatch.llm.corpus import document_key
+from millwatch.llm.corpus import document_key, explode_documents
 from millwatch.llm.tiles import with_tiles
 from millwatch.operators.lookup import broadcast_if_small
 from millwatch.operators.ordered import first_per_group
@@ -34,10 +34,16 @@ COMMON_CLASS = 14
 TILE_POSTINGS = 256
 # The table of classes has pages of 16 counters and 8 bytes, so it never exceeds 32 MB.
 _MAX_PAGE_BITS = 22
-# Up to so many words, a signature of 64 bits tells unrelated lines apart.
-_SHORT_LINE = 64
-_NEIGHBOURS = 8
-_GUESSES = 3
+# Signatures of 64 bits: the words that each covers, and above how many words a line needs it to stand out.
+_SIGNATURES = {
+    "bits": ("true", 0),
+    "odd_bits": ("word & 64 = 64", 64),
+    "even_high_bits": ("word & 192 = 128", 160),
+    "odd_high_bits": ("word & 192 = 192", 160),
+}
+# Likely partners are sought among so many neighbours under each of a line's rarest words, and the best are verified.
+_RAREST, _NEIGHBOURS, _GUESSES = 6, 6, 3
+_WORDS_PER_MEETING = 128
 _LARGER = "greatest(x.size, y.size)"
 
 
@@ -52,11 +58,11 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     key, kept = free_name(docs, "document"), free_name(docs, "kept")
     with scratch(docs.sparkSession) as store:
-        lines = store(_distinct_lines(docs))
+        lines = store(_distinct_lines(docs)).where("size(words) > 0")
         survivors = lines.join(_later_matches(lines, _Bounds(threshold), store), "line_id", "anti")
         numbers = survivors.groupBy(F.col("place.document").alias(key)).agg(F.collect_list("place.line_no").alias(kept))
         numbers = stored(numbers)
-    joined = docs.withColumn(key, document_key()).join(numbers, key, "left")
+    joined = docs.withColumn(key, document_key()).join(broadcast_if_small(numbers), key, "left")
     result = let(F.split("text", "\n"), lambda split: _keep_lines(split, F.coalesce(kept, F.array())))
     columns = {
         "text": F.col(kept).text,
@@ -97,11 +103,12 @@ class _Bounds:
     @property
     def signature_filter(self) -> str:
         """Each word flips one bit of a signature, so lines differ in at least as many words as signature bits."""
-        folded, *quarters = (f"(x.{name} ^ y.{name})" for name in ("bits", "bits_1", "bits_2", "bits_3"))
-        wide = " + ".join(f"bit_count({bits})" for bits in (*quarters, " ^ ".join([folded, *quarters])))
+        whole, odd, even_high, odd_high = (f"(x.{name} ^ y.{name})" for name in _SIGNATURES)
+        even = f"{whole} ^ {odd}"
+        partitions = ([whole], [even, odd], [even_high, f"{even} ^ {even_high}", odd_high, f"{odd} ^ {odd_high}"])
+        distances = (" + ".join(f"bit_count({bits})" for bits in parts) for parts in partitions)
         allowed = f"(x.size + y.size) * {self._whole - self._part}L"
-        distances = (f"bit_count({folded})", f"coalesce({wide}, 0)")
-        return " AND ".join(f"{distance} * {self._part + self._whole}L <= {allowed}" for distance in distances)
+        return " AND ".join(f"coalesce({bits}, 0) * {self._part + self._whole}L <= {allowed}" for bits in distances)
 
 
 class _RarityOrder:
@@ -122,18 +129,15 @@ class _RarityOrder:
         table = "transform(sort_array(collect_list(struct(page, classes))), entry -> entry.classes) AS classes"
         self._classes = store(pages.toDF("page", "classes").selectExpr(table))
 
-    def postings(self, lines: DataFrame, bounds: _Bounds, wide_from: int = 0) -> DataFrame:
-        """One row per prefix word of a line: its sort key ``token``, and ``rest``, the words from it to the end.
-
-        Each has its line's signature of 64 bits and, for a line of more than ``wide_from`` words, one of 256.
-        """
+    def postings(self, lines: DataFrame, bounds: _Bounds, all_signatures: bool = True) -> DataFrame:
+        """One row per prefix word of a line: its sort key ``token``, and ``rest``, the words from it to the end."""
         token = f"coalesce(((classes[{self._page}] >> {self._shift}) & 15) << 59 | word >>> 5, 0L)"
         ordered = f"sort_array(transform(words, word -> {token}))"
-        flip = "bits ^ shiftleft(1L, CAST(word & 63 AS INT))"
-        quarters = (
-            f"IF(size(words) > {wide_from}, "
-            f"aggregate(words, 0L, (bits, word) -> IF(word & 192 = {64 * part}, {flip}, bits)), NULL) AS bits_{part}"
-            for part in (1, 2, 3)
+        signatures = (
+            f"IF({all_signatures} OR size(words) > {least}, "
+            f"aggregate(words, 0L, (bits, word) -> IF({covers}, bits ^ shiftleft(1L, int(word & 63)), bits)), "
+            f"NULL) AS {name}"
+            for name, (covers, least) in _SIGNATURES.items()
         )
         return (
             lines.withColumn("classes", self._classes.scalar())
@@ -141,8 +145,7 @@ class _RarityOrder:
                 "line_id",
                 "place",
                 "size(words) AS size",
-                f"aggregate(words, 0L, (bits, word) -> {flip}) AS bits",
-                *quarters,
+                *signatures,
                 f"slice({ordered}, 1, size(words) - {bounds.suffix('size(words)')}) AS prefix",
             )
             .selectExpr("* EXCEPT (prefix)", "posexplode_outer(prefix) AS (position, token)")
@@ -152,11 +155,10 @@ class _RarityOrder:
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each sequence of distinct ``words`` with the first ``place`` at which it occurs."""
-    lines = docs.select(document_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = explode_documents(docs, F.split("text", "\n"), "line_no", "line")
     words = f"array_distinct(transform(regexp_extract_all(lower(line), r'{WORD}', 0), word -> xxhash64(word)))"
     return (
-        lines.where(F.col("line").rlike(WORD))
-        .selectExpr("struct(document, line_no) AS place", f"{words} AS words")
+        lines.selectExpr("struct(document, line_no) AS place", f"{words} AS words")
         .groupBy(F.xxhash64("words"), "words")
         .agg(*exprs("min(place) AS place"))
         .selectExpr("monotonically_increasing_id() AS line_id", "place", "words")
@@ -166,7 +168,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
     """The ``line_id`` of every line that is similar to an earlier one."""
     order = _RarityOrder(lines, store)
-    suspect_ids = store(_suspects(order.postings(lines, bounds, _SHORT_LINE), bounds))
+    suspect_ids = store(_suspects(order.postings(lines, bounds, all_signatures=False), bounds))
     suspects = store(lines.join(broadcast_if_small(suspect_ids), "line_id", "semi"))
     postings = with_tiles(store(order.postings(suspects, bounds)), ["token"], "line_id", TILE_POSTINGS, store)
     guessed = store(_verified(_likely_partners(postings, bounds), suspects, bounds))
@@ -175,10 +177,14 @@ def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame
 
 
 def _suspects(postings: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The lines that may have a partner. A common word would be a hot key, so it makes a suspect without any join."""
+    """The lines that may have a partner.
+
+    A word of class 0 is in one line only. A common word would be a hot key, so it makes a suspect without any join.
+    """
     common = f"token >> 59 = {COMMON_CLASS}"
-    keyed = postings.withColumn("token", F.expr(f"coalesce(IF({common}, -1 - line_id, token), 0L)"))
-    possible = f"{bounds.positional_filter()} AND {bounds.signature_filter} AND {bounds.length_filter}"
+    shared = postings.where("coalesce(token, 0L) >> 59 > 0")
+    keyed = shared.withColumn("token", F.expr(f"coalesce(IF({common}, -1 - line_id, token), 0L)"))
+    possible = f"{bounds.signature_filter} AND {bounds.positional_filter()} AND {bounds.length_filter}"
     meets = f"x.token = y.token AND (x.token < 0 OR {possible} AND x.line_id != y.line_id)"
     return keyed.alias("x").join(keyed.hint("merge").alias("y"), F.expr(meets), "semi").select("line_id").distinct()
 
@@ -192,7 +198,8 @@ def _likely_partners(postings: DataFrame, bounds: _Bounds) -> DataFrame:
         for back in range(1, _NEIGHBOURS + 1)
     )
     nearest = (
-        postings.selectExpr("line_id", "size", f"least({', '.join(neighbours)}) AS nearest")
+        postings.where(f"size - rest < {_RAREST} + size DIV {_WORDS_PER_MEETING}")
+        .selectExpr("line_id", "size", f"least({', '.join(neighbours)}) AS nearest")
         .where(f"nearest.earlier_id IS NOT NULL AND {bounds.within_reach('nearest.distance')}")
         .select("line_id", "nearest.*")
     )
@@ -206,7 +213,7 @@ def _all_candidates(probes: DataFrame, postings: DataFrame, bounds: _Bounds) ->
     pair passes the positional filter with a credit of n - 1, unless it lies outside a prefix.
     """
     visits = probes.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    credit = f"least(x.size, y.size) DIV {_SHORT_LINE * 2}"
+    credit = f"least(x.size, y.size) DIV {_WORDS_PER_MEETING}"
     possible = f"{bounds.signature_filter} AND {bounds.positional_filter(credit)} AND {bounds.length_filter}"
     meets = f"x.token = y.token AND x.tile = y.tile AND {possible} AND y.place < x.place"
     enough = f"count(*) > {credit} OR {bounds.reached(f'count(*) + {bounds.suffix(_LARGER)}')}"
@@ -236,4 +243,5 @@ def _keep_lines(lines: Column, kept: Column) -> Column:
         worded = F.array_size(lines) - F.array_size(wordless)
         return F.struct(text.alias("text"), worded.alias("n_lines"), (worded - F.size(kept)).alias("n_removed"))
 
-    return let(F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(WORD), at))), rebuild)
+    others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), kept)
+    return let(F.filter(others, lambda at: ~F.get(lines, at).rlike(WORD)), rebuild)
