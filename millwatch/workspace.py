@@ -70,7 +70,8 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     chosen = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, chosen or "true")
     try:
-        rows.write.parquet(path)
+        # Intermediate tables are mostly hashes, for which building a dictionary costs much and saves little.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
     finally:
         if chosen is None:
             spark.conf.unset(_SHUFFLE_CLEANUP)
