@@ -23,7 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
     )
