@@ -90,8 +90,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, order: Sequence[
     """
     path, schema, limit = f"{data_dir}/{name}.parquet", SCHEMAS[name], default_batch_bytes(spark)
     if order and (size := Location(spark, path).size()) > limit:
-        path = new_folder(spark, "slices")
-        write_slices(read_table(spark, data_dir, name), path, order, size // _SLICE_BYTES)
+        path, count = new_folder(spark, "slices"), max(size // _SLICE_BYTES, shuffle_partitions(spark))
+        write_slices(read_table(spark, data_dir, name), path, order, count)
     stream = stream_files(spark, path, schema, limit)
     return _spread_for_decoding(stream, path) if schema == MESSAGES else stream
 
@@ -100,10 +100,13 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def write_slices(rows: DataFrame, path: str, order: Sequence[str], at_least: int = 0) -> None:
-    """Write ``rows`` as files that each hold a range of ``order``, dated so that a stream takes them in that order."""
+def write_slices(rows: DataFrame, path: str, order: Sequence[str], count: int | None = None) -> None:
+    """Write ``rows`` as files that each hold a range of ``order``, dated so that a stream takes them in that order.
+
+    Without a ``count`` of files, adaptive execution chooses one that suits the rows.
+    """
     spark = rows.sparkSession
-    rows.repartitionByRange(max(at_least, shuffle_partitions(spark)), *order).write.parquet(path)
+    (rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)).write.parquet(path)
     names = [name for name in Location(spark, path).children() if name.startswith("part-")]
     first = time.time_ns() // 10**6 - len(names)
     for stamp, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1])), first):

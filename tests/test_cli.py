@@ -42,7 +42,10 @@ def test_separate_commands_chain_through_their_folders(run, count):
     assert all(count(name) for name in ("report/hourly_averages", "charts/histograms", "anomalies/by_location"))
 
 
-def test_the_batch_size_changes_no_answer_on_unordered_files(run, spark, folder, awkward_dir):
+def test_the_batch_size_changes_no_answer_on_unordered_files(run, spark, folder, awkward_dir, request):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, False)
+    request.addfinalizer(lambda: spark.conf.unset(coalescing))
     run(f"silences --source {awkward_dir}/readings.parquet --output {{out}} --batch-mb 0.000001")
     silences = SilenceWatch(spark, folder).silences
     assert len(silences.batch_ids()) > 2

@@ -79,7 +79,7 @@ def test_a_message_writes_its_value_flags_and_numeric_features(spark):
     writes = accepted(
         points.screen_writes(messages(spark, payload(is_anomaly="yes", location=None, features=features)))
     )
-    written = points.written_fields(writes)
+    written = points.written_fields(writes, at(60))
     expected = {"value": 20.5, "potential_anomaly": 0.0, "feature_rms.x": 2.0, "feature_Δ t": 1.0}
     assert_rows(written.select("field_name", "field_value"), expected.items())
     assert_rows(written.select("machine_id", "location").distinct(), [("unknown", None)])
