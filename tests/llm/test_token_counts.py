@@ -56,10 +56,10 @@ def test_spans_are_sorted_clipped_and_made_disjoint(spark):
 
 def test_offsets_from_byte_lengths_equal_those_of_another_library(spark, small_capture_dir):
     docs = read_corpus_table(spark, small_capture_dir, "documents")
-    reference = load_vocabulary("byte_bpe_50k.json")
-    counted, expected = (tokens_by_section(docs, each, SENTENCE_END) for each in (load_vocabulary(RANKS), reference))
+    other = load_vocabulary("byte_bpe_50k.json")
+    counted, expected = (tokens_by_section(docs, each, SENTENCE_END) for each in (load_vocabulary(RANKS), other))
     assert_rows(counted, expected)
-    tokenizer = tokenizers.Tokenizer.from_buffer(reference.content)
+    tokenizer = tokenizers.Tokenizer.from_buffer(other.content)
     assert all(row.n_tokens == len(tokenizer.encode(row.text)) for row in counted.collect())
 
 
