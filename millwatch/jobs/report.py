@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from millwatch.jobs.export import export_clean_csv
 from millwatch.jobs.intake import load_readings
 from millwatch.operators import correlation, patterns
+from millwatch.operators.dedup import union_batches
 from millwatch.operators.distribution import STATISTICS, Distribution
 from millwatch.operators.points import stored_readings
 from millwatch.operators.series import series_with_anomalies
@@ -93,8 +94,9 @@ def analyse_readings(readings: DataFrame, folder: str) -> DataFrame:
         write("charts/first_pair_scatter", correlation.first_pair_scatter(means))
 
     statistics, tables, *_ = side_by_side(spark, (distributions, counts, whole, correlations))
-    types, peaks = (tables[f"report/{name}"].hint("merge") for name in ("coverage_by_type", "peak_hours"))
-    by_type = statistics.join(types, "sensor_type").join(peaks, "sensor_type", "left")
+    coverage, peaks = tables["report/coverage_by_type"], tables["report/peak_hours"]
+    parts = unshuffled_if_tiny(union_batches(statistics, coverage, peaks))
+    by_type = parts.groupBy("sensor_type").agg(*(F.max(name).alias(name) for name in parts.drop("sensor_type").columns))
     with publishing(spark, folder, "report/text") as draft:
         report_lines(tables["report/overview"], by_type, tables["anomalies/by_location"]).write.text(draft)
     return write("report/summary", by_type.to(StructType.fromDDL(_SUMMARY)))

@@ -14,7 +14,7 @@ from millwatch.operators.components import component_roots
 from millwatch.operators.lookup import lookup
 from millwatch.operators.pairs import pair_correlations
 from millwatch.operators.readings import in_normal_operation, measured
-from millwatch.workspace import materialize
+from millwatch.workspace import materialize, unshuffled_if_tiny
 
 # A type enters the correlation analysis if it has a mean in at least this share of all minutes.
 DENSE_SHARE = 0.5
@@ -45,7 +45,7 @@ def type_density(means: DataFrame) -> DataFrame:
 
 def type_correlation(means: DataFrame) -> DataFrame:
     """From ``minute_means``, the full correlation matrix of the dense types; empty with fewer than two."""
-    dense = materialize(_dense_types(means))
+    dense = unshuffled_if_tiny(materialize(_dense_types(means)))
     if dense.count() < 2:
         dense = dense.where("false")
     # A minute without time or values, which all types share, gives a row even to two that never report together.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions import free_name
-from millwatch.workspace import shuffle_partitions
+from millwatch.workspace import shuffle_partitions, unshuffled_if_tiny
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 16
@@ -19,7 +19,8 @@ _MEASURED_BYTES: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table``, uncompressed, is small enough to be copied to every executor. It is measured only once."""
     if table not in _MEASURED_BYTES:
-        _MEASURED_BYTES[table] = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        size = unshuffled_if_tiny(table).selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+        _MEASURED_BYTES[table] = size.first()[0]
     return _MEASURED_BYTES[table] <= BROADCAST_BYTES
 
 

@@ -13,7 +13,7 @@ from millwatch.functions import exprs
 from millwatch.functions.numeric import TOLERANCE, finite, percent
 from millwatch.operators.ordered import OrderedGroups
 from millwatch.operators.readings import labelled
-from millwatch.workspace import materialize
+from millwatch.workspace import materialize, unshuffled_if_tiny
 
 _CELL_KEY = ("sensor_id", "sensor_type", "location", "hour_of_day", "is_anomaly")
 _TIMES = ("min(first_time) AS first_time", "max(last_time) AS last_time")
@@ -82,7 +82,7 @@ def anomalies_by_hour(readings: DataFrame, fill: bool = False) -> DataFrame:
 def anomaly_shares(readings: DataFrame) -> DataFrame:
     """Each sensor type's number and share of the labelled anomalies, ranked from the most frequent."""
     counts = materialize(anomalies_by(readings, "sensor_type").selectExpr("*", "-anomalies AS rarity"))
-    ranked = OrderedGroups(counts, [], ["rarity", "sensor_type"]).cumulative(
+    ranked = OrderedGroups(unshuffled_if_tiny(counts), [], ["rarity", "sensor_type"]).cumulative(
         running={"position": ("sum", "1L")}, overall={"total": ("sum", "anomalies")}
     )
     return ranked.selectExpr(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from millwatch.workspace import unshuffled_if_tiny
+
 
 def report_lines(overview: DataFrame, by_type: DataFrame, by_location: DataFrame) -> DataFrame:
     """The ``line``s of the report in reading order: the whole, then each sensor type, then each location.
@@ -23,13 +25,12 @@ def report_lines(overview: DataFrame, by_type: DataFrame, by_location: DataFrame
         *("peak_hour", _decimals("peak_mean"), "busiest_hour", "busiest_count"),
     )
     each_location = _sentence("Anomalies at %s: %s", "location", "anomalies")
-    return (
+    lines = (
         overview.selectExpr("1 AS part", "'' AS subject", f"{whole} AS line")
         .union(by_type.selectExpr("2", "sensor_type", each_type))
         .union(by_location.selectExpr("3", "location", each_location))
-        .orderBy("part", "subject")
-        .select("line")
     )
+    return unshuffled_if_tiny(lines).orderBy("part", "subject").select("line")
 
 
 def _sentence(template: str, *values: str) -> str:

@@ -105,7 +105,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def unshuffled_if_tiny(table: DataFrame) -> DataFrame:
-    """A stored table of a megabyte or two as one partition, on which Spark groups and sorts without any shuffle."""
+    """A table of a megabyte or two as one partition, on which Spark groups and sorts without any shuffle."""
     return table.coalesce(1) if estimated_bytes(table) <= TINY_BYTES else table
 
 
