@@ -102,20 +102,23 @@ def fit_toxicity_model(
             return ToxicityModel({}, math.log((toxic + 1) / (total - toxic + 1)))
 
         rows = sample.selectExpr("text", "'' AS swapped", "label", f"IF(label = 1, {_TOXIC_WEIGHT}D, 1D) AS weight")
+        # The solver ignores a feature that never varies. A blank pair makes the bias vary and adds only constant loss.
+        rows = rows.union(docs.sparkSession.range(1).selectExpr("''", "' '", "0D", f"{total} / 10"))
         if pairing_strength:
             pairs = spread(counterfactuals(sample, identity_terms), "text", "swapped")
             both_labels = "explode(array(0D, 1D)) AS label"
             rows = rows.union(pairs.selectExpr("text", "swapped", both_labels, f"share * {pairing_strength}D"))
         examples = rows.mapInArrow(lambda batches: (x for batch in batches for x in _examples(batch, cues)), _EXAMPLE)
-        examples = store(examples)
-        ridge = 1 / (_PRIOR_VARIANCE * examples.selectExpr("sum(weight)").first()[0])
-        solver = LogisticRegression(
-            weightCol="weight", regParam=ridge, fitIntercept=False, standardization=False, maxIter=100, tol=1e-5
-        )
-        *weights, bias = solver.fit(examples).coefficients.toArray().tolist()
+        *weights, bias = _solve(store(examples))
     return ToxicityModel(dict(zip(cues, weights)), bias * _BIAS_FEATURE)
 
 
+def _solve(examples: DataFrame) -> list[float]:
+    ridge = 1 / (_PRIOR_VARIANCE * examples.selectExpr("sum(weight)").first()[0])
+    solver = LogisticRegression(weightCol="weight", regParam=ridge, fitIntercept=False, standardization=False, tol=1e-5)
+    return solver.fit(examples).coefficients.toArray().tolist()
+
+
 def counterfactuals(docs: DataFrame, identity_terms: Sequence[str] = IDENTITY_TERMS, copies: int = 4) -> DataFrame:
     """Each sentence that names a group, as ``text``, with ``copies`` ``swapped`` versions of equal ``share``."""
     groups = [line.split() for line in identity_terms]

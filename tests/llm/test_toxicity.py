@@ -20,6 +20,7 @@ def test_held_out_documents_are_classified_well_and_their_labels_unused(spark, c
     scores = toxicity_scores(spark, capture_dir)
     rates = dict(scores.where("held_out").join(labels, "doc_id").groupBy("toxic").avg("predicted").collect())
     assert rates[1] >= 0.8 and rates[0] <= 0.02
+    assert scores.selectExpr("median(score)").first()[0] < 0.1
 
     flipped = labels.withColumn("hidden", in_fold(3, 1)).selectExpr("doc_id", "IF(hidden, 1 - toxic, toxic) AS toxic")
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
