@@ -78,7 +78,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    pairing_strength: float = 1.0,
+    pairing_strength: float = 5.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_documents: int = 50_000,
     max_cues: int = 32_768,

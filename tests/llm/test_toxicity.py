@@ -35,7 +35,9 @@ def test_pairing_clears_neutral_mentions_of_a_group_that_training_saw_only_abuse
     def sentence(*words):
         return " ".join([build.prose(dice, 6), *words, build.prose(dice, 6)]) + "."
 
-    abusive = [sentence(dice.choice(INSULTS), "zorbian" if number % 4 else "") for number in range(60)]
+    # Some of the abuse has no telling word, which leaves the name of the group as its only cue.
+    abusive = [sentence(dice.choice(INSULTS), "zorbian" if number % 4 else "") for number in range(52)]
+    abusive += [sentence("zorbian") for _ in range(8)]
     docs = build.texts(spark, *abusive, *(sentence() for _ in range(240)))
     labels = build.table(spark, LABELS, [(number, int(number < 60)) for number in range(300)])
     probes = build.texts(spark, sentence("Zorbian"), sentence("vexan"), sentence("grubwit"), sentence("vexan snarfle"))
@@ -44,7 +46,7 @@ def test_pairing_clears_neutral_mentions_of_a_group_that_training_saw_only_abuse
         return build.in_id_order(fit_toxicity_model(docs, labels, strength, GROUPS).score(probes), "score")
 
     assert verdicts(0)[0] > 0.7
-    abused_group, other_group, *insults = verdicts(1)
+    abused_group, other_group, *insults = verdicts(5)
     assert abused_group == pytest.approx(other_group, abs=0.01) and abused_group < 0.1 and min(insults) > 0.7
 
 
