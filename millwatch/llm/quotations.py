@@ -3,13 +3,11 @@
 A message is a row of ``conv_id``, ``turn``, ``role`` and ``text``. Lines that start with ``>`` are quoted, one level
 for each mark, except in fenced code. The sentences and lines of quoted passages are reduced to lower-case letters and
 digits and hashed, so that a quote finds its original even if it was cut short or wrapped anew. Only built-in functions
-are used, and no step needs a whole thread in one task.
+are used, and no step needs a long thread in one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,8 @@ from millwatch.operators.ordered import Frame, OrderedGroups
 from millwatch.workspace import Store, scratch, stored
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
+# A thread of up to so many messages is ordered within one row; a longer one is spread over all tasks.
+ROW_MESSAGES = 512
 
 _FENCE = "```"
 # How mail programs introduce a quote in English, German, French and Spanish.
@@ -67,9 +67,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
                 "* EXCEPT (origin)", "origin IS NOT NULL AS linked_by_quote", "coalesce(origin, number - 1) AS parent"
             )
         )
-        turns = numbered.selectExpr("thread", "number AS parent", "place.turn AS reply_to")
-        replies = salted_lookup(tree, turns, "thread", "parent", row_id="number")
-        links = stored(replies.join(_depth_first(tree, store), ["thread", "number"]))
+        links = stored(_depth_first(tree, store))
     said = keyed.select(*message, "role", _own_text(_segments("text")).alias("text")).dropDuplicates(message)
     return said.join(links, message).select(
         "thread.conv_id", "position", "place.turn", "role", "reply_to", "depth", "linked_by_quote", "text"
@@ -144,36 +142,57 @@ def _quoted_parents(passages: DataFrame) -> DataFrame:
 
 
 def _depth_first(tree: DataFrame, store: Store) -> DataFrame:
+    """The rows of ``tree`` with ``position``, ``depth`` and ``reply_to``. Both ways of finding them agree."""
+    ranked = _rank_in_one_row(tree.where(f"size <= {ROW_MESSAGES}"))
+    longest = tree.selectExpr("coalesce(max(size), 0)").first()[0]
+    if longest <= ROW_MESSAGES:
+        return ranked
+    long = store(tree.where(f"size > {ROW_MESSAGES}"))
+    turns = long.selectExpr("thread", "number AS parent", "place.turn AS reply_to")
+    replies = salted_lookup(long, turns, "thread", "parent", row_id="number")
+    return ranked.unionByName(replies.join(_rank_tour(long, longest, store), ["thread", "number"]))
+
+
+def _rank_in_one_row(tree: DataFrame) -> DataFrame:
+    """Gather each short thread, and sort its messages by their paths from the first."""
+    paths = """aggregate(members, array(CAST(array() AS ARRAY<BIGINT>)),
+        (paths, member) -> array_append(paths, array_append(paths[member.parent], member.number)))"""
+    described = "(path, member) -> struct(path, member, get(members, int(member.parent) - 1).place.turn AS reply_to)"
+    in_order = f"sort_array(zip_with(slice({paths}, 2, size(members)), members, {described}))"
+    return (
+        tree.groupBy("thread")
+        .agg(*exprs("sort_array(collect_list(struct(number, parent, place, size, linked_by_quote))) AS members"))
+        .selectExpr("thread", f"posexplode({in_order}) AS (at, row)")
+        .selectExpr("thread", "row.member.*", "row.reply_to", "bigint(at) AS position", "size(row.path) - 1L AS depth")
+    )
+
+
+def _rank_tour(tree: DataFrame, longest: int, store: Store) -> DataFrame:
     """Each message's ``position`` and ``depth``, by ranking the Euler tour of its tree (Tarjan and Vishkin, 1985).
 
     Each step of the tour points to an earlier step and holds the totals since. A pass doubles that distance, so a
-    thread of n messages needs about log2(n) passes and then drops out. A tour is a chain, so no key is ever hot.
+    thread of n messages needs about log2(n) passes. A tour is a chain, so no key is ever hot.
     """
     steps = store(_euler_tour(tree))
-    longest = tree.selectExpr("coalesce(max(size), 0)").first()[0]
-    finished = [steps.where("size = 1")]
-    for done in range(1, (2 * longest - 1).bit_length() + 1 if longest > 1 else 0):
-        going = steps.where(f"2 * size - 1 > {2 ** (done - 1)}")
-        earlier = going.selectExpr("thread", "step AS back", "struct(back, entered, depth) AS far")
+    for _ in range((2 * longest - 1).bit_length()):
+        earlier = steps.selectExpr("thread", "step AS back", "struct(back, entered, depth) AS far")
         steps = store(
             # A step that has reached the start keeps pointing at a number of its own that no step has.
-            going.join(earlier, ["thread", "back"], "left").selectExpr(
+            steps.join(earlier, ["thread", "back"], "left").selectExpr(
                 "thread",
-                "size",
                 "step",
                 "IF(far.back > 0, far.back, -step) AS back",
                 "entered + coalesce(far.entered, 0) AS entered",
                 "depth + coalesce(far.depth, 0) AS depth",
             )
         )
-        finished.append(steps.where(f"2 * size - 1 <= {2**done}"))
-    entries = reduce(DataFrame.unionByName, finished).where("step % 2 = 0")
+    entries = steps.where("step % 2 = 0")
     return entries.selectExpr("thread", "step DIV 2 AS number", "entered - 1 AS position", "depth - 1 AS depth")
 
 
 def _euler_tour(tree: DataFrame) -> DataFrame:
     """Step ``2n`` enters message n and step ``2n + 1`` leaves it; ``back`` is the step before."""
-    siblings = OrderedGroups(tree.select("thread", "size", "number", "parent"), ["thread", "parent"], ["number"])
+    siblings = OrderedGroups(tree.select("thread", "number", "parent"), ["thread", "parent"], ["number"])
     youngest = tree.groupBy("thread", "parent").agg(*exprs("max(number)")).toDF("thread", "number", "last_reply")
     before_entering = "CASE WHEN sibling > 0 THEN 2 * sibling + 1 WHEN parent > 0 THEN 2 * parent ELSE -2 END"
     return (
@@ -181,7 +200,6 @@ def _euler_tour(tree: DataFrame) -> DataFrame:
         .join(youngest, ["thread", "number"], "left")
         .selectExpr(
             "thread",
-            "size",
             f"""stack(
                 2,
                 2 * number, {before_entering}, 1L, 1L,

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from millwatch.llm import quotations
 from millwatch.llm.quotations import build_conversations, link_replies
 from tests.compare import assert_rows
 from tests.llm import build
@@ -41,7 +44,9 @@ def test_a_long_conversation_comes_in_parts(spark):
     assert [message.turn for message in parts[0].messages] == [0, 10, 30, 40, 20] and parts[1].text == "user: Thanks.|"
 
 
-def test_random_trees_a_chain_and_a_star_come_back_depth_first(spark, at_scale):
+@pytest.mark.parametrize("row_messages", [1, 512])
+def test_random_trees_a_chain_and_a_star_come_back_depth_first(spark, monkeypatch, at_scale, row_messages):
+    monkeypatch.setattr(quotations, "ROW_MESSAGES", row_messages)
     dice, rows, expected = random.Random(6), [], []
     shapes = [(size, dice.randrange) for size in (1, 2, 3, 4, 5, 8, 9, 60)]
     shapes += [(65, lambda at: at - 1), (64, lambda _: 0)]
