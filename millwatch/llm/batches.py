@@ -1,4 +1,4 @@
-"""Running NumPy and Arrow code over texts, a few megabytes at a time."""
+"""Running NumPy and Arrow code over texts, about a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 # Takes one Arrow array for each input column and returns the values of each output column.
 Kernel = Callable[..., Iterable]
