@@ -228,11 +228,14 @@ def _all_candidates(probes: DataFrame, postings: DataFrame, bounds: _Bounds) ->
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The ``line_id`` of the pairs whose Jaccard similarity does reach the threshold."""
+    """The ``line_id`` of the pairs whose Jaccard similarity does reach the threshold.
+
+    No step reuses the partitioning of the join before it, so Spark is free to split a line with many candidates.
+    """
     later = lines.selectExpr("line_id", "struct(words, size(words) AS size) AS x")
     earlier = later.toDF("earlier_id", "y")
     similar = bounds.reached("size(array_intersect(x.words, y.words))")
-    return pairs.join(earlier, "earlier_id").join(later, "line_id").where(similar).select("line_id").distinct()
+    return pairs.join(later, "line_id").join(earlier, "earlier_id").where(similar).select("line_id").distinct()
 
 
 def _keep_lines(lines: Column, kept: Column) -> Column:
