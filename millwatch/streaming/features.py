@@ -1,11 +1,13 @@
 """Window features of readings as they arrive, timed by arrival.
 
-Each sensor's rows must arrive in the order of their ids. The state is its last ``window_size - 1`` readings.
+Each sensor's rows must arrive in the order of their ids. The state is its last ``window_size - 1`` readings, which only
+the batches that hear from the sensor sort and write again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from millwatch.operators.readings import measured
 from millwatch.sources.batches import Sink
 from millwatch.sources.tables import MESSAGES
 from millwatch.streaming.job import StreamJob
-from millwatch.streaming.state import CarriedRows
+from millwatch.streaming.state import KeyedRows
 from millwatch.workspace import cached, side_by_side
 
 _COLUMNS = ("reading_id", "sensor_id", "received_at", "value")
@@ -33,18 +35,21 @@ class _WindowJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_size: int, *given: Sink | None):
         super().__init__(spark, folder, *given)
         self._size = window_size
-        self._carried = CarriedRows(spark, f"{folder}/windows", _READING)
+        self._carried = KeyedRows(spark, f"{folder}/windows", _READING, "sensor_id")
 
     def _advance(self, readings: DataFrame, batch_id: int, publish: Callable[[DataFrame], None]) -> None:
         """Hand a batch's readings with their features to ``publish``, and move the windows past them."""
-        readings, earlier = readings.select(*_COLUMNS), self._carried.before(batch_id)
-        starts = readings.groupBy("sensor_id").agg(*exprs("min(reading_id) AS start"))
-        if batch_id and not earlier.join(starts, "sensor_id").where("start < reading_id").isEmpty():
-            self.went_back(batch_id)
-        rows = readings.selectExpr("*", "true AS is_new").unionByName(earlier.selectExpr("*", "false AS is_new"))
-        featured = with_window_features(rows, self._size, order=["reading_id"], clock="received_at").where("is_new")
-        tails = first_per_group(rows, ["sensor_id"], ["reading_id DESC"], self._size - 1)
-        side_by_side(self.spark, [partial(publish, featured), partial(self._carried.hand_on, batch_id, tails)])
+        new = readings.selectExpr(*_COLUMNS, "true AS is_new")
+        starts = new.groupBy("sensor_id").agg(*exprs("min(reading_id) AS start"))
+        earlier = self._carried.before(batch_id, starts)
+        # Spark drops the first batch's empty state from the plans, but only if it is not cached.
+        with cached(earlier) if batch_id else nullcontext():
+            if batch_id and not earlier.join(starts, "sensor_id").where("start < reading_id").isEmpty():
+                self.went_back(batch_id)
+            rows = new.unionByName(earlier.selectExpr("*", "false AS is_new"))
+            featured = with_window_features(rows, self._size, order=["reading_id"], clock="received_at").where("is_new")
+            tails = first_per_group(rows, ["sensor_id"], ["reading_id DESC"], self._size - 1)
+            side_by_side(self.spark, [partial(publish, featured), partial(self._carried.hand_on, batch_id, tails)])
 
 
 class FeatureStream(_WindowJob):

@@ -13,6 +13,9 @@ from millwatch.sources.batches import BatchTable
 from millwatch.sources.files import Location
 from millwatch.streaming.hourly import HourlyTable
 
+# One batch in so many writes all keys of a ``KeyedRows``, so that no batch has to look further back.
+FULL_VERSION_EVERY = 16
+
 
 class CarriedRows:
     """A table that each batch hands to the next.
@@ -27,8 +30,7 @@ class CarriedRows:
 
     def before(self, batch_id: int) -> DataFrame:
         """What the previous batch handed on; no rows for the first batch."""
-        previous = [batch_id - 1] if self._versions.has_batch(batch_id - 1) else []
-        return self._versions.history(previous).drop("batch_id")
+        return self._history(batch_id).drop("batch_id")
 
     def hand_on(self, batch_id: int, rows: DataFrame) -> None:
         """Save the rows for the next batch. Every batch must do so, also an empty one."""
@@ -36,9 +38,42 @@ class CarriedRows:
             return
         self._versions.append(batch_id, rows)
         self._written.append(batch_id)
-        while self._written[0] < batch_id - 1:
+        while self._written[0] < self._oldest_needed(batch_id):
             Location(self._versions.spark, self._versions.batch_folder(self._written.pop(0))).remove()
 
+    def _history(self, batch_id: int) -> DataFrame:
+        needed = range(self._oldest_needed(batch_id), batch_id)
+        return self._versions.history([number for number in needed if self._versions.has_batch(number)])
+
+    def _oldest_needed(self, batch_id: int) -> int:
+        return batch_id - 1
+
+
+class KeyedRows(CarriedRows):
+    """A few rows per ``key``, of which a batch replaces only the keys that it hands on; all others stay as they are."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
+        super().__init__(spark, folder, schema)
+        self._key = key
+
+    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that were last handed on for each of ``keys``, or for every key."""
+        versions = self._history(batch_id)
+        return self._newest(versions if keys is None else versions.join(keys, self._key, "semi"))
+
+    def hand_on(self, batch_id: int, rows: DataFrame) -> None:
+        if batch_id and batch_id % FULL_VERSION_EVERY == 0:
+            own = rows.to(self._versions.schema).selectExpr("*", f"{batch_id}L AS batch_id")
+            rows = self._newest(own.unionByName(self._history(batch_id)))
+        super().hand_on(batch_id, rows)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        ranked = versions.selectExpr("*", f"rank() OVER (PARTITION BY {self._key} ORDER BY batch_id DESC) AS _age")
+        return ranked.where("_age = 1").select(*self._versions.schema.names)
+
+    def _oldest_needed(self, batch_id: int) -> int:
+        return max(batch_id - 1, 0) // FULL_VERSION_EVERY * FULL_VERSION_EVERY
+
 
 class SeenMessages:
     """Recognises the redeliveries of a log, however late they come, without holding anything in memory.

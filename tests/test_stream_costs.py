@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from millwatch.functions.clock import MINUTE
 from millwatch.sources.tables import stream_table
-from millwatch.streaming import hourly
+from millwatch.streaming import hourly, state
 from millwatch.streaming.alerts import AlertThrottle, Notifier
 from millwatch.streaming.dashboards import ActiveSensors
 from millwatch.streaming.dedup import Deduplicator
@@ -65,6 +65,28 @@ def test_the_rows_read_per_batch_do_not_grow_even_across_a_restart(spark, folder
     assert max(rows_read[10:]) == max(rows_read[:6]) == 7
 
 
+def test_keyed_state_outlives_full_versions_replays_and_a_restart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FULL_VERSION_EVERY", 3)
+    handed_on = ["ab", "a", "", "c", "a", "", "a", "c"]
+    for step, batch_id in enumerate((0, 1, 2, 3, 3, 4, 4, 5, 6, 7)):
+        if step in (0, 7):
+            carried = state.KeyedRows(spark, str(tmp_path), "name STRING, version INT", "name")
+        newest = {name: version for version, names in enumerate(handed_on[:batch_id]) for name in names}
+        assert_rows(carried.before(batch_id), 2 * list(newest.items()))
+        names = f"explode(regexp_extract_all('{2 * handed_on[batch_id]}', '.', 0))"
+        carried.hand_on(batch_id, spark.sql(f"SELECT {names} AS name, {batch_id} AS version"))
+    assert min(path.name for path in tmp_path.glob("batch_id=*")) == "batch_id=3"
+
+
+def test_a_silent_sensor_keeps_its_window_without_being_written_again(spark, folder):
+    rows = reading_rows(*({"sensor_id": name, "value": value} for name, value in zip("aaba", (1.0, 2.0, 50.0, 6.0))))
+    job, feed = FeatureStream(spark, folder), Feed(spark, folder, "readings")
+    for batch in (rows[:2], rows[2:3], rows[3:]):
+        job.catch_up(feed.send(batch))
+    assert_rows(spark.read.parquet(f"{folder}/windows/batch_id=1").select("sensor_id"), [("b",)])
+    assert_rows(job.features.read().where("window_count > 0").select("sensor_id", "mean_value"), [("a", 3.0)])
+
+
 def test_forgotten_hours_leave_the_disk_but_survive_a_replay(spark, tmp_path):
     table = sums(spark, str(tmp_path))
     for batch_id in (0, 1, 2, 3, 3):
