@@ -54,6 +54,9 @@ class Kind(NamedTuple):
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
+# An address with "::" for its zeros. Its first group is full and has a digit, which tells it from a name in code.
+_SHORT_IPV6 = rf"(?=[a-fA-F]{{0,3}}\d)\p{{XDigit}}{{4}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
 _SECRET_LABEL = r"(?i:(?:[a-z]{1,12}_){0,3}(?:token|secret|password|passwd|api_?key|access_key|secret_key))"
 KINDS = {
     "email": Kind("", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,8}\.[A-Za-z]{2,}"),
@@ -63,7 +66,7 @@ KINDS = {
     "card": Kind("", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     "ssn": Kind("", r"\d{3}-\d\d-\d{4}"),
     "ipv4": Kind("", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    "ipv6": Kind("", r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}"),
+    "ipv6": Kind("", rf"{_HEXTET}(?::{_HEXTET}){{7}}|{_SHORT_IPV6}"),
     "phone": Kind(
         r"\+\d{1,3}[ .-]|\+[17]|\+\d\d|(?=\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})",
         r"\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}|(?=(?:[ ().-]{0,2}\d){7})(?:\(\d{1,4}\) ?)?\d{1,12}(?:[ .-]\d{2,8}){0,4}",
