@@ -1,5 +1,6 @@
 """Line de-duplication against a comparison of every line with every earlier one."""
 
+import math
 import random
 import re
 from fractions import Fraction
@@ -41,6 +42,16 @@ def variants(seed):
     return [(number * 7 - 50, "\n".join(lines[number::40])) for number in range(40)]
 
 
+def pairs_at_the_edge(threshold):
+    """Lines whose only partner is as much shorter as the threshold allows; it comes first in every second pair."""
+    docs = []
+    for size in range(1, 140):
+        words = [f"s{size}w{number}" for number in range(size)]
+        pair = [" ".join(words), " ".join(reversed(words[: math.ceil(size * threshold)]))]
+        docs.append((size, "\n".join(pair if size % 2 else reversed(pair))))
+    return docs
+
+
 @pytest.mark.parametrize("threshold", ["0.5", "0.8", "1"])
 def test_exactly_the_later_matches_go(spark, threshold):
     docs = variants(threshold)
@@ -53,6 +64,12 @@ def test_common_words_and_crowded_tiles_change_nothing(spark, monkeypatch, at_sc
     assert_rows(dedup_lines(build.documents(spark, variants(4))), brute_force(variants(4)))
 
 
+@pytest.mark.parametrize("threshold", ["0.5", "0.8"])
+def test_the_filters_pass_a_pair_at_the_edge_of_the_threshold(spark, threshold):
+    docs = pairs_at_the_edge(Fraction(threshold))
+    assert_rows(dedup_lines(build.documents(spark, docs), float(threshold)), brute_force(docs, Fraction(threshold)))
+
+
 def test_the_query_equals_brute_force(spark, small_capture_dir):
     docs = read_corpus_table(spark, small_capture_dir, "documents").select("doc_id", "text").collect()
     assert_rows(deduplicated_lines(spark, small_capture_dir), brute_force(docs))
