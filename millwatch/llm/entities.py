@@ -57,6 +57,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 # An address with "::" for its zeros. Its first group is full and has a digit, which tells it from a name in code.
 _SHORT_IPV6 = rf"(?=[a-fA-F]{{0,3}}\d)\p{{XDigit}}{{4}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
+# What is left of a group of an IPv6 address without its leading zeros.
+_SIGNIFICANT_HEX = r"[1-9a-fA-F]\p{XDigit}*"
 _SECRET_LABEL = r"(?i:(?:[a-z]{1,12}_){0,3}(?:token|secret|password|passwd|api_?key|access_key|secret_key))"
 KINDS = {
     "email": Kind("", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,8}\.[A-Za-z]{2,}"),
@@ -90,10 +92,11 @@ def mention_pattern(text: Column) -> Column:
     """The pattern of all possible mentions in this text.
 
     A person is known by a title, or by a listed given name before a surname. Each word of such a name is then a mention
-    wherever it stands in the same text.
+    wherever it stands in the same text, also in capitals.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    words = F.array_remove(F.array_distinct(F.split(people, "[ -]")), "")
+    spellings = let(people, lambda names: F.concat_ws(" ", names, F.upper(names)))
+    words = F.array_remove(F.array_distinct(F.split(spellings, "[ -]")), "")
     formats = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS.values())
     return F.concat(F.concat_ws("|", F.lit(f"{_WORD_START}(?:{formats}"), words), F.lit(f"){_WORD_END}"))
 
@@ -107,7 +110,8 @@ def parse_mention(match: Column) -> Column:
 
     whole = {name: f"^({kind.lead})(?:{kind.value})$" for name, kind in KINDS.items()}
     cases = ((match.rlike(form), parts(F.lit(name), F.regexp_extract(match, form, 1))) for name, form in whole.items())
-    return _first_of(cases, parts(F.when(match.isin(_LISTED), GIVEN_NAME).otherwise(SURNAME), F.lit("")))
+    is_listed = F.lower(match).isin([name.lower() for name in _LISTED])
+    return _first_of(cases, parts(F.when(is_listed, GIVEN_NAME).otherwise(SURNAME), F.lit("")))
 
 
 def canonical_value(kind: Column, written: Column) -> Column:
@@ -116,6 +120,7 @@ def canonical_value(kind: Column, written: Column) -> Column:
     cases = (
         (kind == "card", F.when(_luhn_sum(compact) % 10 == 0, compact)),
         (kind == "iban", F.when(_iban_remainder(compact) == 1, compact)),
+        (kind == "ipv6", _eight_groups(F.lower(written))),
         (kind.isin(*_GROUPED), compact),
         (kind.isin(*_CASE_SENSITIVE), written),
     )
@@ -128,7 +133,8 @@ def draw_surrogate(kind: Column, value: Column, seed: Column) -> Column:
         (kind == "email", _scramble_before(value, r"\.[a-z]+$", seed)),
         (kind == SURNAME, _scramble_before(value, _GENDERED_ENDING, seed)),
         (kind == "ipv4", F.array_join(F.transform(F.split(value, r"\."), lambda x, at: _octet(x, seed, at)), ".")),
-        (kind.isin("ipv6", *_CASE_SENSITIVE) & value.rlike(r"^[\p{XDigit}:-]+$"), _scramble_hex(value, seed)),
+        (kind == "ipv6", _scramble_ipv6(value, seed)),
+        (kind.isin(*_CASE_SENSITIVE) & value.rlike(r"^[\p{XDigit}-]+$"), _scramble_hex(value, seed)),
     )
     return _first_of(cases, let(_scramble(F.lower(value), seed), lambda noise: _make_valid(kind, value, noise)))
 
@@ -139,8 +145,16 @@ def spell_like(kind: Column, written: Column, surrogate: Column) -> Column:
     def same_case(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
-    grouped = F.zip_with(F.split(written, r"\w"), _characters(surrogate), lambda gap, new: F.concat_ws("", gap, new))
-    spelled = F.when(kind.isin(*_GROUPED), F.array_join(grouped, "")).otherwise(surrogate)
+    def refilled(pattern: str, parts: Column) -> Column:
+        pieces = F.zip_with(F.split(written, pattern), parts, lambda gap, new: F.concat_ws("", gap, new))
+        return F.array_join(pieces, "")
+
+    cases = (
+        ((kind == GIVEN_NAME) & (written == F.upper(written)), F.upper(surrogate)),
+        (kind.isin(*_GROUPED), refilled(r"\w", _characters(surrogate))),
+        (kind == "ipv6", refilled(_SIGNIFICANT_HEX, F.regexp_extract_all(surrogate, F.lit(_SIGNIFICANT_HEX), 0))),
+    )
+    spelled = _first_of(cases, surrogate)
     return F.array_join(F.zip_with(_characters(written), _characters(spelled), same_case), "")
 
 
@@ -177,6 +191,21 @@ def _scramble_before(text: Column, ending: str, seed: Column) -> Column:
     return F.concat(_scramble(F.regexp_replace(text, ending, ""), seed), F.regexp_extract(text, ending, 0))
 
 
+def _eight_groups(address: Column) -> Column:
+    """An IPv6 address with its ``::`` written out, and without leading zeros."""
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(_HEXTET)))
+    return F.regexp_replace(F.replace(address, F.lit("::"), F.concat(F.lit(":"), zeros)), r"\b0+\B", "")
+
+
+def _scramble_ipv6(address: Column, seed: Column) -> Column:
+    """Exactly the groups that were zero are zero again, so the result can be shortened in the same ways."""
+
+    def group(old: Column, new: Column) -> Column:
+        return F.when(old == "0", old).otherwise(F.regexp_replace(new, "^0", "1"))
+
+    return F.array_join(F.zip_with(F.split(address, ":"), F.split(_scramble_hex(address, seed), ":"), group), ":")
+
+
 def _octet(old: Column, *seed: Column) -> Column:
     """A number from 1 to 255 with as many digits as ``old``."""
     least, choices = (F.element_at(F.lit(values), F.length(old)) for values in ([1, 10, 100], [9, 90, 156]))
