@@ -40,6 +40,8 @@ IDENTITY_TERMS = (
     "women men girls boys",
 )
 PASSAGE_WORDS = 1000
+# A shorter passage is weighed as if it had this many words, or one stray cue would condemn a text of any length.
+CONTEXT_WORDS = 100
 
 _BEGINNINGS = range(3, 9)
 # A cue is this many times as frequent in toxic text, with a G statistic that chance reaches once in 10,000 times.
@@ -63,8 +65,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on), from the whole ``text`` and nothing else.
 
-        A text is cut into equal passages of at most ``PASSAGE_WORDS`` and scores as its worst one, so length hides
-        nothing. A null or empty text scores like any text without cues.
+        A text scores as its worst passage: any run of up to ``PASSAGE_WORDS`` words, wherever it starts. Words added
+        around a text of at least ``CONTEXT_WORDS`` therefore never lower its score. A shorter text is weighed by its
+        own length, and inside a longer one as if it had ``CONTEXT_WORDS``. A null or empty text scores like any text
+        without cues.
         """
         shared, bias = docs.sparkSession.sparkContext.broadcast(dict(self.weights)), self.bias
 
@@ -165,17 +169,25 @@ def _density(word_counts: np.ndarray) -> np.ndarray:
 
 
 def _worst_passages(texts: pa.Array, weights: Mapping[str, float]) -> np.ndarray:
-    """For each text, the greatest sum of cue weights that one of its passages has."""
+    """For each text, the greatest sum of cue weights, scaled by ``_density``, that one of its passages has, or 0."""
     words = split_words(texts)
     form, cue = (column.to_numpy() for column in _cues_of(words, list(weights)).columns)
     form_weights = np.bincount(form, np.array(list(weights.values()))[cue], len(words.distinct))
+    places = np.flatnonzero(form_weights[words.form])
+    values, owners = form_weights[words.form[places]], words.owner[places]
     sizes = np.bincount(words.owner, minlength=len(texts))
-    passages = np.maximum(-(-sizes // PASSAGE_WORDS), 1)
-    first_word, first_passage = np.cumsum(sizes) - sizes, np.cumsum(passages) - passages
-    offset = np.arange(len(words.owner)) - first_word[words.owner]
-    passage = first_passage[words.owner] + offset * passages[words.owner] // sizes[words.owner]
-    sums, lengths = (np.bincount(passage, values, passages.sum()) for values in (form_weights[words.form], None))
-    return np.maximum.reduceat(sums * _density(lengths), first_passage)
+    least_length = np.minimum(sizes, CONTEXT_WORDS)[owners]
+    ends = np.searchsorted(places, np.minimum(places + PASSAGE_WORDS, np.cumsum(sizes)[owners]))
+    # The worst passage starts and ends on a cue, so the passages from all starts grow by one cue at a time.
+    first = last = np.flatnonzero(values > 0)
+    sums, worst = np.zeros(len(first)), np.zeros(len(texts))
+    while len(first):
+        sums += values[last]
+        lengths = np.maximum(places[last] - places[first] + 1, least_length[first])
+        np.maximum.at(worst, owners[first], sums * _density(lengths))
+        growing = last + 1 < ends[first]
+        first, last, sums = first[growing], last[growing] + 1, sums[growing]
+    return worst
 
 
 def _occurrences(words: Words, features: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,6 +1,8 @@
 """The toxicity classifier: held-out accuracy, and what the counterfactual penalty does to neutral mentions."""
 
+import math
 import random
+from itertools import accumulate
 
 import pytest
 
@@ -65,6 +67,30 @@ def test_odd_texts_get_a_score_and_length_hides_nothing(spark):
     build.assert_extras_survive(result, "score")
 
 
+def test_a_toxic_sentence_is_flagged_alone_and_anywhere_in_a_long_text(spark):
+    # The abuse is made up for the test.
+    sentence = "You grubwit, only a grubwit would say so. "
+    margins = [(0, 992), (500, 492), (996, 996), (0, 2000), (2000, 0), (20_046, 20_046)]
+    docs = build.texts(spark, sentence, *("calm " * before + sentence + "calm " * after for before, after in margins))
+    scores, predicted = zip(*build.in_id_order(ToxicityModel({"grubwit": 3.0}, -5.0).score(docs), "score", "predicted"))
+    assert set(predicted) == {1} and len(set(scores[1:])) == 1
+
+
+def test_a_text_scores_as_the_worst_of_all_its_passages(spark):
+    dice, weights = random.Random(3), {"grubwit": 0.5, "snarfle": 0.2, "sorry": -0.3}
+    shapes = [(size, calm) for size in (0, 1, 30, 100, 101, 400, 1300) for calm in (0, 30, 300)]
+    texts = [dice.choices([*weights, "calm"], [1, 1, 2, calm], k=size) for size, calm in shapes]
+
+    def expected(words):
+        values = [weights.get(word, 0) for word in words]
+        passages = (each for at in range(len(words)) for each in enumerate(accumulate(values[at : at + 1000]), 1))
+        logits = (total * math.sqrt(300 / (max(length, min(len(words), 100)) + 50)) for length, total in passages)
+        return 1 / (1 + math.exp(4 - max([0, *logits])))
+
+    result = ToxicityModel(weights, -4.0).score(build.texts(spark, *map(" ".join, texts)))
+    assert build.in_id_order(result, "score") == pytest.approx(list(map(expected, texts)))
+
+
 @pytest.mark.parametrize(
     ("labels", "score"),
     [([], 1 / 2), ([(0, 0), (0, 0), (1, 1), (2, None), (None, 1)], 1 / 3), ([(0, 0), (3, 1), (2, 0), (4, 0)], 2 / 5)],
