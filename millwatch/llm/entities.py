@@ -82,9 +82,12 @@ _CASE_SENSITIVE = ("secret", "api_key")
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}])"
 _CAPITALISED = r"\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)?"
 _LISTED = [name for names in GIVEN_NAMES.values() for name in names.split()]
+_NAME_PART = f"{_CAPITALISED}{_WORD_END}"
+# A name ends with its capitalised parts or at the next person's title. The repetition is possessive, since Java would
+# otherwise recurse for each part and overflow its stack on a long run of capitalised words.
 _PERSON = (
     rf"(?=\p{{Lu}}){_WORD_START}(?:(?:{_TITLE} ){{1,3}}+|(?=(?:{'|'.join(_LISTED)})[ -]\p{{Lu}}\p{{Ll}}))"
-    rf"({_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}){_WORD_END}"
+    rf"({_NAME_PART}(?:[ -](?!{_TITLE} {_NAME_PART}){_NAME_PART})*+)"
 )
 
 
