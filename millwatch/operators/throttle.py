@@ -1,9 +1,9 @@
 """Passing at most one alert per sensor and level in each waiting time.
 
 Every decision depends on the one before it, so a sensor in an endless storm would tie up a single task. Its alerts are
-therefore cut into blocks. Each block first works out how it would end for every way it can begin; a short walk over
-those summaries finds the alert last sent before each block; then all blocks decide their own alerts in parallel.
-A summary has an entry for each alert in its block's first waiting time, and the walk holds only a few at once.
+therefore cut into blocks. Each block first works out how it would end for every way it can begin; joins that double
+their reach find the alert last sent before each block; then all blocks decide their own alerts in parallel. In a dense
+storm nearly every alert is a way to begin, so these are rows of a table and are never gathered by channel.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 
 from millwatch.functions import exprs
 from millwatch.functions.clock import epoch_micros, from_instant
+from millwatch.operators.lookup import salted_lookup
 from millwatch.operators.ordered import OrderedGroups
+from millwatch.workspace import Store, materialize, scratch
 
 CHANNEL = ("sensor_id", "alert_level")
 
@@ -85,44 +87,76 @@ def _covering(times: np.ndarray, wait: int) -> np.ndarray:
 
 def _sent_before_blocks(groups: OrderedGroups, wait: int) -> DataFrame:
     """For every block of a split channel but its first, the last alert sent before it."""
+    with scratch(groups.blocks.sparkSession) as store:
+        blocks = store(groups.block_totals({"latest": ("max", "time")}, {}))
+        outcomes = store(_outcomes(_pack(groups.blocks.where("_split"), "time").join(blocks, list(_BLOCK)), wait))
+        starts = outcomes.where("is_first").select(*CHANNEL, "ending")
+        endings = _follow(starts, store(_hops(outcomes, wait)), store).select("*", "ending._block")
+        # This window sees one row per block.
+        before = f"PARTITION BY {', '.join(CHANNEL)} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return materialize(
+            blocks.join(endings, list(_BLOCK), "left")
+            .selectExpr(*_BLOCK, f"max(ending) OVER ({before}) AS sent")
+            .where("sent IS NOT NULL")
+            .select(*_BLOCK, "sent.message_id", "sent.time")
+        )
+
+
+def _outcomes(packed: DataFrame, wait: int) -> DataFrame:
+    """Each time at which a block can send its first alert, ``opening``, with the last that it then sends, ``ending``.
 
-    def outcomes(ids: np.ndarray, times: np.ndarray, latest_before: int) -> tuple[np.ndarray, ...]:
+    A channel's first block has only one, which ``is_first``.
+    """
+
+    def outcomes(ids: np.ndarray, times: np.ndarray, earliest: int, due: int) -> tuple[np.ndarray, ...]:
         latest, successor = _successors(times, wait)
         final = np.where(successor < len(times), successor, np.arange(len(times)))
         while (final != final[final]).any():
             final = final[final]
-        # The wait that reaches into this block ends at most `wait` after the latest alert before it.
-        reach = np.searchsorted(latest, latest_before + wait) + 1
-        openings, positions = np.unique(latest[:reach], return_index=True)
-        return openings, ids[final[positions]], times[final[positions]]
+        start, last = np.searchsorted(latest, [earliest, due])
+        openings, positions = np.unique(latest[start : last + 1], return_index=True)
+        endings = final[start + positions]
+        return openings, ids[endings], times[endings]
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for blocks in batches:
-            found = list(map(outcomes, blocks.message_id, blocks.time, blocks.latest_before))
-            yield blocks[list(_BLOCK)].join(pd.DataFrame(found, columns=["openings", "final_ids", "final_times"]))
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = sent_id = sent_time = None
-        for summaries in batches:
-            entries = []
-            for *channel, block, openings, final_ids, final_times in summaries.itertuples(index=False):
-                opening = 0
-                if channel == current:
-                    entries.append((*channel, block, sent_id, sent_time))
-                    opening = np.searchsorted(openings, sent_time + wait)
-                if opening < len(openings):
-                    current, sent_id, sent_time = channel, final_ids[opening], final_times[opening]
-            if entries:
-                yield pd.DataFrame(entries, columns=[*_BLOCK, "message_id", "time"])
+            found = list(map(outcomes, blocks.message_id, blocks.time, blocks.earliest, blocks.due))
+            yield blocks[[*_BLOCK, "is_first"]].join(pd.DataFrame(found, columns=["opening", "message_id", "time"]))
 
+    arrays = "opening ARRAY<BIGINT>, message_id ARRAY<BIGINT>, time ARRAY<BIGINT>"
     return (
-        _pack(groups.blocks.where("_split"), "time")
-        .join(groups.block_totals({"latest": ("max", "time")}, {}), list(_BLOCK))
-        .selectExpr("* EXCEPT (_latest)", "coalesce(_latest, time[0]) AS latest_before")
-        .mapInPandas(
-            summarise, f"{_BLOCK_SCHEMA}, openings ARRAY<BIGINT>, final_ids ARRAY<BIGINT>, final_times ARRAY<BIGINT>"
+        # The wait that reaches into a block ends after the latest alert before it, and at most `wait` after.
+        packed.selectExpr(
+            "* EXCEPT (_latest)",
+            "_latest IS NULL AS is_first",
+            "coalesce(_latest + 1, time[0]) AS earliest",
+            f"coalesce(_latest + {wait}, time[0]) AS due",
         )
-        .repartition(*CHANNEL)
-        .sortWithinPartitions(*_BLOCK)
-        .mapInPandas(walk, f"{_BLOCK_SCHEMA}, message_id BIGINT, time BIGINT")
+        .mapInPandas(summarise, f"{_BLOCK_SCHEMA}, is_first BOOLEAN, {arrays}")
+        .selectExpr(*_BLOCK, "is_first", "inline(arrays_zip(opening, message_id, time))")
+        .selectExpr(*CHANNEL, "is_first", "opening", "struct(_block, message_id, time) AS ending")
     )
+
+
+def _hops(outcomes: DataFrame, wait: int) -> DataFrame:
+    """For each ``ending`` the ``next`` one, if any: that of the first opening once its waiting time is over."""
+    openings = outcomes.selectExpr(*CHANNEL, "ending", "-opening AS countdown", "false AS is_due")
+    dues = outcomes.selectExpr(*CHANNEL, "ending", f"-(ending.time + {wait}) AS countdown", "true AS is_due")
+    return (
+        OrderedGroups(openings.union(dues.distinct()), CHANNEL, ["countdown", "is_due"])
+        .cumulative({"nearest": ("max", "IF(is_due, NULL, struct(countdown, ending))")})
+        .where("is_due AND nearest IS NOT NULL")
+        .selectExpr(*CHANNEL, "ending", "nearest.ending AS next")
+    )
+
+
+def _follow(starts: DataFrame, hops: DataFrame, store: Store) -> DataFrame:
+    """The endings on the chains from ``starts``. A pass joins hops in pairs, so n blocks need about log2(n) passes."""
+    key, reached = [*CHANNEL, "ending"], starts
+    while not (further := store(hops.join(reached, key, "semi").selectExpr(*CHANNEL, "next AS ending"))).isEmpty():
+        reached = reached.union(further)
+        # All endings of a storm can lead to the same one after it, which makes that a hot key.
+        onward = hops.selectExpr(*CHANNEL, "ending AS next", "next AS beyond")
+        paired = salted_lookup(hops, onward, *CHANNEL, "next", row_id="ending")
+        hops = store(paired.where("beyond IS NOT NULL").selectExpr(*key, "beyond AS next"))
+    return reached

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -44,3 +45,26 @@ def test_throttling_does_not_depend_on_how_a_storm_is_split(spark, monkeypatch,
     columns = dict(zip(("message_id", "sensor_id", "alert_level", "received_at"), zip(*alerts)))
     schema = "message_id BIGINT, sensor_id STRING, alert_level STRING, received_at TIMESTAMP_NTZ"
     assert_rows(throttle(spark.createDataFrame(pa.table(columns), schema), 5 * MINUTE), expected)
+
+
+def test_no_python_task_receives_most_of_a_dense_storm(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    time = "TIMESTAMP_NTZ '2025-03-01 12:00:00' + make_dt_interval(0, 0, 0, id * 0.2) AS received_at"
+    alerts = session.range(6000).selectExpr("id AS message_id", "'a' AS sensor_id", "'WARNING' AS alert_level", time)
+    map_in_pandas = type(alerts).mapInPandas
+
+    def measuring(rows, function, schema):
+        def measured(batches):
+            batches = list(batches)
+            entries = sum(max(map(np.size, row)) for batch in batches for row in batch.itertuples(index=False))
+            (tmp_path / str(entries)).touch()
+            return function(iter(batches))
+
+        return map_in_pandas(rows, measured, schema)
+
+    monkeypatch.setattr(type(alerts), "mapInPandas", measuring)
+    decided = throttle(alerts, 5 * MINUTE).select("message_id", "covered_by")
+    assert_rows(decided, [(number, number // 1500 * 1500) for number in range(6000)])
+    assert max(int(path.name) for path in tmp_path.iterdir()) < 3000
