@@ -6,6 +6,8 @@ columns that they were given, whatever those are called, and an empty input give
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that nearly repeat an earlier one, and the documents that lose all their lines."""
-    cleaned = dedup_lines(_packed(docs)).where("n_removed = 0 OR n_removed < n_lines")
+    # A large corpus is shuffled to meet its line numbers, so the row must not carry a second copy of the text.
+    packed = _packed(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = dedup_lines(packed).where("n_removed = 0 OR n_removed < n_lines")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -59,12 +63,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet under ``spark.checkpoint.dir``."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet under ``spark.checkpoint.dir``, and removed once the next one is there.
+    """
     *cleaning, (_, last) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with scratch(spark) as store:
+    with ExitStack() as latest:
         for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
+            with latest.pop_all():
+                store = latest.enter_context(scratch(spark))
+                docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from millwatch.operators.dedup import dedup_rounded
+from millwatch.operators.dedup import dedup_by_cycle, dedup_rounded
 from millwatch.operators.points import current_fields
-from millwatch.sources.csv_files import write_csv
+from millwatch.sources.csv_files import write_csv, write_ordered_csv
 from millwatch.sources.line_protocol import IS_WRITABLE, write_lines
 from millwatch.sources.tables import write_table
 from millwatch.workspace import cached
@@ -31,12 +33,42 @@ class ExportSummary(NamedTuple):
 def export_clean_csv(readings: DataFrame, folder: str, name: str = "cleaned") -> ExportSummary:
     """Write ``<folder>/<name>`` as time-ordered CSV with one reading per sensor and second, if there is any."""
     with cached(dedup_rounded(readings.select(*_EXPORTED))) as kept:
-        summary = ExportSummary(*kept.selectExpr("count(*)", "min(event_time)", "max(event_time)").first())
-        if summary.records:
-            write_csv(kept, folder, name)
-            log.info("Exported %d records from %s to %s as %s/%s", *summary, folder, name)
-        else:
-            log.info("No readings to export")
+        return _publish(kept, write_csv, folder, name)
+
+
+class CycleExports:
+    """The cleaned exports of a growing table of readings, as it stood after any of its cycles."""
+
+    def __init__(self, ordered: DataFrame):
+        self._ordered = ordered
+
+    def input_counts(self, last_cycle: int) -> DataFrame:
+        """One row: the readings ``accumulated`` by the end of ``last_cycle``, and the ``distinct_readings`` of them."""
+        return self._ordered.where(f"cycle <= {last_cycle}").selectExpr(
+            "coalesce(sum(copies), 0) AS accumulated",
+            f"count_if(repeated_from IS NULL OR repeated_from > {last_cycle}) AS distinct_readings",
+        )
+
+    def export_clean_csv(self, last_cycle: int, folder: str, name: str) -> ExportSummary:
+        """Export what had arrived by the end of ``last_cycle``, like the function of this name."""
+        kept = self._ordered.where(f"cycle <= {last_cycle} AND (replaced_from IS NULL OR replaced_from > {last_cycle})")
+        return _publish(kept, write_ordered_csv, folder, name)
+
+
+@contextmanager
+def cycle_exports(readings: DataFrame) -> Iterator[CycleExports]:
+    """Clean and order ``readings``, which have their ``cycle`` of arrival, once for any number of exports."""
+    with cached(dedup_by_cycle(readings.select(*_EXPORTED, "cycle"))) as ordered:
+        yield CycleExports(ordered)
+
+
+def _publish(kept: DataFrame, write: Callable[[DataFrame, str, str], None], folder: str, name: str) -> ExportSummary:
+    summary = ExportSummary(*kept.selectExpr("count(*)", "min(event_time)", "max(event_time)").first())
+    if summary.records:
+        write(kept, folder, name)
+        log.info("Exported %d records from %s to %s as %s/%s", *summary, folder, name)
+    else:
+        log.info("No readings to export")
     return summary
 
 

@@ -10,12 +10,16 @@ A line goes as soon as one earlier match is known, so the pairs within a group o
 3. Each remaining line is verified against a few likely partners, which settles the large groups.
 4. The lines that are still unmatched are joined with all their candidates.
 
-Only built-in functions are used. Words are compared by their 64-bit hashes.
+The words of all lines are written once and stay in place; only those of the lines left after step 2 are shuffled.
+
+Only built-in functions are used. Words are compared by their 64-bit hashes, and sequences of words by 128 bits.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +35,16 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # A word's frequency class is the binary logarithm of the number of lines that have it. This class is the last.
 COMMON_CLASS = 14
+# From this class on, a word's postings meet only within bands of line size.
+BANDED_CLASS = 7
 TILE_POSTINGS = 256
+# The postings of all lines are joined in several passes, one for so many lines, so that few are on disk at a time.
+PASS_LINES = 500_000
+_MAX_PASSES = 4
+# A probe is copied to each group of its word's tiles: one for so many tiles, but never to more groups than this.
+_GROUP_TILES, _MAX_GROUPS = 16, 16
+# A token is a word's class above so many bits of its hash. Words that share a token only add candidates.
+_TOKEN_BITS = 36
 # The table of classes has pages of 16 counters and 8 bytes, so it never exceeds 32 MB.
 _MAX_PAGE_BITS = 22
 # Signatures of 64 bits: the words that each covers, and above how many words a line needs it to stand out.
@@ -57,9 +70,9 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     the same result; different texts under one id are ordered by their digests.
     """
     key, kept = free_name(docs, "document"), free_name(docs, "kept")
-    with scratch(docs.sparkSession) as store:
-        lines = store(_distinct_lines(docs)).where("size(words) > 0")
-        survivors = lines.join(_later_matches(lines, _Bounds(threshold), store), "line_id", "anti")
+    with scratch(docs.sparkSession, compact=True) as store:
+        lines = _distinct_lines(docs, store)
+        survivors = _among(lines, _later_matches(lines, _Bounds(threshold), store), store, listed=False)
         numbers = survivors.groupBy(F.col("place.document").alias(key)).agg(F.collect_list("place.line_no").alias(kept))
         numbers = stored(numbers)
     joined = docs.withColumn(key, document_key()).join(broadcast_if_small(numbers), key, "left")
@@ -96,6 +109,17 @@ class _Bounds:
         """From their first shared word on, two lines share no more words than the shorter remainder has."""
         return self.reached(f"least(x.rest, y.rest) + {credit}")
 
+    def bands(self, when: str) -> str:
+        """The bands of size in which the shorter of two similar lines can lie, if they first meet in this posting.
+
+        Both lines thus name the band of the shorter. Unless ``when`` holds, there is one band for all sizes.
+        """
+        shortest = f"{self.suffix('size')} + 1"
+        longest = f"least(size, rest * {self._part + self._whole}L DIV {self._part} - size)"
+        width = math.log(max(self._whole / self._part, 1.25))
+        first, last = (f"IF({when}, int(ln({size}) / {width}D), 0)" for size in (shortest, longest))
+        return f"sequence({first}, {last})"
+
     @property
     def length_filter(self) -> str:
         return f"least(x.size, y.size) * {self._whole}L >= {_LARGER} * {self._part}L"
@@ -129,9 +153,10 @@ class _RarityOrder:
         table = "transform(sort_array(collect_list(struct(page, classes))), entry -> entry.classes) AS classes"
         self._classes = store(pages.toDF("page", "classes").selectExpr(table))
 
-    def postings(self, lines: DataFrame, bounds: _Bounds, all_signatures: bool = True) -> DataFrame:
-        """One row per prefix word of a line: its sort key ``token``, and ``rest``, the words from it to the end."""
-        token = f"coalesce(((classes[{self._page}] >> {self._shift}) & 15) << 59 | word >>> 5, 0L)"
+    def prefixes(self, lines: DataFrame, bounds: _Bounds, all_signatures: bool = True) -> DataFrame:
+        """Each line's signatures and its ``prefix``, the sort keys of its rarest words."""
+        word_class = f"(classes[{self._page}] >> {self._shift}) & 15"
+        token = f"coalesce(({word_class}) << {_TOKEN_BITS} | word >>> {64 - _TOKEN_BITS}, 0L)"
         ordered = f"sort_array(transform(words, word -> {token}))"
         signatures = (
             f"IF({all_signatures} OR size(words) > {least}, "
@@ -139,54 +164,82 @@ class _RarityOrder:
             f"NULL) AS {name}"
             for name, (covers, least) in _SIGNATURES.items()
         )
-        return (
-            lines.withColumn("classes", self._classes.scalar())
-            .selectExpr(
-                "line_id",
-                "place",
-                "size(words) AS size",
-                *signatures,
-                f"slice({ordered}, 1, size(words) - {bounds.suffix('size(words)')}) AS prefix",
-            )
-            .selectExpr("* EXCEPT (prefix)", "posexplode_outer(prefix) AS (position, token)")
-            .selectExpr("* EXCEPT (position)", "size - position AS rest")
+        return lines.withColumn("classes", self._classes.scalar()).selectExpr(
+            "line_id",
+            "place",
+            "size",
+            *signatures,
+            f"slice({ordered}, 1, size - {bounds.suffix('size')}) AS prefix",
         )
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each sequence of distinct ``words`` with the first ``place`` at which it occurs."""
-    lines = explode_documents(docs, F.split("text", "\n"), "line_no", "line")
-    words = f"array_distinct(transform(regexp_extract_all(lower(line), r'{WORD}', 0), word -> xxhash64(word)))"
-    return (
-        lines.selectExpr("struct(document, line_no) AS place", f"{words} AS words")
-        .groupBy(F.xxhash64("words"), "words")
-        .agg(*exprs("min(place) AS place"))
-        .selectExpr("monotonically_increasing_id() AS line_id", "place", "words")
+def _distinct_lines(docs: DataFrame, store: Store) -> DataFrame:
+    """Each sequence of distinct ``words`` with its ``size`` and the first ``place`` at which it occurs."""
+    lines = explode_documents(docs, F.split(F.lower("text"), "\n"), "line_no", "line")
+    words = f"array_distinct(transform(regexp_extract_all(line, r'{WORD}', 0), word -> xxhash64(word)))"
+    hashed = lines.selectExpr("struct(document, line_no) AS place", f"{words} AS words").selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "*",
+        "size(words) AS size",
+        "xxhash64(words) AS digest",
+        "xxhash64(1, words) AS second_digest",
     )
+    hashed = store(hashed).where("size > 0")
+    firsts = hashed.groupBy("digest", "second_digest").agg(*exprs("min_by(line_id, place) AS line_id"))
+    return _among(hashed, firsts, store)
+
+
+def _among(lines: DataFrame, ids: DataFrame, store: Store, listed: bool = True) -> DataFrame:
+    """The lines whose ``line_id`` is ``listed`` in ``ids``, or those whose id is not.
+
+    Ids come in runs, so at one bit for each the list stays small enough to be sent to the lines.
+    """
+    run, bit = F.expr("line_id >> 6"), "shiftleft(1L, int(line_id & 63))"
+    masks = store(ids.groupBy(run.alias("run")).agg(*exprs(f"bit_or({bit}) AS mask")))
+    masked = lines.withColumn("run", run).join(broadcast_if_small(masks), "run", "left")
+    return masked.where(f"(coalesce(mask, 0L) & {bit} != 0) = {listed}").drop("run", "mask")
+
+
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """One row per prefix word of a line: its sort key ``token``, and ``rest``, the words from it to the end."""
+    exploded = prefixes.selectExpr("* EXCEPT (prefix)", "posexplode_outer(prefix) AS (position, token)")
+    return exploded.selectExpr("* EXCEPT (position)", "size - position AS rest")
 
 
 def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
     """The ``line_id`` of every line that is similar to an earlier one."""
     order = _RarityOrder(lines, store)
-    suspect_ids = store(_suspects(order.postings(lines, bounds, all_signatures=False), bounds))
-    suspects = store(lines.join(broadcast_if_small(suspect_ids), "line_id", "semi"))
-    postings = with_tiles(store(order.postings(suspects, bounds)), ["token"], "line_id", TILE_POSTINGS, store)
+    with scratch(lines.sparkSession, compact=True) as briefly:
+        prefixes = briefly(order.prefixes(lines, bounds, all_signatures=False).drop("place"))
+        suspects = store(_among(lines, _suspects(prefixes, bounds, briefly), briefly))
+    postings = _postings(store(order.prefixes(suspects, bounds)))
+    postings = with_tiles(postings, ["token"], "line_id", TILE_POSTINGS, store)
     guessed = store(_verified(_likely_partners(postings, bounds), suspects, bounds))
-    candidates = _all_candidates(postings.join(guessed, "line_id", "anti"), postings, bounds)
-    return guessed.union(_verified(candidates, suspects, bounds))
+    candidates = _all_candidates(_among(postings, guessed, store, listed=False), postings, bounds)
+    return guessed.union(_verified(store(candidates), suspects, bounds))
 
 
-def _suspects(postings: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The lines that may have a partner.
+def _suspects(prefixes: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
+    """The ``line_id`` of the lines that may have a partner, some of them several times.
 
     A word of class 0 is in one line only. A common word would be a hot key, so it makes a suspect without any join.
     """
-    common = f"token >> 59 = {COMMON_CLASS}"
-    shared = postings.where("coalesce(token, 0L) >> 59 > 0")
-    keyed = shared.withColumn("token", F.expr(f"coalesce(IF({common}, -1 - line_id, token), 0L)"))
+    common = prefixes.where(f"element_at(prefix, -1) >> {_TOKEN_BITS} = {COMMON_CLASS}").select("line_id")
+    word_class = f"coalesce(token, 0L) >> {_TOKEN_BITS}"
+    shared = _postings(prefixes).where(f"{word_class} BETWEEN 1 AND {COMMON_CLASS - 1}")
     possible = f"{bounds.signature_filter} AND {bounds.positional_filter()} AND {bounds.length_filter}"
-    meets = f"x.token = y.token AND (x.token < 0 OR {possible} AND x.line_id != y.line_id)"
-    return keyed.alias("x").join(keyed.hint("merge").alias("y"), F.expr(meets), "semi").select("line_id").distinct()
+    meets = F.expr(f"x.key = y.key AND {possible} AND x.line_id != y.line_id")
+    passes = min(math.ceil(prefixes.count() / PASS_LINES), _MAX_PASSES)
+
+    def found_in(number: int) -> DataFrame:
+        keyed = (
+            shared.where(f"coalesce(token, 0L) % {passes} = {number}")
+            .selectExpr("*", f"explode_outer({bounds.bands(f'{word_class} >= {BANDED_CLASS}')}) AS band")
+            .selectExpr("* EXCEPT (token, band)", "coalesce(token << 8 | band, 0L) AS key")
+        )
+        return keyed.alias("x").join(keyed.hint("merge").alias("y"), meets, "semi").select("line_id")
+
+    return reduce(DataFrame.union, (store(found_in(number)) for number in range(passes)), common)
 
 
 def _likely_partners(postings: DataFrame, bounds: _Bounds) -> DataFrame:
@@ -207,12 +260,14 @@ def _likely_partners(postings: DataFrame, bounds: _Bounds) -> DataFrame:
 
 
 def _all_candidates(probes: DataFrame, postings: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Every earlier line that passes the filters for one of ``probes``, which visit each tile of their words.
+    """Every earlier line that passes the filters for one of ``probes``, which visit all tiles of their words.
 
     Signatures say little about very long lines, so these must meet in several words. The n-th shared word of a similar
     pair passes the positional filter with a credit of n - 1, unless it lies outside a prefix.
     """
-    visits = probes.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+    groups = f"least(ceil(tiles / {_GROUP_TILES}), {_MAX_GROUPS})"
+    visits = probes.withColumn("tile", F.expr(f"explode(sequence(0, {groups} - 1))"))
+    postings = postings.withColumn("tile", F.expr(f"tile % {groups}"))
     credit = f"least(x.size, y.size) DIV {_WORDS_PER_MEETING}"
     possible = f"{bounds.signature_filter} AND {bounds.positional_filter(credit)} AND {bounds.length_filter}"
     meets = f"x.token = y.token AND x.tile = y.tile AND {possible} AND y.place < x.place"

@@ -21,7 +21,7 @@ from millwatch.operators.dedup import union_batches
 from millwatch.operators.features import WINDOW_SIZE
 from millwatch.operators.ordered import Frame
 from millwatch.sources.tables import write_table
-from millwatch.workspace import materialize
+from millwatch.workspace import materialize, stored
 
 # Training goes on while an epoch lowers the mean squared error of standardised values by this much.
 MIN_GAIN = 0.02
@@ -69,7 +69,8 @@ def fit_autoencoders(sequences: DataFrame, folder: str, max_epochs: int = 20, se
         if learning.isEmpty():
             break
         trained = _averaged(_train_epoch(normal, learning, [seed, 1, epoch]), "sensor_type")
-        trained = materialize(types.join(trained, "sensor_type"))
+        # A checkpoint would hand on the joins' size estimate, whose digits multiply with every epoch.
+        trained = stored(types.join(trained, "sensor_type"))
         settled.append(trained.where("NOT improving").drop("improving"))
         learning = trained.where("improving").drop("improving")
     write_table(union_batches(learning, *settled), folder, "autoencoders")

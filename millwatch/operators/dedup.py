@@ -1,6 +1,7 @@
 """Removing resent readings.
 
 Both rules are aggregations rather than ranked windows, so copies collapse before the shuffle however many there are.
+``dedup_by_cycle`` applies them to every stage of a growing table at once.
 Time leads the grouping keys because it sorts faster than text. Null sensor ids count as one sensor.
 """
 
@@ -12,9 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from millwatch.functions import exprs
-from millwatch.functions.clock import SECOND, round_time
+from millwatch.functions.clock import MINUTE, SECOND, round_time
 from millwatch.functions.numeric import finite
 
+# With more readings than this in one minute, copies are folded before a task gets all readings of a second.
+CROWDED_ROWS = 200_000
+
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of several fetches, matched by column name; a column that a batch lacks is null in its rows."""
@@ -50,3 +54,31 @@ def dedup_rounded(readings: DataFrame, step: timedelta = SECOND) -> DataFrame:
         .select("sensor_id", "kept.*")
         .select(*readings.columns)
     )
+
+
+def dedup_by_cycle(readings: DataFrame) -> DataFrame:
+    """Readings that each arrived in a ``cycle``, in time order, with what the two rules make of them after any cycle.
+
+    A reading is the first of its sensor and instant until the cycle ``repeated_from``, and the earliest of its sensor
+    and rounded second until ``replaced_from``; null means for good. It stands for ``copies`` readings of its cycle.
+    The one shuffle that orders the readings also brings the rivals together.
+    """
+    if readings.groupBy(*exprs(round_time("event_time", MINUTE))).count().where(f"count > {CROWDED_ROWS}").isEmpty():
+        counted = readings.selectExpr("*", "1L AS copies")
+    else:
+        key = ("event_time", "sensor_id", "cycle")
+        others = ", ".join(f"`{name}`" for name in readings.columns if name not in key)
+        first = exprs(f"min_by(struct({others}), reading_id) AS kept", "count(*) AS copies")
+        counted = readings.groupBy(*key).agg(*first).select(*key, "kept.*", "copies")
+    second = round_time("event_time", SECOND)
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        counted.repartitionByRange(*exprs(second))
+        .selectExpr("*", f"{second} AS _second")
+        .selectExpr(
+            "* EXCEPT (_second)",
+            f"min(cycle) OVER (PARTITION BY _second, sensor_id, event_time ORDER BY reading_id {before}) repeated_from",
+            f"min(cycle) OVER (PARTITION BY _second, sensor_id ORDER BY event_time, reading_id {before}) replaced_from",
+        )
+        .sortWithinPartitions("event_time", "reading_id")
+    )

@@ -23,7 +23,12 @@ _DIALECT = {
 
 def write_csv(readings: DataFrame, folder: str, name: str) -> None:
     """Publish the export ``<folder>/<name>``. Its files, read by name, are in time order."""
-    rows = readings.orderBy("event_time", "reading_id").selectExpr(
+    write_ordered_csv(readings.orderBy("event_time", "reading_id"), folder, name)
+
+
+def write_ordered_csv(readings: DataFrame, folder: str, name: str) -> None:
+    """``write_csv`` without a shuffle, for readings that are in time order within and across their partitions."""
+    rows = readings.selectExpr(
         "left(CAST(event_time AS STRING), 19) AS time",
         "sensor_id",
         "sensor_type",

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.functions.clock import MINUTE, steps_between, timestamp
-from millwatch.jobs.export import export_clean_csv
+from millwatch.jobs.export import CycleExports, cycle_exports
 from millwatch.sources.batches import BatchNotes
 from millwatch.sources.csv_files import read_csv
 from millwatch.sources.tables import BY_ARRIVAL, READINGS
@@ -22,6 +22,14 @@ _LEDGER = """export_kind STRING, cycle_number BIGINT, accumulated BIGINT, distin
     first_time TIMESTAMP_NTZ, last_time TIMESTAMP_NTZ, export_name STRING"""
 
 
+class _Due(NamedTuple):
+    """The export ``<kind>_<number>``, of what arrived up to the end of ``last_cycle``."""
+
+    kind: str
+    number: int
+    last_cycle: int
+
+
 class Exporter(StreamJob):
     """Appends readings to ``accumulated`` and saves them all, cleaned, at the end of every ``save_interval``-th cycle.
 
@@ -61,7 +69,7 @@ class Exporter(StreamJob):
             self.went_back(batch_id)
         self.accumulated.append(batch_id, batch)
         newest = max(newest or 1, self._open_cycle)
-        side_by_side(self.spark, self._exports_due_before(newest))
+        self._export_all(self._exports_due_before(newest))
         self._progress.put(batch_id, {"origin": self._origin.isoformat(), "open_cycle": newest} if self._origin else {})
 
     def finish(self, for_good: bool = True) -> str:
@@ -74,7 +82,7 @@ class Exporter(StreamJob):
         _, newest = self._first_arrival_and_last_cycle(self.accumulated.read())
         if newest:
             periodic = self._exports_due_before(newest + 1) if self._save_interval and for_good else []
-            side_by_side(self.spark, [*periodic, partial(self._export, "final", last_batch, newest)])
+            self._export_all([*periodic, _Due("final", last_batch, newest)])
         return f"final_{last_batch}"
 
     def _resume(self, note: dict) -> None:
@@ -87,33 +95,36 @@ class Exporter(StreamJob):
         self._origin = self._origin or first
         return first, last and (last - self._origin) // self._cycle + 1
 
-    def _exports_due_before(self, open_cycle: int) -> list[Callable[[], None]]:
+    def _exports_due_before(self, open_cycle: int) -> list[_Due]:
         """The exports of the cycles that have ended since the last batch."""
         if (open_cycle - 1) // self._save_interval <= (self._open_cycle - 1) // self._save_interval:
             return []
-        number = f"{steps_between(timestamp(self._origin), 'received_at', self._cycle)} + 1 AS number"
         ended = self._received_before(open_cycle).where(f"received_at >= {self._start_of(self._open_cycle)}")
-        due = ended.selectExpr(number).where(f"pmod(number, {self._save_interval}) = 0").distinct()
-        return [partial(self._export, "cycle", cycle, cycle) for (cycle,) in sorted(due.collect())]
+        due = ended.select("cycle").where(f"pmod(cycle, {self._save_interval}) = 0").distinct()
+        return [_Due("cycle", cycle, cycle) for (cycle,) in sorted(due.collect())]
 
     def _start_of(self, cycle: int) -> str:
         return timestamp(self._origin + (cycle - 1) * self._cycle)
 
     def _received_before(self, cycle: int) -> DataFrame:
-        return self.accumulated.read().where(f"received_at < {self._start_of(cycle)}")
+        number = f"{steps_between(timestamp(self._origin), 'received_at', self._cycle)} + 1 AS cycle"
+        return self.accumulated.read().where(f"received_at < {self._start_of(cycle)}").selectExpr("*", number)
 
-    def _export(self, kind: str, number: int, last_cycle: int) -> None:
-        """Export what arrived up to the end of ``last_cycle`` as ``<kind>_<number>``, unless the ledger has it."""
+    def _export_all(self, exports: list[_Due]) -> None:
+        """Make those of ``exports`` that the ledger lacks, from one pass of cleaning and ordering."""
+        missing = [due for due in exports if not self._ledgers[due.kind].has_batch(due.number)]
+        if missing:
+            with cycle_exports(self._received_before(max(due.last_cycle for due in missing) + 1)) as source:
+                side_by_side(self.spark, [partial(self._export, source, *due) for due in missing])
+
+    def _export(self, source: CycleExports, kind: str, number: int, last_cycle: int) -> None:
         ledger, name = self._ledgers[kind], f"{kind}_{number}"
-        if ledger.has_batch(number):
-            return
-        readings = self._received_before(last_cycle + 1)
-        summary = export_clean_csv(readings, f"{self.folder}/exports", name)
-        figures = readings.selectExpr(
+        summary = source.export_clean_csv(last_cycle, f"{self.folder}/exports", name)
+        figures = source.input_counts(last_cycle).selectExpr(
             f"'{kind}' AS export_kind",
             f"{last_cycle}L AS cycle_number",
-            "count(*) AS accumulated",
-            "count(DISTINCT struct(sensor_id, event_time)) AS distinct_readings",
+            "accumulated",
+            "distinct_readings",
             f"{summary.records}L AS records",
             f"{timestamp(summary.first_time)} AS first_time",
             f"{timestamp(summary.last_time)} AS last_time",

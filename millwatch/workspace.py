@@ -59,11 +59,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None, *, compact: bool = False) -> DataFrame:
     """Write ``rows`` as a Parquet table in the shared folder and read them back.
 
     Unlike a checkpoint, the table has a known size and can be read by column. The shuffle files behind it are released
-    at once, so a chain of steps needs the disk of its largest step only.
+    at once, so a chain of steps needs the disk of its largest step only. A ``compact`` table is compressed harder.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
@@ -71,7 +71,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark.conf.set(_SHUFFLE_CLEANUP, chosen or "true")
     try:
         # Intermediate tables are mostly hashes, for which building a dictionary costs much and saves little.
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd" if compact else None)
     finally:
         if chosen is None:
             spark.conf.unset(_SHUFFLE_CLEANUP)
@@ -79,11 +79,11 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Store]:
+def scratch(spark: SparkSession, *, compact: bool = False) -> Iterator[Store]:
     """A function like ``stored``, whose tables are removed when the block ends."""
     folder = new_folder(spark, "scratch")
     try:
-        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}")
+        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}", compact=compact)
     finally:
         Location(spark, folder).remove()
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from millwatch.session import build_session
 from millwatch.sources.tables import DEFAULT_THRESHOLDS, SCHEMAS
@@ -73,3 +76,28 @@ def folder(tmp_path) -> str:
 def at_scale() -> Iterator[None]:
     with build.tiny_limits():
         yield
+
+
+@pytest.fixture
+def shuffle_sizes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[Callable[[], list[int]]]:
+    """A function that gives the bytes on disk of each shuffle of the test, up to its last Parquet table."""
+    folders = [Path(name) for name in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
+    cleanup, write = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", DataFrameWriter.parquet
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        write(writer, *arguments, **options)
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[file.name] = file.stat().st_size
+
+    def by_shuffle() -> list[int]:
+        return list(sum((Counter({name.split("_")[1]: size}) for name, size in sizes.items()), Counter()).values())
+
+    earlier, sizes = files(), {}
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    spark.conf.set(cleanup, "false")
+    yield by_shuffle
+    spark.conf.unset(cleanup)

@@ -96,3 +96,20 @@ def test_the_table_of_word_frequencies_is_not_copied_into_rows(spark, written_pl
     plans = "".join(written_plans)
     assert re.search(r"lambdafunction\([^\n]*[sS]ubquery", plans)
     assert not re.search(r"\[id=#\d+\] AS classes", plans)
+
+
+@pytest.mark.parametrize("threshold", ["0.5", "0.8"])
+def test_passes_bands_and_groups_of_tiles_lose_no_match(spark, monkeypatch, threshold):
+    for name, value in {"PASS_LINES": 300, "BANDED_CLASS": 1, "TILE_POSTINGS": 2, "_GROUP_TILES": 1}.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    docs = variants(5) + [(doc_id + 1000, text) for doc_id, text in pairs_at_the_edge(Fraction(threshold))]
+    assert_rows(dedup_lines(build.documents(spark, docs), float(threshold)), brute_force(docs, Fraction(threshold)))
+
+
+def test_no_shuffle_holds_the_words_or_the_postings_of_all_lines(spark, monkeypatch, shuffle_sizes):
+    monkeypatch.setattr(line_dedup, "PASS_LINES", 500, raising=False)
+    dice, lines, words = random.Random(3), 2000, 50
+    contents = [" ".join(f"w{number}" for number in dice.sample(range(20_000), words)) for _ in range(lines)]
+    cleaned = dedup_lines(spark.createDataFrame(list(enumerate(contents)), "doc_id BIGINT, text STRING"))
+    assert max(shuffle_sizes()) < lines * words * 8 / 2
+    assert build.in_id_order(cleaned, "text") == contents

@@ -10,6 +10,7 @@ import corpus_pipeline
 from millwatch.llm import queries
 from millwatch.llm.corpus import read_corpus_table
 from millwatch.llm.quotations import build_conversations
+from millwatch.sources.files import Location
 from millwatch.workspace import stored
 from tests.compare import assert_rows
 from tests.llm import build
@@ -76,3 +77,26 @@ def test_native_operators_run_no_python_and_no_cross_join(spark, small_capture_d
     stored(query(spark, small_capture_dir))
     assert len(written_plans) > 2
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(written_plans))
+
+
+def test_line_dedup_shuffles_a_text_only_once(spark, at_scale, shuffle_sizes):
+    dice, length = random.Random(2), 200_000
+    rows = [(number, dice.randbytes(length // 2).hex(), "xx", "a", length) for number in range(5)]
+    cleaned = stored(corpus_pipeline.remove_repeated_lines(spark, spark.createDataFrame(rows, DOCUMENTS), ""))
+    assert max(shuffle_sizes()) < 1.2 * length * len(rows)
+    assert_rows(cleaned, rows)
+
+
+def test_the_result_of_a_stage_is_removed_once_the_next_is_written(spark, folder, monkeypatch):
+    build.texts(spark, "a").coalesce(1).write.parquet(f"{folder}/documents.parquet")
+    inputs, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        present.append([number for number, file in enumerate(inputs) if file.exists()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", stage)] * 4)
+    assert_rows(corpus_pipeline.run(spark, folder), [(0, "a")])
+    assert present == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [file.exists() for file in inputs] == [True, False, False, False]

@@ -10,6 +10,7 @@ from millwatch.models import classifiers, forecast, isolation_forest, lstm
 from millwatch.models.operating_states import cluster_operating_states, nearest_states
 from millwatch.plans import HISTORY_END, learning
 from millwatch.sources.tables import DEFAULT_THRESHOLDS, read_table
+from millwatch.workspace import TINY_BYTES, estimated_bytes
 from tests.build import at, readings, tiny_limits, values
 from tests.compare import assert_rows
 
@@ -85,6 +86,21 @@ def test_a_type_with_five_readings_is_scored_by_the_pooled_network(spark, folder
     assert len(errors) == 35 and errors[errors.sensor_type == "flow"].reconstruction_error.idxmax() == 35
 
 
+def test_the_estimated_size_of_the_networks_does_not_grow_with_the_epochs(spark, folder, monkeypatch):
+    sizes, train = [], lstm._train_epoch
+
+    def measuring(normal, models, seed):
+        sizes.append(estimated_bytes(models))
+        assert sizes[-1] <= max(sizes[0], TINY_BYTES)
+        return train(normal, models, seed)
+
+    monkeypatch.setattr(lstm, "_train_epoch", measuring)
+    monkeypatch.setattr(lstm, "MIN_GAIN", -1000)
+    sequences = lstm.sequence_inputs(values(spark, *(20.0 + step for step in range(30))))
+    lstm.fit_autoencoders(sequences, folder, max_epochs=3)
+    assert len(sizes) == 6 and lstm.reconstruction_errors(sequences, folder).count() == 30
+
+
 def test_the_lstm_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights, windows = random.normal(0, 0.3, lstm.WEIGHT_COUNT), random.normal(size=(5, 10))
