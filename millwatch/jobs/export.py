@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,10 +50,10 @@ class CycleExports:
             f"count_if(repeated_from IS NULL OR repeated_from > {last_cycle}) AS distinct_readings",
         )
 
-    def export_clean_csv(self, last_cycle: int, folder: str, name: str) -> ExportSummary:
+    def export_clean_csv(self, last_cycle: int, folder: str, name: str, compression: str | None) -> ExportSummary:
         """Export what had arrived by the end of ``last_cycle``, like the function of this name."""
         kept = self._ordered.where(f"cycle <= {last_cycle} AND (replaced_from IS NULL OR replaced_from > {last_cycle})")
-        return _publish(kept, write_ordered_csv, folder, name)
+        return _publish(kept, partial(write_ordered_csv, compression=compression), folder, name)
 
 
 @contextmanager

@@ -44,8 +44,8 @@ def live_final_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_periodic_exports(
     spark: SparkSession, data_dir: str, cycle: timedelta = 6 * HOUR, save_interval: int = SAVE_INTERVAL
 ) -> DataFrame:
-    """Stream the readings, exporting all so far every few cycles and at the stop: the ledger of exports."""
-    exporter = Exporter(spark, new_folder(spark, "exports"), cycle, save_interval)
+    """Stream the readings, exporting all so far as gzipped CSV every few cycles and at the stop: their ledger."""
+    exporter = Exporter(spark, new_folder(spark, "exports"), cycle, save_interval, compression="gzip")
     exporter.catch_up(stream_table(spark, data_dir, "readings", exporter.order))
     exporter.finish()
     return exporter.ledger().drop("export_name")

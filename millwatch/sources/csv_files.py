@@ -26,7 +26,7 @@ def write_csv(readings: DataFrame, folder: str, name: str) -> None:
     write_ordered_csv(readings.orderBy("event_time", "reading_id"), folder, name)
 
 
-def write_ordered_csv(readings: DataFrame, folder: str, name: str) -> None:
+def write_ordered_csv(readings: DataFrame, folder: str, name: str, compression: str | None = None) -> None:
     """``write_csv`` without a shuffle, for readings that are in time order within and across their partitions."""
     rows = readings.selectExpr(
         "left(CAST(event_time AS STRING), 19) AS time",
@@ -38,7 +38,7 @@ def write_ordered_csv(readings: DataFrame, folder: str, name: str) -> None:
         "is_anomaly",
     )
     with publishing(readings.sparkSession, folder, name) as draft:
-        rows.write.options(**_DIALECT, emptyValue="").csv(draft)
+        rows.write.options(**_DIALECT, emptyValue="").csv(draft, compression=compression)
 
 
 def read_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -36,13 +36,21 @@ class Exporter(StreamJob):
     Cycle 1 starts with the first arrival, and a cycle without arrivals has no export. For periodic exports readings
     must arrive in ``received_at`` order; with ``save_interval`` None there are none, and the order is irrelevant.
     An export counts once it is in the ledger, and is never written again after that.
+
+    Each export repeats all readings so far, so together they far outgrow the input. With ``compression="gzip"`` their
+    files are ``.csv.gz``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, cycle: timedelta = MINUTE, save_interval: int | None = SAVE_INTERVAL
+        self,
+        spark: SparkSession,
+        folder: str,
+        cycle: timedelta = MINUTE,
+        save_interval: int | None = SAVE_INTERVAL,
+        compression: str | None = None,
     ):
         super().__init__(spark, folder)
-        self._cycle, self._save_interval = cycle, save_interval
+        self._cycle, self._save_interval, self._compression = cycle, save_interval, compression
         self._ledgers = {kind: self.table(f"{kind}_exports", _LEDGER) for kind in ("cycle", "final")}
         self.order = BY_ARRIVAL if save_interval else ()
         self._progress = BatchNotes(spark, f"{folder}/progress")
@@ -119,7 +127,7 @@ class Exporter(StreamJob):
 
     def _export(self, source: CycleExports, kind: str, number: int, last_cycle: int) -> None:
         ledger, name = self._ledgers[kind], f"{kind}_{number}"
-        summary = source.export_clean_csv(last_cycle, f"{self.folder}/exports", name)
+        summary = source.export_clean_csv(last_cycle, f"{self.folder}/exports", name, self._compression)
         figures = source.input_counts(last_cycle).selectExpr(
             f"'{kind}' AS export_kind",
             f"{last_cycle}L AS cycle_number",

@@ -1,5 +1,6 @@
 """Exports that are due together are cleaned and ordered once, and each equals an export made on its own."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from millwatch.functions.clock import MINUTE
 from millwatch.jobs.export import export_clean_csv
 from millwatch.operators import dedup
+from millwatch.plans import live
 from millwatch.streaming.exports import Exporter
 from tests.build import Feed, at, reading_rows, table
 from tests.compare import assert_rows
@@ -60,3 +62,19 @@ def test_the_bytes_shuffled_do_not_grow_with_the_number_of_exports(spark, folder
     rows = scattered(10_000, cycles=6, seconds=5000)
     assert exported(spark, folder, rows).ledger().count() == 7
     assert sum(shuffle_sizes()) < 2.2 * max(shuffle_sizes())
+
+
+def test_the_periodic_exports_hold_the_same_lines_in_far_fewer_bytes(spark, folder, monkeypatch):
+    readings = table(spark, "readings", scattered(2000, cycles=2, seconds=1000))
+    readings.write.parquet(f"{folder}/readings.parquet")
+    summary = export_clean_csv(readings, folder, "plain")
+    monkeypatch.setattr(live, "new_folder", lambda spark, label: f"{folder}/job")
+    assert live.live_periodic_exports(spark, folder, MINUTE, save_interval=2).count() == 2
+    plain = records(f"{folder}/plain")
+    for name in ("cycle_2", "final_0"):
+        files = sorted(Path(folder, "job/exports", name).glob("part-*"))
+        assert sum(file.stat().st_size for file in files) < sum(map(len, plain)) / 3
+        parts = [gzip.decompress(file.read_bytes()).splitlines() for file in files]
+        assert {part[0] for part in parts} == {b"time,sensor_id,sensor_type,location,value,unit,is_anomaly"}
+        assert [line for part in parts for line in part[1:]] == plain
+        assert Exporter(spark, f"{folder}/job").read_export(name).count() == summary.records
