@@ -35,8 +35,12 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # A word's frequency class is the binary logarithm of the number of lines that have it. This class is the last.
 COMMON_CLASS = 14
-# From this class on, a word's postings meet only within bands of line size.
+# In a large corpus the lowest classes are merged, so that a word of the last is in one of so many lines at least.
+_COMMON_ONE_IN = 64
+# From this class on, before any merging, a word's postings meet only within bands of line size.
 BANDED_CLASS = 7
+# So many postings of one word and band are too many to meet in one task.
+CROWDED_POSTINGS = 16_384
 TILE_POSTINGS = 256
 # The postings of all lines are joined in several passes, one for so many lines, so that few are on disk at a time.
 PASS_LINES = 500_000
@@ -143,16 +147,23 @@ class _RarityOrder:
     """
 
     def __init__(self, lines: DataFrame, store: Store):
-        page_bits = min(max(lines.count().bit_length() - 2, 8), _MAX_PAGE_BITS)
+        line_count = lines.count()
+        page_bits = min(max(line_count.bit_length() - 2, 8), _MAX_PAGE_BITS)
+        self._merged = max((line_count // _COMMON_ONE_IN).bit_length() - COMMON_CLASS, 0)
         self._page, self._shift = f"CAST(word >>> {64 - page_bits} AS INT)", "CAST(word & 60 AS INT)"
         words = lines.selectExpr("explode_outer(words) AS word")
         counters = words.groupBy(F.expr(f"{self._page} * 64 + {self._shift} AS counter")).count()
-        packed = f"shiftleft(least(floor(log2(count)), {COMMON_CLASS}L), counter & 63)"
+        shared_class = f"least(greatest(floor(log2(count)) - {self._merged}, 1L), {COMMON_CLASS}L)"
+        packed = f"shiftleft(IF(count > 1, {shared_class}, 0L), counter & 63)"
         empty = lines.sparkSession.range(2**page_bits).selectExpr("id AS page", "0L AS classes")
         pages = empty.union(counters.selectExpr("counter >> 6", packed)).groupBy("page").agg(F.bit_or("classes"))
         table = "transform(sort_array(collect_list(struct(page, classes))), entry -> entry.classes) AS classes"
         self._classes = store(pages.toDF("page", "classes").selectExpr(table))
 
+    def class_of(self, line_count: int) -> int:
+        """The class of a word that so many lines share."""
+        return min(max(line_count.bit_length() - 1 - self._merged, 1), COMMON_CLASS)
+
     def prefixes(self, lines: DataFrame, bounds: _Bounds, all_signatures: bool = True) -> DataFrame:
         """Each line's signatures and its ``prefix``, the sort keys of its rarest words."""
         word_class = f"(classes[{self._page}] >> {self._shift}) & 15"
@@ -211,7 +222,7 @@ def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame
     order = _RarityOrder(lines, store)
     with scratch(lines.sparkSession, compact=True) as briefly:
         prefixes = briefly(order.prefixes(lines, bounds, all_signatures=False).drop("place"))
-        suspects = store(_among(lines, _suspects(prefixes, bounds, briefly), briefly))
+        suspects = store(_among(lines, _suspects(prefixes, order, bounds, briefly), briefly))
     postings = _postings(store(order.prefixes(suspects, bounds)))
     postings = with_tiles(postings, ["token"], "line_id", TILE_POSTINGS, store)
     guessed = store(_verified(_likely_partners(postings, bounds), suspects, bounds))
@@ -219,27 +230,33 @@ def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame
     return guessed.union(_verified(store(candidates), suspects, bounds))
 
 
-def _suspects(prefixes: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
+def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, store: Store) -> DataFrame:
     """The ``line_id`` of the lines that may have a partner, some of them several times.
 
-    A word of class 0 is in one line only. A common word would be a hot key, so it makes a suspect without any join.
+    A word of class 0 is in one line only. A crowded key would be hot, so it makes suspects without any join. Its
+    postings are counted for that: in a large corpus most words are in many lines, but few are in many prefixes.
     """
-    common = prefixes.where(f"element_at(prefix, -1) >> {_TOKEN_BITS} = {COMMON_CLASS}").select("line_id")
     word_class = f"coalesce(token, 0L) >> {_TOKEN_BITS}"
-    shared = _postings(prefixes).where(f"{word_class} BETWEEN 1 AND {COMMON_CLASS - 1}")
+    bands = bounds.bands(f"{word_class} >= {order.class_of(2**BANDED_CLASS)}")
     possible = f"{bounds.signature_filter} AND {bounds.positional_filter()} AND {bounds.length_filter}"
     meets = F.expr(f"x.key = y.key AND {possible} AND x.line_id != y.line_id")
     passes = min(math.ceil(prefixes.count() / PASS_LINES), _MAX_PASSES)
 
+    def keyed(tokens: str) -> DataFrame:
+        banded = _postings(prefixes).where(tokens).selectExpr("*", f"explode_outer({bands}) AS band")
+        return banded.selectExpr("* EXCEPT (token, band)", "coalesce(token << 8 | band, 0L) AS key")
+
+    frequent = keyed(f"{word_class} >= {order.class_of(CROWDED_POSTINGS)}").select("line_id", "key")
+    crowded = store(frequent.groupBy("key").count().where(f"count >= {CROWDED_POSTINGS}").selectExpr("key AS crowded"))
+    crowded, is_crowded = broadcast_if_small(crowded), F.expr("key = crowded")
+
     def found_in(number: int) -> DataFrame:
-        keyed = (
-            shared.where(f"coalesce(token, 0L) % {passes} = {number}")
-            .selectExpr("*", f"explode_outer({bounds.bands(f'{word_class} >= {BANDED_CLASS}')}) AS band")
-            .selectExpr("* EXCEPT (token, band)", "coalesce(token << 8 | band, 0L) AS key")
-        )
-        return keyed.alias("x").join(keyed.hint("merge").alias("y"), meets, "semi").select("line_id")
+        shared = keyed(f"{word_class} > 0 AND coalesce(token, 0L) % {passes} = {number}")
+        shared = shared.join(crowded, is_crowded, "anti")
+        return shared.alias("x").join(shared.hint("merge").alias("y"), meets, "semi").select("line_id")
 
-    return reduce(DataFrame.union, (store(found_in(number)) for number in range(passes)), common)
+    in_crowds = frequent.join(crowded, is_crowded, "semi").select("line_id")
+    return reduce(DataFrame.union, (store(found_in(number)) for number in range(passes)), in_crowds)
 
 
 def _likely_partners(postings: DataFrame, bounds: _Bounds) -> DataFrame:

@@ -113,3 +113,21 @@ def test_no_shuffle_holds_the_words_or_the_postings_of_all_lines(spark, monkeypa
     cleaned = dedup_lines(spark.createDataFrame(list(enumerate(contents)), "doc_id BIGINT, text STRING"))
     assert max(shuffle_sizes()) < lines * words * 8 / 2
     assert build.in_id_order(cleaned, "text") == contents
+
+
+def test_lines_of_frequent_words_are_cleared_without_shuffling_their_words(spark, monkeypatch, shuffle_sizes):
+    monkeypatch.setattr(line_dedup, "COMMON_CLASS", 3)
+    monkeypatch.setattr(line_dedup, "PASS_LINES", 500)
+    dice, lines, words = random.Random(4), 2000, 40
+    contents = [" ".join(f"w{number}" for number in dice.sample(range(4000), words)) for _ in range(lines)]
+    cleaned = dedup_lines(spark.createDataFrame(list(enumerate(contents)), "doc_id BIGINT, text STRING"))
+    assert max(shuffle_sizes()) < lines * words * 8 / 2
+    assert sum(shuffle_sizes()) < lines * words * 8 * 1.75, shuffle_sizes()
+    assert build.in_id_order(cleaned, "text") == contents
+
+
+def test_crowded_keys_and_merged_classes_lose_no_match(spark, monkeypatch):
+    for name, value in {"CROWDED_POSTINGS": 8, "COMMON_CLASS": 8, "_COMMON_ONE_IN": 1, "BANDED_CLASS": 4}.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    docs = variants(6) + [(doc_id + 1000, text) for doc_id, text in pairs_at_the_edge(Fraction(4, 5))]
+    assert_rows(dedup_lines(build.documents(spark, docs)), brute_force(docs))
