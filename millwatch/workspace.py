@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -101,7 +102,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a result's size, which for a stored table is that of its files. No job runs."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    statistics = rows._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return int(str(statistics.sizeInBytes()))
+    except ValueError:
+        # Joins multiply estimates, so a long chain of them can have more digits than Python will convert.
+        return sys.maxsize
 
 
 def unshuffled_if_tiny(table: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from millwatch.functions.clock import timestamp
 from millwatch.models import classifiers, forecast, isolation_forest, lstm
 from millwatch.models.operating_states import cluster_operating_states, nearest_states
+from millwatch.operators.lookup import lookup
 from millwatch.plans import HISTORY_END, learning
 from millwatch.sources.tables import DEFAULT_THRESHOLDS, read_table
-from millwatch.workspace import TINY_BYTES, estimated_bytes
+from millwatch.workspace import TINY_BYTES, estimated_bytes, materialize
 from tests.build import at, readings, tiny_limits, values
 from tests.compare import assert_rows
 
@@ -101,6 +102,14 @@ def test_the_estimated_size_of_the_networks_does_not_grow_with_the_epochs(spark,
     assert len(sizes) == 6 and lstm.reconstruction_errors(sequences, folder).count() == 30
 
 
+def test_a_table_can_be_looked_up_after_any_number_of_joins(spark):
+    joined = spark.range(1)
+    for _ in range(13):
+        joined = materialize(joined.join(joined, "id"))
+    assert estimated_bytes(joined) > TINY_BYTES
+    assert_rows(lookup(spark.range(3), joined, "id", how="inner"), [(0,)])
+
+
 def test_the_lstm_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
     weights, windows = random.normal(0, 0.3, lstm.WEIGHT_COUNT), random.normal(size=(5, 10))
