@@ -100,3 +100,14 @@ def test_the_result_of_a_stage_is_removed_once_the_next_is_written(spark, folder
     assert_rows(corpus_pipeline.run(spark, folder), [(0, "a")])
     assert present == [[0], [0, 1], [0, 2], [0, 3]]
     assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
+def test_line_dedup_shuffles_little_of_a_corpus_whose_words_are_all_frequent(spark, monkeypatch, shuffle_sizes):
+    monkeypatch.setattr("millwatch.llm.line_dedup.COMMON_CLASS", 3)
+    monkeypatch.setattr("millwatch.llm.line_dedup.PASS_LINES", 500)
+    dice = random.Random(5)
+    contents = [" ".join(f"w{number}" for number in dice.sample(range(4000), 40)) for _ in range(2000)]
+    rows = [(number, text, "xx", "a", len(text)) for number, text in enumerate([*contents, f"{contents[0]} more"])]
+    cleaned = stored(corpus_pipeline.remove_repeated_lines(spark, spark.createDataFrame(rows, DOCUMENTS), ""))
+    assert max(shuffle_sizes()) < sum(map(len, contents))
+    assert_rows(cleaned, rows[:-1])
