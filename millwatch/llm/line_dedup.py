@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,8 @@ _MAX_PASSES = 4
 _GROUP_TILES, _MAX_GROUPS = 16, 16
 # A token is a word's class above so many bits of its hash. Words that share a token only add candidates.
 _TOKEN_BITS = 36
+# Passes divide the tokens between steps of so many bits, which makes 64 steps a class.
+_STEP_BITS = _TOKEN_BITS - 6
 # The table of classes has pages of 16 counters and 8 bytes, so it never exceeds 32 MB.
 _MAX_PAGE_BITS = 22
 # Signatures of 64 bits: the words that each covers, and above how many words a line needs it to stand out.
@@ -211,10 +214,37 @@ def _among(lines: DataFrame, ids: DataFrame, store: Store, listed: bool = True)
     return masked.where(f"(coalesce(mask, 0L) & {bit} != 0) = {listed}").drop("run", "mask")
 
 
-def _postings(prefixes: DataFrame) -> DataFrame:
-    """One row per prefix word of a line: its sort key ``token``, and ``rest``, the words from it to the end."""
-    exploded = prefixes.selectExpr("* EXCEPT (prefix)", "posexplode_outer(prefix) AS (position, token)")
-    return exploded.selectExpr("* EXCEPT (position)", "size - position AS rest")
+def _postings(prefixes: DataFrame, tokens: str = "prefix", rest: str = "size") -> DataFrame:
+    """One row per prefix word of a line: its sort key ``token``, and ``rest``, the words from it to the end.
+
+    ``tokens`` may be a stretch of the prefix, given with the ``rest`` of its first word.
+    """
+    parts = prefixes.withColumns({"prefix": F.expr(tokens), "rest": F.expr(rest)})
+    exploded = parts.selectExpr("* EXCEPT (prefix)", "posexplode_outer(prefix) AS (position, token)")
+    return exploded.where("token IS NOT NULL").withColumn("rest", F.expr("rest - position")).drop("position")
+
+
+def _postings_by_pass(prefixes: DataFrame, passes: int) -> list[DataFrame]:
+    """The postings in about equal shares, without those of class 0, whose words are in one line only.
+
+    A share is a range of tokens and thus a stretch of each sorted prefix, so a pass makes no postings but its own.
+    """
+    first, end = 1 << _TOKEN_BITS, COMMON_CLASS + 1 << _TOKEN_BITS
+    starts = {0: first}
+    if passes > 1:
+        tokens = prefixes.selectExpr("explode_outer(prefix) AS token").where(f"token >= {first}L")
+        steps = sorted(tokens.groupBy(F.expr(f"token >> {_STEP_BITS}")).count().collect())
+        before, total = 0, sum(count for _, count in steps)
+        for step, count in steps:
+            starts.setdefault(before * passes // total, step << _STEP_BITS)
+            before += count
+
+    def between(low: int, high: int) -> DataFrame:
+        onward = prefixes.withColumn("onward", F.expr(f"filter(prefix, token -> token >= {low}L)"))
+        stretch = f"filter(onward, token -> token < {high}L)" if high < end else "onward"
+        return _postings(onward, stretch, "size - size(prefix) + size(onward)").drop("onward")
+
+    return [between(low, high) for low, high in pairwise([*starts.values(), end])]
 
 
 def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
@@ -233,30 +263,30 @@ def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame
 def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, store: Store) -> DataFrame:
     """The ``line_id`` of the lines that may have a partner, some of them several times.
 
-    A word of class 0 is in one line only. A crowded key would be hot, so it makes suspects without any join. Its
-    postings are counted for that: in a large corpus most words are in many lines, but few are in many prefixes.
+    A crowded key would be hot, so it makes suspects without any join. Its postings are counted for that: in a large
+    corpus most words are in many lines, but few are in many prefixes.
     """
-    word_class = f"coalesce(token, 0L) >> {_TOKEN_BITS}"
+    word_class = f"token >> {_TOKEN_BITS}"
     bands = bounds.bands(f"{word_class} >= {order.class_of(2**BANDED_CLASS)}")
     possible = f"{bounds.signature_filter} AND {bounds.positional_filter()} AND {bounds.length_filter}"
     meets = F.expr(f"x.key = y.key AND {possible} AND x.line_id != y.line_id")
     passes = min(math.ceil(prefixes.count() / PASS_LINES), _MAX_PASSES)
 
-    def keyed(tokens: str) -> DataFrame:
-        banded = _postings(prefixes).where(tokens).selectExpr("*", f"explode_outer({bands}) AS band")
+    def keyed(postings: DataFrame) -> DataFrame:
+        banded = postings.selectExpr("*", f"explode_outer({bands}) AS band")
         return banded.selectExpr("* EXCEPT (token, band)", "coalesce(token << 8 | band, 0L) AS key")
 
-    frequent = keyed(f"{word_class} >= {order.class_of(CROWDED_POSTINGS)}").select("line_id", "key")
+    frequent = _postings(prefixes).where(f"{word_class} >= {order.class_of(CROWDED_POSTINGS)}")
+    frequent = keyed(frequent).select("line_id", "key")
     crowded = store(frequent.groupBy("key").count().where(f"count >= {CROWDED_POSTINGS}").selectExpr("key AS crowded"))
     crowded, is_crowded = broadcast_if_small(crowded), F.expr("key = crowded")
 
-    def found_in(number: int) -> DataFrame:
-        shared = keyed(f"{word_class} > 0 AND coalesce(token, 0L) % {passes} = {number}")
-        shared = shared.join(crowded, is_crowded, "anti")
+    def found_in(postings: DataFrame) -> DataFrame:
+        shared = keyed(postings).join(crowded, is_crowded, "anti")
         return shared.alias("x").join(shared.hint("merge").alias("y"), meets, "semi").select("line_id")
 
     in_crowds = frequent.join(crowded, is_crowded, "semi").select("line_id")
-    return reduce(DataFrame.union, (store(found_in(number)) for number in range(passes)), in_crowds)
+    return reduce(DataFrame.union, (store(found_in(share)) for share in _postings_by_pass(prefixes, passes)), in_crowds)
 
 
 def _likely_partners(postings: DataFrame, bounds: _Bounds) -> DataFrame:

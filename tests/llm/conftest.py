@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -17,3 +19,27 @@ def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plans
+
+
+@pytest.fixture
+def exploded_rows(monkeypatch: pytest.MonkeyPatch) -> Counter[str]:
+    """By the text of each generator, the rows that it makes for the Parquet tables written during the test."""
+    made, write = Counter(), DataFrameWriter.parquet
+
+    def add(plan) -> None:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            add(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            add(plan.plan())
+        elif plan.nodeName() == "Generate":
+            made[plan.generator().toString()] += plan.metrics().apply("numOutputRows").value()
+        for at in range(plan.children().size()):
+            add(plan.children().apply(at))
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        writer._df.collect()
+        add(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return made

@@ -131,3 +131,14 @@ def test_crowded_keys_and_merged_classes_lose_no_match(spark, monkeypatch):
         monkeypatch.setattr(line_dedup, name, value)
     docs = variants(6) + [(doc_id + 1000, text) for doc_id, text in pairs_at_the_edge(Fraction(4, 5))]
     assert_rows(dedup_lines(build.documents(spark, docs)), brute_force(docs))
+
+
+def test_more_passes_make_no_more_postings(spark, monkeypatch, exploded_rows):
+    dice, postings = random.Random(7), []
+    docs = build.texts(spark, *(" ".join(f"w{n}" for n in dice.sample(range(4000), 100)) for _ in range(400)))
+    for pass_lines in (400, 100):
+        monkeypatch.setattr(line_dedup, "PASS_LINES", pass_lines)
+        exploded_rows.clear()
+        dedup_lines(docs)
+        postings.append(sum(rows for generator, rows in exploded_rows.items() if "posexplode(prefix" in generator))
+    assert 0 < postings[1] < 1.1 * postings[0]
