@@ -40,6 +40,9 @@ COMMON_CLASS = 14
 _COMMON_ONE_IN = 64
 # From this class on, before any merging, a word's postings meet only within bands of line size.
 BANDED_CLASS = 7
+# A posting near the edge of a band is copied, so bands start wide and are halved so many classes further on.
+_HALVED_AFTER = (2, 4)
+_BAND_BITS = 8
 # So many postings of one word and band are too many to meet in one task.
 CROWDED_POSTINGS = 16_384
 TILE_POSTINGS = 256
@@ -116,16 +119,16 @@ class _Bounds:
         """From their first shared word on, two lines share no more words than the shorter remainder has."""
         return self.reached(f"least(x.rest, y.rest) + {credit}")
 
-    def bands(self, when: str) -> str:
+    def bands(self, doublings: str) -> str:
         """The bands of size in which the shorter of two similar lines can lie, if they first meet in this posting.
 
-        Both lines thus name the band of the shorter. Unless ``when`` holds, there is one band for all sizes.
+        Both lines thus name the band of the shorter. Each of the ``doublings`` makes the bands twice as wide.
         """
         shortest = f"{self.suffix('size')} + 1"
         longest = f"least(size, rest * {self._part + self._whole}L DIV {self._part} - size)"
         width = math.log(max(self._whole / self._part, 1.25))
-        first, last = (f"IF({when}, int(ln({size}) / {width}D), 0)" for size in (shortest, longest))
-        return f"sequence({first}, {last})"
+        first, last = (f"int(ln({size}) / {width}D) >> ({doublings})" for size in (shortest, longest))
+        return f"IF(({doublings}) < {_BAND_BITS}, sequence({first}, {last}), array(0))"
 
     @property
     def length_filter(self) -> str:
@@ -267,14 +270,15 @@ def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, store:
     corpus most words are in many lines, but few are in many prefixes.
     """
     word_class = f"token >> {_TOKEN_BITS}"
-    bands = bounds.bands(f"{word_class} >= {order.class_of(2**BANDED_CLASS)}")
+    wider = " + ".join(f"int({word_class} < {order.class_of(2 ** (BANDED_CLASS + on))})" for on in _HALVED_AFTER)
+    bands = bounds.bands(f"IF({word_class} >= {order.class_of(2**BANDED_CLASS)}, {wider}, {_BAND_BITS})")
     possible = f"{bounds.signature_filter} AND {bounds.positional_filter()} AND {bounds.length_filter}"
     meets = F.expr(f"x.key = y.key AND {possible} AND x.line_id != y.line_id")
     passes = min(math.ceil(prefixes.count() / PASS_LINES), _MAX_PASSES)
 
     def keyed(postings: DataFrame) -> DataFrame:
         banded = postings.selectExpr("*", f"explode_outer({bands}) AS band")
-        return banded.selectExpr("* EXCEPT (token, band)", "coalesce(token << 8 | band, 0L) AS key")
+        return banded.selectExpr("* EXCEPT (token, band)", f"coalesce(token << {_BAND_BITS} | band, 0L) AS key")
 
     frequent = _postings(prefixes).where(f"{word_class} >= {order.class_of(CROWDED_POSTINGS)}")
     frequent = keyed(frequent).select("line_id", "key")

@@ -142,3 +142,12 @@ def test_more_passes_make_no_more_postings(spark, monkeypatch, exploded_rows):
         dedup_lines(docs)
         postings.append(sum(rows for generator, rows in exploded_rows.items() if "posexplode(prefix" in generator))
     assert 0 < postings[1] < 1.1 * postings[0]
+
+
+def test_few_postings_of_barely_frequent_words_are_copied_to_a_second_band(spark, monkeypatch, exploded_rows):
+    monkeypatch.setattr(line_dedup, "BANDED_CLASS", 2)
+    dice = random.Random(9)
+    contents = [" ".join(f"w{n}" for n in dice.sample(range(4000), dice.randint(20, 200))) for _ in range(400)]
+    dedup_lines(build.texts(spark, *contents))
+    banded = sum(rows for generator, rows in exploded_rows.items() if "ln(" in generator)
+    assert 0 < banded < 1.25 * sum(len(line.split()) // 5 + 1 for line in contents)
