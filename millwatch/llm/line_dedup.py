@@ -11,6 +11,7 @@ A line goes as soon as one earlier match is known, so the pairs within a group o
 4. The lines that are still unmatched are joined with all their candidates.
 
 The words of all lines are written once and stay in place; only those of the lines left after step 2 are shuffled.
+Steps 2 to 4 run in passes, so the disk stays in proportion to the corpus even if every line has a near copy.
 
 Only built-in functions are used. Words are compared by their 64-bit hashes, and sequences of words by 128 bits.
 """
@@ -49,6 +50,8 @@ TILE_POSTINGS = 256
 # The postings of all lines are joined in several passes, one for so many lines, so that few are on disk at a time.
 PASS_LINES = 500_000
 _MAX_PASSES = 4
+# A line that may have a partner shuffles as much in the later steps as so many lines do in the semi-join.
+_SUSPECT_WEIGHT = 3
 # A probe is copied to each group of its word's tiles: one for so many tiles, but never to more groups than this.
 _GROUP_TILES, _MAX_GROUPS = 16, 16
 # A token is a word's class above so many bits of its hash. Words that share a token only add candidates.
@@ -152,8 +155,7 @@ class _RarityOrder:
     shuffling each word to its count and back. A rare word that shares a counter sorts later, which costs time only.
     """
 
-    def __init__(self, lines: DataFrame, store: Store):
-        line_count = lines.count()
+    def __init__(self, lines: DataFrame, line_count: int, store: Store):
         page_bits = min(max(line_count.bit_length() - 2, 8), _MAX_PAGE_BITS)
         self._merged = max((line_count // _COMMON_ONE_IN).bit_length() - COMMON_CLASS, 0)
         self._page, self._shift = f"CAST(word >>> {64 - page_bits} AS INT)", "CAST(word & 60 AS INT)"
@@ -252,18 +254,32 @@ def _postings_by_pass(prefixes: DataFrame, passes: int) -> list[DataFrame]:
 
 def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
     """The ``line_id`` of every line that is similar to an earlier one."""
-    order = _RarityOrder(lines, store)
+    line_count = lines.count()
+    order, pass_lines = _RarityOrder(lines, line_count, store), max(PASS_LINES, line_count / _MAX_PASSES)
     with scratch(lines.sparkSession, compact=True) as briefly:
         prefixes = briefly(order.prefixes(lines, bounds, all_signatures=False).drop("place"))
-        suspects = store(_among(lines, _suspects(prefixes, order, bounds, briefly), briefly))
-    postings = _postings(store(order.prefixes(suspects, bounds)))
-    postings = with_tiles(postings, ["token"], "line_id", TILE_POSTINGS, store)
-    guessed = store(_verified(_likely_partners(postings, bounds), suspects, bounds))
-    candidates = _all_candidates(_among(postings, guessed, store, listed=False), postings, bounds)
-    return guessed.union(_verified(store(candidates), suspects, bounds))
-
-
-def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, store: Store) -> DataFrame:
+        ids = _suspects(prefixes, order, bounds, math.ceil(line_count / pass_lines), briefly)
+        suspects = _among(lines, ids, store)
+    suspect_count = suspects.count()
+    # A copy of a few suspects spares reading all words again; a copy of most would double the largest table.
+    if suspect_count <= pass_lines:
+        suspects = store(suspects)
+    passes = max(math.ceil(suspect_count * _SUSPECT_WEIGHT / pass_lines), 1)
+    shares = [
+        with_tiles(postings, ["token"], "line_id", TILE_POSTINGS, store)
+        for postings in _postings_by_pass(store(order.prefixes(suspects, bounds)), passes)
+    ]
+    guessed = store(_verified(store(_likely_partners(shares, bounds, store)), suspects, bounds, passes, store))
+    candidates = store(_all_candidates(shares, guessed, bounds, store))
+    return guessed.union(_verified(candidates, suspects, bounds, passes, store))
+
+
+def _in_turn(parts: list[DataFrame], store: Store) -> DataFrame:
+    """The union of ``parts``. Several are stored one by one, so that their shuffles are never on disk together."""
+    return reduce(DataFrame.union, map(store, parts)) if len(parts) > 1 else parts[0]
+
+
+def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, passes: int, store: Store) -> DataFrame:
     """The ``line_id`` of the lines that may have a partner, some of them several times.
 
     A crowded key would be hot, so it makes suspects without any join. Its postings are counted for that: in a large
@@ -274,7 +290,6 @@ def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, store:
     bands = bounds.bands(f"IF({word_class} >= {order.class_of(2**BANDED_CLASS)}, {wider}, {_BAND_BITS})")
     possible = f"{bounds.signature_filter} AND {bounds.positional_filter()} AND {bounds.length_filter}"
     meets = F.expr(f"x.key = y.key AND {possible} AND x.line_id != y.line_id")
-    passes = min(math.ceil(prefixes.count() / PASS_LINES), _MAX_PASSES)
 
     def keyed(postings: DataFrame) -> DataFrame:
         banded = postings.selectExpr("*", f"explode_outer({bands}) AS band")
@@ -293,55 +308,70 @@ def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, store:
     return reduce(DataFrame.union, (store(found_in(share)) for share in _postings_by_pass(prefixes, passes)), in_crowds)
 
 
-def _likely_partners(postings: DataFrame, bounds: _Bounds) -> DataFrame:
+def _likely_partners(shares: list[DataFrame], bounds: _Bounds, store: Store) -> DataFrame:
     """Of the lines just before a line in the tiles of its prefix words, the few with the nearest signatures."""
     tile = "OVER (PARTITION BY token, tile ORDER BY place)"
-    neighbours = (
+    neighbours = ", ".join(
         f"named_struct('distance', coalesce(bit_count(bits ^ lag(bits, {back}) {tile}), 65), "
         f"'earlier_id', lag(line_id, {back}) {tile})"
         for back in range(1, _NEIGHBOURS + 1)
     )
-    nearest = (
+    nearest = [
         postings.where(f"size - rest < {_RAREST} + size DIV {_WORDS_PER_MEETING}")
-        .selectExpr("line_id", "size", f"least({', '.join(neighbours)}) AS nearest")
+        .selectExpr("line_id", "size", f"least({neighbours}) AS nearest")
         .where(f"nearest.earlier_id IS NOT NULL AND {bounds.within_reach('nearest.distance')}")
         .select("line_id", "nearest.*")
-    )
-    return first_per_group(nearest.distinct(), ["line_id"], ["distance", "earlier_id"], _GUESSES)
+        for postings in shares
+    ]
+    return first_per_group(_in_turn(nearest, store).distinct(), ["line_id"], ["distance", "earlier_id"], _GUESSES)
 
 
-def _all_candidates(probes: DataFrame, postings: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Every earlier line that passes the filters for one of ``probes``, which visit all tiles of their words.
+def _all_candidates(shares: list[DataFrame], matched: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
+    """Every earlier line that passes the filters for a line not yet ``matched``, which visits all tiles of its words.
 
     Signatures say little about very long lines, so these must meet in several words. The n-th shared word of a similar
     pair passes the positional filter with a credit of n - 1, unless it lies outside a prefix.
     """
     groups = f"least(ceil(tiles / {_GROUP_TILES}), {_MAX_GROUPS})"
-    visits = probes.withColumn("tile", F.expr(f"explode(sequence(0, {groups} - 1))"))
-    postings = postings.withColumn("tile", F.expr(f"tile % {groups}"))
     credit = f"least(x.size, y.size) DIV {_WORDS_PER_MEETING}"
     possible = f"{bounds.signature_filter} AND {bounds.positional_filter(credit)} AND {bounds.length_filter}"
     meets = f"x.token = y.token AND x.tile = y.tile AND {possible} AND y.place < x.place"
-    enough = f"count(*) > {credit} OR {bounds.reached(f'count(*) + {bounds.suffix(_LARGER)}')}"
+    enough = f"meetings > {credit} OR {bounds.reached(f'meetings + {bounds.suffix(_LARGER)}')}"
+    pair = ["line_id", "earlier_id", "size", "earlier_size"]
+
+    def meetings(postings: DataFrame) -> DataFrame:
+        probes = _among(postings, matched, store, listed=False)
+        visits = probes.withColumn("tile", F.expr(f"explode(sequence(0, {groups} - 1))"))
+        hosts = postings.withColumn("tile", F.expr(f"tile % {groups}"))
+        met = visits.alias("x").join(hosts.alias("y"), F.expr(meets))
+        return met.select("x.line_id", "y.line_id", "x.size", "y.size").toDF(*pair).groupBy(*pair).count()
+
     return (
-        visits.alias("x")
-        .join(postings.alias("y"), F.expr(meets))
-        .groupBy("x.line_id", F.col("y.line_id").alias("earlier_id"), "x.size", "y.size")
-        .agg(F.expr(enough).alias("possible"))
-        .where("possible")
+        _in_turn([meetings(postings) for postings in shares], store)
+        .groupBy(*pair)
+        .agg(F.sum("count").alias("meetings"))
+        .selectExpr("*", "struct(size) AS x", "struct(earlier_size AS size) AS y")
+        .where(enough)
         .select("line_id", "earlier_id")
     )
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, bounds: _Bounds) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, bounds: _Bounds, passes: int, store: Store) -> DataFrame:
     """The ``line_id`` of the pairs whose Jaccard similarity does reach the threshold.
 
-    No step reuses the partitioning of the join before it, so Spark is free to split a line with many candidates.
+    A pass shuffles the words of only those lines that its pairs name. No step reuses the partitioning of the join
+    before it, so Spark is free to split a line with many candidates.
     """
-    later = lines.selectExpr("line_id", "struct(words, size(words) AS size) AS x")
-    earlier = later.toDF("earlier_id", "y")
     similar = bounds.reached("size(array_intersect(x.words, y.words))")
-    return pairs.join(later, "line_id").join(earlier, "earlier_id").where(similar).select("line_id").distinct()
+
+    def found_in(number: int) -> DataFrame:
+        share = pairs.where(f"pmod(xxhash64(line_id), {passes}) = {number}")
+        named = _among(lines, share.selectExpr("explode(array(line_id, earlier_id)) AS line_id"), store)
+        later = named.selectExpr("line_id", "struct(words, size(words) AS size) AS x")
+        earlier = later.toDF("earlier_id", "y")
+        return share.join(later, "line_id").join(earlier, "earlier_id").where(similar).select("line_id").distinct()
+
+    return _in_turn([found_in(number) for number in range(passes)], store)
 
 
 def _keep_lines(lines: Column, kept: Column) -> Column:

@@ -20,7 +20,7 @@ from millwatch.llm.batches import annotate
 from millwatch.llm.corpus import document_key
 from millwatch.llm.tiles import tile_pairs, with_tiles
 from millwatch.operators.components import component_roots, unite
-from millwatch.operators.lookup import salted_lookup
+from millwatch.operators.lookup import broadcast_if_small, salted_lookup
 from millwatch.workspace import Store, scratch, shuffle_partitions, stored
 
 SHINGLE_SEED = 42
@@ -46,10 +46,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Exactly one row of ``docs`` for each of the ``near_duplicate_groups``, even where rows or ids repeat."""
+    """Exactly one row of ``docs`` for each of the ``near_duplicate_groups``, even where rows or ids repeat.
+
+    Only the documents that lose a row are listed. The texts stay in place while that list can be broadcast.
+    """
     key = free_name(docs, "document")
-    keepers = _with_keepers(docs, shingle_words, radius).where("document = keeper").select(F.col("keeper").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(keepers.distinct(), key, "semi").drop(key)
+    members = _with_keepers(docs, shingle_words, radius)
+    counted = members.groupBy(F.col("document").alias(key), F.expr("document = keeper AS kept")).count()
+    losing = stored(counted.where("NOT kept OR count > 1"))
+    keyed, repeated = docs.withColumn(key, document_key()), losing.where("kept").select(key)
+    result = keyed.join(broadcast_if_small(losing.select(key)), key, "anti")
+    if not repeated.isEmpty():
+        result = result.union(keyed.join(broadcast_if_small(repeated), key, "semi").dropDuplicates([key]))
+    return result.drop(key)
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:

@@ -12,6 +12,7 @@ from millwatch.llm import line_dedup
 from millwatch.llm.corpus import read_corpus_table
 from millwatch.llm.line_dedup import dedup_lines
 from millwatch.llm.queries import deduplicated_lines
+from millwatch.session import temporary_defaults
 from tests.compare import assert_rows
 from tests.llm import build
 
@@ -151,3 +152,14 @@ def test_few_postings_of_barely_frequent_words_are_copied_to_a_second_band(spark
     dedup_lines(build.texts(spark, *contents))
     banded = sum(rows for generator, rows in exploded_rows.items() if "ln(" in generator)
     assert 0 < banded < 1.25 * sum(len(line.split()) // 5 + 1 for line in contents)
+
+
+def test_no_shuffle_holds_all_words_even_if_every_line_has_a_near_copy(spark, monkeypatch, shuffle_sizes):
+    monkeypatch.setattr(line_dedup, "PASS_LINES", 1200)
+    dice, lines, words = random.Random(8), 2000, 50
+    originals = [" ".join(f"w{number}" for number in dice.sample(range(50_000), words)) for _ in range(lines // 2)]
+    contents = [*originals, *(f"{line} more" for line in originals)]
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = dedup_lines(spark.createDataFrame(list(enumerate(contents)), "doc_id BIGINT, text STRING"))
+    assert max(shuffle_sizes()) < lines * words * 8 / 2
+    assert build.in_id_order(cleaned, "text") == originals + [""] * len(originals)

@@ -10,6 +10,7 @@ import corpus_pipeline
 from millwatch.llm import queries
 from millwatch.llm.corpus import read_corpus_table
 from millwatch.llm.quotations import build_conversations
+from millwatch.session import temporary_defaults
 from millwatch.sources.files import Location
 from millwatch.workspace import stored
 from tests.compare import assert_rows
@@ -111,3 +112,17 @@ def test_line_dedup_shuffles_little_of_a_corpus_whose_words_are_all_frequent(spa
     cleaned = stored(corpus_pipeline.remove_repeated_lines(spark, spark.createDataFrame(rows, DOCUMENTS), ""))
     assert max(shuffle_sizes()) < sum(map(len, contents))
     assert_rows(cleaned, rows[:-1])
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [(10**6, 0), (-1, 1)])
+def test_near_dedup_shuffles_a_text_once_at_most(spark, monkeypatch, shuffle_sizes, broadcast_bytes, shuffles):
+    monkeypatch.setattr("millwatch.operators.lookup.BROADCAST_BYTES", broadcast_bytes)
+    dice, length = random.Random(6), 200_000
+    long = [(number, dice.randbytes(length // 2).hex(), "xx", "a", length) for number in range(5)]
+    repeated = [(5, "twice", "xx", "a", 5), (None, "no id", None, None, 5), (6, None, None, None, 0)]
+    dropped = [(7, "Twice", "xx", "a", 5), (None, "twice", "xx", "a", 5), (8, "", "xx", "a", 0)]
+    docs = spark.createDataFrame(long + 2 * (repeated + dropped), DOCUMENTS)
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = stored(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, ""))
+    assert sum(shuffle_sizes()) < (shuffles + 0.2) * length * len(long)
+    assert_rows(cleaned, long + repeated)
