@@ -31,7 +31,7 @@ from millwatch.llm.corpus import document_key, explode_documents
 from millwatch.llm.tiles import with_tiles
 from millwatch.operators.lookup import broadcast_if_small
 from millwatch.operators.ordered import first_per_group
-from millwatch.workspace import Store, scratch, stored
+from millwatch.workspace import Store, scratch, shuffle_partitions, stored
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -55,11 +55,13 @@ _SUSPECT_WEIGHT = 3
 # A probe is copied to each group of its word's tiles: one for so many tiles, but never to more groups than this.
 _GROUP_TILES, _MAX_GROUPS = 16, 16
 # A token is a word's class above so many bits of its hash. Words that share a token only add candidates.
-_TOKEN_BITS = 36
+_CLASS_BITS, _TOKEN_BITS = 4, 36
 # Passes divide the tokens between steps of so many bits, which makes 64 steps a class.
 _STEP_BITS = _TOKEN_BITS - 6
-# The table of classes has pages of 16 counters and 8 bytes, so it never exceeds 32 MB.
-_MAX_PAGE_BITS = 22
+# The table of classes has 8 bytes for each counter, so it never exceeds 32 MB.
+_MIN_COUNTER_BITS, _MAX_COUNTER_BITS = 12, 22
+# Where each task has a cost of its own, such as a file or a count of every word it has seen, it takes so many.
+_PARTITIONS_PER_TASK = 4
 # Signatures of 64 bits: the words that each covers, and above how many words a line needs it to stand out.
 _SIGNATURES = {
     "bits": ("true", 0),
@@ -83,9 +85,12 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     the same result; different texts under one id are ordered by their digests.
     """
     key, kept = free_name(docs, "document"), free_name(docs, "kept")
-    with scratch(docs.sparkSession, compact=True) as store:
-        lines = _distinct_lines(docs, store)
-        survivors = _among(lines, _later_matches(lines, _Bounds(threshold), store), store, listed=False)
+    spark = docs.sparkSession
+    with scratch(spark, compact=True) as store, scratch(spark, compact=True, word_lists=True) as store_words:
+        hashed = store_words(_hashed_lines(docs)).where("size > 0")
+        firsts = _LineSet(_first_of_copies(hashed), store)
+        lines = firsts.keep(hashed)
+        survivors = _LineSet(_later_matches(lines, firsts.count(), _Bounds(threshold), store), store).drop(lines)
         numbers = survivors.groupBy(F.col("place.document").alias(key)).agg(F.collect_list("place.line_no").alias(kept))
         numbers = stored(numbers)
     joined = docs.withColumn(key, document_key()).join(broadcast_if_small(numbers), key, "left")
@@ -153,20 +158,23 @@ class _RarityOrder:
 
     Words are counted over all lines in a bounded table of hashed counters, which every task reads in place. That spares
     shuffling each word to its count and back. A rare word that shares a counter sorts later, which costs time only.
+    Spark interprets the look-up for every word, so an entry is the finished upper part of a token.
     """
 
     def __init__(self, lines: DataFrame, line_count: int, store: Store):
-        page_bits = min(max(line_count.bit_length() - 2, 8), _MAX_PAGE_BITS)
+        spark = lines.sparkSession
+        counter_bits = min(max(line_count.bit_length() - 2, _MIN_COUNTER_BITS), _MAX_COUNTER_BITS)
         self._merged = max((line_count // _COMMON_ONE_IN).bit_length() - COMMON_CLASS, 0)
-        self._page, self._shift = f"CAST(word >>> {64 - page_bits} AS INT)", "CAST(word & 60 AS INT)"
-        words = lines.selectExpr("explode_outer(words) AS word")
-        counters = words.groupBy(F.expr(f"{self._page} * 64 + {self._shift} AS counter")).count()
+        self._counter = f"CAST(word >>> {64 - counter_bits} AS INT)"
+        words = _in_fewer_tasks(lines.select("words"), len(lines.inputFiles()))
+        counters = words.selectExpr("explode_outer(words) AS word").groupBy(F.expr(f"{self._counter} AS id")).count()
         shared_class = f"least(greatest(floor(log2(count)) - {self._merged}, 1L), {COMMON_CLASS}L)"
-        packed = f"shiftleft(IF(count > 1, {shared_class}, 0L), counter & 63)"
-        empty = lines.sparkSession.range(2**page_bits).selectExpr("id AS page", "0L AS classes")
-        pages = empty.union(counters.selectExpr("counter >> 6", packed)).groupBy("page").agg(F.bit_or("classes"))
-        table = "transform(sort_array(collect_list(struct(page, classes))), entry -> entry.classes) AS classes"
-        self._classes = store(pages.toDF("page", "classes").selectExpr(table))
+        shared = counters.where("count > 1").selectExpr("id", f"{shared_class} << {_TOKEN_BITS}")
+        empty = spark.range(2**counter_bits).selectExpr("id", "0L AS upper")
+        entries = empty.union(shared).groupBy("id").agg(*exprs("max(upper) AS upper"))
+        numbered = f"sort_array(collect_list(id << {_TOKEN_BITS + _CLASS_BITS} | upper))"
+        table = f"transform({numbered}, entry -> entry & {2 ** (_TOKEN_BITS + _CLASS_BITS) - 1}L) AS classes"
+        self._classes = store(entries.selectExpr(table))
 
     def class_of(self, line_count: int) -> int:
         """The class of a word that so many lines share."""
@@ -174,8 +182,7 @@ class _RarityOrder:
 
     def prefixes(self, lines: DataFrame, bounds: _Bounds, all_signatures: bool = True) -> DataFrame:
         """Each line's signatures and its ``prefix``, the sort keys of its rarest words."""
-        word_class = f"(classes[{self._page}] >> {self._shift}) & 15"
-        token = f"coalesce(({word_class}) << {_TOKEN_BITS} | word >>> {64 - _TOKEN_BITS}, 0L)"
+        token = f"coalesce(classes[{self._counter}] | word >>> {64 - _TOKEN_BITS}, 0L)"
         ordered = f"sort_array(transform(words, word -> {token}))"
         signatures = (
             f"IF({all_signatures} OR size(words) > {least}, "
@@ -192,31 +199,51 @@ class _RarityOrder:
         )
 
 
-def _distinct_lines(docs: DataFrame, store: Store) -> DataFrame:
-    """Each sequence of distinct ``words`` with its ``size`` and the first ``place`` at which it occurs."""
+class _LineSet:
+    """A set of ``line_id``. Ids come in runs, so at one bit for each it stays small enough to be sent to the lines."""
+
+    _RUN, _BIT = "line_id >> 6", "shiftleft(1L, int(line_id & 63))"
+
+    def __init__(self, ids: DataFrame, store: Store):
+        self._masks = store(ids.groupBy(F.expr(f"{self._RUN} AS run")).agg(*exprs(f"bit_or({self._BIT}) AS mask")))
+
+    def count(self) -> int:
+        return self._masks.selectExpr("coalesce(sum(bit_count(mask)), 0)").first()[0]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose line is in the set."""
+        return self._where(rows, listed=True)
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose line is not."""
+        return self._where(rows, listed=False)
+
+    def _where(self, rows: DataFrame, listed: bool) -> DataFrame:
+        masked = rows.withColumn("run", F.expr(self._RUN)).join(broadcast_if_small(self._masks), "run", "left")
+        return masked.where(f"(coalesce(mask, 0L) & {self._BIT} != 0) = {listed}").drop("run", "mask")
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line's ``place``, its sequence of distinct ``words``, and that sequence's ``size`` and digests."""
     lines = explode_documents(docs, F.split(F.lower("text"), "\n"), "line_no", "line")
     words = f"array_distinct(transform(regexp_extract_all(line, r'{WORD}', 0), word -> xxhash64(word)))"
-    hashed = lines.selectExpr("struct(document, line_no) AS place", f"{words} AS words").selectExpr(
+    return lines.selectExpr("struct(document, line_no) AS place", f"{words} AS words").selectExpr(
         "monotonically_increasing_id() AS line_id",
         "*",
         "size(words) AS size",
         "xxhash64(words) AS digest",
         "xxhash64(1, words) AS second_digest",
     )
-    hashed = store(hashed).where("size > 0")
-    firsts = hashed.groupBy("digest", "second_digest").agg(*exprs("min_by(line_id, place) AS line_id"))
-    return _among(hashed, firsts, store)
 
 
-def _among(lines: DataFrame, ids: DataFrame, store: Store, listed: bool = True) -> DataFrame:
-    """The lines whose ``line_id`` is ``listed`` in ``ids``, or those whose id is not.
+def _first_of_copies(lines: DataFrame) -> DataFrame:
+    """For each sequence of words, the ``line_id`` at its first place."""
+    return lines.groupBy("digest", "second_digest").agg(*exprs("min_by(line_id, place) AS line_id"))
 
-    Ids come in runs, so at one bit for each the list stays small enough to be sent to the lines.
-    """
-    run, bit = F.expr("line_id >> 6"), "shiftleft(1L, int(line_id & 63))"
-    masks = store(ids.groupBy(run.alias("run")).agg(*exprs(f"bit_or({bit}) AS mask")))
-    masked = lines.withColumn("run", run).join(broadcast_if_small(masks), "run", "left")
-    return masked.where(f"(coalesce(mask, 0L) & {bit} != 0) = {listed}").drop("run", "mask")
+
+def _in_fewer_tasks(rows: DataFrame, partitions: int) -> DataFrame:
+    """``rows`` with several of their ``partitions`` to a task, as far as that leaves no core idle."""
+    return rows.coalesce(max(partitions // _PARTITIONS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def _postings(prefixes: DataFrame, tokens: str = "prefix", rest: str = "size") -> DataFrame:
@@ -235,14 +262,14 @@ def _postings_by_pass(prefixes: DataFrame, passes: int) -> list[DataFrame]:
     A share is a range of tokens and thus a stretch of each sorted prefix, so a pass makes no postings but its own.
     """
     first, end = 1 << _TOKEN_BITS, COMMON_CLASS + 1 << _TOKEN_BITS
-    starts = {0: first}
-    if passes > 1:
-        tokens = prefixes.selectExpr("explode_outer(prefix) AS token").where(f"token >= {first}L")
-        steps = sorted(tokens.groupBy(F.expr(f"token >> {_STEP_BITS}")).count().collect())
-        before, total = 0, sum(count for _, count in steps)
-        for step, count in steps:
-            starts.setdefault(before * passes // total, step << _STEP_BITS)
-            before += count
+    if passes <= 1:
+        return [_postings(prefixes).where(f"token >= {first}L")]
+    tokens = prefixes.selectExpr("explode_outer(prefix) AS token").where(f"token >= {first}L")
+    steps = sorted(tokens.groupBy(F.expr(f"token >> {_STEP_BITS}")).count().collect())
+    starts, before, total = {0: first}, 0, sum(count for _, count in steps)
+    for step, count in steps:
+        starts.setdefault(before * passes // total, step << _STEP_BITS)
+        before += count
 
     def between(low: int, high: int) -> DataFrame:
         onward = prefixes.withColumn("onward", F.expr(f"filter(prefix, token -> token >= {low}L)"))
@@ -252,15 +279,13 @@ def _postings_by_pass(prefixes: DataFrame, passes: int) -> list[DataFrame]:
     return [between(low, high) for low, high in pairwise([*starts.values(), end])]
 
 
-def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
+def _later_matches(lines: DataFrame, line_count: int, bounds: _Bounds, store: Store) -> DataFrame:
     """The ``line_id`` of every line that is similar to an earlier one."""
-    line_count = lines.count()
     order, pass_lines = _RarityOrder(lines, line_count, store), max(PASS_LINES, line_count / _MAX_PASSES)
     with scratch(lines.sparkSession, compact=True) as briefly:
         prefixes = briefly(order.prefixes(lines, bounds, all_signatures=False).drop("place"))
-        ids = _suspects(prefixes, order, bounds, math.ceil(line_count / pass_lines), briefly)
-        suspects = _among(lines, ids, store)
-    suspect_count = suspects.count()
+        ids = _LineSet(_suspects(prefixes, order, bounds, math.ceil(line_count / pass_lines), briefly), store)
+    suspects, suspect_count = ids.keep(lines), ids.count()
     # A copy of a few suspects spares reading all words again; a copy of most would double the largest table.
     if suspect_count <= pass_lines:
         suspects = store(suspects)
@@ -270,7 +295,7 @@ def _later_matches(lines: DataFrame, bounds: _Bounds, store: Store) -> DataFrame
         for postings in _postings_by_pass(store(order.prefixes(suspects, bounds)), passes)
     ]
     guessed = store(_verified(store(_likely_partners(shares, bounds, store)), suspects, bounds, passes, store))
-    candidates = store(_all_candidates(shares, guessed, bounds, store))
+    candidates = store(_all_candidates(shares, _LineSet(guessed, store), bounds, store))
     return guessed.union(_verified(candidates, suspects, bounds, passes, store))
 
 
@@ -302,7 +327,8 @@ def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, passes:
 
     def found_in(postings: DataFrame) -> DataFrame:
         shared = keyed(postings).join(crowded, is_crowded, "anti")
-        return shared.alias("x").join(shared.hint("merge").alias("y"), meets, "semi").select("line_id")
+        found = shared.alias("x").join(shared.hint("merge").alias("y"), meets, "semi").select("line_id")
+        return _in_fewer_tasks(found, shuffle_partitions(found.sparkSession))
 
     in_crowds = frequent.join(crowded, is_crowded, "semi").select("line_id")
     return reduce(DataFrame.union, (store(found_in(share)) for share in _postings_by_pass(prefixes, passes)), in_crowds)
@@ -326,7 +352,7 @@ def _likely_partners(shares: list[DataFrame], bounds: _Bounds, store: Store) ->
     return first_per_group(_in_turn(nearest, store).distinct(), ["line_id"], ["distance", "earlier_id"], _GUESSES)
 
 
-def _all_candidates(shares: list[DataFrame], matched: DataFrame, bounds: _Bounds, store: Store) -> DataFrame:
+def _all_candidates(shares: list[DataFrame], matched: _LineSet, bounds: _Bounds, store: Store) -> DataFrame:
     """Every earlier line that passes the filters for a line not yet ``matched``, which visits all tiles of its words.
 
     Signatures say little about very long lines, so these must meet in several words. The n-th shared word of a similar
@@ -340,8 +366,7 @@ def _all_candidates(shares: list[DataFrame], matched: DataFrame, bounds: _Bounds
     pair = ["line_id", "earlier_id", "size", "earlier_size"]
 
     def meetings(postings: DataFrame) -> DataFrame:
-        probes = _among(postings, matched, store, listed=False)
-        visits = probes.withColumn("tile", F.expr(f"explode(sequence(0, {groups} - 1))"))
+        visits = matched.drop(postings).withColumn("tile", F.expr(f"explode(sequence(0, {groups} - 1))"))
         hosts = postings.withColumn("tile", F.expr(f"tile % {groups}"))
         met = visits.alias("x").join(hosts.alias("y"), F.expr(meets))
         return met.select("x.line_id", "y.line_id", "x.size", "y.size").toDF(*pair).groupBy(*pair).count()
@@ -359,17 +384,19 @@ def _all_candidates(shares: list[DataFrame], matched: DataFrame, bounds: _Bounds
 def _verified(pairs: DataFrame, lines: DataFrame, bounds: _Bounds, passes: int, store: Store) -> DataFrame:
     """The ``line_id`` of the pairs whose Jaccard similarity does reach the threshold.
 
-    A pass shuffles the words of only those lines that its pairs name. No step reuses the partitioning of the join
-    before it, so Spark is free to split a line with many candidates.
+    A pass shuffles the words of only those lines that its pairs name, once for both sides. No step reuses the
+    partitioning of the join before it, so Spark is free to split a line with many candidates.
     """
     similar = bounds.reached("size(array_intersect(x.words, y.words))")
 
     def found_in(number: int) -> DataFrame:
-        share = pairs.where(f"pmod(xxhash64(line_id), {passes}) = {number}")
-        named = _among(lines, share.selectExpr("explode(array(line_id, earlier_id)) AS line_id"), store)
-        later = named.selectExpr("line_id", "struct(words, size(words) AS size) AS x")
-        earlier = later.toDF("earlier_id", "y")
-        return share.join(later, "line_id").join(earlier, "earlier_id").where(similar).select("line_id").distinct()
+        # Spark would copy a filter on line_id to one side's words, which could then not share the other's shuffle.
+        share = store(pairs.where(f"pmod(xxhash64(line_id), {passes}) = {number}")) if passes > 1 else pairs
+        named = _LineSet(share.selectExpr("explode(array(line_id, earlier_id)) AS line_id"), store).keep(lines)
+        words = named.select("line_id", "words", "size")
+        later = share.alias("pair").join(words.alias("x"), F.expr("pair.line_id = x.line_id"))
+        both = later.join(words.alias("y"), F.expr("pair.earlier_id = y.line_id"))
+        return both.where(similar).select("pair.line_id").distinct()
 
     return _in_turn([found_in(number) for number in range(passes)], store)
 

@@ -23,6 +23,15 @@ TINY_BYTES = 2 * 1024 * 1024
 # Without this a cached shuffle keeps all its partitions, and a small batch is written as thousands of files.
 _CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Room for a million different hashes in a row group; beyond that, Parquet goes on without the dictionary. Their numbers
+# are packed already, so compressing them hard would gain little.
+_LARGE_DICTIONARY = {
+    "parquet.enable.dictionary": True,
+    "parquet.dictionary.page.size": 8 * 1024 * 1024,
+    "parquet.compression.codec.zstd.level": 1,
+}
+# Parquet's older form of lists does not wrap each element in a group of its own, and is thus quicker to write.
+_PLAIN_LISTS = "spark.sql.parquet.writeLegacyFormat"
 _CONCURRENT_STEPS = 6
 _CHOOSING_FOLDER = threading.Lock()
 
@@ -60,31 +69,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str | None = None, *, compact: bool = False) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None, *, compact: bool = False, word_lists: bool = False) -> DataFrame:
     """Write ``rows`` as a Parquet table in the shared folder and read them back.
 
     Unlike a checkpoint, the table has a known size and can be read by column. The shuffle files behind it are released
     at once, so a chain of steps needs the disk of its largest step only. A ``compact`` table is compressed harder.
+    ``word_lists`` suits a table that is mostly arrays of recurring values: it numbers them by a dictionary.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, chosen or "true")
+    chosen = {key: spark.conf.get(key, None) for key in [_SHUFFLE_CLEANUP, *[_PLAIN_LISTS] * word_lists]}
+    for key, value in chosen.items():
+        spark.conf.set(key, value or "true")
     try:
-        # Intermediate tables are mostly hashes, for which building a dictionary costs much and saves little.
-        rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd" if compact else None)
+        # Other tables are mostly distinct hashes, for which building a dictionary costs much and saves little.
+        encoding = _LARGE_DICTIONARY if word_lists else {"parquet.enable.dictionary": False}
+        rows.write.options(**encoding).parquet(path, compression="zstd" if compact else None)
     finally:
-        if chosen is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+        for key, value in chosen.items():
+            if value is None:
+                spark.conf.unset(key)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch(spark: SparkSession, *, compact: bool = False) -> Iterator[Store]:
+def scratch(spark: SparkSession, *, compact: bool = False, word_lists: bool = False) -> Iterator[Store]:
     """A function like ``stored``, whose tables are removed when the block ends."""
     folder = new_folder(spark, "scratch")
     try:
-        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}", compact=compact)
+        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex[:12]}", compact=compact, word_lists=word_lists)
     finally:
         Location(spark, folder).remove()
 

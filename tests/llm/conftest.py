@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -21,6 +23,19 @@ def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def table_sizes(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The bytes of every Parquet table that is written during the test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        sizes.append(sum(file.stat().st_size for file in Path(urlparse(path).path).glob("*.parquet")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return sizes
+
+
 @pytest.fixture
 def exploded_rows(monkeypatch: pytest.MonkeyPatch) -> Counter[str]:
     """By the text of each generator, the rows that it makes for the Parquet tables written during the test."""

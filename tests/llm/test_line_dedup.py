@@ -163,3 +163,21 @@ def test_no_shuffle_holds_all_words_even_if_every_line_has_a_near_copy(spark, mo
         cleaned = dedup_lines(spark.createDataFrame(list(enumerate(contents)), "doc_id BIGINT, text STRING"))
     assert max(shuffle_sizes()) < lines * words * 8 / 2
     assert build.in_id_order(cleaned, "text") == originals + [""] * len(originals)
+
+
+def test_the_words_of_near_copies_are_shuffled_once(spark, shuffle_sizes):
+    dice, lines, words = random.Random(10), 400, 500
+    originals = [" ".join(f"w{number}" for number in dice.sample(range(10**6), words)) for _ in range(lines // 2)]
+    contents = [*originals, *(f"{line} more" for line in originals)]
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = dedup_lines(spark.createDataFrame(list(enumerate(contents)), "doc_id BIGINT, text STRING"), 0.95)
+    assert sum(size > lines * words * 8 * 0.75 for size in shuffle_sizes()) == 1, shuffle_sizes()
+    assert build.in_id_order(cleaned, "text") == originals + [""] * len(originals)
+
+
+def test_a_recurring_word_takes_few_bytes_on_disk(spark, table_sizes):
+    dice, lines, words = random.Random(11), 2000, 200
+    contents = [" ".join(f"w{number}" for number in dice.sample(range(16_000), words)) for _ in range(lines)]
+    cleaned = dedup_lines(spark.createDataFrame(list(enumerate(contents)), "doc_id BIGINT, text STRING").coalesce(1))
+    assert max(table_sizes) < lines * words * 2.5
+    assert build.in_id_order(cleaned, "text") == contents
