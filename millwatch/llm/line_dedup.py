@@ -33,7 +33,12 @@ from millwatch.operators.lookup import broadcast_if_small
 from millwatch.operators.ordered import first_per_group
 from millwatch.workspace import Store, scratch, shuffle_partitions, stored
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+_IN_WORDS = r"\p{L}\p{M}\p{N}"
+WORD = f"[{_IN_WORDS}]+"
+# Java tests a list of these characters by a table, which is quicker than testing their categories.
+_LATIN_1 = "".join(filter(str.isalnum, map(chr, range(256))))
+# A run of words, blanks and line ends, up to the next other character.
+_PHRASE = rf"[{_IN_WORDS}\n][{_LATIN_1} \n]*[{_IN_WORDS} \n]*"
 
 # A word's frequency class is the binary logarithm of the number of lines that have it. This class is the last.
 COMMON_CLASS = 14
@@ -142,15 +147,23 @@ class _Bounds:
     def length_filter(self) -> str:
         return f"least(x.size, y.size) * {self._whole}L >= {_LARGER} * {self._part}L"
 
-    @property
-    def signature_filter(self) -> str:
-        """Each word flips one bit of a signature, so lines differ in at least as many words as signature bits."""
+    def signature_filter(self, all_signatures: bool = True) -> str:
+        """Each word flips one bit of a signature, so lines differ in at least as many words as signature bits.
+
+        Nearly all pairs fail a first, rough test. It divides by a power of two, as a shift needs no overflow check.
+        Without ``all_signatures``, the finer ones count only if both lines are long enough to have them.
+        """
         whole, odd, even_high, odd_high = (f"(x.{name} ^ y.{name})" for name in _SIGNATURES)
         even = f"{whole} ^ {odd}"
         partitions = ([whole], [even, odd], [even_high, f"{even} ^ {even_high}", odd_high, f"{odd} ^ {odd_high}"])
         distances = (" + ".join(f"bit_count({bits})" for bits in parts) for parts in partitions)
         allowed = f"(x.size + y.size) * {self._whole - self._part}L"
-        return " AND ".join(f"coalesce({bits}, 0) * {self._part + self._whole}L <= {allowed}" for bits in distances)
+        halvings = (self._part // max(self._whole - self._part, 1)).bit_length() - 1
+        tests = [f"bit_count({whole}) <= shiftright(x.size, {halvings})"] if halvings >= 0 else []
+        for bits, (_, least) in zip(distances, _SIGNATURES.values()):
+            lacking = f"NOT {all_signatures} AND least(x.size, y.size) <= {least}"
+            tests.append(f"({lacking} OR ({bits}) * {self._part + self._whole}L <= {allowed})")
+        return " AND ".join(tests)
 
 
 class _RarityOrder:
@@ -165,7 +178,7 @@ class _RarityOrder:
         spark = lines.sparkSession
         counter_bits = min(max(line_count.bit_length() - 2, _MIN_COUNTER_BITS), _MAX_COUNTER_BITS)
         self._merged = max((line_count // _COMMON_ONE_IN).bit_length() - COMMON_CLASS, 0)
-        self._counter = f"CAST(word >>> {64 - counter_bits} AS INT)"
+        self._counter = f"word >>> {64 - counter_bits}"
         words = _in_fewer_tasks(lines.select("words"), len(lines.inputFiles()))
         counters = words.selectExpr("explode_outer(words) AS word").groupBy(F.expr(f"{self._counter} AS id")).count()
         shared_class = f"least(greatest(floor(log2(count)) - {self._merged}, 1L), {COMMON_CLASS}L)"
@@ -224,9 +237,13 @@ class _LineSet:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Each line's ``place``, its sequence of distinct ``words``, and that sequence's ``size`` and digests."""
-    lines = explode_documents(docs, F.split(F.lower("text"), "\n"), "line_no", "line")
-    words = f"array_distinct(transform(regexp_extract_all(line, r'{WORD}', 0), word -> xxhash64(word)))"
+    """Each line's ``place``, its sequence of distinct ``words``, and that sequence's ``size`` and digests.
+
+    A match costs more than a cut at a blank, so whole phrases are matched and then cut. Empty pieces are no words.
+    """
+    phrases = F.regexp_extract_all(F.lower("text"), F.lit(_PHRASE), 0)
+    lines = explode_documents(docs, F.split(F.concat_ws(" ", phrases), "\n"), "line_no", "line")
+    words = "array_except(transform(split(line, ' '), word -> xxhash64(word)), array(xxhash64('')))"
     return lines.selectExpr("struct(document, line_no) AS place", f"{words} AS words").selectExpr(
         "monotonically_increasing_id() AS line_id",
         "*",
@@ -253,7 +270,10 @@ def _postings(prefixes: DataFrame, tokens: str = "prefix", rest: str = "size") -
     """
     parts = prefixes.withColumns({"prefix": F.expr(tokens), "rest": F.expr(rest)})
     exploded = parts.selectExpr("* EXCEPT (prefix)", "posexplode_outer(prefix) AS (position, token)")
-    return exploded.where("token IS NOT NULL").withColumn("rest", F.expr("rest - position")).drop("position")
+    postings = exploded.where("token IS NOT NULL").withColumn("rest", F.expr("rest - position")).drop("position")
+    # A join would otherwise test each of these for null in every pair that it compares.
+    compared = ["line_id", "size", "rest", *_SIGNATURES]
+    return postings.withColumns({name: F.coalesce(name, F.lit(0)) for name in compared})
 
 
 def _postings_by_pass(prefixes: DataFrame, passes: int) -> list[DataFrame]:
@@ -313,7 +333,8 @@ def _suspects(prefixes: DataFrame, order: _RarityOrder, bounds: _Bounds, passes:
     word_class = f"token >> {_TOKEN_BITS}"
     wider = " + ".join(f"int({word_class} < {order.class_of(2 ** (BANDED_CLASS + on))})" for on in _HALVED_AFTER)
     bands = bounds.bands(f"IF({word_class} >= {order.class_of(2**BANDED_CLASS)}, {wider}, {_BAND_BITS})")
-    possible = f"{bounds.signature_filter} AND {bounds.positional_filter()} AND {bounds.length_filter}"
+    near = bounds.signature_filter(all_signatures=False)
+    possible = f"{near} AND {bounds.positional_filter()} AND {bounds.length_filter}"
     meets = F.expr(f"x.key = y.key AND {possible} AND x.line_id != y.line_id")
 
     def keyed(postings: DataFrame) -> DataFrame:
@@ -360,7 +381,7 @@ def _all_candidates(shares: list[DataFrame], matched: _LineSet, bounds: _Bounds,
     """
     groups = f"least(ceil(tiles / {_GROUP_TILES}), {_MAX_GROUPS})"
     credit = f"least(x.size, y.size) DIV {_WORDS_PER_MEETING}"
-    possible = f"{bounds.signature_filter} AND {bounds.positional_filter(credit)} AND {bounds.length_filter}"
+    possible = f"{bounds.signature_filter()} AND {bounds.positional_filter(credit)} AND {bounds.length_filter}"
     meets = f"x.token = y.token AND x.tile = y.tile AND {possible} AND y.place < x.place"
     enough = f"meetings > {credit} OR {bounds.reached(f'meetings + {bounds.suffix(_LARGER)}')}"
     pair = ["line_id", "earlier_id", "size", "earlier_size"]

@@ -13,6 +13,7 @@ from millwatch.llm.corpus import read_corpus_table
 from millwatch.llm.line_dedup import dedup_lines
 from millwatch.llm.queries import deduplicated_lines
 from millwatch.session import temporary_defaults
+from millwatch.workspace import stored
 from tests.compare import assert_rows
 from tests.llm import build
 
@@ -181,3 +182,36 @@ def test_a_recurring_word_takes_few_bytes_on_disk(spark, table_sizes):
     cleaned = dedup_lines(spark.createDataFrame(list(enumerate(contents)), "doc_id BIGINT, text STRING").coalesce(1))
     assert max(table_sizes) < lines * words * 2.5
     assert build.in_id_order(cleaned, "text") == contents
+
+
+def test_words_are_not_matched_one_by_one(spark, written_plans):
+    dedup_lines(build.texts(spark, "a b"))
+    (pattern,) = re.findall(r"regexp_extract_all\(.*?, (.*?), 0\)", written_plans[0])
+    assert len(regex.findall(pattern, "one two\ndéjà vu три слова, then a comma")) == 2
+
+
+def test_every_character_joins_or_parts_words_as_the_word_pattern_says(spark):
+    # Made up for the test: each character, assigned or not, before, within and after words of two scripts.
+    characters = [chr(code) for code in range(0x20100) if not 0xD800 <= code <= 0xDFFF]
+    lines = [f"{mark}a{mark}B  я{mark}{mark}c {mark}" for mark in characters]
+    docs = build.texts(spark, None, "", " \n\n, \r\n", *("\n".join(lines[at::50]) for at in range(50)))
+    split = docs.selectExpr("doc_id", "posexplode(split(lower(text), '\\n')) AS (line_no, line)")
+    words = f"array_distinct(transform(regexp_extract_all(line, r'{line_dedup.WORD}', 0), word -> xxhash64(word)))"
+    expected = split.selectExpr("doc_id", "line_no", f"{words} AS words").where("size(words) > 0")
+    hashed = line_dedup._hashed_lines(docs).where("size > 0").select("place.document.doc_id", "place.line_no", "words")
+    assert hashed.count() == expected.count() > len(characters)
+    assert hashed.exceptAll(expected).isEmpty()
+
+
+def test_comparing_two_postings_needs_no_test_for_null(spark):
+    lines = stored(line_dedup._hashed_lines(build.texts(spark, "a b c", "c b a")))
+    order = line_dedup._RarityOrder(lines, 2, stored)
+    postings = line_dedup._postings(stored(order.prefixes(lines, line_dedup._Bounds(0.8), all_signatures=False)))
+    assert postings.count() == 2
+    assert not [field.name for field in postings.drop("token", "place").schema if field.nullable]
+
+
+@pytest.mark.parametrize("threshold", ["0.3", "0.7", "0.9"])
+def test_the_rough_signature_test_loses_no_match_where_it_rounds(spark, threshold):
+    docs = pairs_at_the_edge(Fraction(threshold))
+    assert_rows(dedup_lines(build.documents(spark, docs), float(threshold)), brute_force(docs, Fraction(threshold)))
