live_periodic_exports: reuse a batch's work for its exports and the stop

Symptom: The exporter scanned the readings 11 times, and cleaned and ordered them twice, to write five exports.
Evidence: Due cycles were looked up in the whole history, the stop repeated the last batch's scans and shuffle, and parallel exports each counted the cache and raced to fill it.
Fix: Take due cycles from the batch's one scan of arrival times and the progress note, count all exports in one pass, and let catch_up_and_finish keep the last batch's cleaned readings for the final export.
Effect: at 1 GB of input CPU 1602 -> 1199 s, shuffle 1.84 -> 1.05 GB, spill 0.01 -> 0.01 GB, read 32.04 -> 13.12 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 9083 -> 7848 s, shuffle 22.64 -> 18.96 GB, spill 4.78 -> 4.52 GB, read 161.26 -> 96.78 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1480 -> 989 s, shuffle 2.07 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 32.61 -> 13.12 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from millwatch.functions import exprs
 from millwatch.operators.dedup import dedup_by_cycle, dedup_rounded
 from millwatch.operators.points import current_fields
 from millwatch.sources.csv_files import write_csv, write_ordered_csv
@@ -43,17 +44,31 @@ class CycleExports:
     def __init__(self, ordered: DataFrame):
         self._ordered = ordered
 
-    def input_counts(self, last_cycle: int) -> DataFrame:
-        """One row: the readings ``accumulated`` by the end of ``last_cycle``, and the ``distinct_readings`` of them."""
-        return self._ordered.where(f"cycle <= {last_cycle}").selectExpr(
-            "coalesce(sum(copies), 0) AS accumulated",
-            f"count_if(repeated_from IS NULL OR repeated_from > {last_cycle}) AS distinct_readings",
+    def input_counts(self, last_cycles: Collection[int]) -> DataFrame:
+        """Per ``last_cycle``: the readings ``accumulated`` by its end, if any, and the ``distinct_readings`` of them.
+
+        The same pass finds the ``records`` that its export keeps, with their ``first_time`` and ``last_time``.
+        """
+        kept = _is_kept("last_cycle")
+        figures = exprs(
+            "sum(copies) AS accumulated",
+            "count_if(repeated_from IS NULL OR repeated_from > last_cycle) AS distinct_readings",
+            f"count_if({kept}) AS records",
+            f"min(event_time) FILTER (WHERE {kept}) AS first_time",
+            f"max(event_time) FILTER (WHERE {kept}) AS last_time",
         )
+        per_export = self._ordered.selectExpr("*", f"explode(array({', '.join(map(str, last_cycles))})) AS last_cycle")
+        return per_export.where("cycle <= last_cycle").groupBy("last_cycle").agg(*figures)
 
-    def export_clean_csv(self, last_cycle: int, folder: str, name: str, compression: str | None) -> ExportSummary:
-        """Export what had arrived by the end of ``last_cycle``, like the function of this name."""
-        kept = self._ordered.where(f"cycle <= {last_cycle} AND (replaced_from IS NULL OR replaced_from > {last_cycle})")
-        return _publish(kept, partial(write_ordered_csv, compression=compression), folder, name)
+    def export_clean_csv(
+        self, last_cycle: int, folder: str, name: str, compression: str | None, summary: ExportSummary | None = None
+    ) -> ExportSummary:
+        """Export what had arrived by the end of ``last_cycle``, like the function of this name.
+
+        A ``summary`` from ``input_counts`` saves counting the records again.
+        """
+        kept = self._ordered.where(_is_kept(str(last_cycle)))
+        return _publish(kept, partial(write_ordered_csv, compression=compression), folder, name, summary)
 
 
 @contextmanager
@@ -63,8 +78,18 @@ def cycle_exports(readings: DataFrame) -> Iterator[CycleExports]:
         yield CycleExports(ordered)
 
 
-def _publish(kept: DataFrame, write: Callable[[DataFrame, str, str], None], folder: str, name: str) -> ExportSummary:
-    summary = ExportSummary(*kept.selectExpr("count(*)", "min(event_time)", "max(event_time)").first())
+def _is_kept(last_cycle: str) -> str:
+    return f"cycle <= {last_cycle} AND (replaced_from IS NULL OR replaced_from > {last_cycle})"
+
+
+def _publish(
+    kept: DataFrame,
+    write: Callable[[DataFrame, str, str], None],
+    folder: str,
+    name: str,
+    summary: ExportSummary | None = None,
+) -> ExportSummary:
+    summary = summary or ExportSummary(*kept.selectExpr("count(*)", "min(event_time)", "max(event_time)").first())
     if summary.records:
         write(kept, folder, name)
         log.info("Exported %d records from %s to %s as %s/%s", *summary, folder, name)

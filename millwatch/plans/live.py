@@ -46,8 +46,7 @@ def live_periodic_exports(
 ) -> DataFrame:
     """Stream the readings, exporting all so far as gzipped CSV every few cycles and at the stop: their ledger."""
     exporter = Exporter(spark, new_folder(spark, "exports"), cycle, save_interval, compression="gzip")
-    exporter.catch_up(stream_table(spark, data_dir, "readings", exporter.order))
-    exporter.finish()
+    exporter.catch_up_and_finish(stream_table(spark, data_dir, "readings", exporter.order))
     return exporter.ledger().drop("export_name")
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from millwatch.functions.clock import MINUTE, steps_between, timestamp
-from millwatch.jobs.export import CycleExports, cycle_exports
+from millwatch.functions import exprs
+from millwatch.functions.clock import MINUTE, floor_time, steps_between, timestamp
+from millwatch.jobs.export import CycleExports, ExportSummary, cycle_exports
 from millwatch.sources.batches import BatchNotes
 from millwatch.sources.csv_files import read_csv
 from millwatch.sources.tables import BY_ARRIVAL, READINGS
@@ -56,6 +59,9 @@ class Exporter(StreamJob):
         self._progress = BatchNotes(spark, f"{folder}/progress")
         self._origin: datetime | None = None
         self._open_cycle = 1
+        self._cleaned: CycleExports | None = None
+        self._caches = ExitStack()
+        self._finish_follows = False
         self.accumulated = self.table("accumulated", READINGS)
 
     def ledger(self) -> DataFrame:
@@ -70,14 +76,15 @@ class Exporter(StreamJob):
         if not self._save_interval:
             self.accumulated.append(batch_id, batch)
             return
+        self._release_cleaned()
         self._resume(self._progress.get(batch_id - 1))
-        first, newest = self._first_arrival_and_last_cycle(batch)
+        arrivals = self._arrivals(batch)
+        first, newest = self._first_arrival_and_last_cycle(arrivals)
         unsaved = self._open_cycle - (self._open_cycle - 1) % self._save_interval
         if first and first < self._origin + (unsaved - 1) * self._cycle:
             self.went_back(batch_id)
         self.accumulated.append(batch_id, batch)
-        newest = max(newest or 1, self._open_cycle)
-        self._export_all(self._exports_due_before(newest))
+        self._export_all(self._exports_due_before(newest, arrivals), newest)
         self._progress.put(batch_id, {"origin": self._origin.isoformat(), "open_cycle": newest} if self._origin else {})
 
     def finish(self, for_good: bool = True) -> str:
@@ -87,29 +94,52 @@ class Exporter(StreamJob):
         """
         last_batch = max(self.accumulated.batch_ids(), default=0)
         self._resume(self._progress.latest())
-        _, newest = self._first_arrival_and_last_cycle(self.accumulated.read())
-        if newest:
-            periodic = self._exports_due_before(newest + 1) if self._save_interval and for_good else []
-            self._export_all([*periodic, _Due("final", last_batch, newest)])
+        # The last batch's note names the newest cycle. An interrupted batch has none, nor has a job without intervals.
+        arrivals = [] if self._progress.get(last_batch) else self._arrivals(self.accumulated.read())
+        _, newest = self._first_arrival_and_last_cycle(arrivals)
+        if self._origin:
+            periodic = self._exports_due_before(newest + 1, arrivals) if self._save_interval and for_good else []
+            self._export_all([*periodic, _Due("final", last_batch, newest)], newest)
         return f"final_{last_batch}"
 
+    def catch_up_and_finish(self, stream: DataFrame) -> str:
+        """``catch_up`` and ``finish``. Readings cleaned for the exports of the last batch also serve the final one."""
+        self._finish_follows = True
+        try:
+            self.catch_up(stream)
+            return self.finish()
+        finally:
+            self._finish_follows = False
+            self._release_cleaned()
+
     def _resume(self, note: dict) -> None:
         self._origin = datetime.fromisoformat(note["origin"]) if note else None
         self._open_cycle = note.get("open_cycle", 1)
 
-    def _first_arrival_and_last_cycle(self, readings: DataFrame) -> tuple[datetime | None, int | None]:
+    def _arrivals(self, readings: DataFrame) -> list[datetime]:
+        """The first and the last arrival and, for periodic exports, at least one from every cycle that has any.
+
+        A stretch of one cycle's length meets at most two cycles, wherever they start, so its first and last will do.
+        """
+        stretch = exprs(floor_time("received_at", self._cycle)) if self._save_interval else []
+        ends = readings.groupBy(*stretch).agg(*exprs("min(received_at) AS first", "max(received_at) AS last"))
+        return [arrival for row in ends.collect() for arrival in (row.first, row.last) if arrival]
+
+    def _first_arrival_and_last_cycle(self, arrivals: list[datetime]) -> tuple[datetime | None, int]:
         """The first arrival that the job ever sees also becomes the origin of its cycles."""
-        first, last = readings.selectExpr("min(received_at)", "max(received_at)").first()
+        first = min(arrivals, default=None)
         self._origin = self._origin or first
-        return first, last and (last - self._origin) // self._cycle + 1
+        return first, max(self._cycles_reached(arrivals))
+
+    def _cycles_reached(self, arrivals: list[datetime]) -> set[int]:
+        """The open cycle, and the later ones that ``arrivals`` fall into."""
+        cycles = {(arrival - self._origin) // self._cycle + 1 for arrival in arrivals}
+        return {self._open_cycle, *(cycle for cycle in cycles if cycle > self._open_cycle)}
 
-    def _exports_due_before(self, open_cycle: int) -> list[_Due]:
+    def _exports_due_before(self, open_cycle: int, arrivals: list[datetime]) -> list[_Due]:
         """The exports of the cycles that have ended since the last batch."""
-        if (open_cycle - 1) // self._save_interval <= (self._open_cycle - 1) // self._save_interval:
-            return []
-        ended = self._received_before(open_cycle).where(f"received_at >= {self._start_of(self._open_cycle)}")
-        due = ended.select("cycle").where(f"pmod(cycle, {self._save_interval}) = 0").distinct()
-        return [_Due("cycle", cycle, cycle) for (cycle,) in sorted(due.collect())]
+        ended = sorted(cycle for cycle in self._cycles_reached(arrivals) if cycle < open_cycle)
+        return [_Due("cycle", cycle, cycle) for cycle in ended if cycle % self._save_interval == 0]
 
     def _start_of(self, cycle: int) -> str:
         return timestamp(self._origin + (cycle - 1) * self._cycle)
@@ -118,21 +148,41 @@ class Exporter(StreamJob):
         number = f"{steps_between(timestamp(self._origin), 'received_at', self._cycle)} + 1 AS cycle"
         return self.accumulated.read().where(f"received_at < {self._start_of(cycle)}").selectExpr("*", number)
 
-    def _export_all(self, exports: list[_Due]) -> None:
+    def _export_all(self, exports: list[_Due], newest: int) -> None:
         """Make those of ``exports`` that the ledger lacks, from one pass of cleaning and ordering."""
         missing = [due for due in exports if not self._ledgers[due.kind].has_batch(due.number)]
         if missing:
-            with cycle_exports(self._received_before(max(due.last_cycle for due in missing) + 1)) as source:
-                side_by_side(self.spark, [partial(self._export, source, *due) for due in missing])
-
-    def _export(self, source: CycleExports, kind: str, number: int, last_cycle: int) -> None:
+            last_cycles = sorted({due.last_cycle for due in missing})
+            with self._cleaned_up_to(newest if self._finish_follows else last_cycles[-1]) as source:
+                # Counting first also fills the cache, which exports running side by side would each set out to do.
+                counts = {row.last_cycle: row for row in source.input_counts(last_cycles).collect()}
+                steps = [partial(self._export, source, counts[due.last_cycle], *due) for due in missing]
+                side_by_side(self.spark, steps)
+
+    @contextmanager
+    def _cleaned_up_to(self, last_cycle: int) -> Iterator[CycleExports]:
+        """The cleaned readings. If ``finish`` is to follow, they stay cached until another batch outdates them."""
+        try:
+            if not self._cleaned:
+                self._cleaned = self._caches.enter_context(cycle_exports(self._received_before(last_cycle + 1)))
+            yield self._cleaned
+        finally:
+            if not self._finish_follows:
+                self._release_cleaned()
+
+    def _release_cleaned(self) -> None:
+        self._cleaned = None
+        self._caches.close()
+
+    def _export(self, source: CycleExports, counts: Row, kind: str, number: int, last_cycle: int) -> None:
         ledger, name = self._ledgers[kind], f"{kind}_{number}"
-        summary = source.export_clean_csv(last_cycle, f"{self.folder}/exports", name, self._compression)
-        figures = source.input_counts(last_cycle).selectExpr(
+        summary = ExportSummary(counts.records, counts.first_time, counts.last_time)
+        source.export_clean_csv(last_cycle, f"{self.folder}/exports", name, self._compression, summary)
+        figures = self.spark.range(1, numPartitions=1).selectExpr(
             f"'{kind}' AS export_kind",
             f"{last_cycle}L AS cycle_number",
-            "accumulated",
-            "distinct_readings",
+            f"{counts.accumulated}L AS accumulated",
+            f"{counts.distinct_readings}L AS distinct_readings",
             f"{summary.records}L AS records",
             f"{timestamp(summary.first_time)} AS first_time",
             f"{timestamp(summary.last_time)} AS last_time",

@@ -78,6 +78,21 @@ def at_scale() -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stage_counts(spark: SparkSession) -> Callable[[str], list[int]]:
+    """A function that gives one of Spark's counters, such as ``inputRecords``, for each stage of the test so far."""
+    context = spark._jsc.sc()
+
+    def counts(name: str) -> list[int]:
+        context.listenerBus().waitUntilEmpty()
+        numbers = range(first, context.dagScheduler().nextStageId())
+        known = (number for number in numbers if spark.sparkContext.statusTracker().getStageInfo(number))
+        return [getattr(context.statusStore().lastStageAttempt(number), name)() for number in known]
+
+    first = context.dagScheduler().nextStageId()
+    return counts
+
+
 @pytest.fixture
 def shuffle_sizes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[Callable[[], list[int]]]:
     """A function that gives the bytes on disk of each shuffle of the test, up to its last Parquet table."""

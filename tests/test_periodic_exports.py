@@ -5,13 +5,15 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millwatch.functions.clock import MINUTE
 from millwatch.jobs.export import export_clean_csv
 from millwatch.operators import dedup
 from millwatch.plans import live
+from millwatch.sources.tables import BY_ARRIVAL, stream_table
 from millwatch.streaming.exports import Exporter
-from tests.build import Feed, at, reading_rows, table
+from tests.build import Feed, at, data_folder, reading_rows, table
 from tests.compare import assert_rows
 
 
@@ -78,3 +80,45 @@ def test_the_periodic_exports_hold_the_same_lines_in_far_fewer_bytes(spark, fold
         assert {part[0] for part in parts} == {b"time,sensor_id,sensor_type,location,value,unit,is_anomaly"}
         assert [line for part in parts for line in part[1:]] == plain
         assert Exporter(spark, f"{folder}/job").read_export(name).count() == summary.records
+
+
+def test_periodic_and_final_exports_share_their_scans_and_their_shuffle(spark, tmp_path, stage_counts):
+    rows = scattered(2000, cycles=5, seconds=1000)
+    assert live.live_periodic_exports(spark, data_folder(tmp_path, readings=rows), MINUTE, save_interval=2).count() == 3
+    assert sum(stage_counts("inputRecords")) < 5.5 * len(rows)
+    assert len(rows) <= sum(stage_counts("shuffleReadRecords")) < 1.1 * len(rows)
+
+
+def test_cleaned_readings_outlive_neither_the_next_batch_nor_the_run(spark, folder, tmp_path, at_scale):
+    rows = reading_rows(*({"received_at": at(minutes=minute)} for minute in (0, 1, 2, 2.1, 2.2, 2.3, 2.4, 2.5)))
+    job, caches = Exporter(spark, folder, MINUTE, save_interval=2), set(spark._jsc.getPersistentRDDs())
+    name = job.catch_up_and_finish(stream_table(spark, data_folder(tmp_path, readings=rows), "readings", BY_ARRIVAL))
+    assert len(job.accumulated.batch_ids()) > 2 and job.read_export(name).count() == 8
+    assert_rows(job.ledger().select("export_kind", "cycle_number", "records"), [("cycle", 2, 2), ("final", 3, 8)])
+    assert set(spark._jsc.getPersistentRDDs()) <= caches
+
+
+def test_cycles_count_from_the_first_arrival_also_among_odd_rows_and_empty_batches(spark, folder):
+    rows = reading_rows(*({"received_at": at(second)} for second in (30.5, 90.499999, 150.5, 210.499999, 210.5, 331)))
+    odd = [rows[0], {**rows[0], "sensor_id": None}, {**rows[0], "event_time": None}, {**rows[0], "received_at": None}]
+    job, feed = Exporter(spark, folder, MINUTE, save_interval=1), Feed(spark, folder, "readings")
+    for sent in ([], [*rows, *odd], []):
+        job.catch_up(feed.send(sent))
+    job.finish()
+    figures = [(1, 5, 4, 4), (3, 7, 6, 6), (4, 8, 7, 7), (6, 9, 8, 8)]
+    expected = [*(("cycle", *row) for row in figures), ("final", *figures[-1])]
+    assert_rows(job.ledger().drop("first_time", "last_time", "export_name"), expected)
+
+
+def test_the_stop_makes_up_for_a_batch_that_failed_at_its_exports(spark, folder, monkeypatch):
+    def fail(*arguments, **options):
+        raise OSError("A failure made up for the test.")
+
+    rows = reading_rows(*({"received_at": at(minutes=minute)} for minute in (0, 1, 2)))
+    job, caches = Exporter(spark, folder, MINUTE, save_interval=2), set(spark._jsc.getPersistentRDDs())
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr("millwatch.jobs.export.write_ordered_csv", fail)
+        job.catch_up_and_finish(Feed(spark, folder, "readings").send(rows))
+    assert set(spark._jsc.getPersistentRDDs()) <= caches
+    job.finish()
+    assert_rows(job.ledger().select("export_kind", "cycle_number", "records"), [("cycle", 2, 2), ("final", 3, 3)])
