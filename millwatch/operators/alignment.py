alert_context: shuffle the readings twice instead of three times

Symptom: Finding the context of alerts shuffled 387 MB for 60 MB of readings.
Evidence: A 135 MB shuffle only folded resends, about 2% of the rows, before the window by sensor (110 MB) and the join (143 MB). All three also carried sensors that have no neighbour.
Fix: Order the window by time and reading id, so that it settles resends itself, and feed it only sensors that share their location. No further table is broadcast.
Effect: at 1 GB of input CPU 763 -> 518 s, shuffle 4.48 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 606 -> 336 MB; at 6 GB of input CPU 3221 -> 1798 s, shuffle 28.76 -> 13.02 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 5.42 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 755 -> 436 MB; with hot keys, at 1 GB of input CPU 746 -> 483 s, shuffle 4.43 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 606 -> 403 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from millwatch.functions.clock import MINUTE, SECOND, floor_time, interval, seco
 from millwatch.operators.detection import apply_thresholds
 from millwatch.operators.lookup import lookup
 from millwatch.operators.ordered import Frame, OrderedGroups
-from millwatch.operators.readings import measured
+from millwatch.operators.readings import EVENT_ORDER, measured
 from millwatch.workspace import materialize
 
 # Readings meet by location and a slot of this length, which spreads a large location over all tasks.
@@ -47,14 +48,15 @@ def alert_context(
 
     If the neighbours are over their limits too, the event is real; if not, the sensor may be at fault. A reading
     without any such context has one row of nulls. This as-of join gives each reading the span in which it is its
-    sensor's latest, so it produces nothing but result rows.
+    sensor's latest, so it produces nothing but result rows. A context without a reading id shows only sensor and age.
     """
     values = measured(readings, "sensor_id").select("reading_id", "sensor_id", "sensor_type", "event_time", "value")
-    placed = lookup(apply_thresholds(values, thresholds), sensors.select("sensor_id", "location"), "sensor_id")
-    last = (f"max_by({name}, reading_id) AS {name}" for name in ("reading_id", "value", "potential_anomaly"))
-    instants = placed.where("location IS NOT NULL").groupBy("sensor_id", "event_time", "location").agg(*exprs(*last))
+    placed = lookup(apply_thresholds(values, thresholds), _places(sensors), "sensor_id")
+    nearby = placed.where("has_neighbours").select(*EVENT_ORDER, "value", "potential_anomaly", "sensor_id", "location")
+    # Of a sensor's readings at one instant only the last is followed by a later time, so they need no folding first.
+    instants = _with_next(nearby, EVENT_ORDER).where("next_time IS NULL OR next_time > event_time")
     expiry = f"event_time + {interval(max_age)}"
-    spans = _each_step(_with_next(instants), "event_time", f"least(next_time, {expiry})", _JOIN_SLOT, "slot")
+    spans = _each_step(instants, "event_time", f"least(next_time, {expiry})", _JOIN_SLOT, "slot")
     alerts = placed.where("potential_anomaly").withColumn("slot", F.expr(floor_time("event_time", _JOIN_SLOT)))
     is_context = f"""alert.location = near.location AND alert.slot = near.slot AND alert.sensor_id != near.sensor_id
         AND alert.event_time BETWEEN near.event_time AND near.{expiry}
@@ -68,17 +70,23 @@ def alert_context(
             "alert.value",
             "near.sensor_id AS neighbour_id",
             "near.reading_id AS neighbour_reading_id",
-            "near.value AS neighbour_value",
-            "near.potential_anomaly AS neighbour_over",
+            "IF(near.reading_id IS NULL, NULL, near.value) AS neighbour_value",
+            "IF(near.reading_id IS NULL, NULL, near.potential_anomaly) AS neighbour_over",
             f"{seconds('alert.event_time - near.event_time')} AS age_seconds",
         )
     )
 
 
-def _with_next(instants: DataFrame) -> DataFrame:
-    """Add the time and value of the sensor's next instant."""
+def _places(sensors: DataFrame) -> DataFrame:
+    """Each sensor's ``location``, and whether it ``has_neighbours`` there. A lone sensor is nobody's context."""
+    is_shared = "location IS NOT NULL AND count(*) OVER (PARTITION BY location) > 1"
+    return sensors.selectExpr("sensor_id", "location", f"{is_shared} AS has_neighbours")
+
+
+def _with_next(rows: DataFrame, order: Sequence[str] = ("event_time",)) -> DataFrame:
+    """Add the time and value of the sensor's next row in ``order``."""
     following = Frame(1, 1, {"next_time": "first(event_time)", "next_value": "first(value)"})
-    return OrderedGroups(materialize(instants), ["sensor_id"], ["event_time"]).sliding(following)
+    return OrderedGroups(materialize(rows), ["sensor_id"], order).sliding(following)
 
 
 def _each_step(rows: DataFrame, start: str, end: str, step: timedelta, name: str) -> DataFrame:
