dedup_stream: work out a batch's hours and known resends once

Symptom: De-duplication passed over each cached batch seven times, and later batches read and joined the remembered instants again for each output.
Evidence: On 3.5 million readings in one batch the source was read once, but 12 stages read 1644 MB from the caches. Lateness and hours were recomputed in four of them, and the fold carried its keys twice.
Fix: Mark lateness and hour once, collect the hours in the pass that checks the order, keep the keys once in the fold, and share one match against the remembered instants between the outputs.
Effect: at 1 GB of input CPU 824 -> 820 s, shuffle 2.72 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 18.67 -> 10.79 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5310 -> 4712 s, shuffle 33.25 -> 29.91 GB, spill 7.55 -> 8.28 GB, read 126.55 -> 82.70 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 826 -> 790 s, shuffle 2.71 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 18.54 -> 10.69 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -42,25 +42,37 @@ class Deduplicator(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         first_hour = self._progress.get(batch_id - 1).get("first_hour", 0)
-        is_late = F.expr(f"received_at - event_time > {interval(self._max_delay)}")
-        is_forgotten = F.expr(f"{hour_sql('event_time')} < {first_hour}")
+        # Time arithmetic is slow, so its results are cached with the batch.
+        marked = batch.selectExpr(
+            "*",
+            f"received_at - event_time > {interval(self._max_delay)} AS _late",
+            f"{hour_sql('event_time')} AS _hour",
+        )
+        is_late, is_forgotten = F.col("_late"), F.col("_hour") < first_hour
+        is_timely = ~is_late & ~is_forgotten
         next_first_hour = F.expr(f"greatest({hour_sql(f'max(received_at) - {interval(self._horizon)}')}, {first_hour})")
-        with cached(batch):
-            lagging, first_hour = batch.agg(F.count_if(is_forgotten & ~is_late), next_first_hour).first()
+        with cached(marked):
+            lagging, first_hour, hours = marked.agg(
+                F.count_if(is_forgotten & ~is_late), next_first_hour, F.collect_set(F.when(is_timely, F.col("_hour")))
+            ).first()
             if lagging:
                 self.went_back(batch_id)
-            self.too_late.append(batch_id, batch.where(is_late | is_forgotten))
-            self._pass_new(batch.where(~is_late & ~is_forgotten), batch_id, first_hour)
+            timely = marked.where(is_timely).drop("_late", "_hour")
+            set_aside = partial(self.too_late.append, batch_id, marked.where(~is_timely))
+            side_by_side(self.spark, [set_aside, partial(self._pass_new, timely, batch_id, first_hour, hours)])
         self._progress.put(batch_id, {"first_hour": first_hour})
 
-    def _pass_new(self, readings: DataFrame, batch_id: int, first_hour: int) -> None:
-        first = f"min_by(struct({', '.join(readings.columns)}), struct(received_at, reading_id)) AS first"
+    def _pass_new(self, readings: DataFrame, batch_id: int, first_hour: int, hours: list[int]) -> None:
+        others = ", ".join(name for name in readings.columns if name not in _KEY)
+        first = f"min_by(struct({others}), struct(received_at, reading_id)) AS first"
+        folded = readings.groupBy(*_KEY).agg(*exprs(first, "count(*) AS copies")).select(*_KEY, "first.*", "copies")
         instant = F.struct(*_KEY).alias("instant")
-        folded = readings.groupBy(*_KEY).agg(*exprs(first, "count(*) AS copies")).select("first.*", "copies", instant)
         with cached(folded):
-            hours = self.instants.add(batch_id, folded, forget_before=first_hour)
-            earlier = self.instants.read(batch_id - 1, hours).select(instant)
-            new, known = (folded.join(earlier, "instant", how) for how in ("anti", "semi"))
-            resends = new.selectExpr(*_KEY, "copies - 1 AS dropped").union(known.select(*_KEY, "copies"))
-            outputs = ((self.passed, new), (self.resends, resends.where("dropped > 0")))
-            side_by_side(self.spark, [partial(table.append, batch_id, rows) for table, rows in outputs])
+            self.instants.add(batch_id, folded, forget_before=first_hour, hours=hours)
+            arrived, earlier = folded.select("*", instant), self.instants.read(batch_id - 1, hours).select(instant)
+            with cached(arrived.select("instant", "copies").join(earlier, "instant", "semi")) as known:
+                new = arrived.join(known, "instant", "anti")
+                resends = new.selectExpr(*_KEY, "copies - 1 AS dropped").union(known.select("instant.*", "copies"))
+                self.resends.append(batch_id, resends.where("dropped > 0"))
+                # By now Spark has the true size of `known`, and shuffles the whole readings again only if it is large.
+                self.passed.append(batch_id, new)

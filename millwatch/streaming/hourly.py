@@ -41,9 +41,13 @@ class HourlyTable:
         self._hours_held: dict[int, set[int]] = {}
         self._emptied_by: dict[int, int] = {}
 
-    def add(self, batch_id: int, rows: DataFrame, forget_before: int = 0) -> list[int]:
-        """Store a batch's cached ``rows`` and return their hours. Every batch must do so, also an empty one."""
-        hours = [hour for (hour,) in rows.selectExpr(self._hour).distinct().collect()]
+    def add(self, batch_id: int, rows: DataFrame, forget_before: int = 0, hours: list[int] | None = None) -> list[int]:
+        """Store a batch's cached ``rows`` and return their hours. Every batch must do so, also an empty one.
+
+        A caller that knows the distinct ``hours`` already saves a pass over the rows.
+        """
+        if hours is None:
+            hours = [hour for (hour,) in rows.selectExpr(self._hour).distinct().collect()]
         index = _Index(self._notes, batch_id - 1)
         crowded = [hour for hour in hours if len(index.pieces(hour)) >= MAX_PIECES]
         if not self._table.has_batch(batch_id):

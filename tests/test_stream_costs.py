@@ -31,6 +31,34 @@ def test_an_unordered_table_is_streamed_in_ordered_batches_and_read_once(spark,
     assert batches == sorted(batches) and batches[-1] >= 2
 
 
+def test_a_batch_reads_the_remembered_instants_once(spark, folder, stage_counts):
+    rows = reading_rows(*({"event_time": at(step % 1990)} for step in range(2000)))
+    job, feed = Deduplicator(spark, folder), Feed(spark, folder, "readings")
+    job.catch_up(feed.send(rows[:1000]))
+    stream = feed.send(rows[1000:])
+    before = len(stage_counts("inputRecords"))
+    job.catch_up(stream)
+    assert 2000 <= sum(stage_counts("inputRecords")[before:]) < 2100
+    assert (job.passed.read().count(), job.resends.read().count()) == (1990, 10)
+
+
+def test_the_deduplicator_accounts_for_repeated_rows_nulls_and_empty_batches(spark, folder):
+    kept, nameless, late, untimed, unreceived, tied = reading_rows(
+        {"value": None},
+        {"sensor_id": None},
+        {"event_time": at(days=-2)},
+        {"event_time": None},
+        {"received_at": None},
+        {"event_time": at(), "received_at": at(), "value": -1.0},
+    )
+    job, feed = Deduplicator(spark, folder), Feed(spark, folder, "readings")
+    for sent in ([], 2 * [tied, kept, nameless, late, untimed, unreceived], [], 3 * [nameless]):
+        job.catch_up(feed.send(sent))
+    assert_rows(job.passed.read().select("reading_id", "sensor_id", "value"), [(1, "a", None), (2, None, 20.0)])
+    assert_rows(job.too_late.read().select("reading_id"), [(3,), (3,)])
+    assert_rows(job.resends.read(), [(at(), "a", 3), (at(1), None, 1), (at(1), None, 3)])
+
+
 @pytest.mark.parametrize(
     ("make_job", "table"),
     [
